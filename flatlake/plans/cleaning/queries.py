@@ -42,14 +42,14 @@ def clean_listings_full(spark: SparkSession, data_dir: str, output_dir: str | No
     return full.run_full_cleaning(spread(_raw(spark, data_dir)), read_vocabulary(spark, data_dir), output_dir).listings
 
 
-def analysis_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis extract as an analyst gets it: cleaned, written as CSV and read back."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
     return read_extract(spark, ANALYSIS_EXTRACT, f"{output_dir}/{full.ANALYSIS_CSV}")
 
 
-def database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database extract as a loader gets it, multi-line descriptions included."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
