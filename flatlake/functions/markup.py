@@ -63,7 +63,7 @@ def json_text(value: Column, path: str) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Replace named and numeric character entities; unknown ones stay as they are."""
+    """Replace the named and numeric entities of an attribute value; unknown ones stay as they are."""
     named = constant(_ENTITIES, "map<string,string>")
 
     def decode(piece: Column) -> Column:

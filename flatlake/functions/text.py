@@ -68,4 +68,4 @@ def title_case(text: Column) -> Column:
 
 def comma_items(text: Column | str) -> Column:
     """Split at commas and trim the items. Empty items stay."""
-    return F.split(F.regexp_replace(trim(text), f"(?:(?<!{SPACE}){SPACE}++)?,{SPACE}*+", ","), ",")
+    return F.transform(F.split(text, ","), trim)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from flatlake.operators.ranking import number_rows
 
@@ -40,11 +39,9 @@ def repeated_rows(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> D
     return number_rows(rows.join(singles, order, "left_anti"), [order], "copy_no", keys, size_name="copies")
 
 
-def fingerprint(schema: StructType) -> Column:
-    """A SHA-256 digest of the schema's columns, to count distinct rows without shuffling their text."""
-    # Adding zero turns -0.0 into 0.0, which are equal but print differently.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in schema
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """The two halves of a 128-bit hash of the columns, to count distinct rows without shuffling their text."""
+    # The hash skips nulls, so without this it couldn't tell which of two columns holds a value.
+    gaps = F.array(*map(F.isnull, columns))
+    values = F.struct(gaps, *columns)
+    return [F.xxhash64(F.lit(half), values).alias(f"_fingerprint_{half}") for half in (1, 2)]

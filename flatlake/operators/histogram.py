@@ -6,28 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.operators.joins import join_null_safe
-from flatlake.operators.quantiles import value_counts
+from flatlake.sources.scratch import materialize
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | Column) -> DataFrame:
     """Per group, ``bin`` from 1 with ``bin_low``, ``bin_high`` and ``row_count``; empty bins included.
 
     Each group spans its own smallest to largest value, widened by a half each way if they are equal.
-    The last bin includes its upper edge. ``bins`` may be an expression over the keys. Rows are first
-    reduced to counts per value, so only those counts meet the ranges in a join.
+    The last bin includes its upper edge. ``bins`` may be an expression over the keys. One scan finds the
+    ranges and a second one counts; only counts are shuffled.
     """
-    counts = value_counts(rows.where(F.isnotnull(value)), keys, value)
+    values = rows.where(F.isnotnull(value)).select(*keys, F.col(value).cast("double").alias("_value"))
     smallest, largest = F.min("_value"), F.max("_value")
     margin = F.when(smallest == largest, 0.5).otherwise(0.0)
-    ranges = (
-        counts.groupBy(*keys)
-        .agg((smallest - margin).alias("_low"), (largest + margin).alias("_high"))
-        .withColumn("_bins", F.lit(bins))
-    )
+    ranges = values.groupBy(*keys).agg((smallest - margin).alias("_low"), (largest + margin).alias("_high"))
+    ranges = materialize(ranges.withColumn("_bins", F.lit(bins)), "histogram-ranges")
+
     low, span, bin_count = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_of_value = F.least(F.floor(F.try_divide(bin_count * (F.col("_value") - low), span)) + 1, bin_count)
-    filled = join_null_safe(counts, ranges, keys).select(
-        *ranges.columns, bin_of_value.cast("int").alias("bin"), "_rows"
+    filled = join_null_safe(values, ranges, keys).select(
+        *ranges.columns, bin_of_value.cast("int").alias("bin"), F.lit(1).alias("_rows")
     )
     every_bin = ranges.select(
         "*", F.explode(F.sequence(F.lit(1), bin_count)).alias("bin"), F.lit(0).alias("_rows")

@@ -1,13 +1,14 @@
 """Exact quantiles for groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in the memory of one task.
-These operators select by rank instead:
+These operators select by rank in two scans instead, and neither scan shuffles the rows:
 
-1. Rows are reduced to one count per group and value, mostly before the first shuffle.
-2. The number line is cut into fixed slices, about 0.2% wide. Adding up a group's slice counts shows
-   which slices hold the wanted ranks. There are fewer than a million slices whatever the data, and a
-   few thousand in use for a typical column.
-3. Only the values in those few slices are sorted.
+1. The number line is cut into fixed slices, about 0.2% wide, and each group's rows are counted per
+   slice. There are fewer than a million slices whatever the data, and a few thousand in use for a
+   typical column. Adding up the counts shows which slices hold the wanted ranks.
+2. Only the rows of those few slices are kept. They are counted per value, and the values are sorted.
+
+The input is read more than once, so it should be a stored table or cheap to compute from one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +20,7 @@ from flatlake.functions.arrays import any_of
 from flatlake.functions.numbers import signed_log
 from flatlake.operators.joins import join_null_safe
 from flatlake.operators.reshape import to_long
+from flatlake.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -29,14 +31,6 @@ _SLICES_PER_LOG_UNIT = 512
 _NULL_SLICE = 2**62
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
-    """Reduce rows to the keys, each distinct ``_value`` as a double, and the ``_rows`` that have it."""
-    count = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*keys, F.col(value).cast("double").alias("_value")).agg(count.alias("_rows"))
-    # The filter stops Spark from pruning the count where it is unused, so all uses share one scan.
-    return counts.where(F.col("_rows") > 0)
-
-
 def quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,13 +39,37 @@ def quantiles(
     weight: str | None = None,
     sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group, the linearly interpolated quantiles of a column's non-null values.
+    """Per group, the linearly interpolated quantiles of a column's finite or null values, nulls left out.
 
-    Returns the keys, ``row_count`` and one column per entry of ``probabilities``, null for a group
-    without values. Null keys form groups. ``weight`` names a positive count of rows that each row stands
-    for. ``sums`` names flags or other small integers whose group totals are wanted from the same scan.
+    Returns the keys, ``row_count``, the totals of the columns in ``sums`` and one column per entry of
+    ``probabilities``, null for a group without values. Null keys form groups. ``weight`` names a column
+    that tells how many rows each row stands for.
     """
-    return _select_ranks(value_counts(rows, [*keys, *sums], value, weight), keys, probabilities, sums)
+    number = F.col(value).cast("double")
+    sliced = (rows.where(F.col(weight) > 0) if weight else rows).select(
+        *keys,
+        *sums,
+        number.alias("_value"),
+        (F.col(weight) if weight else F.lit(1)).alias("_rows"),
+        F.coalesce(F.floor(signed_log(number) * _SLICES_PER_LOG_UNIT), F.lit(_NULL_SLICE)).alias("_slice"),
+    )
+    before, last_rank = F.col("_before"), F.col("_last_rank")
+    positions = {name: last_rank * probability for name, probability in probabilities.items()}
+    holds_a_position = any_of(
+        (F.ceil(position) >= before) & (F.floor(position) < F.col("_through")) for position in positions.values()
+    )
+    wanted = materialize(_slice_ranks(sliced, keys, sums).where(holds_a_position), "quantile-slices")
+
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_value")
+    return (
+        join_null_safe(sliced.drop(*sums), wanted, [*keys, "_slice"])
+        .groupBy(*wanted.columns, "_value")
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_reached", before + F.sum("_rows").over(in_slice))
+        .groupBy(*keys, "row_count", *sums, "_last_rank")
+        .agg(*(_value_at(position).alias(name) for name, position in positions.items()))
+        .drop("_last_rank")
+    )
 
 
 def medians(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -66,16 +84,16 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) ->
 
 
 def box_stats(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()) -> DataFrame:
-    """Per group, the figures of a box plot: ``row_count``, the quartiles and both whiskers.
+    """Per group, the figures of a box plot: ``row_count``, the quartiles and, from a third scan, the whiskers.
 
     A whisker ends at the most extreme value that is no outlier, and never inside the box.
     """
-    counts = value_counts(rows.where(F.isnotnull(value)), [*keys, *sums], value)
-    boxes = _select_ranks(counts, keys, QUARTILES, sums)
+    measured = rows.where(F.isnotnull(value))
+    boxes = materialize(quantiles(measured, keys, value, QUARTILES, sums=sums), "quartiles")
     q1, q3, candidate = F.col("q1"), F.col("q3"), F.col("_value")
     reach = FENCE_WIDTH * (q3 - q1)
     return (
-        join_null_safe(counts.drop(*sums), boxes, keys)
+        join_null_safe(measured.select(*keys, F.col(value).alias("_value")), boxes, keys)
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(F.when(candidate >= q1 - reach, candidate)), q1).alias("whisker_low"),
@@ -84,49 +102,19 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[s
     )
 
 
-def _select_ranks(
-    counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], sums: Sequence[str]
-) -> DataFrame:
-    value = F.col("_value")
-    sliced = counts.select(
-        F.struct(*keys or [F.lit(0)]).alias("_group"),
-        F.coalesce(F.floor(signed_log(value) * _SLICES_PER_LOG_UNIT), F.lit(_NULL_SLICE)).alias("_slice"),
-        "_value",
-        "_rows",
-        *sums,
-    )
-    positions = {name: F.col("_last_rank") * probability for name, probability in probabilities.items()}
-    holds_a_position = any_of(
-        (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_before") + F.col("_size"))
-        for position in positions.values()
-    )
-    wanted = _slice_ranks(sliced, sums).where(holds_a_position)
-
-    in_slice = Window.partitionBy("_group", "_slice").orderBy("_value")
-    return (
-        sliced.drop(*sums)
-        .join(wanted, ["_group", "_slice"])
-        .withColumn("_reached", F.col("_before") + F.sum("_rows").over(in_slice))
-        .groupBy("_group", "_last_rank", "row_count", *sums)
-        .agg(*(_value_at(position).alias(name) for name, position in positions.items()))
-        .select(*(f"_group.{key}" for key in keys), "row_count", *sums, *probabilities)
-    )
-
-
-def _slice_ranks(sliced: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Per group and slice, how many rows lie in and before it, with the group's totals. Nulls rank last."""
-    group = Window.partitionBy("_group")
-    values_in_group = F.sum(F.when(F.col("_slice") != _NULL_SLICE, F.col("_size"))).over(group)
-    slices = sliced.groupBy("_group", "_slice").agg(
-        F.sum("_rows").alias("_size"), *(F.sum(F.col(name) * F.col("_rows")).alias(name) for name in sums)
-    )
+def _slice_ranks(sliced: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Per group and slice, the rows before it and up to its end, with the group's totals. Nulls rank last."""
+    group, size = Window.partitionBy(*keys), F.col("_rows")
+    through = F.sum(size).over(group.orderBy("_slice"))
+    values_in_group = F.sum(F.when(F.col("_slice") != _NULL_SLICE, size)).over(group)
+    slices = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in ("_rows", *sums)))
     return slices.select(
-        "_group",
+        *keys,
         "_slice",
-        "_size",
-        (F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")).alias("_before"),
+        (through - size).alias("_before"),
+        through.alias("_through"),
         F.zeroifnull(values_in_group - 1).alias("_last_rank"),
-        F.sum("_size").over(group).alias("row_count"),
+        F.sum(size).over(group).alias("row_count"),
         *(F.sum(name).over(group).alias(name) for name in sums),
     )
 

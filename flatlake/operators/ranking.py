@@ -17,6 +17,15 @@ def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> Da
     return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def first_rows(rows: DataFrame, unique_key: str, count: int) -> DataFrame:
+    """The rows with the lowest keys, in order.
+
+    Only the key column is scanned whole. The bound it gives lets the second scan skip most row groups.
+    """
+    last_key = rows.select(unique_key).orderBy(unique_key).limit(count).agg(F.max(unique_key)).first()[0]
+    return rows.where(F.col(unique_key) <= F.lit(last_key)).orderBy(unique_key).limit(count)
+
+
 def sample_rows(rows: DataFrame, unique_key: str, count: int, seed: int) -> DataFrame:
     """Draw exactly ``count`` rows, each equally likely. A seed gives the same rows in any partitioning."""
     return rows.orderBy(F.xxhash64(F.lit(seed), unique_key), unique_key).limit(count)

@@ -1,10 +1,12 @@
-"""Turning columns into rows, so that one scan and one aggregation serve many columns."""
+"""Turning columns into rows and lists into columns."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.functions.arrays import bind, constant
+
 
 def to_long(
     rows: DataFrame,
@@ -16,7 +18,8 @@ def to_long(
 ) -> DataFrame:
     """One row per input row and column: the kept columns, the column's name and its value.
 
-    ``columns`` lists existing columns or names expressions. Null values stay.
+    This lets one scan and one aggregation serve many columns. ``columns`` lists existing columns or names
+    expressions. Null values stay.
     """
     if not isinstance(columns, Mapping):
         columns = {column: F.col(column) for column in columns}
@@ -24,6 +27,23 @@ def to_long(
     return rows.select(*keep, F.stack(F.lit(len(columns)), *pairs).alias(name, value))
 
 
+def multi_hot(rows: DataFrame, items: Column, prefix: str, flags: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Replace the columns named ``<prefix>_...`` by 0/1 flags, each set if the items hold one of its tags."""
+    tag_sets = constant(list(flags.values()), "array<array<string>>")
+    values = bind(
+        F.coalesce(items, F.array()),
+        lambda present: F.transform(
+            tag_sets, lambda tags: F.exists(tags, lambda tag: F.array_contains(present, tag)).cast("int")
+        ),
+    )
+    return (
+        rows.drop(*(name for name in rows.columns if name.startswith(f"{prefix}_")))
+        .withColumn("_flags", values)
+        .withColumns({name: F.get("_flags", index) for index, name in enumerate(flags)})
+        .drop("_flags")
+    )
+
+
 def with_null_row(rows: DataFrame) -> DataFrame:
     """Add one row of nulls. Aggregates skip it, but it gives every column a group even in an empty table."""
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)

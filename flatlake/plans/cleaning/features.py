@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.functions.arrays import any_of, bind
 from flatlake.functions.dates import parse_day_first
 from flatlake.operators.quantiles import quantiles
 from flatlake.operators.reshape import to_long
@@ -12,7 +13,7 @@ from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.schema import CATEGORY_COLUMNS, SPARSE_COLUMNS
 from flatlake.session import run_together
 
-METRO_PATTERN = "(?iu:metro|метро)"
+METRO_WORDS = ("metro", "метро")
 
 
 def with_features(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -22,10 +23,13 @@ def with_features(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     """
     year = F.col("build_year")
     plausible_year = year.between(rules.earliest_build_year, rules.current_year)
+    mentions_metro = bind(
+        F.lower(F.concat_ws(" ", "url", "description")), lambda text: any_of(map(text.contains, METRO_WORDS))
+    )
     return listings.withColumns(
         {
             "age": F.when(plausible_year, rules.current_year - year),
-            "near_metro_mentioned": F.concat_ws(" ", "url", "description").rlike(METRO_PATTERN).cast("int"),
+            "near_metro_mentioned": mentions_metro.cast("int"),
             "floor_ratio": F.try_divide("floor", "total_floors"),
             "days_since_posted": F.date_diff("date_scraped", parse_day_first(F.col("published_date"))),
         }

@@ -62,7 +62,7 @@ def _tally_by_size(raw: DataFrame, vocabulary: Vocabulary, rules: CleaningRules)
     distinct_rows = (
         with_price_columns(raw, vocabulary, rules)
         .groupBy(
-            fingerprint(LISTING),
+            *fingerprint(LISTING.names),
             "listing_id",
             *SIZE_COLUMNS,
             checks["price_present"].alias("priced"),

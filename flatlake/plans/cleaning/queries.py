@@ -39,7 +39,7 @@ def clean_listings_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_listings_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The listings that the whole cleaning job keeps. Its files go to scratch space unless told otherwise."""
     output_dir = output_dir or scratch_path(spark, "extracts")
-    return full.run_full_cleaning(spread(_raw(spark, data_dir)), read_vocabulary(spark, data_dir), output_dir).listings
+    return full.run_full_cleaning(_raw(spark, data_dir), read_vocabulary(spark, data_dir), output_dir).listings
 
 
 def analysis_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def database_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each step of the whole cleaning removes."""
-    return funnel.measure_funnel(spread(_raw(spark, data_dir)), read_vocabulary(spark, data_dir)).steps
+    return funnel.measure_funnel(_raw(spark, data_dir), read_vocabulary(spark, data_dir)).steps
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Turning the comma-separated amenity and neighbourhood lists into 0/1 columns."""
 
 from collections import defaultdict
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from flatlake.functions.arrays import constant
 from flatlake.functions.text import comma_items
 from flatlake.operators.ranking import number_rows
-from flatlake.operators.reshape import to_long
-from flatlake.plans.cleaning.features import METRO_PATTERN
+from flatlake.operators.reshape import multi_hot, to_long
+from flatlake.plans.cleaning.features import METRO_WORDS
 from flatlake.schema import AMENITY_TAGS, NEARBY_TAGS, flag_name
 
 _METRO_TAG = "Metro"
@@ -21,10 +20,10 @@ MAX_TAG_COLUMNS = 5_000
 
 def with_tag_flags(listings: DataFrame) -> DataFrame:
     """Add one flag for each of the fixed amenity and nearby tags; other items are ignored."""
-    items = {"amenity": comma_items("amenities"), "nearby": comma_items("nearby")}
-    fixed = {"amenity": AMENITY_TAGS, "nearby": NEARBY_TAGS}
-    columns = [(prefix, tag, flag_name(prefix, tag)) for prefix, tags in fixed.items() for tag in tags]
-    return _with_flags(listings, items, columns)
+    for prefix, column, tags in (("amenity", "amenities", AMENITY_TAGS), ("nearby", "nearby", NEARBY_TAGS)):
+        flags = {flag_name(prefix, tag): [tag] for tag in tags}
+        listings = multi_hot(listings, comma_items(column), prefix, flags)
+    return listings
 
 
 def catalogue_tags(listings: DataFrame) -> DataFrame:
@@ -52,7 +51,12 @@ def with_catalogued_flags(
     columns = ordered.take(max_columns + 1)
     if len(columns) > max_columns:
         raise ValueError(f"more than {max_columns} tags don't fit a wide table; use the catalogue's rows")
-    return _with_flags(listings, _found_tags(), columns)
+    flags = defaultdict(lambda: defaultdict(list))
+    for prefix, tag, name in columns:
+        flags[prefix][name].append(tag)
+    for prefix, items in _found_tags().items():
+        listings = multi_hot(listings, items, prefix, flags[prefix])
+    return listings
 
 
 def write_wide_tag_table(listings: DataFrame, path: str) -> DataFrame:
@@ -69,21 +73,8 @@ def _found_tags() -> dict[str, Column]:
     def items(column: str) -> Column:
         return F.transform(
             F.array_remove(comma_items(column), ""),
-            lambda item: F.when(item.rlike(rf"^{METRO_PATTERN}\z"), _METRO_TAG).otherwise(item),
+            lambda item: F.when(F.lower(item).isin(*METRO_WORDS), _METRO_TAG).otherwise(item),
         )
 
     known_places = constant([_METRO_TAG, *NEARBY_TAGS], "array<string>")
     return {"amenity": items("amenities"), "nearby": F.array_intersect(items("nearby"), known_places)}
-
-
-def _with_flags(
-    listings: DataFrame, items: dict[str, Column], columns: Iterable[tuple[str, str, str]]
-) -> DataFrame:
-    """Replace all columns of the items' prefixes by flags for the given (prefix, tag, column name)."""
-    tests = defaultdict(list)
-    for prefix, tag, name in columns:
-        tests[name].append(F.array_contains(f"_{prefix}", tag))
-    stale = [name for name in listings.columns if name.startswith(tuple(f"{prefix}_" for prefix in items))]
-    lists = {f"_{prefix}": F.coalesce(column, F.array()) for prefix, column in items.items()}
-    flags = {name: F.greatest(F.lit(False), *found).cast("int") for name, found in tests.items()}
-    return listings.drop(*stale).withColumns(lists).withColumns(flags).drop(*lists)

@@ -1,6 +1,6 @@
 """Recognising listings that the raw store has already, from a link alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.operators.joins import without_known
@@ -31,7 +31,7 @@ def without_stored(links: DataFrame, stored: DataFrame) -> DataFrame:
     only the listing ids of its own rows.
     """
 
-    def offer(source: str, url_id):
+    def offer(source: str, url_id: Column) -> Column:
         return F.struct(F.lit(source).alias("source"), url_id.alias("url_id"))
 
     listing_id = F.col("listing_id")

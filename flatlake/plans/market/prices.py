@@ -8,6 +8,7 @@ from flatlake.functions.numbers import percent
 from flatlake.operators.histogram import histogram
 from flatlake.operators.quantiles import box_stats, quantiles
 from flatlake.operators.reshape import to_long
+from flatlake.session import run_together
 
 COMMON_ROOM_COUNTS = (1, 2, 3)
 
@@ -20,9 +21,8 @@ _MEASURE_BY_FEATURE = {"building_type": "price_usd", "furnished": "price_usd", "
 
 def price_distribution(extract: DataFrame, bins: int = 50) -> DataFrame:
     """The histogram of sale prices, with the mean and the median that luxury flats pull apart."""
-    sales = extract.where(is_sale())
-    mean = sales.agg(F.avg("price_usd")).scalar().alias("mean_price_usd")
-    return _price_histograms(sales, "listing_type", bins).select(*_BIN_COLUMNS, mean, "median_price_usd")
+    histograms = _price_histograms(extract.where(is_sale()), "listing_type", bins)
+    return histograms.select(*_BIN_COLUMNS, "mean_price_usd", "median_price_usd")
 
 
 def distributions_by_negotiability(extract: DataFrame, bins: int = 50) -> DataFrame:
@@ -116,6 +116,10 @@ def _boxes(rows: DataFrame, keys: list[str], price: str) -> DataFrame:
 
 
 def _price_histograms(sales: DataFrame, key: str, bins: int) -> DataFrame:
-    group_medians = quantiles(sales, [key], "price_usd", {"median_price_usd": 0.5}).drop("row_count")
-    binned = histogram(sales, [key], "price_usd", bins).withColumnRenamed("row_count", "listings")
-    return binned.join(group_medians, key)
+    binned, centres = run_together(
+        sales.sparkSession,
+        lambda: histogram(sales, [key], "price_usd", bins),
+        lambda: quantiles(sales, [key], "price_usd", {"median_price_usd": 0.5}, sums=["price_usd"]),
+    )
+    mean = F.try_divide("price_usd", "row_count").alias("mean_price_usd")
+    return binned.withColumnRenamed("row_count", "listings").join(centres.select(key, mean, "median_price_usd"), key)

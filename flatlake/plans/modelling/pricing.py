@@ -28,6 +28,20 @@ log = logging.getLogger(__name__)
 _MAX_LEVELS = 2_000
 _RIDGE_PENALTY = 0.005
 
+# What the model sees of a flat: sizes on a log scale, two counts, and categories.
+_SIZES = ("total_area_m2", "floor", "total_floors", "age", "ceiling_height")
+_NUMBERS = (*(f"log_{name}" for name in _SIZES), "amenity_count", "nearby_count")
+_CATEGORIES = (
+    "region",
+    "rooms",
+    "seller_type",
+    *CATEGORY_COLUMNS,
+    "furnished",
+    "commission",
+    "negotiable",
+    "near_metro_mentioned",
+)
+
 
 class HeldOutPricing(NamedTuple):
     """The held-out listings with their predicted price, and one row of errors: the model's and the baseline's."""
@@ -50,19 +64,17 @@ class PriceModel:
         return predicted.select(*inputs.columns, price.alias("predicted_price_usd"))
 
 
-_NUMBERS = ("log_area", "log_floor", "log_total_floors", "log_age", "log_ceiling", "amenities", "nearby_places")
-
-
 def model_inputs(listings: DataFrame, *keep: str) -> DataFrame:
     """The kept columns and all that the model may see of a flat: a few numbers and its category ``levels``."""
-    sizes = ("total_area_m2", "floor", "total_floors", "age", "ceiling_height")
-    numbers = [*(signed_log(F.col(name)) for name in sizes), amenity_count(), nearby_count()]
-    plain = ("region", "rooms", "seller_type", "furnished", "commission", "negotiable", "near_metro_mentioned")
-    categories = {name: [name] for name in (*plain, *CATEGORY_COLUMNS)}
+    categories = {name: [name] for name in _CATEGORIES}
     categories |= {"district": ["region", "district"], "floor_class": [floor_class()]}
     levels = F.array(*(F.concat_ws("=", F.lit(name), *values) for name, values in categories.items()))
     return listings.select(
-        *keep, levels.alias("levels"), *(number.alias(name) for name, number in zip(_NUMBERS, numbers, strict=True))
+        *keep,
+        levels.alias("levels"),
+        *(signed_log(F.col(name).cast("double")).alias(f"log_{name}") for name in _SIZES),
+        amenity_count().alias("amenity_count"),
+        nearby_count().alias("nearby_count"),
     )
 
 

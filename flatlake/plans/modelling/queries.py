@@ -37,4 +37,9 @@ def price_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
     """The market segment of every flat for sale."""
-    return segments.segment_flats(_extract(spark, data_dir), k, seed)
+    return segments.segment_flats(_extract(spark, data_dir), k, seed).flats
+
+
+def cluster_profiles(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """The size of each market segment, and the price, area and amenities at its centre."""
+    return segments.segment_flats(_extract(spark, data_dir), k, seed).profiles

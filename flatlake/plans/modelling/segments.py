@@ -1,9 +1,11 @@
 """Natural segments of the flats for sale, by price, area and amenities."""
 
 import logging
+import math
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,36 +18,84 @@ from flatlake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _MEASURES = ("price_usd", "total_area_m2", "amenity_count")
+_POINTS_PER_TASK = 100_000
 
+# Fitting ends once no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
+_MAX_ITERATIONS = 100
 
-def segment_flats(extract: DataFrame, k: int = 5, seed: int = 0, restarts: int = 3) -> DataFrame:
-    """Assign every flat for sale to one of ``k`` clusters by k-means, and log each one's size and centre."""
+
+class Segments(NamedTuple):
+    """Every flat with its ``cluster``, and one row per cluster with its size and centre."""
+
+    flats: DataFrame
+    profiles: DataFrame
+
+
+def segment_flats(extract: DataFrame, k: int = 5, seed: int = 0, restarts: int = 3) -> Segments:
+    """Group the flats for sale by k-means on standardised log price, log area and amenity count.
+
+    Equal flats are fitted as one weighted point. Of several starts the one with the tightest clusters is
+    kept, since k-means can settle on a poor grouping.
+    """
     flats = extract.where(is_sale() & (F.col("price_usd") > 0) & (F.col("total_area_m2") > 0)).select(
         "seq", "price_usd", "total_area_m2", amenity_count().alias("amenity_count")
     )
-    point = _standardized_point(flats)
-    points = materialize(flats.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES), "flat-points")
-    if points.isEmpty():
-        return flats.withColumn("cluster", F.lit(0))
-    training = points.select(point, "count")
-    estimators = (
-        KMeans(k=k, seed=seed + attempt, weightCol="count", predictionCol="cluster", tol=0.01, maxIter=50)
-        for attempt in range(restarts)
+    features, points = run_together(
+        flats.sparkSession,
+        lambda: _standardized_features(flats),
+        lambda: materialize(flats.groupBy(*_MEASURES).count(), "distinct-flats"),
     )
-    models = run_together(flats.sparkSession, *(partial(estimator.fit, training) for estimator in estimators))
-    log.info("%s", [(m.summary.trainingCost, m.summary.numIter) for m in models])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(flats.select("*", point)).drop("features")
+    model = _best_model(points, features, k, seed, restarts)
+
+    def with_cluster(rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("cluster", F.lit(0))
+        return model.transform(rows.select("*", features)).drop("features")
 
+    profiles = materialize(_profiles(with_cluster(points)), "cluster-profiles")
+    for profile in sorted(profiles.take(k)):
+        log.info("cluster %d: %d flats around %.0f USD, %.1f m² and %.1f amenities", *profile)
+    return Segments(with_cluster(flats), profiles)
 
-def _standardized_point(flats: DataFrame) -> Column:
+
+def _standardized_features(flats: DataFrame) -> Column:
     axes = {"price": F.log("price_usd"), "area": F.log("total_area_m2"), "amenities": F.col("amenity_count")}
-    scales = (
-        flats.withColumns(axes)
-        .agg(*(F.struct(F.avg(name), F.when(varies(name), F.stddev_pop(name))).alias(name) for name in axes))
-        .first()
-    )
+    scale_of = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in axes)
+    scales = flats.withColumns(axes).agg(*scale_of).first()
     standardized = (
-        (axis - mean) / deviation if deviation else F.lit(0.0) for axis, (mean, deviation) in zip(axes.values(), scales)
+        (axis - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(axes.values(), scales)
     )
     return array_to_vector(F.array(*standardized)).alias("features")
+
+
+def _best_model(points: DataFrame, features: Column, k: int, seed: int, restarts: int) -> KMeansModel | None:
+    """The tightest of several fits; None if there is nothing to split."""
+    count = points.count()
+    k = min(k, count)
+    if k < 2:
+        return None
+    # Starting centres are drawn partition by partition, so the layout must follow from the points alone.
+    laid_out = points.repartition(math.ceil(count / _POINTS_PER_TASK), *_MEASURES)
+    training = laid_out.sortWithinPartitions(*_MEASURES).select(features, "count")
+
+    def fit(attempt: int) -> KMeansModel:
+        estimator = KMeans(k=k, weightCol="count", predictionCol="cluster", tol=_TOLERANCE)
+        return estimator.setMaxIter(_MAX_ITERATIONS).setSeed(seed * restarts + attempt).fit(training)
+
+    models = run_together(points.sparkSession, *(partial(fit, attempt) for attempt in range(restarts)))
+    # Starts that reach the same grouping differ in cost by rounding alone; the earliest of them is taken.
+    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+
+
+def _profiles(points: DataFrame) -> DataFrame:
+    def mean(measure: Column) -> Column:
+        return F.sum(measure * F.col("count")) / F.sum("count")
+
+    return points.groupBy("cluster").agg(
+        F.sum("count").alias("listings"),
+        F.exp(mean(F.log("price_usd"))).alias("centre_price_usd"),
+        F.exp(mean(F.log("total_area_m2"))).alias("centre_area_m2"),
+        mean(F.col("amenity_count")).alias("centre_amenities"),
+    )

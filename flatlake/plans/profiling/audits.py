@@ -22,7 +22,7 @@ _LOG_BINS = {"price_usd": 100, "total_area_m2": 100, "floor": 17}
 def count_duplicates(raw: DataFrame) -> DataFrame:
     """One row that tells how much of the store is exact copies and how much repeats a listing id."""
     ids = (
-        raw.groupBy(*LISTING_KEY, fingerprint(LISTING))
+        raw.groupBy(*LISTING_KEY, *fingerprint(LISTING.names))
         .agg(F.count("*").alias("rows"))
         .groupBy(*LISTING_KEY)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("versions"))
@@ -77,8 +77,9 @@ def prices_by_missingness(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     keys = ["column_name", "is_missing"]
     gaps = {name: F.isnull(name) for name in SPARSE_COLUMNS}
     sides = to_long(keep_priced(raw, rules), ["price_usd"], gaps, "boolean", *keys)
-    means = sides.groupBy(*keys).agg(F.count("*").alias("listings"), F.avg("price_usd").alias("mean_price_usd"))
-    return means.join(quantiles(sides, keys, "price_usd", {"median_price_usd": 0.5}).drop("row_count"), keys)
+    found = quantiles(sides, keys, "price_usd", {"median_price_usd": 0.5}, sums=["price_usd"])
+    mean = F.try_divide("price_usd", "row_count").alias("mean_price_usd")
+    return found.select(*keys, F.col("row_count").alias("listings"), mean, "median_price_usd")
 
 
 def prices_by_currency(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

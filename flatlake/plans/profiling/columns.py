@@ -10,8 +10,8 @@ from flatlake.operators.quantiles import QUARTILES, quantiles
 from flatlake.operators.ranking import number_rows
 from flatlake.operators.reshape import to_long, with_null_row
 
-# The standard error of a distinct count estimate; five of them stay within 5%.
-_DISTINCT_ERROR = 0.01
+# 2**14 registers give a distinct count with a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,14 +59,13 @@ def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its non-null rows and an estimate of its distinct values; only sketches are shuffled."""
-    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
-    return (
-        to_long(with_null_row(rows.select(*columns)), [], hashes, "long")
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("non_null_rows"),
-            F.approx_count_distinct("value", _DISTINCT_ERROR).alias("approx_distinct"),
-        )
+    sketches = (F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS) for name in columns)
+    totals = rows.agg(_filled_counts(columns), F.array(*sketches).alias("sketches"))
+    sketch = F.get("sketches", "index")
+    # A sketch that has been merged estimates from its registers alone, whatever order the rows came in.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    return totals.select("sketches", F.posexplode("filled").alias("index", "column_name", "non_null_rows")).select(
+        "column_name", "non_null_rows", estimate.alias("approx_distinct")
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.operators.dedup import repeated_rows
 from flatlake.operators.partitioning import spread
-from flatlake.operators.ranking import sample_rows
+from flatlake.operators.ranking import first_rows, sample_rows
 from flatlake.plans.profiling import audits, columns
 from flatlake.schema import LISTING
 from flatlake.sources.tables import read_table, read_vocabulary
@@ -44,7 +44,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_listings(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The rows that were stored first."""
-    return _raw(spark, data_dir).orderBy("seq").limit(count)
+    return first_rows(_raw(spark, data_dir), "seq", count)
 
 
 def sample_listings(spark: SparkSession, data_dir: str, count: int = 7, seed: int = 0) -> DataFrame:
@@ -92,7 +92,7 @@ def log_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows are exact copies, and how many repeat a listing id."""
-    return audits.count_duplicates(spread(_raw(spark, data_dir)))
+    return audits.count_duplicates(_raw(spark, data_dir))
 
 
 def repeated_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.words import Vocabulary
-from flatlake.operators.partitioning import spread
 from flatlake.plans.cleaning.full import read_clean_table, run_full_cleaning
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.plans.collection import jobs as collection
@@ -49,7 +48,7 @@ def run_refresh(
         return store.read().count()
 
     def clean() -> int:
-        return run_full_cleaning(spread(store.read()), vocabulary, output_dir, rules).listings.count()
+        return run_full_cleaning(store.read(), vocabulary, output_dir, rules).listings.count()
 
     def load() -> int:
         build_warehouse(read_clean_table(spark, output_dir), warehouse)

@@ -11,7 +11,11 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join partition even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time it takes to build a wide plan.
+    # The JVM never compiles longer methods, and wide rows would otherwise be processed by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A whole job generates more classes than the default of 100, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _MAX_CONCURRENT_JOBS = 8

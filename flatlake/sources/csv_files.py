@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from flatlake.functions.arrays import bind, constant
 from flatlake.functions.dates import parse_iso_date
@@ -105,7 +105,7 @@ def _typed(records: DataFrame, keep: Sequence[str], schema: StructType) -> DataF
     def cell(name: Column) -> Column:
         return F.get("_cells", F.array_position("_header", name).cast("int") - 1)
 
-    def read_all(kind) -> Column:
+    def read_all(kind: DataType) -> Column:
         names = constant(names_by_type[kind], "array<string>")
         return F.transform(names, lambda name: bind(cell(name), _CELL_READERS[kind])).alias(f"_{kind.typeName()}")
 

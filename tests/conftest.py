@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
