@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlake.operators.joins import without_known
 from flatlake.operators.ranking import number_rows
+from flatlake.sources.scratch import materialize
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
@@ -32,6 +34,16 @@ def later_copies(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> Da
     return rows.join(firsts.select(order), order, "left_anti")
 
 
+def first_unseen(batch: DataFrame, known: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    """The batch's first row of each key that a much larger table lacks.
+
+    The choice is made at once and on keys alone, so the result doesn't change when ``known`` grows.
+    """
+    firsts = materialize(batch.groupBy(*keys).agg(F.min(order).alias(order)), "first-of-key")
+    chosen = materialize(without_known(firsts, known, keys).select(order), "first-unseen")
+    return batch.join(chosen, order, "left_semi").select(*batch.columns)
+
+
 def repeated_rows(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """Every row whose key occurs more than once, with ``copies`` and its ``copy_no`` by unique ``order``."""
     groups = rows.groupBy(*keys).agg(F.min(order).alias(order), F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.operators.joins import join_null_safe
+from flatlake.operators.joins import lookup
 from flatlake.sources.scratch import materialize
 
 
@@ -24,7 +24,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | Colu
 
     low, span, bin_count = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
     bin_of_value = F.least(F.floor(F.try_divide(bin_count * (F.col("_value") - low), span)) + 1, bin_count)
-    filled = join_null_safe(values, ranges, keys).select(
+    filled = lookup(values, ranges, keys).select(
         *ranges.columns, bin_of_value.cast("int").alias("bin"), F.lit(1).alias("_rows")
     )
     every_bin = ranges.select(

@@ -1,8 +1,4 @@
-"""Joins in which null equals null.
-
-No side is forced to be broadcast. Spark broadcasts one that is under its size threshold; otherwise it
-shuffles both and splits hot partitions adaptively.
-"""
+"""Joins in which null equals null, and which stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
 
@@ -10,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import all_of
+from flatlake.sources import filesystem
+from flatlake.sources.scratch import materialize
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,12 +19,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, whose keys may be skewed, to a table that has one row per key.
+
+    The table must be no larger than the files it is read from. If those are within the session's broadcast
+    threshold, it is broadcast. Otherwise both sides are shuffled with a salt: a key that would fill several
+    partitions is dealt out to that many, and only its row of the table is copied to each of them.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if _fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    shares = F.coalesce("_shares", F.lit(1))
+    # Unlike a random number, a row's partition stays the same when its task is run again.
+    salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % shares)
+    every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
+    salted_table = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", every_salt)
+    joined = join_null_safe(salted_rows.drop("_shares"), salted_table.drop("_shares"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
 def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key does not occur in a much larger table.
+    """The rows of a stored batch, which has few rows per key, whose key does not occur in a much larger table.
 
-    A plain anti-join would shuffle every known key. Narrowing them to the batch's keys first lets Spark
-    broadcast a small batch and merely scan the large table. The batch is read twice, so it should be
-    a stored table or cheap to compute.
+    A plain anti-join shuffles every distinct known key. A batch that is small enough is broadcast first to
+    pick out the known keys that matter, so the large table is merely scanned.
     """
-    hits = join_null_safe(known.select(*keys).distinct(), batch.select(*keys), keys, "left_semi")
-    return join_null_safe(batch, hits, keys, "left_anti")
+    known_keys = known.select(*keys)
+    if _fits_broadcast(batch):
+        known_keys = join_null_safe(known_keys, F.broadcast(batch.select(*keys)), keys, "left_semi")
+    return join_null_safe(batch, known_keys.distinct(), keys, "left_anti")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    files = table.inputFiles()
+    return bool(files) and filesystem.fit_within(spark, files, threshold)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one shuffle partition, and how many. There are fewer than partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_count"))
+    shares = F.ceil(F.col("_count") * partitions / counts.agg(F.sum("_count")).scalar())
+    return materialize(counts.select(*keys, shares.alias("_shares")).where(F.col("_shares") > 1), "hot-keys")

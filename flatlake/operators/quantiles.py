@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import any_of
 from flatlake.functions.numbers import signed_log
-from flatlake.operators.joins import join_null_safe
+from flatlake.operators.joins import lookup
 from flatlake.operators.reshape import to_long
 from flatlake.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def quantiles(
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_value")
     return (
-        join_null_safe(sliced.drop(*sums), wanted, [*keys, "_slice"])
+        lookup(sliced.drop(*sums), wanted, [*keys, "_slice"])
         .groupBy(*wanted.columns, "_value")
         .agg(F.sum("_rows").alias("_rows"))
         .withColumn("_reached", before + F.sum("_rows").over(in_slice))
@@ -93,7 +93,7 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[s
     q1, q3, candidate = F.col("q1"), F.col("q3"), F.col("_value")
     reach = FENCE_WIDTH * (q3 - q1)
     return (
-        join_null_safe(measured.select(*keys, F.col(value).alias("_value")), boxes, keys)
+        lookup(measured.select(*keys, F.col(value).alias("_value")), boxes, keys)
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(F.when(candidate >= q1 - reach, candidate)), q1).alias("whisker_low"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.words import Vocabulary
 from flatlake.operators.dedup import keep_first
+from flatlake.operators.joins import lookup, without_known
 from flatlake.operators.partitioning import spread
-from flatlake.plans.collection.known import without_stored
+from flatlake.plans.collection.known import LINK_KEY, known_links
 from flatlake.plans.collection.links import DEFAULT_LIMITS, CrawlLimits, reached_links
 from flatlake.plans.pages.site_a.listing import parse_site_a
 from flatlake.plans.pages.site_b import is_apartment, parse_site_b
@@ -97,13 +98,8 @@ def new_site_a_listings(
     )
     if max_listings is not None:
         chosen = chosen.orderBy("crawl_order").limit(max_listings)
-    return parse_chosen_pages(pages.detail, chosen, vocabulary)
-
-
-def parse_chosen_pages(detail_pages: DataFrame, chosen: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A batch of the listings on the site A pages whose ``page_id`` was chosen."""
     page_ids = materialize(chosen.select("page_id"), "chosen-pages")
-    return _to_batch(parse_site_a(detail_pages.join(page_ids, "page_id", "left_semi"), vocabulary))
+    return to_batch(parse_site_a(pages.detail.join(page_ids, "page_id", "left_semi"), vocabulary))
 
 
 def new_site_b_listings(
@@ -118,10 +114,15 @@ def new_site_b_listings(
     All fetches of a new listing are parsed: an early one may be cut off before it shows a flat.
     """
     urls = materialize(_unseen_candidates(pages.search, stored, SITE_B, limits).select("url"), "unseen-urls")
-    listings = parse_site_b(pages.detail.join(urls, "url", "left_semi"), vocabulary)
+    listings = parse_site_b(lookup(pages.detail, urls, ["url"], "left_semi"), vocabulary)
     return _earliest_per_listing(listings.where(is_apartment()) if apartments_only else listings)
 
 
+def to_batch(listings: DataFrame) -> DataFrame:
+    """Parsed listings as a batch for the store, in the order of their pages. Parsing happens here, once."""
+    return materialize(listings.select(F.col("page_id").alias("seq"), *LISTING.names), "parsed-listings")
+
+
 def _unseen_candidates(search_pages: DataFrame, stored: DataFrame, site: Site, limits: CrawlLimits) -> DataFrame:
     """One row per ``url`` that a crawl of the site reached and that names no stored listing."""
     candidates = (
@@ -130,13 +131,8 @@ def _unseen_candidates(search_pages: DataFrame, stored: DataFrame, site: Site, l
         .agg(F.min(F.struct("run_id", "candidate_no")).alias("crawl_order"))
         .withColumn("url_id", site.url_id(F.col("url")))
     )
-    return without_stored(materialize(candidates, "candidates"), stored)
+    return without_known(materialize(candidates, "candidates"), known_links(stored), LINK_KEY)
 
 
 def _earliest_per_listing(listings: DataFrame) -> DataFrame:
-    return _to_batch(keep_first(listings, ["listing_id"], ["fetched_at", "page_id"]))
-
-
-def _to_batch(listings: DataFrame) -> DataFrame:
-    """Parse once, whatever the store goes on to do with the batch. Its order is that of the pages' arrival."""
-    return materialize(listings.select(F.col("page_id").alias("seq"), *LISTING.names), "parsed-listings")
+    return to_batch(keep_first(listings, ["listing_id"], ["fetched_at", "page_id"]))

@@ -1,6 +1,6 @@
 """Recognising listings that the raw store has already, from a link alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.operators.joins import without_known
@@ -9,6 +9,9 @@ from flatlake.plans.collection.links import listing_links
 from flatlake.plans.pages.sites import SITE_A, SITE_B
 from flatlake.sources.scratch import materialize
 
+# What identifies a listing before its page is parsed.
+LINK_KEY = ("source", "url_id")
+
 
 def seen_ids(stored: DataFrame) -> DataFrame:
     """Every id that a stored row has as its ``listing_id`` or in its URL, and in which of the two roles.
@@ -24,23 +27,20 @@ def seen_ids(stored: DataFrame) -> DataFrame:
     )
 
 
-def without_stored(links: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a stored or cheap table whose ``source`` and ``url_id`` name no stored listing.
+def known_links(stored: DataFrame) -> DataFrame:
+    """The pairs of ``source`` and ``url_id`` that name a stored listing, repeats included.
 
     Site A knows an id from any row in either role, because its older rows carry no source. Site B knows
     only the listing ids of its own rows.
     """
-
-    def offer(source: str, url_id: Column) -> Column:
-        return F.struct(F.lit(source).alias("source"), url_id.alias("url_id"))
-
     listing_id = F.col("listing_id")
-    offers = F.array(
-        offer(SITE_A.name, listing_id),
-        offer(SITE_A.name, SITE_A.url_id(F.col("url"))),
-        offer(SITE_B.name, F.when(SITE_B.is_source(), listing_id)),
-    )
-    return without_known(links, stored.select(F.inline(offers)).where(F.isnotnull("url_id")), ["source", "url_id"])
+    ids_by_site = [
+        (SITE_A, listing_id),
+        (SITE_A, SITE_A.url_id(F.col("url"))),
+        (SITE_B, F.when(SITE_B.is_source(), listing_id)),
+    ]
+    pairs = (F.struct(F.lit(site.name).alias("source"), url_id.alias("url_id")) for site, url_id in ids_by_site)
+    return stored.select(F.inline(F.array(*pairs))).where(F.isnotnull("url_id"))
 
 
 def fetch_queue(search_pages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def fetch_queue(search_pages: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(first_on_page.alias("first"), F.count_distinct("page_id").alias("pages"))
         .select("source", "url_id", "first.link", F.col("first.page_id").alias("first_page_id"), "pages")
     )
-    return without_stored(materialize(linked, "linked-listings"), stored)
+    return without_known(materialize(linked, "linked-listings"), known_links(stored), LINK_KEY)

@@ -13,6 +13,7 @@ from flatlake.functions.listings import (
     renovation_level,
 )
 from flatlake.functions.numbers import signed_log
+from flatlake.operators.joins import lookup
 from flatlake.operators.quantiles import medians, quantiles
 from flatlake.operators.ranking import number_rows
 from flatlake.schema import AMENITY_FLAGS, NEARBY_FLAGS
@@ -57,8 +58,7 @@ def undervalued_flats(extract: DataFrame) -> DataFrame:
     }
     peers = materialize(medians(sales, _PLACE, measures), "district-medians")
     return (
-        sales.where(renovation_level() == TOP_RENOVATION_LEVEL)
-        .join(peers, _PLACE)
+        lookup(sales.where(renovation_level() == TOP_RENOVATION_LEVEL), peers, _PLACE)
         .where(F.col("price_per_sqr") < F.col("peer_price_per_sqr"))
         .where(F.col("total_area_m2") >= F.col("peer_area"))
         .where(F.col("amenity_count") >= F.col("peer_amenities"))

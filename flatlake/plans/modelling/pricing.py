@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.listings import amenity_count, floor_class, is_sale, nearby_count
 from flatlake.functions.numbers import signed_log
+from flatlake.operators.joins import lookup
 from flatlake.operators.quantiles import medians, quantiles
 from flatlake.schema import CATEGORY_COLUMNS
 from flatlake.session import run_together
@@ -108,7 +109,8 @@ def price_newest_listings(extract: DataFrame, held_out_days: int = 20) -> HeldOu
     last_day = sales.agg(F.max("date_scraped")).first()[0]
     is_new = F.col("date_scraped") > F.date_sub(F.lit(last_day), held_out_days)
     held_out = model_inputs(sales.where(is_new), "seq", "listing_id", "price_usd")
-    older = sales.where(~is_new).join(held_out.select("listing_id").distinct(), "listing_id", "left_anti")
+    held_out_ids = materialize(held_out.select("listing_id").dropna().distinct(), "held-out-ids")
+    older = lookup(sales.where(~is_new), held_out_ids, ["listing_id"], "left_anti")
     training = materialize(model_inputs(older, "price_usd"), "price-training")
 
     model, baseline = run_together(

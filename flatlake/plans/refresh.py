@@ -13,6 +13,7 @@ from flatlake.plans.collection import jobs as collection
 from flatlake.plans.pages.sites import SITE_A, SITE_B
 from flatlake.plans.warehouse.loading import build_warehouse
 from flatlake.plans.warehouse.tables import LISTING_FACT, LOCATION_DIM, Warehouse
+from flatlake.plans.warehouse.views import with_dimensions
 from flatlake.session import run_together
 from flatlake.sources import filesystem
 from flatlake.sources.scratch import scratch_path
@@ -92,9 +93,8 @@ def _collect_sites(
 
 def _totals(warehouse: Warehouse, collected: DataFrame) -> DataFrame:
     return (
-        warehouse.read(LISTING_FACT)
+        with_dimensions(warehouse.read(LISTING_FACT), warehouse, LOCATION_DIM)
         .join(collected.select("listing_id", F.lit(True).alias("collected")), "listing_id", "left")
-        .join(warehouse.read(LOCATION_DIM), LOCATION_DIM.key)
         .groupBy("region", "listing_type")
         .agg(
             F.count("*").alias("listings"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.operators.joins import join_null_safe
+from flatlake.operators.joins import join_null_safe, lookup
 from flatlake.operators.ranking import number_rows
 from flatlake.plans.warehouse.tables import Table
 from flatlake.sources.tables import Target
@@ -18,15 +18,19 @@ def extend_dimension(listings: DataFrame, dimension: Table, target: Target) -> i
     """Append the attribute sets that the written dimension lacks. Returns the id that theirs follow."""
     existing = target.read(listings.sparkSession, dimension.schema)
     last_id = existing.agg(F.zeroifnull(F.max(dimension.key))).first()[0]
-    missing = join_null_safe(_members(listings, dimension), existing, dimension.attributes, "left_anti")
+    stored = _lowest_ids(existing, dimension)
+    missing = join_null_safe(_members(listings, dimension), stored, dimension.attributes, "left_anti")
     target.write(_with_ids(missing, dimension, after=last_id), "append")
     return last_id
 
 
 def with_dimension_key(listings: DataFrame, dimension: Table, members: DataFrame) -> DataFrame:
     """Add the id of each listing's attribute set; of a set that is stored twice, the lowest."""
-    ids = members.groupBy(*dimension.attributes).agg(F.min(dimension.key).alias(dimension.key))
-    return join_null_safe(listings, ids, dimension.attributes, "left")
+    return lookup(listings, _lowest_ids(members, dimension), dimension.attributes, "left")
+
+
+def _lowest_ids(members: DataFrame, dimension: Table) -> DataFrame:
+    return members.groupBy(*dimension.attributes).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def _members(listings: DataFrame, dimension: Table) -> DataFrame:

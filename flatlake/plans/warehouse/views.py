@@ -4,25 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.listings import is_sale
+from flatlake.operators.joins import lookup
 from flatlake.operators.quantiles import medians
-from flatlake.plans.warehouse.tables import (
-    DIMENSIONS,
-    LISTING_ATTRIBUTES,
-    LISTING_FACT,
-    LOCATION_DIM,
-    PROPERTY_DIM,
-    Warehouse,
-)
+from flatlake.plans.warehouse.tables import DIMENSIONS, LISTING_ATTRIBUTES, LISTING_FACT, Table, Warehouse
+from flatlake.sources.scratch import materialize
+
+
+def with_dimensions(facts: DataFrame, warehouse: Warehouse, *dimensions: Table) -> DataFrame:
+    """Add the attributes of the dimensions to fact rows. A null or unknown id gives nulls."""
+    for dimension in dimensions:
+        facts = lookup(facts, warehouse.read(dimension), [dimension.key], "left")
+    return facts
 
 
 def flat_listings(warehouse: Warehouse) -> DataFrame:
-    """Every fact row with the attributes of both its dimensions and its flags."""
-    listings = warehouse.read(LISTING_FACT)
-    columns = listings.columns
-    for table in (*DIMENSIONS, LISTING_ATTRIBUTES):
-        listings = listings.join(warehouse.read(table), table.key, "left")
-        columns += table.attributes
-    return listings.select(*columns)
+    """Every fact row of a sound warehouse, with the attributes of both its dimensions and its flags."""
+    placed = with_dimensions(warehouse.read(LISTING_FACT), warehouse, *DIMENSIONS)
+    return placed.join(warehouse.read(LISTING_ATTRIBUTES), "listing_id", "left")
 
 
 def sale_summary(warehouse: Warehouse) -> DataFrame:
@@ -31,20 +29,12 @@ def sale_summary(warehouse: Warehouse) -> DataFrame:
     Each fact counts exactly once, even in a warehouse that breaks its constraints: an unknown dimension
     id gives null, and repeated attribute rows are merged before the join.
     """
-    near_metro = (
-        warehouse.read(LISTING_ATTRIBUTES)
-        .where("near_metro_mentioned")
-        .select("listing_id", "near_metro_mentioned")
-        .distinct()
-    )
-    sales = (
-        warehouse.read(LISTING_FACT)
-        .where(is_sale())
-        .join(near_metro, "listing_id", "left")
-        .join(warehouse.read(LOCATION_DIM), LOCATION_DIM.key, "left")
-        .join(warehouse.read(PROPERTY_DIM), PROPERTY_DIM.key, "left")
-        .withColumn("near_metro", F.isnotnull("near_metro_mentioned"))
-    )
+    mentions = warehouse.read(LISTING_ATTRIBUTES).where(F.col("near_metro_mentioned") & F.isnotnull("listing_id"))
+    near_metro = mentions.select("listing_id", F.lit(True).alias("near_metro")).distinct()
+    sales = lookup(warehouse.read(LISTING_FACT).where(is_sale()), near_metro, ["listing_id"], "left")
+
+    keys = ["region", "building_type", "near_metro"]
     measures = {"median_price_usd": "price_usd", "median_price_per_sqr": "price_per_sqr"}
-    found = medians(sales, ["region", "building_type", "near_metro"], measures)
+    joined = with_dimensions(sales, warehouse, *DIMENSIONS).select(*keys, *measures.values())
+    found = medians(materialize(joined.fillna({"near_metro": False}), "sale-facts"), keys, measures)
     return found.withColumnRenamed("row_count", "listings")

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split a hot join partition even when the step after the join then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and wide rows would otherwise be processed by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A whole job generates more classes than the default of 100, and a stream needs them for every batch.

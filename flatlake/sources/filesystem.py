@@ -1,6 +1,9 @@
 """Looking at folders through Hadoop's file system layer, so that every storage Spark reads works."""
 
 import re
+from collections.abc import Iterable
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int) -> bool:
+    """Whether the files together are no larger than a limit. Stops looking once it is passed."""
+
+    def size(uri: str) -> int:
+        filesystem, location = _locate(spark, unquote(uri))
+        return filesystem.getFileStatus(location).getLen()
+
+    return all(total <= max_bytes for total in accumulate(map(size, file_uris)))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     filesystem, location = _locate(spark, path)

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.operators.dedup import keep_first
-from flatlake.operators.joins import without_known
+from flatlake.operators.dedup import first_unseen, keep_first
 from flatlake.schema import BIGINT, LISTING_KEY, RAW_LISTING, TEXT, conform, require_columns, struct_of
 from flatlake.sources import filesystem
-from flatlake.sources.scratch import materialize, scratch_path
+from flatlake.sources.scratch import scratch_path
 from flatlake.sources.tables import empty_table
 
 # A stored row also tells which batch it came in, and its position there.
@@ -64,8 +63,7 @@ class ListingStore:
 
     def append_unseen(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Append the first row of each listing key that the store lacks, so a repeat adds nothing."""
-        unseen = without_known(_as_batch(batch, name), self.read(), LISTING_KEY)
-        return self._append(materialize(keep_first(unseen, LISTING_KEY), "unseen-listings"), name, unique=True)
+        return self._append(first_unseen(_as_batch(batch, name), self.read(), LISTING_KEY), name, unique=True)
 
     def merge(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Leave one row per listing key, the earliest, with the batch counting as later than the store.

@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.words import Vocabulary
-from flatlake.operators.dedup import keep_first
-from flatlake.operators.joins import without_known
+from flatlake.operators.dedup import first_unseen
 from flatlake.operators.partitioning import spread
 from flatlake.plans.cleaning.basic import clean_first_rows, passes_basic_checks
 from flatlake.plans.cleaning.prices import with_price_columns
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
-from flatlake.plans.collection.jobs import parse_chosen_pages
-from flatlake.plans.collection.known import without_stored
+from flatlake.plans.collection.jobs import to_batch
+from flatlake.plans.collection.known import LINK_KEY, known_links
+from flatlake.plans.pages.site_a.listing import parse_site_a
 from flatlake.plans.pages.sites import SITE_A, usable_pages
 from flatlake.schema import DETAIL_PAGE, RAW_LISTING, TEXT, struct_of
 from flatlake.session import run_together
-from flatlake.sources.scratch import materialize
 from flatlake.sources.store import ListingStore
 from flatlake.sources.tables import Target
 from flatlake.streaming.runner import Feed
@@ -42,16 +41,12 @@ def collect_arriving_pages(feed: Feed, vocabulary: Vocabulary, store: ListingSto
     """Parse the first usable site A page of each listing that the store lacks, and append its row."""
 
     def handle(pages: DataFrame) -> None:
-        firsts = (
-            usable_pages(pages, SITE_A)
-            .groupBy("source", SITE_A.url_id(F.col("url")).alias("url_id"))
-            .agg(F.min("page_id").alias("page_id"))
-        )
+        arrived = usable_pages(spread(pages), SITE_A).withColumn("url_id", SITE_A.url_id(F.col("url")))
         # The stream's own rows count by their URL only. Their embedded ids are unknown until they are
         # parsed, so going by those would make the result depend on where batches are cut.
         stored = store.read().withColumn("listing_id", F.when(F.col("batch") != PAGE_STREAM, F.col("listing_id")))
-        unseen = without_stored(materialize(firsts, "first-pages"), stored)
-        store.append(parse_chosen_pages(spread(pages), unseen, vocabulary), PAGE_STREAM)
+        unseen = first_unseen(arrived, known_links(stored), LINK_KEY, order="page_id")
+        store.append(to_batch(parse_site_a(unseen, vocabulary)), PAGE_STREAM)
 
     feed.run(feed.read(store.spark, DETAIL_PAGE), handle)
 
@@ -72,8 +67,7 @@ def clean_arriving_listings(
 
     def handle(batch: DataFrame) -> None:
         decided = clean.read(spark, _LISTING_ID).unionByName(refused_ids.read(spark, _LISTING_ID))
-        undecided = without_known(batch, decided, ["listing_id"])
-        firsts = materialize(keep_first(undecided, ["listing_id"]), "first-rows")
+        firsts = first_unseen(batch, decided, ["listing_id"])
         run_together(
             spark,
             lambda: clean.write(clean_first_rows(firsts, vocabulary, rules), "append"),

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlake.operators import constraints, dedup, ranking
-from flatlake.operators.joins import join_null_safe, without_known
+from flatlake.operators.joins import join_null_safe, lookup
 from flatlake.operators.partitioning import spread
+from flatlake.sources.scratch import materialize
 from tests.support import assert_same_rows, column, executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -98,10 +99,35 @@ def test_fingerprints_differ_exactly_when_rows_do(spark):
     assert table.select(*dedup.fingerprint(table.columns)).distinct().count() == table.distinct().count() == 5
 
 
-def test_without_known_finds_the_null_key(spark, rows, seqs_by_key):
+@pytest.mark.parametrize("threshold", ["-1", "1MB"])
+def test_first_unseen_finds_the_null_key(spark, rows, seqs_by_key, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     known_key = next(key for key in seqs_by_key if key)
     batch = spark.createDataFrame(enumerate([None, known_key, known_key.upper(), "new", "new"]), rows.schema)
-    assert column(without_known(batch, rows, ["key"]), "seq") == [2, 3, 4]
+    assert column(dedup.first_unseen(batch, rows, ["key"]), "seq") == [2, 3]
+
+
+@pytest.fixture(scope="module")
+def labels(spark):
+    keys = [None, *(f"k{number}" for number in range(0, 2_000, 2))]
+    return materialize(spark.createDataFrame([(key, str(key)) for key in keys], "key string, label string"), "labels")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_a_plain_join(rows, labels, how):
+    expected = [row.asDict() for row in join_null_safe(rows, labels, ["key"], how).collect()]
+    assert_same_rows(lookup(rows, labels, ["key"], how), expected)
+
+
+def test_a_salted_lookup_deals_the_hot_key_out(rows, labels):
+    joined = lookup(rows.repartition(8), labels, ["key"]).withColumn("partition", F.spark_partition_id())
+    assert len({row.partition for row in joined.collect() if row.key is None}) > 1
+
+
+def test_a_lookup_broadcasts_only_a_table_whose_files_are_small(spark, rows, labels, settings):
+    for threshold, is_salted in {"1MB": False, "1KB": True}.items():
+        settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        assert ("_salt" in executed_plan(lookup(rows, labels, ["key"]))) == is_salted
 
 
 def test_a_join_without_keys_is_refused(rows):
