@@ -13,6 +13,7 @@ from flatlake.catalogue import all_queries
 from flatlake.plans.cleaning.basic import run_basic_cleaning
 from flatlake.plans.cleaning.full import run_full_cleaning
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
+from flatlake.plans.cleaning.tags import write_wide_tag_table
 from flatlake.plans.collection.jobs import collect_site_a, collect_site_b, read_fetched_pages
 from flatlake.plans.collection.links import DEFAULT_LIMITS, CrawlLimits
 from flatlake.plans.intake.deliveries import import_listing_folder, parse_extract_files
@@ -26,7 +27,7 @@ from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
 from flatlake.session import start_session
 from flatlake.sources.csv_files import read_csv_folder
 from flatlake.sources.extracts import read_extract_in_order, write_extract
-from flatlake.sources.scratch import materialize
+from flatlake.sources.scratch import materialize, scratch_scope
 from flatlake.sources.store import ListingStore
 from flatlake.sources.tables import Target, read_table, read_vocabulary
 from flatlake.streaming import jobs as streams
@@ -38,7 +39,7 @@ Command = Callable[[SparkSession, Namespace], None]
 _ARGUMENTS = {
     "data_dir": {"help": "folder with the input tables, each as <name>.parquet"},
     "store": {"help": "folder of the raw store"},
-    "output": {"help": "folder to write; what an earlier run wrote there is replaced"},
+    "output": {"help": "folder to write in; only the tables that this command owns there are replaced"},
     "table": {"help": "Parquet table of raw listings with a unique seq"},
     "folder": {"help": "folder of CSV files"},
     "extract": {"help": "the cleaned extract, as Parquet unless --csv is given"},
@@ -47,11 +48,11 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder in which the stream records its progress"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "--store": {"help": "read this raw store in place of the data folder's raw_listings"},
-    "--output": {"help": "write the whole result here as Parquet in place of showing its first rows"},
+    "--output": {"help": "write the whole result to this new Parquet table in place of showing its first rows"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     "--batch": {"required": True, "help": "name of this delivery; a name is stored only once"},
     "--mode": {"choices": ["replace", "append", "merge"], "default": "append", "help": "how to store the rows"},
-    "--rejects": {"required": True, "help": "where to write the records that have too many fields"},
+    "--rejects": {"required": True, "help": "folder for the records that have too many fields"},
     "--csv": {"action": "store_true", "help": "the extract is a folder of CSV files"},
     "--pages": {"type": int, "default": DEFAULT_LIMITS.site_a_pages, "help": "search pages per crawl"},
     "--max-listings": {"type": int, "help": "store no more new listings than this"},
@@ -92,7 +93,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query over a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows)
 
@@ -140,8 +141,8 @@ def import_csv(spark: SparkSession, args: Namespace) -> None:
 
 @_command("store", "output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
-    """Write the raw store as CSV files, in stored order."""
-    write_extract(ListingStore(spark, args.store).read().orderBy("seq"), LISTING, args.output)
+    """Write the raw store as CSV files under raw_listings, in stored order."""
+    write_extract(ListingStore(spark, args.store).read().orderBy("seq"), LISTING, f"{args.output}/raw_listings")
 
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
@@ -158,6 +159,12 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     run_full_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), args.output, _rules(args))
 
 
+@_command("data_dir", "output", "--store", "--rows")
+def tag_table(spark: SparkSession, args: Namespace) -> None:
+    """Write a table with a 0/1 column for every tag in the data, and show its columns."""
+    write_wide_tag_table(_raw(spark, args), args.output).orderBy("prefix", "position").show(args.rows)
+
+
 @_command("extract", "output", "--csv")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the market report from an analysis extract."""
@@ -232,7 +239,8 @@ def stream_clean(spark: SparkSession, args: Namespace) -> None:
 def stream_market(spark: SparkSession, args: Namespace) -> None:
     """Keep daily figures per region current from arriving listing rows."""
     vocabulary = read_vocabulary(spark, args.data_dir)
-    streams.track_region_market(spark, _feed(args), vocabulary, Target(args.output), _rules(args))
+    figures = Target(f"{args.output}/region_market.parquet")
+    streams.track_region_market(spark, _feed(args), vocabulary, figures, _rules(args))
 
 
 def _rules(args: Namespace) -> CleaningRules:
@@ -273,11 +281,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Faults in the data end it with a message rather than a traceback."""
+    """Run one command and clear its scratch tables. Faults in the data end it with a plain message."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flatlake").setLevel(logging.INFO)
+    spark = start_session()
     try:
-        args.command(start_session(), args)
+        with scratch_scope(spark):
+            args.command(spark, args)
     except (MissingColumnsError, ConstraintViolation) as fault:
         raise SystemExit(f"flatlake: {fault}") from fault

@@ -6,7 +6,8 @@ rule about what a page means is a column expression over its result.
 
 import re
 import sys
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import cache, partial
 from html import unescape
 
 import pyarrow as pa
@@ -38,9 +39,12 @@ _OUTLINE = struct_of(nodes=T.ArrayType(TEXT), node_parents=T.ArrayType(INT), ele
 
 _NO_PARENT = -1
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+# A run of text and the markup that ends it. The groups are the text, an end tag, a start tag and its inside.
+_TEXT = r"[^<]*+(?:<(?![a-z/!?])[^<]*+)*+"
+_TAG_NAME = r"[a-z][^\s/>]*+"
 _TOKEN = re.compile(
-    rf"((?:[^<]++|<(?![a-z/!?]))++)|</([a-z][^\s/>]*+)[^>]*+>|{HIDDEN_ELEMENT}"
-    rf"|<([a-z][^\s/>]*+)({INSIDE_TAG})>|{COMMENT}|<[^>]*+>?",
+    rf"({_TEXT})(?:</({_TAG_NAME})[^>]*+>|{HIDDEN_ELEMENT}|<({_TAG_NAME})({INSIDE_TAG})>|{COMMENT}|<[^>]*+>?)?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -57,13 +61,15 @@ def outline(html: Column, attributes: Collection[str]) -> Column:
 
     @F.arrow_udf(_OUTLINE)
     def scan_html(pages: pa.Array) -> pa.Array:
-        return pa.array([_scan(page or "", wanted) for page in pages.to_pylist()], arrow_type)
+        # A site's pages share most of their tags, so each is taken apart once per batch.
+        read_attributes = cache(partial(_attributes, wanted=wanted))
+        return pa.array([_scan(page or "", read_attributes) for page in pages.to_pylist()], arrow_type)
 
     # The mark keeps the optimizer from copying the call into filters, which would scan pages twice.
     return scan_html.asNondeterministic()(html)
 
 
-def _scan(html: str, wanted: frozenset[str]) -> tuple[list, list, list]:
+def _scan(html: str, read_attributes: Callable[[str], list | None]) -> tuple[list, list, list]:
     nodes, node_parents, elements = [], [], []
     open_tags = []
     current, characters = _NO_PARENT, 0
@@ -71,47 +77,54 @@ def _scan(html: str, wanted: frozenset[str]) -> tuple[list, list, list]:
     def close() -> str:
         nonlocal current
         tag, attributes, parent, first_node, characters_before = elements[current]
-        extent = len(nodes) - first_node, characters - characters_before, len(elements)
-        elements[current] = (current, tag, attributes, parent, first_node, *extent)
+        node_count, text_length = len(nodes) - first_node, characters - characters_before
+        elements[current] = (current, tag, attributes, parent, first_node, node_count, text_length, len(elements))
         current = parent
         return open_tags.pop()
 
     for text, end_tag, start_tag, inside in _TOKEN.findall(html):
+        if text and (text := unescape(text).strip(WHITE_SPACE)):
+            nodes.append(text)
+            node_parents.append(current)
+            characters += len(text)
         if start_tag:
             tag = start_tag.lower()
-            elements.append((tag, _attributes(inside, wanted) if inside else None, current, len(nodes), characters))
+            elements.append((tag, read_attributes(inside), current, len(nodes), characters))
             current = len(elements) - 1
             open_tags.append(tag)
             if tag in _VOID_TAGS or inside == "/" or inside.endswith((" /", '"/', "'/")):
                 close()
-        elif end_tag:
-            if (tag := end_tag.lower()) in open_tags:
-                while close() != tag:
-                    pass
-        elif text := unescape(text).strip(WHITE_SPACE):
-            nodes.append(text)
-            node_parents.append(current)
-            characters += len(text)
+        elif (tag := end_tag.lower()) in open_tags:
+            while close() != tag:
+                pass
     while open_tags:
         close()
     return nodes, node_parents, elements
 
 
-def _attributes(inside_tag: str, wanted: frozenset[str]) -> dict[str, str]:
+def _attributes(inside_tag: str, wanted: frozenset[str]) -> list[tuple[str, str]] | None:
     found: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(inside_tag):
         if name.lower() in wanted:
             found.setdefault(name.lower(), unescape("".join(spellings)))
-    return found
+    return list(found.items()) or None
 
 
 class Outline:
     """Expressions over a column that ``outline`` made. A null element gives null throughout."""
 
-    def __init__(self, column: Column):
-        self.nodes = column["nodes"]
-        self.elements = column["elements"]
-        self._node_parents = column["node_parents"]
+    def __init__(self, column_name: str):
+        self._column_name = column_name
+
+    @property
+    def nodes(self) -> Column:
+        """The page's text nodes, in document order."""
+        return F.col(f"{self._column_name}.nodes")
+
+    @property
+    def elements(self) -> Column:
+        """The page's elements, in document order."""
+        return F.col(f"{self._column_name}.elements")
 
     def tagged(self, *tags: str) -> Column:
         """The elements with one of the tags, in document order."""
@@ -155,7 +168,7 @@ class Outline:
 
     def node_parent(self, position: Column) -> Column:
         """The element that directly encloses the text node at a position."""
-        return F.get(self.elements, F.get(self._node_parents, position - 1))
+        return F.get(self.elements, F.get(f"{self._column_name}.node_parents", position - 1))
 
 
 def _run(items: Column, first: Column, count: Column) -> Column:

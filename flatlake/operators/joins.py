@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import all_of
+from flatlake.session import size_setting
 from flatlake.sources import filesystem
 from flatlake.sources.scratch import materialize
 
@@ -53,10 +54,7 @@ def without_known(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    spark = table.sparkSession
-    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    files = table.inputFiles()
-    return bool(files) and filesystem.fit_within(spark, files, threshold)
+    return filesystem.reads_at_most(table, size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ These operators select by rank in two scans instead, and neither scan shuffles t
    typical column. Adding up the counts shows which slices hold the wanted ranks.
 2. Only the rows of those few slices are kept. They are counted per value, and the values are sorted.
 
+Should a wanted slice be crowded with different values, a further scan first cuts it into finer ones.
 The input is read more than once, so it should be a stored table or cheap to compute from one.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from flatlake.functions.arrays import any_of
 from flatlake.functions.numbers import signed_log
 from flatlake.operators.joins import lookup
+from flatlake.operators.regression import varies
 from flatlake.operators.reshape import to_long
 from flatlake.sources.scratch import materialize
 
@@ -27,7 +29,11 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # A value further than this many interquartile ranges outside the quartiles is an outlier.
 FENCE_WIDTH = 1.5
 
-_SLICES_PER_LOG_UNIT = 512
+# A slice with more rows than this is cut further, unless they all have the same value.
+MAX_SLICE_ROWS = 2_000_000
+
+# Slices per unit of the logarithm. Powers of two make every finer slice lie within one coarser slice.
+_RESOLUTIONS = (2**9, 2**21, 2**33, 2**45)
 _NULL_SLICE = 2**62
 
 
@@ -38,6 +44,7 @@ def quantiles(
     probabilities: Mapping[str, float],
     weight: str | None = None,
     sums: Sequence[str] = (),
+    max_slice_rows: int = MAX_SLICE_ROWS,
 ) -> DataFrame:
     """Per group, the linearly interpolated quantiles of a column's finite or null values, nulls left out.
 
@@ -45,28 +52,28 @@ def quantiles(
     ``probabilities``, null for a group without values. Null keys form groups. ``weight`` names a column
     that tells how many rows each row stands for.
     """
-    number = F.col(value).cast("double")
-    sliced = (rows.where(F.col(weight) > 0) if weight else rows).select(
+    values = (rows.where(F.col(weight) > 0) if weight else rows).select(
         *keys,
         *sums,
-        number.alias("_value"),
+        F.col(value).cast("double").alias("_value"),
         (F.col(weight) if weight else F.lit(1)).alias("_rows"),
-        F.coalesce(F.floor(signed_log(number) * _SLICES_PER_LOG_UNIT), F.lit(_NULL_SLICE)).alias("_slice"),
-    )
-    before, last_rank = F.col("_before"), F.col("_last_rank")
-    positions = {name: last_rank * probability for name, probability in probabilities.items()}
-    holds_a_position = any_of(
-        (F.ceil(position) >= before) & (F.floor(position) < F.col("_through")) for position in positions.values()
     )
-    wanted = materialize(_slice_ranks(sliced, keys, sums).where(holds_a_position), "quantile-slices")
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_value")
+    totals = ["row_count", *sums, "_last_rank"]
+    positions = {name: F.col("_last_rank") * probability for name, probability in probabilities.items()}
+    holds_a_position = any_of(map(_holds, positions.values()))
+    crowded = F.col("_mixed") & (F.col("_rows") > max_slice_rows)
+
+    parts = _slices_of_groups(values, keys, sums)
+    for resolution, finer in zip(_RESOLUTIONS, (*_RESOLUTIONS[1:], None)):
+        wanted = materialize(parts.where(holds_a_position).withColumnRenamed("_part", "_slice"), "quantile-slices")
+        sliced = values.drop(*sums).withColumn("_slice", _slice_at(resolution))
+        candidates = lookup(sliced, wanted.drop("_rows", "_mixed"), [*keys, "_slice"])
+        if finer is None or wanted.where(crowded).isEmpty():
+            break
+        parts = _parts_of_slices(candidates, keys, totals, _slice_at(finer))
     return (
-        lookup(sliced.drop(*sums), wanted, [*keys, "_slice"])
-        .groupBy(*wanted.columns, "_value")
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_reached", before + F.sum("_rows").over(in_slice))
-        .groupBy(*keys, "row_count", *sums, "_last_rank")
+        _parts_of_slices(candidates, keys, totals, F.col("_value"))
+        .groupBy(*keys, *totals)
         .agg(*(_value_at(position).alias(name) for name, position in positions.items()))
         .drop("_last_rank")
     )
@@ -102,28 +109,52 @@ def box_stats(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[s
     )
 
 
-def _slice_ranks(sliced: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Per group and slice, the rows before it and up to its end, with the group's totals. Nulls rank last."""
+def _slice_at(resolution: int) -> Column:
+    """The slice of a row's value. Nulls get the last one, so they rank after all values."""
+    return F.coalesce(F.floor(signed_log(F.col("_value")) * resolution), F.lit(_NULL_SLICE))
+
+
+def _slices_of_groups(values: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Cut each group into its coarsest slices.
+
+    One row per ``_part``: its ``_rows``, whether their values are ``_mixed``, the group's rows ``_before``
+    it, and the group's totals.
+    """
     group, size = Window.partitionBy(*keys), F.col("_rows")
-    through = F.sum(size).over(group.orderBy("_slice"))
-    values_in_group = F.sum(F.when(F.col("_slice") != _NULL_SLICE, size)).over(group)
-    slices = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in ("_rows", *sums)))
-    return slices.select(
-        *keys,
-        "_slice",
-        (through - size).alias("_before"),
-        through.alias("_through"),
-        F.zeroifnull(values_in_group - 1).alias("_last_rank"),
-        F.sum(size).over(group).alias("row_count"),
-        *(F.sum(name).over(group).alias(name) for name in sums),
+    values_in_group = F.sum(F.when(F.col("_part") != _NULL_SLICE, size)).over(group)
+    return (
+        values.groupBy(*keys, _slice_at(_RESOLUTIONS[0]).alias("_part"))
+        .agg(varies("_value").alias("_mixed"), *(F.sum(name).alias(name) for name in ("_rows", *sums)))
+        .withColumns(
+            {
+                "_before": F.sum(size).over(group.orderBy("_part")) - size,
+                "_last_rank": F.zeroifnull(values_in_group - 1),
+                "row_count": F.sum(size).over(group),
+                **{name: F.sum(name).over(group) for name in sums},
+            }
+        )
     )
 
 
-def _value_at(position: Column) -> Column:
-    """Aggregate to the value at a zero-based position that may lie between two ranks."""
-    below, above = (
-        F.min(F.when(F.col("_reached") > rank, F.col("_value")))
-        for rank in (F.floor(position), F.ceil(position))
+def _parts_of_slices(candidates: DataFrame, keys: Sequence[str], totals: Sequence[str], part: Column) -> DataFrame:
+    """Cut the wanted slices into smaller parts, with the same columns as ``_slices_of_groups`` gives."""
+    size = F.col("_rows")
+    earlier_in_slice = F.sum(size).over(Window.partitionBy(*keys, "_before").orderBy("_part")) - size
+    return (
+        candidates.groupBy(*keys, *totals, "_before", part.alias("_part"))
+        .agg(varies("_value").alias("_mixed"), F.sum(size).alias("_rows"))
+        .withColumn("_before", F.col("_before") + earlier_in_slice)
     )
+
+
+def _holds(position: Column) -> Column:
+    """Whether a part holds one of the two ranks around a zero-based position."""
+    return (F.ceil(position) >= F.col("_before")) & (F.floor(position) < F.col("_before") + F.col("_rows"))
+
+
+def _value_at(position: Column) -> Column:
+    """Aggregate parts that are single values to the value at a position, which may lie between two ranks."""
+    neighbour = F.when(_holds(position), F.col("_part"))
+    below, above = F.min(neighbour), F.max(neighbour)
     fraction = position - F.floor(position)
     return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flatlake.sources.scratch import materialize
 
 _POINTS_PER_BLOCK = 1_000
+_TASKS_PER_CORE = 2
 
 
 def varies(column: str) -> Column:
@@ -68,8 +69,11 @@ def bootstrap_lines(rows: DataFrame, x: str, y: str, resamples: int, seed: int)
     x_spread = n * sum_xx - sum_x * sum_x
     slope = F.when(x_spread > 1e-12 * n * sum_xx, F.try_divide(n * sum_xy - sum_x * sum_y, x_spread))
     intercept = y0 + F.try_divide(sum_y - slope * sum_x, n) - slope * x0
+    blocks = max(1, math.ceil(count / _POINTS_PER_BLOCK))
     return (
-        points.withColumn("block", F.pmod(scatter, F.lit(max(1, math.ceil(count / _POINTS_PER_BLOCK)))))
+        points.withColumn("block", F.pmod(scatter, F.lit(blocks)))
+        # A block is few bytes but much work, so Spark must not merge the partitions by their size.
+        .repartition(min(blocks, _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism), "block")
         .groupBy("block")
         .applyInPandas(resample_block, "n double, x double, y double, xx double, xy double, resample long")
         .groupBy("resample")

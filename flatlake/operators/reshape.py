@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.functions.arrays import bind, constant
+from flatlake.functions.arrays import any_of
 
 
 def to_long(
@@ -29,18 +29,12 @@ def to_long(
 
 def multi_hot(rows: DataFrame, items: Column, prefix: str, flags: Mapping[str, Sequence[str]]) -> DataFrame:
     """Replace the columns named ``<prefix>_...`` by 0/1 flags, each set if the items hold one of its tags."""
-    tag_sets = constant(list(flags.values()), "array<array<string>>")
-    values = bind(
-        F.coalesce(items, F.array()),
-        lambda present: F.transform(
-            tag_sets, lambda tags: F.exists(tags, lambda tag: F.array_contains(present, tag)).cast("int")
-        ),
-    )
+    is_set = {name: any_of(F.array_contains("_items", tag) for tag in tags) for name, tags in flags.items()}
     return (
         rows.drop(*(name for name in rows.columns if name.startswith(f"{prefix}_")))
-        .withColumn("_flags", values)
-        .withColumns({name: F.get("_flags", index) for index, name in enumerate(flags)})
-        .drop("_flags")
+        .withColumn("_items", F.coalesce(items, F.array()))
+        .withColumns({name: flag.cast("int") for name, flag in is_set.items()})
+        .drop("_items")
     )
 
 

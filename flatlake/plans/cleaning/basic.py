@@ -12,6 +12,7 @@ from flatlake.plans.cleaning.labels import with_standard_categories
 from flatlake.plans.cleaning.prices import price_usd
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.schema import RAW_LISTING, require_columns
+from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def run_basic_cleaning(
 ) -> BasicCleaning:
     """Keep each listing's first row if it is priced and has plausible rooms, and log what was dropped."""
     require_columns(raw, RAW_LISTING.names, "the raw store")
-    report = _report(raw, vocabulary, rules)
+    report = materialize(_report(raw, vocabulary, rules), "basic-report")
     for line in sorted(report.orderBy(F.desc("listings")).take(_LOGGED_REPORT_LINES), key=lambda row: row.metric):
         log.info("%s (%s): %d", line.metric, line.value, line.listings)
     return BasicCleaning(clean_first_rows(keep_first(raw, ["listing_id"]), vocabulary, rules), report)

@@ -14,6 +14,9 @@ from flatlake.schema import AMENITY_TAGS, NEARBY_TAGS, flag_name
 
 _METRO_TAG = "Metro"
 
+# The name of the wide table in its output folder.
+WIDE_TABLE = "tag_flags.parquet"
+
 # Every tag becomes a column of the plan and of the written files, which puts a bound on their number.
 MAX_TAG_COLUMNS = 5_000
 
@@ -59,11 +62,11 @@ def with_catalogued_flags(
     return listings
 
 
-def write_wide_tag_table(listings: DataFrame, path: str) -> DataFrame:
+def write_wide_tag_table(listings: DataFrame, output_dir: str) -> DataFrame:
     """Write ``seq`` and a flag for every tag in the data, replacing an earlier table. Returns the catalogue."""
     catalogue = catalogue_tags(listings)
     wide = with_catalogued_flags(listings.select("seq", "amenities", "nearby"), catalogue)
-    wide.drop("amenities", "nearby").write.mode("overwrite").parquet(path)
+    wide.drop("amenities", "nearby").write.mode("overwrite").parquet(f"{output_dir}/{WIDE_TABLE}")
     return catalogue
 
 

@@ -22,9 +22,9 @@ def parse_extract_files(files: DataFrame) -> CsvRecords:
     return parse_csv_files(files, ANALYSIS_EXTRACT, separators=(";", ","))
 
 
-def set_overlong_aside(parsed: CsvRecords, rejects_path: str) -> DataFrame:
-    """Write the overlong records with their file, replacing an earlier list, and return the good ones."""
-    parsed.overlong.write.mode("overwrite").parquet(rejects_path)
+def set_overlong_aside(parsed: CsvRecords, rejects_dir: str, batch: str) -> DataFrame:
+    """Write a batch's overlong records with their file to ``overlong-<batch>.parquet``; return the good ones."""
+    parsed.overlong.write.mode("overwrite").parquet(f"{rejects_dir}/overlong-{batch}.parquet")
     return parsed.records
 
 
@@ -33,12 +33,12 @@ def in_file_order(records: DataFrame) -> DataFrame:
     return number_rows(records, ["file_name", "record_no"], "seq").drop("file_name", "record_no")
 
 
-def import_listing_folder(folder: str, store: ListingStore, rejects_path: str, name: str) -> int:
+def import_listing_folder(folder: str, store: ListingStore, rejects_dir: str, name: str) -> int:
     """Append a folder of listing files to the store and count the rows. A batch name is imported once."""
     if store.has_batch(name):
         log.info("batch %s is stored already", name)
         return 0
-    records = set_overlong_aside(parse_listing_files(read_csv_folder(store.spark, folder)), rejects_path)
+    records = set_overlong_aside(parse_listing_files(read_csv_folder(store.spark, folder)), rejects_dir, name)
     imported = store.append(in_file_order(records), name).count()
     log.info("imported %d listings from %s", imported, folder)
     return imported

@@ -19,7 +19,7 @@ def _files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the delivered raw files, with their position; overlong ones are set aside."""
     parsed = deliveries.parse_listing_files(_files(spark, data_dir, "raw"))
-    return deliveries.set_overlong_aside(parsed, scratch_path(spark, "overlong-records")).drop("file_name")
+    return deliveries.set_overlong_aside(parsed, scratch_path(spark, "rejects"), "delivered").drop("file_name")
 
 
 def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:

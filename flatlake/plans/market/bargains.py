@@ -17,6 +17,7 @@ from flatlake.operators.joins import lookup
 from flatlake.operators.quantiles import medians, quantiles
 from flatlake.operators.ranking import number_rows
 from flatlake.schema import AMENITY_FLAGS, NEARBY_FLAGS
+from flatlake.session import run_together
 from flatlake.sources.scratch import materialize
 
 # The points, out of 100, that each aspect of a flat can earn.
@@ -41,11 +42,11 @@ def good_value_districts(extract: DataFrame) -> DataFrame:
             (F.col("amenity_count") / F.col("row_count")).alias("mean_amenities"),
         )
 
-    market = summarize([]).select(F.struct("median_price_per_sqr", "mean_amenities")).scalar()
+    everywhere, districts = run_together(extract.sparkSession, lambda: summarize([]), lambda: summarize(_PLACE))
+    market = everywhere.select(F.struct("median_price_per_sqr", "mean_amenities")).scalar()
     cheaper = F.col("median_price_per_sqr") < F.col("market.median_price_per_sqr")
     better_equipped = F.col("mean_amenities") > F.col("market.mean_amenities")
-    districts = summarize(_PLACE).withColumn("market", market)
-    return districts.withColumn("good_value", cheaper & better_equipped).drop("market")
+    return districts.withColumn("market", market).withColumn("good_value", cheaper & better_equipped).drop("market")
 
 
 def undervalued_flats(extract: DataFrame) -> DataFrame:

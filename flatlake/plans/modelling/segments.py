@@ -17,8 +17,12 @@ from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_MEASURES = ("price_usd", "total_area_m2", "amenity_count")
-_POINTS_PER_TASK = 100_000
+_AXES = ("price_axis", "area_axis", "amenity_axis")
+
+# The grid that flats are summed up in, and the precision of a cell's mean, per standard deviation.
+_CELLS_PER_UNIT = 16
+_STEPS_PER_UNIT = 100_000
+_CELLS_PER_TASK = 20_000
 
 # Fitting ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.01
@@ -35,67 +39,80 @@ class Segments(NamedTuple):
 def segment_flats(extract: DataFrame, k: int = 5, seed: int = 0, restarts: int = 3) -> Segments:
     """Group the flats for sale by k-means on standardised log price, log area and amenity count.
 
-    Equal flats are fitted as one weighted point. Of several starts the one with the tightest clusters is
-    kept, since k-means can settle on a poor grouping.
+    One pass sums all flats up in the cells of a fine grid, and k-means iterates over the weighted cell
+    means, whose number hardly grows with the data. Of several starts the one with the tightest clusters is
+    kept, since k-means can settle on a poor grouping. Each flat then joins the centre nearest to itself.
     """
     flats = extract.where(is_sale() & (F.col("price_usd") > 0) & (F.col("total_area_m2") > 0)).select(
         "seq", "price_usd", "total_area_m2", amenity_count().alias("amenity_count")
     )
-    features, points = run_together(
-        flats.sparkSession,
-        lambda: _standardized_features(flats),
-        lambda: materialize(flats.groupBy(*_MEASURES).count(), "distinct-flats"),
-    )
-    model = _best_model(points, features, k, seed, restarts)
+    points = _with_axes(flats)
+    centres = _best_centres(materialize(_grid_cells(points), "flat-grid"), k, seed, restarts)
+    clustered = points.select(*flats.columns, _nearest(centres).alias("cluster"))
 
-    def with_cluster(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("cluster", F.lit(0))
-        return model.transform(rows.select("*", features)).drop("features")
-
-    profiles = materialize(_profiles(with_cluster(points)), "cluster-profiles")
+    profiles = materialize(_profiles(clustered), "cluster-profiles")
     for profile in sorted(profiles.take(k)):
         log.info("cluster %d: %d flats around %.0f USD, %.1f m² and %.1f amenities", *profile)
-    return Segments(with_cluster(flats), profiles)
+    return Segments(clustered, profiles)
+
+
+def _with_axes(flats: DataFrame) -> DataFrame:
+    """Add each flat's coordinates, with mean 0 and variance 1 over all flats; 0 on an axis that is constant."""
+    measures = (F.log("price_usd"), F.log("total_area_m2"), F.col("amenity_count"))
+    points = flats.withColumns(dict(zip(_AXES, measures)))
+    scales = points.agg(*(F.array(F.avg(axis), F.when(varies(axis), F.stddev_pop(axis))) for axis in _AXES)).first()
+    return points.withColumns(
+        {
+            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
+            for axis, (mean, deviation) in zip(_AXES, scales)
+        }
+    )
 
 
-def _standardized_features(flats: DataFrame) -> Column:
-    axes = {"price": F.log("price_usd"), "area": F.log("total_area_m2"), "amenities": F.col("amenity_count")}
-    scale_of = (F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in axes)
-    scales = flats.withColumns(axes).agg(*scale_of).first()
-    standardized = (
-        (axis - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(axes.values(), scales)
-    )
-    return array_to_vector(F.array(*standardized)).alias("features")
+def _grid_cells(points: DataFrame) -> DataFrame:
+    """The number of ``flats`` in each occupied cell, and their mean on each axis."""
+    # Whole numbers add up alike in any order, so the means don't depend on the partitioning.
+    steps = {axis: F.sum(F.rint(F.col(axis) * _STEPS_PER_UNIT).cast("long")) for axis in _AXES}
+    means = ((total / F.count("*") / _STEPS_PER_UNIT).alias(axis) for axis, total in steps.items())
+    cells = points.groupBy(*(F.rint(F.col(axis) * _CELLS_PER_UNIT).cast("int") for axis in _AXES))
+    return cells.agg(F.count("*").alias("flats"), *means).select("flats", *_AXES)
 
 
-def _best_model(points: DataFrame, features: Column, k: int, seed: int, restarts: int) -> KMeansModel | None:
-    """The tightest of several fits; None if there is nothing to split."""
-    count = points.count()
+def _best_centres(cells: DataFrame, k: int, seed: int, restarts: int) -> list[list[float]]:
+    """The centres of the tightest of several fits."""
+    count = cells.count()
     k = min(k, count)
     if k < 2:
-        return None
-    # Starting centres are drawn partition by partition, so the layout must follow from the points alone.
-    laid_out = points.repartition(math.ceil(count / _POINTS_PER_TASK), *_MEASURES)
-    training = laid_out.sortWithinPartitions(*_MEASURES).select(features, "count")
+        return [[0.0] * len(_AXES)]
+    # Starting centres are drawn partition by partition, so the layout must follow from the cells alone.
+    laid_out = cells.repartition(math.ceil(count / _CELLS_PER_TASK), *_AXES).sortWithinPartitions(*_AXES)
+    training = laid_out.select(array_to_vector(F.array(*_AXES)).alias("features"), "flats")
 
     def fit(attempt: int) -> KMeansModel:
-        estimator = KMeans(k=k, weightCol="count", predictionCol="cluster", tol=_TOLERANCE)
-        return estimator.setMaxIter(_MAX_ITERATIONS).setSeed(seed * restarts + attempt).fit(training)
+        estimator = KMeans(k=k, weightCol="flats", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
+        return estimator.setSeed(seed * restarts + attempt).fit(training)
 
-    models = run_together(points.sparkSession, *(partial(fit, attempt) for attempt in range(restarts)))
+    models = run_together(cells.sparkSession, *(partial(fit, attempt) for attempt in range(restarts)))
     # Starts that reach the same grouping differ in cost by rounding alone; the earliest of them is taken.
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
+    return [centre.tolist() for centre in best.clusterCenters()]
+
 
+def _nearest(centres: list[list[float]]) -> Column:
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(axis) - place) ** 2 for axis, place in zip(_AXES, centre))
+
+    choices = (
+        F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*choices))["cluster"]
 
-def _profiles(points: DataFrame) -> DataFrame:
-    def mean(measure: Column) -> Column:
-        return F.sum(measure * F.col("count")) / F.sum("count")
 
-    return points.groupBy("cluster").agg(
-        F.sum("count").alias("listings"),
-        F.exp(mean(F.log("price_usd"))).alias("centre_price_usd"),
-        F.exp(mean(F.log("total_area_m2"))).alias("centre_area_m2"),
-        mean(F.col("amenity_count")).alias("centre_amenities"),
+def _profiles(clustered: DataFrame) -> DataFrame:
+    return clustered.groupBy("cluster").agg(
+        F.count("*").alias("listings"),
+        F.exp(F.avg(F.log("price_usd"))).alias("centre_price_usd"),
+        F.exp(F.avg(F.log("total_area_m2"))).alias("centre_area_m2"),
+        F.avg("amenity_count").alias("centre_amenities"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import bind, constant, first_result
@@ -63,11 +63,11 @@ def read_facts(facts: Column, readers: Mapping[str, Reader]) -> dict[str, Column
     return {field: read(field, reader) for field, reader in readers.items()}
 
 
-def to_listing_rows(pages: DataFrame, found: Mapping[str, Column]) -> DataFrame:
+def listing_columns(found: Mapping[str, Column]) -> list[Column]:
     """``page_id``, ``fetched_at`` and the listing columns: those found, those of the fetch, the rest null."""
     known = {"source": F.col("source"), "url": F.col("url"), "date_scraped": utc_date("fetched_at"), **found}
     columns = (
         (known[field.name] if field.name in known else F.lit(None).cast(field.dataType)).alias(field.name)
         for field in LISTING
     )
-    return pages.select("page_id", "fetched_at", *columns)
+    return [F.col("page_id"), F.col("fetched_at"), *columns]

@@ -13,7 +13,7 @@ from flatlake.operators.partitioning import spread
 from flatlake.plans.pages import site_b
 from flatlake.plans.pages.site_a import embedded, facts, places, visible
 from flatlake.plans.pages.site_a.listing import parse_site_a
-from flatlake.plans.pages.sites import SITE_A, SITE_B, outline_pages
+from flatlake.plans.pages.sites import PAGE, SITE_A, SITE_B, outlined_pages
 from flatlake.plans.profiling.columns import null_counts_by_group
 from flatlake.schema import LISTING
 from flatlake.sources.tables import read_table, read_vocabulary
@@ -62,52 +62,52 @@ def embedded_ad_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled facts of site A pages as they are written."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return pages.select("page_id", F.inline(facts.labelled_facts(page, read_vocabulary(spark, data_dir))))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return pages.select("page_id", F.inline(facts.labelled_facts(PAGE, read_vocabulary(spark, data_dir))))
 
 
 def page_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled facts of site A pages as typed and translated listing fields."""
     vocabulary = read_vocabulary(spark, data_dir)
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    labelled = pages.withColumn("facts", facts.labelled_facts(page, vocabulary))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    labelled = pages.withColumn("facts", facts.labelled_facts(PAGE, vocabulary))
     return _per_page(labelled, facts.characteristics(F.col("facts"), vocabulary))
 
 
 def page_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible price of site A pages, as text and as amount and currency."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return _unpacked(pages, visible.offer(page))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return _unpacked(pages, visible.offer(PAGE))
 
 
 def page_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and district from the breadcrumbs of site A pages."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return _unpacked(pages, places.location(page, read_vocabulary(spark, data_dir)))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return _unpacked(pages, places.location(PAGE, read_vocabulary(spark, data_dir)))
 
 
 def page_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description of site A pages, and the strategy that found it."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A, visible.DESCRIPTION_ATTRIBUTES)
-    return _unpacked(pages, visible.description(page))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A, visible.DESCRIPTION_ATTRIBUTES)
+    return _unpacked(pages, visible.description(PAGE))
 
 
 def page_seller_negotiable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of seller and the negotiable mark of site A pages."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return _per_page(pages, {"seller_type": visible.seller_type(page), "negotiable": visible.negotiable(page)})
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return _per_page(pages, {"seller_type": visible.seller_type(PAGE), "negotiable": visible.negotiable(PAGE)})
 
 
 def page_published_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The publication line of site A pages, as written and as a date text."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return _unpacked(pages, visible.publication(page, utc_date("fetched_at"), read_vocabulary(spark, data_dir)))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return _unpacked(pages, visible.publication(PAGE, utc_date("fetched_at"), read_vocabulary(spark, data_dir)))
 
 
 def page_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenity and neighbourhood lists of site A pages as English tags."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_A)
-    return _per_page(pages, visible.tag_lists(page, read_vocabulary(spark, data_dir)))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_A)
+    return _per_page(pages, visible.tag_lists(PAGE, read_vocabulary(spark, data_dir)))
 
 
 def parse_jsonld_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,18 +118,18 @@ def parse_jsonld_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_flex_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, floors, rooms, material and renovation from the fact rows of site B pages."""
     vocabulary = read_vocabulary(spark, data_dir)
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_B, site_b.FACT_ATTRIBUTES)
-    labelled = pages.withColumn("facts", site_b.fact_rows(page, vocabulary))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_B, site_b.FACT_ATTRIBUTES)
+    labelled = pages.withColumn("facts", site_b.fact_rows(PAGE, vocabulary))
     return _per_page(labelled, site_b.characteristics(F.col("facts"), vocabulary))
 
 
 def page_heading_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenity and neighbourhood lists of site B pages as English tags."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_B)
-    return _per_page(pages, site_b.tag_lists(page, read_vocabulary(spark, data_dir)))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_B)
+    return _per_page(pages, site_b.tag_lists(PAGE, read_vocabulary(spark, data_dir)))
 
 
 def page_visible_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible price and the meta description of site B pages."""
-    pages, page = outline_pages(_pages(spark, data_dir), SITE_B)
-    return _unpacked(pages, site_b.offer(page), site_b.meta_description(F.col("html")).alias("meta_description"))
+    pages = outlined_pages(_pages(spark, data_dir), SITE_B)
+    return _unpacked(pages, site_b.offer(PAGE), site_b.meta_description(F.col("html")).alias("meta_description"))

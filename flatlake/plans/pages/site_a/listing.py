@@ -1,13 +1,15 @@
 """A whole site A listing: the embedded JSON first, with the visible page filling its gaps."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.dates import utc_date
 from flatlake.functions.words import Vocabulary
-from flatlake.plans.pages.fields import to_listing_rows
+from flatlake.plans.pages.fields import listing_columns
 from flatlake.plans.pages.site_a import embedded, facts, places, visible
-from flatlake.plans.pages.sites import SITE_A, outline_pages
+from flatlake.plans.pages.sites import PAGE, SITE_A, outlined_pages
 
 
 def parse_site_a(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -16,36 +18,46 @@ def parse_site_a(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each page is scanned once and nothing is shuffled. The visible price, place and description are
     searched for only where the embedded ad leaves them open.
     """
-    outlined, page = outline_pages(pages, SITE_A, visible.DESCRIPTION_ATTRIBUTES)
+    return site_a_parser(vocabulary)(pages)
+
+
+def site_a_parser(vocabulary: Vocabulary) -> Callable[[DataFrame], DataFrame]:
+    """``parse_site_a`` with its expressions built once, for a stream that applies them to batch after batch."""
     ad_json, ad = F.col("ad_json"), F.col("ad")
-    shown_facts = F.transform(facts.labelled_facts(page, vocabulary), lambda fact: fact.dropFields("label"))
-    sources = (
-        outlined.withColumn("ad_json", embedded.find_ad(F.col("html")))
-        .withColumn("ad", embedded.ad_fields(ad_json, vocabulary))
-        .withColumns(
-            {
-                "facts": F.concat(F.coalesce(embedded.ad_facts(ad_json, vocabulary), F.array()), shown_facts),
-                "shown_offer": F.when(F.isnull(ad["price"]), visible.offer(page)),
-                "shown_place": F.when(
-                    F.isnull(ad["region"]) | F.isnull(ad["district"]), places.location(page, vocabulary)
-                ),
-            }
-        )
-    )
-    characteristics = facts.characteristics(F.col("facts"), vocabulary)
-    return to_listing_rows(
-        sources,
+    shown_facts = F.transform(facts.labelled_facts(PAGE, vocabulary), lambda fact: fact.dropFields("label"))
+    unplaced = F.isnull(ad["region"]) | F.isnull(ad["district"])
+    steps = [
+        {"ad_json": embedded.find_ad(F.col("html"))},
+        {"ad": embedded.ad_fields(ad_json, vocabulary)},
         {
-            **characteristics,
-            **visible.tag_lists(page, vocabulary),
-            "listing_id": F.coalesce(ad["ad_id"], SITE_A.url_id(F.col("url"))),
-            "seller_type": F.coalesce(characteristics["seller_type"], visible.seller_type(page)),
-            "region": F.coalesce("shown_place.region", ad["region"]),
-            "district": F.coalesce("shown_place.district", ad["district"]),
-            "price": F.coalesce("shown_offer.price", ad["price"]),
-            "currency": F.coalesce("shown_offer.currency", ad["currency"]),
-            "negotiable": visible.negotiable(page),
-            "published_date": visible.publication(page, utc_date("fetched_at"), vocabulary)["published_date"],
-            "description": F.coalesce(ad["description"], visible.description(page)["description"]),
+            "facts": F.concat(F.coalesce(embedded.ad_facts(ad_json, vocabulary), F.array()), shown_facts),
+            "shown_offer": F.when(F.isnull(ad["price"]), visible.offer(PAGE)),
+            "shown_place": F.when(unplaced, places.location(PAGE, vocabulary)),
         },
-    )
+    ]
+    columns = listing_columns(_by_precedence(ad, vocabulary))
+
+    def parse(pages: DataFrame) -> DataFrame:
+        rows = outlined_pages(pages, SITE_A, visible.DESCRIPTION_ATTRIBUTES)
+        for step in steps:
+            rows = rows.withColumns(step)
+        return rows.select(*columns)
+
+    return parse
+
+
+def _by_precedence(ad: Column, vocabulary: Vocabulary) -> dict[str, Column]:
+    characteristics = facts.characteristics(F.col("facts"), vocabulary)
+    return {
+        **characteristics,
+        **visible.tag_lists(PAGE, vocabulary),
+        "listing_id": F.coalesce(ad["ad_id"], SITE_A.url_id(F.col("url"))),
+        "seller_type": F.coalesce(characteristics["seller_type"], visible.seller_type(PAGE)),
+        "region": F.coalesce("shown_place.region", ad["region"]),
+        "district": F.coalesce("shown_place.district", ad["district"]),
+        "price": F.coalesce("shown_offer.price", ad["price"]),
+        "currency": F.coalesce("shown_offer.currency", ad["currency"]),
+        "negotiable": visible.negotiable(PAGE),
+        "published_date": visible.publication(PAGE, utc_date("fetched_at"), vocabulary)["published_date"],
+        "description": F.coalesce(ad["description"], visible.description(PAGE)["description"]),
+    }

@@ -117,7 +117,8 @@ def description(page: Outline) -> Column:
 
     def hinted(elements: Column, name: str) -> Column:
         return first_where(
-            elements, lambda element: F.lower(element["attributes"][name]).contains("description") & long_enough(element)
+            elements,
+            lambda element: long_enough(element) & F.lower(element["attributes"][name]).contains("description"),
         )
 
     def to_result(element: Column, index: Column) -> Column:

@@ -12,7 +12,7 @@ from flatlake.functions.text import SPACE, collapse_spaces, null_if_empty, remov
 from flatlake.functions.words import Vocabulary
 from flatlake.operators.reshape import with_required
 from flatlake.plans.pages import fields
-from flatlake.plans.pages.sites import SITE_B, outline_pages, usable_pages
+from flatlake.plans.pages.sites import PAGE, SITE_B, outlined_pages, usable_pages
 
 FACT_ATTRIBUTES = ("class",)
 
@@ -145,21 +145,22 @@ def parse_site_b(pages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     JSON-LD comes first. The visible price and the meta description fill its gaps.
     """
-    outlined, page = outline_pages(pages, SITE_B, FACT_ATTRIBUTES)
     html, block = F.col("html"), F.col("block")
     unpriced = F.isnull(block["price"])
-    sources = outlined.withColumns(
-        {"block": linked_data(html, vocabulary), "facts": fact_rows(page, vocabulary)}
-    ).withColumn("shown_offer", F.when(unpriced, offer(page)))
-    return fields.to_listing_rows(
-        sources,
+    sources = (
+        outlined_pages(pages, SITE_B, FACT_ATTRIBUTES)
+        .withColumns({"block": linked_data(html, vocabulary), "facts": fact_rows(PAGE, vocabulary)})
+        .withColumn("shown_offer", F.when(unpriced, offer(PAGE)))
+    )
+    columns = fields.listing_columns(
         {
             **characteristics(F.col("facts"), vocabulary),
-            **tag_lists(page, vocabulary),
+            **tag_lists(PAGE, vocabulary),
             **{name: block[name] for name in ("region", "district", "published_date")},
             "listing_id": SITE_B.url_id(F.col("url")),
             "price": F.coalesce(block["price"], "shown_offer.price"),
             "currency": F.when(unpriced, F.col("shown_offer.currency")).otherwise(block["currency"]),
             "description": F.coalesce(block["description"], meta_description(html)),
-        },
+        }
     )
+    return sources.select(*columns)

@@ -10,6 +10,10 @@ from flatlake.functions.outline import Outline, outline
 from flatlake.functions.urls import slug_id, token_id
 
 _HTTP_OK = 200
+_OUTLINE_COLUMN = "outline"
+
+# The outline of a row from ``outlined_pages``.
+PAGE = Outline(_OUTLINE_COLUMN)
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,6 @@ def usable_pages(pages: DataFrame, *sites: Site) -> DataFrame:
     return pages.where(from_sites & (F.col("http_status") == _HTTP_OK) & F.isnotnull("html"))
 
 
-def outline_pages(pages: DataFrame, site: Site, attributes: Collection[str] = ()) -> tuple[DataFrame, Outline]:
-    """A site's usable pages with their outline in a column of its own, and the handle to that column."""
-    outlined = usable_pages(pages, site).withColumn("outline", outline(F.col("html"), attributes))
-    return outlined, Outline(F.col("outline"))
+def outlined_pages(pages: DataFrame, site: Site, attributes: Collection[str] = ()) -> DataFrame:
+    """A site's usable pages with their outline, which expressions reach through ``PAGE``."""
+    return usable_pages(pages, site).withColumn(_OUTLINE_COLUMN, outline(F.col("html"), attributes))

@@ -148,6 +148,9 @@ DETAIL_PAGE = struct_of(
     page_id=BIGINT, source=TEXT, url=TEXT, fetched_at=T.TimestampType(), http_status=INT, html=TEXT
 )
 
+# An entry of one of the jobs' ordered word lists.
+VOCABULARY = struct_of(term_id=BIGINT, list_name=TEXT, match_kind=TEXT, term=TEXT, maps_to=TEXT)
+
 
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail before any work is done, naming every column that ``what`` lacks."""

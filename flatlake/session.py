@@ -1,30 +1,49 @@
-"""Starting a Spark session, and keeping it busy with independent jobs."""
+"""Starting and tuning a Spark session, and keeping it busy with independent jobs."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The JVM never compiles longer methods, and wide rows would otherwise be processed by one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A whole job generates more classes than the default of 100, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_RUNTIME_DEFAULTS = {
+    # The JVM never compiles longer methods, and a 50-column row would otherwise be processed by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 _MAX_CONCURRENT_JOBS = 8
+_SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def start_session(
     app_name: str = "flatlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session tuned for these jobs. Results do not depend on any of its settings."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a running session the defaults that make wide tables fast. Settings of its own are left alone."""
+    for name, value in _RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as ``10MB``, in bytes."""
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -33,5 +52,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If any fails, the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -67,7 +67,8 @@ def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[s
         files.withColumn("_separator", F.coalesce(*found, F.lit(separators[-1])))
         .withColumn("_lines", for_separator(lambda mark: _split_file(content, mark)))
         .select(*identity, "_separator", lines, split(F.get(lines, 0)).alias("_header"))
-        .select(*identity, "_separator", header, F.posexplode(lines).alias("record_no", "record"))
+        # For an inner explode Spark would add a filter on the lines, and split every file twice more for it.
+        .select(*identity, "_separator", header, F.posexplode_outer(lines).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("long"))
         # Produced by a generator, the cells are split once and not again for the filters below.

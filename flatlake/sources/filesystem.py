@@ -1,11 +1,13 @@
 """Looking at folders through Hadoop's file system layer, so that every storage Spark reads works."""
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -19,14 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def fit_within(spark: SparkSession, file_uris: Iterable[str], max_bytes: int) -> bool:
-    """Whether the files together are no larger than a limit. Stops looking once it is passed."""
+def reads_at_most(table: DataFrame, max_bytes: int) -> bool:
+    """Whether the table comes from files that together are within a limit. Stops looking once it is passed."""
 
     def size(uri: str) -> int:
-        filesystem, location = _locate(spark, unquote(uri))
+        filesystem, location = _locate(table.sparkSession, unquote(uri))
         return filesystem.getFileStatus(location).getLen()
 
-    return all(total <= max_bytes for total in accumulate(map(size, file_uris)))
+    files = table.inputFiles()
+    return bool(files) and all(total <= max_bytes for total in accumulate(map(size, files)))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -35,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``, and remove that folder alone when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob pattern; none if the folder is missing."""
     literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)

@@ -21,6 +21,9 @@ from flatlake.sources.tables import empty_table
 # A stored row also tells which batch it came in, and its position there.
 STORED_LISTING = StructType([*RAW_LISTING, *struct_of(batch=TEXT, batch_seq=BIGINT)])
 
+# The batch name of the rows that a store starts as.
+BASE_BATCH = "stored"
+
 _BATCH_NAME = r"[\w.-]+"
 _PART_NAME = re.compile(rf"/(\d+)-(full|append)-(unique|any)-({_BATCH_NAME})$")
 
@@ -39,18 +42,23 @@ class ListingStore:
     """The raw store in a folder. A missing folder is an empty store.
 
     Batches need a unique ``seq`` for their own order. They are brought to the canonical columns.
+    A store may start as an existing ``base`` table, which is read in place and never copied or changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self._base = None if base is None else _as_batch(base, BASE_BATCH)
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. Later writes don't change what the result holds."""
-        return self._read([part.path for part in self._current_parts()])
+        parts = self._current_parts()
+        written = self._read([part.path for part in parts])
+        return self._base.unionByName(written) if self._rests_on_base(parts) else written
 
     def has_batch(self, name: str) -> bool:
         """Whether a write under this batch name was completed."""
+        _check_batch_name(name)
         return any(part.batch == name for part in self._complete_parts())
 
     def replace(self, listings: DataFrame, name: str = "import") -> DataFrame:
@@ -71,7 +79,8 @@ class ListingStore:
         The store is rewritten only if it may hold repeats itself; after that a merge merely appends.
         Returns the batch's rows that were added.
         """
-        if all(part.is_unique for part in self._current_parts()):
+        parts = self._current_parts()
+        if all(part.is_unique for part in parts) and not self._rests_on_base(parts):
             return self.append_unseen(batch, name)
         last_seq = self._last_seq()
         rows = self.read()
@@ -97,9 +106,13 @@ class ListingStore:
         return self.spark.read.schema(STORED_LISTING).parquet(*paths)
 
     def _last_seq(self) -> int:
-        newest = self._read([part.path for part in self._current_parts()[-1:]])
+        parts = self._current_parts()
+        newest = self._read([parts[-1].path]) if parts else self.read()
         return newest.agg(F.zeroifnull(F.max("seq"))).first()[0]
 
+    def _rests_on_base(self, parts: list[_Part]) -> bool:
+        return self._base is not None and not any(part.is_full for part in parts)
+
     def _complete_parts(self) -> list[_Part]:
         markers = filesystem.find(self.spark, self.path, "*/_SUCCESS")
         return _parse_parts([marker.removesuffix("/_SUCCESS") for marker in markers])
@@ -111,9 +124,7 @@ class ListingStore:
 
 def scratch_store(listings: DataFrame) -> ListingStore:
     """A store in scratch space that starts as these rows, to run a job without touching a real store."""
-    store = ListingStore(listings.sparkSession, scratch_path(listings.sparkSession, "raw-store"))
-    store.replace(listings, "stored")
-    return store
+    return ListingStore(listings.sparkSession, scratch_path(listings.sparkSession, "raw-store"), base=listings)
 
 
 def _parse_parts(paths: list[str]) -> list[_Part]:
@@ -124,9 +135,13 @@ def _parse_parts(paths: list[str]) -> list[_Part]:
     ]
 
 
-def _as_batch(listings: DataFrame, name: str) -> DataFrame:
+def _check_batch_name(name: str) -> None:
     if not re.fullmatch(_BATCH_NAME, name):
         raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-', not {name!r}")
+
+
+def _as_batch(listings: DataFrame, name: str) -> DataFrame:
+    _check_batch_name(name)
     require_columns(listings, ["seq"], "the batch")
     return conform(listings, RAW_LISTING).withColumns({"batch": F.lit(name), "batch_seq": F.col("seq")})
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatlake.functions.words import Term, Vocabulary, WordList
-from flatlake.schema import conform
+from flatlake.schema import VOCABULARY, conform
+from flatlake.session import tune
 from flatlake.sources import filesystem
 
 # Word lists become part of every task's plan, so their size is checked.
@@ -16,8 +17,8 @@ MAX_VOCABULARY_TERMS = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a single file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a single file or a folder of files, and ``tune`` the session for it."""
+    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,7 +28,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     """Read the word lists of a data folder."""
-    return to_vocabulary(read_table(spark, data_dir, "vocabulary"))
+    return to_vocabulary(spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet"))
 
 
 def to_vocabulary(terms: DataFrame, max_terms: int = MAX_VOCABULARY_TERMS) -> Vocabulary:

@@ -17,7 +17,7 @@ from flatlake.plans.cleaning.prices import with_price_columns
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.plans.collection.jobs import to_batch
 from flatlake.plans.collection.known import LINK_KEY, known_links
-from flatlake.plans.pages.site_a.listing import parse_site_a
+from flatlake.plans.pages.site_a.listing import site_a_parser
 from flatlake.plans.pages.sites import SITE_A, usable_pages
 from flatlake.schema import DETAIL_PAGE, RAW_LISTING, TEXT, struct_of
 from flatlake.session import run_together
@@ -39,6 +39,7 @@ def store_arriving_listings(feed: Feed, store: ListingStore) -> None:
 
 def collect_arriving_pages(feed: Feed, vocabulary: Vocabulary, store: ListingStore) -> None:
     """Parse the first usable site A page of each listing that the store lacks, and append its row."""
+    parse = site_a_parser(vocabulary)
 
     def handle(pages: DataFrame) -> None:
         arrived = usable_pages(spread(pages), SITE_A).withColumn("url_id", SITE_A.url_id(F.col("url")))
@@ -46,7 +47,7 @@ def collect_arriving_pages(feed: Feed, vocabulary: Vocabulary, store: ListingSto
         # parsed, so going by those would make the result depend on where batches are cut.
         stored = store.read().withColumn("listing_id", F.when(F.col("batch") != PAGE_STREAM, F.col("listing_id")))
         unseen = first_unseen(arrived, known_links(stored), LINK_KEY, order="page_id")
-        store.append(to_batch(parse_site_a(unseen, vocabulary)), PAGE_STREAM)
+        store.append(to_batch(parse(unseen)), PAGE_STREAM)
 
     feed.run(feed.read(store.spark, DETAIL_PAGE), handle)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from flatlake.sources.scratch import scratch_scope
+
 DEFAULT_INTERVAL = "25 minutes"
 
 _POLL_SECONDS = 0.5
@@ -39,10 +41,15 @@ class Feed:
 
         After a failure the last batch is handled again, so handling it twice must change nothing.
         """
+
+        def handle_in_scope(batch: DataFrame, _batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
             rows.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, _batch_id: handle(batch))
+            .foreachBatch(handle_in_scope)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -17,7 +17,7 @@ def hrefs(page):
 
 def describe_elements(spark, pages):
     """Per page, each element's tag, class, spaced text and the tags of its parent and next sibling."""
-    page = Outline(F.col("outline"))
+    page = Outline("outline")
     described = F.transform(
         page.elements,
         lambda element: F.array(

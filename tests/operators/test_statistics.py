@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlake.operators.histogram import histogram
-from flatlake.operators.quantiles import box_stats, medians, quantiles
+from flatlake.operators.quantiles import QUARTILES, box_stats, medians, quantiles
 from flatlake.operators.regression import correlation, fit_line
 from tests.support import assert_same_rows, executed_plan
 
@@ -52,6 +52,14 @@ def test_quantiles_equal_numpy(rows, groups):
     assert found.where("key = 'one slice'").first().median == np.median(groups["one slice"])
 
 
+def test_a_crowded_slice_is_cut_until_few_values_are_left_to_sort(spark, rows, groups):
+    found = quantiles(rows, ["key"], "value", QUARTILES, max_slice_rows=20)
+    assert_same_rows(found, [row.asDict() for row in quantiles(rows, ["key"], "value", QUARTILES).collect()])
+    assert found.where("key = 'one slice'").first().median == np.median(groups["one slice"])
+    sorted_slices = spark.read.parquet(*found.inputFiles()).where("_mixed OR key = 'one slice'")
+    assert sorted_slices.agg(F.max("_rows")).first()[0] <= 20
+
+
 def test_a_weight_counts_as_that_many_rows(spark):
     weighted = spark.createDataFrame([(1.0, 3), (2.0, 0), (5.0, 2), (9.0, 1)], "value double, weight long")
     found = quantiles(weighted, [], "value", {"median": 0.5}, weight="weight")

@@ -116,7 +116,7 @@ def test_the_wide_table_has_a_column_per_name_and_is_rebuilt(spark, tmp_path):
     tags.write_wide_tag_table(with_values(spark, "amenities", ["Sauna"]), path)
     raw = raw_listings(spark, {"amenities": "TV, Сейф (1.5 м)", "nearby": "МЕТРО, Zoo"}, {"amenities": "tv,"}, {})
     catalogue = tags.write_wide_tag_table(raw, path)
-    wide = spark.read.parquet(path)
+    wide = spark.read.parquet(f"{path}/{tags.WIDE_TABLE}")
     assert wide.columns == ["seq", "amenity_tv", "amenity_сейф_(1.5_м)", "nearby_metro"]
     assert sorted(wide.collect()) == [(1, 1, 1, 1), (2, 1, 0, 0), (3, 0, 0, 0)]
     with pytest.raises(ValueError, match="more than 3 tags"):

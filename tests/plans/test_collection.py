@@ -12,17 +12,24 @@ from flatlake.sources.store import ListingStore
 from tests.support import FETCH_TIME, column, detail_pages, raw_listings
 
 SEARCH_PAGE = "page_id long, source string, run_id long, page_no int, http_status int, html string"
-FLAT = '<div class="flex"><p>Maydoni</p><span>50</span></div><div class="flex"><p>Kvartira qavati</p><span>2</span></div>'
+FLAT = (
+    '<div class="flex"><p>Maydoni</p><span>50</span></div>'
+    '<div class="flex"><p>Kvartira qavati</p><span>2</span></div>'
+)
 
 
 def url_of(site, name):
     return f"{site.origin}{site.listing_path}{f'flat-ID{name}.html' if site is SITE_A else name}"
 
 
+def links_to(site, ids):
+    return "".join(f'<a href="{url_of(site, listing_id)}">' for listing_id in ids)
+
+
 def search_pages(spark, site, *pages):
     """One crawl from pairs of page number and the one-letter ids that the page links to; None is a failed fetch."""
     rows = [
-        (page_id, site.name, 1, number, 500 if ids is None else 200, "".join(f'<a href="{url_of(site, i)}">' for i in ids or ""))
+        (page_id, site.name, 1, number, 500 if ids is None else 200, links_to(site, ids or ""))
         for page_id, (number, ids) in enumerate(pages)
     ]
     return spark.createDataFrame(rows, SEARCH_PAGE)

@@ -24,7 +24,11 @@ def test_ranking_counts_ids_but_takes_the_median_of_all_rows(spark):
 def test_a_region_without_sales_has_no_shares(spark):
     rent = {"listing_type": "Rent"}
     extract = clean_listings(
-        spark, {"region": "a", **rent}, {"region": "b", **rent}, {"region": "b", "listing_id": None}, {"region": "c", "listing_id": None}
+        spark,
+        {"region": "a", **rent},
+        {"region": "b", **rent},
+        {"region": "b", "listing_id": None},
+        {"region": "c", "listing_id": None},
     )
     assert column(regions.sale_and_rent_shares(extract), "sale_pct", "region") == [None, 0.0, None]
 

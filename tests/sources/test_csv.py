@@ -81,7 +81,8 @@ def test_a_folder_is_imported_once_and_in_file_order(spark, tmp_path):
     assert [import_listing_folder(str(folder), store, rejects, "monday") for _ in range(2)] == [3, 0]
     stored = [(row.listing_id, row.description, row.rooms) for row in store.read().orderBy("seq").collect()]
     assert stored == [("a", "две\nстроки", None), ("b", None, None), ("c", None, 3)]
-    assert_same_rows(spark.read.parquet(rejects), [{"file_name": "1.csv", "record_no": 2, "record": "x,y,z"}])
+    overlong = spark.read.parquet(f"{rejects}/overlong-monday.parquet")
+    assert_same_rows(overlong, [{"file_name": "1.csv", "record_no": 2, "record": "x,y,z"}])
 
 
 def test_an_extract_survives_the_round_trip_and_a_rerun_replaces_it(spark, tmp_path):

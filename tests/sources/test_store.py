@@ -38,8 +38,18 @@ def test_appended_rows_follow_the_stored_ones_in_their_own_order(spark, store):
     assert store.has_batch("second")
 
 
+def test_a_store_starts_as_its_base_table_without_copying_it(spark, tmp_path):
+    store = ListingStore(spark, str(tmp_path), base=with_ids(spark, "a", "a", None))
+    assert column(store.append_unseen(with_ids(spark, None, "b")), "seq") == [4]
+    assert column(store.read(), "listing_id") == ["a", "a", None, "b"]
+    assert spark.read.parquet(f"{store.path}/*").count() == 1
+    store.merge(with_ids(spark, "c", "b"))
+    assert column(store.read(), "listing_id") == ["a", None, "b", "c"]
+
+
 def test_a_batch_is_brought_to_the_canonical_columns(spark, store):
-    batch = spark.createDataFrame([(1, "3", math.nan, "", "x")], "seq int, rooms string, price double, url string, extra string")
+    columns = "seq int, rooms string, price double, url string, extra string"
+    batch = spark.createDataFrame([(1, "3", math.nan, "", "x")], columns)
     row = store.append(batch).first()
     assert list(row.asDict()) == STORED_LISTING.names
     assert (row.rooms, row.price, row.url, row.region) == (3, None, "", None)

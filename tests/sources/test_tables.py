@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from flatlake.session import run_together
-from flatlake.sources.scratch import materialize, shared_folder
+from flatlake.session import run_together, size_setting, tune
+from flatlake.sources import filesystem
+from flatlake.sources.scratch import materialize, scratch_scope, shared_folder
 from flatlake.sources.tables import Target, to_vocabulary
 
 TERMS = "term_id long, list_name string, match_kind string, term string, maps_to string"
@@ -27,12 +28,34 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with scratch_scope(spark):
+        [files] = run_together(spark, lambda: materialize(earlier, "inside").inputFiles())
+        assert all(filesystem.exists(spark, path) for path in files)
+    assert not any(filesystem.exists(spark, path) for path in files)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("512", 512), ("2048b", 2048), ("3k", 3072), ("1MB", 2**20)])
+def test_sizes_are_read_in_bytes(spark, settings, text, size):
+    settings({"spark.sql.autoBroadcastJoinThreshold": text})
+    assert size_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size
+
+
+def test_tuning_leaves_a_sessions_own_setting_alone(spark, settings):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    assert tune(spark.newSession()).conf.get(name) == "8000"
+    settings({name: "20000"})
+    assert tune(spark).conf.get(name) == "20000"
+
+
 def test_actions_run_together_keep_their_order_and_their_failures(spark):
     assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from flatlake.catalogue import all_queries
 from flatlake.cli import build_parser, main
@@ -28,12 +29,19 @@ def test_a_query_prints_its_rows(small, capsys):
     assert "Capital Region" in capsys.readouterr().out
 
 
+def test_a_query_never_replaces_an_existing_folder(small, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("query", "sale_rent_share", small, "--output", tmp_path)
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_the_store_survives_export_and_import_as_csv(spark, small, tmp_path):
     first, files, second = tmp_path / "first", tmp_path / "csv", tmp_path / "second"
     for _ in range(2):
         run("import-table", f"{small}/raw_listings.parquet", first, "--batch", "start")
     run("export-csv", first, files)
-    run("import-csv", files, second, "--batch", "start", "--rejects", tmp_path / "rejects")
+    run("import-csv", files / "raw_listings", second, "--batch", "start", "--rejects", tmp_path / "rejects")
 
     original = sorted(table_rows(small, "raw_listings"), key=lambda row: row["seq"])
     expected = [tuple(None if row[name] == "" else row[name] for name in LISTING.names) for row in original]

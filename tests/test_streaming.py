@@ -50,7 +50,8 @@ def test_pages_are_skipped_by_url_and_a_failed_fetch_blocks_nothing(spark, vocab
     embeds_c = '<script id="__NEXT_DATA__">{"props": {"pageProps": {"ad": {"id": "c"}}}}</script>'
     store = ListingStore(spark, str(tmp_path / "store"))
     store.replace(raw_listings(spark, {"listing_id": "old"}))
-    deliver(detail_pages(spark, "site_a", page(11, "a", html=embeds_c), page(12, "b", http_status=429), page(13, "old")))
+    first_pages = page(11, "a", html=embeds_c), page(12, "b", http_status=429), page(13, "old")
+    deliver(detail_pages(spark, "site_a", *first_pages))
     deliver(detail_pages(spark, "site_a", page(14, "a"), page(15, "b"), page(16, "c"), page(17, "c")))
     jobs.collect_arriving_pages(replace(feed, max_files=1), vocabulary, store)
     assert column(store.read(), "batch_seq") == [1, 11, 15, 16]
