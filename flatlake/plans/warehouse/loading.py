@@ -5,6 +5,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatlake.plans.warehouse import screening
 from flatlake.plans.warehouse.checks import enforce_constraints
@@ -39,13 +40,13 @@ def build_warehouse(extract: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     Rows that can't be loaded are set aside with a reason. Returns, per column, how many loaded values
     didn't fit their type and became null.
     """
-    extract = _loaded_columns(extract)
-    accepted = _stage(screening.loadable_rows(extract), extract, warehouse)
+    accepted, rejected = _stage(extract)
     listings = screening.with_warehouse_types(accepted)
     misfits, *_ = run_together(
         warehouse.spark,
         partial(screening.count_misfits, accepted),
         partial(warehouse.write, LISTING_ATTRIBUTES, listings, "overwrite"),
+        partial(warehouse.targets[REJECTED_ROWS].write, rejected, "overwrite"),
         *(partial(build_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
     )
     warehouse.write(LISTING_FACT, _with_keys(listings, warehouse), "overwrite")
@@ -60,13 +61,13 @@ def merge_into_warehouse(extract: DataFrame, warehouse: Warehouse) -> Merge:
     The facts are written last, and every earlier write skips what is there. So the fact row is what
     marks a listing as loaded, and a rerun after a stop at any point completes the load without repeats.
     """
-    extract = _loaded_columns(extract)
-    new_rows = _stage(_not_in(screening.loadable_rows(extract), warehouse, LISTING_FACT), extract, warehouse)
+    new_rows, rejected = _stage(extract, stored=warehouse.read(LISTING_FACT))
     listings = screening.with_warehouse_types(new_rows)
-    *last_ids, _ = run_together(
+    _, _, *last_ids = run_together(
         warehouse.spark,
-        *(partial(extend_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
         partial(warehouse.write, LISTING_ATTRIBUTES, _not_in(listings, warehouse, LISTING_ATTRIBUTES), "append"),
+        partial(warehouse.targets[REJECTED_ROWS].write, rejected, "overwrite"),
+        *(partial(extend_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
     )
     facts = _with_keys(listings, warehouse).select(*LISTING_FACT.schema.names)
     warehouse.write(LISTING_FACT, facts, "append")
@@ -74,19 +75,11 @@ def merge_into_warehouse(extract: DataFrame, warehouse: Warehouse) -> Merge:
     return Merge(facts, dict(zip(DIMENSIONS, last_ids)))
 
 
-def _loaded_columns(extract: DataFrame) -> DataFrame:
+def _stage(extract: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows to load and the rejected ones, screened once for all the tables that are written from them."""
     require_columns(extract, _LOADED_COLUMNS, "the extract")
-    return extract.select(*_LOADED_COLUMNS)
-
-
-def _stage(accepted: DataFrame, extract: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Compute the rows to load once for all four tables, and set the extract's rejected rows aside."""
-    staged, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(accepted, "warehouse-rows"),
-        lambda: warehouse.targets[REJECTED_ROWS].write(screening.rejected_rows(extract), "overwrite"),
-    )
-    return staged
+    screened = materialize(screening.screen(extract.select(*_LOADED_COLUMNS), stored), "screened-rows")
+    return screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
 
 
 def _not_in(listings: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:

@@ -63,7 +63,8 @@ def fact_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's rows that a load sets aside, and why."""
-    return screening.rejected_rows(_extract(spark, data_dir)).select("seq", "listing_id", "price_usd", "reason")
+    rejected = screening.screen(_extract(spark, data_dir)).where(F.isnotnull("reason"))
+    return rejected.select("seq", "listing_id", "price_usd", "reason")
 
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flatlake.functions.dates import parse_day_first
-from flatlake.operators.dedup import keep_first, later_copies
+from flatlake.operators.dedup import later_copies
 from flatlake.operators.reshape import to_long
 from flatlake.plans.warehouse.tables import LISTING_FACT, TABLES
 from flatlake.schema import BOOLEAN
+from flatlake.sources.scratch import materialize
+
+_REPEATED = "repeated_key"
+_STORED = "stored"
 
 
 def _lossy_conversions() -> dict[str, Column]:
@@ -39,16 +43,24 @@ def with_warehouse_types(extract: DataFrame) -> DataFrame:
     return extract.withColumns({**_lossy_conversions(), **{name: F.col(name) != 0 for name in flags}})
 
 
-def loadable_rows(extract: DataFrame) -> DataFrame:
-    """The first row of each listing among those that have an id and a price that fits."""
-    return keep_first(extract.where(F.isnull(_fault())), ["listing_id"])
-
+def screen(extract: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The extract's rows, unchanged, with the ``reason`` why a load rejects them; null for those it takes.
 
-def rejected_rows(extract: DataFrame) -> DataFrame:
-    """The rows that aren't loadable, unchanged and with the ``reason``."""
-    faulty = extract.withColumn("reason", _fault()).where(F.isnotnull("reason"))
-    repeats = later_copies(extract.where(F.isnull(_fault())), ["listing_id"])
-    return faulty.unionByName(repeats.withColumn("reason", F.lit("repeated_key")))
+    A load takes the first row of each listing among those that have an id and a price that fits. That row
+    is left out here if ``stored`` has its id. Both are settled on ids alone, so whole rows are shuffled at
+    most once, by their unique ``seq``, and not at all if few are affected.
+    """
+    sound = extract.where(F.isnull(_fault())).select("seq", "listing_id")
+    marks = later_copies(sound, ["listing_id"]).select("seq", F.lit(_REPEATED).alias("_mark"))
+    if stored is not None:
+        firsts = sound.groupBy("listing_id").agg(F.min("seq").alias("seq"))
+        known = firsts.join(stored.select("listing_id").distinct(), "listing_id", "left_semi")
+        marks = marks.unionByName(known.select("seq", F.lit(_STORED).alias("_mark")))
+    return (
+        extract.join(materialize(marks, "screening-marks"), "seq", "left")
+        .where(~F.col("_mark").eqNullSafe(_STORED))
+        .select(*extract.columns, F.coalesce(_fault(), "_mark").alias("reason"))
+    )
 
 
 def count_misfits(extract: DataFrame) -> dict[str, int]:
@@ -65,6 +77,6 @@ def type_violations(extract: DataFrame) -> DataFrame:
     problems["listing_id"] = F.when(F.isnull("listing_id"), "null_key")
     in_row = to_long(extract, ["seq", "listing_id"], problems, "string", value="problem")
     repeats = later_copies(extract.where(F.isnotnull("listing_id")).select("seq", "listing_id"), ["listing_id"])
-    across_rows = repeats.withColumns({"column_name": F.lit("listing_id"), "problem": F.lit("repeated_key")})
+    across_rows = repeats.withColumns({"column_name": F.lit("listing_id"), "problem": F.lit(_REPEATED)})
     found = in_row.where(F.isnotnull("problem")).unionByName(across_rows)
     return found.select("seq", "column_name", "problem", "listing_id")

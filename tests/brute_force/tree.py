@@ -75,5 +75,10 @@ class _Builder(HTMLParser):
 def parse(html: str) -> Element:
     builder = _Builder()
     builder.feed(html)
+    # A script or comment that is still open ends with the page, as it does in a browser.
+    if builder.current.tag in HIDDEN_TAGS:
+        builder.feed(f"</{builder.current.tag}>")
+    elif builder.rawdata.startswith("<!--"):
+        builder.feed("-->")
     builder.close()
     return builder.root
