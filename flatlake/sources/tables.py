@@ -1,5 +1,6 @@
 """The input tables of a data folder, and tables that live wherever the caller says."""
 
+import secrets
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -65,4 +66,8 @@ class Target:
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write rows with one of Spark's save modes."""
-        rows.write.format(self.format).options(**self.options).mode(mode).save(self.path)
+        writer = rows.write.format(self.format).options(**self.options).mode(mode)
+        if self.path is not None:
+            # Writes stage their files by this number. Sharing it, an append would publish a killed one's too.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.save(self.path)

@@ -22,6 +22,13 @@ def test_a_target_never_prints_its_options():
     assert "swordfish" not in repr(Target(format="jdbc", options={"password": "swordfish"}))
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
+    target = Target(str(tmp_path / "table"))
+    spark.range(3).write.parquet(f"{target.path}/_temporary/0/task_202601010000_0001_m_000000")
+    target.write(spark.range(3), "append")
+    assert target.read(spark, spark.range(0).schema).count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files
