@@ -9,12 +9,9 @@ from flatlake.operators.dedup import fingerprint
 from flatlake.operators.histogram import histogram
 from flatlake.operators.quantiles import quantiles
 from flatlake.operators.reshape import to_long
-from flatlake.plans.cleaning.labels import with_standard_categories
 from flatlake.plans.cleaning.prices import classify, keep_priced, price_usd
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
-from flatlake.plans.profiling.columns import value_counts
-from flatlake.schema import CATEGORY_COLUMNS, LISTING, LISTING_KEY, SPARSE_COLUMNS
-from flatlake.sources.scratch import materialize
+from flatlake.schema import LISTING, LISTING_KEY, SPARSE_COLUMNS
 
 _LOG_BINS = {"price_usd": 100, "total_area_m2": 100, "floor": 17}
 
@@ -97,11 +94,3 @@ def log_scale_histograms(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     logs = values.where(F.col("value") > -1).withColumn("value", F.log10(F.col("value") + 1))
     bins = constant(_LOG_BINS, "map<string,int>")[F.col("measure")]
     return histogram(logs, ["measure"], "value", bins).withColumnRenamed("row_count", "listings")
-
-
-def find_unmapped_categories(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The stored category texts that cleaning turns into null, with their frequency: candidates for new terms."""
-    counts = value_counts(raw, CATEGORY_COLUMNS).where(F.isnotnull("value"))
-    own_column = {name: F.when(F.col("column_name") == name, F.col("value")) for name in CATEGORY_COLUMNS}
-    standard = with_standard_categories(materialize(counts, "category-counts").withColumns(own_column), vocabulary)
-    return standard.where(F.isnull(F.coalesce(*CATEGORY_COLUMNS))).select(*counts.columns)

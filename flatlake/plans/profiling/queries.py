@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.operators.dedup import repeated_rows
 from flatlake.operators.partitioning import spread
 from flatlake.operators.ranking import first_rows, sample_rows
-from flatlake.plans.profiling import audits, columns
+from flatlake.plans.profiling import audits, columns, spellings
 from flatlake.schema import LISTING
 from flatlake.sources.tables import read_table, read_vocabulary
 
@@ -124,4 +124,14 @@ def currency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category spellings that the word lists turn into null."""
-    return audits.find_unmapped_categories(_raw(spark, data_dir), read_vocabulary(spark, data_dir))
+    return spellings.find_unmapped_categories(_raw(spark, data_dir), read_vocabulary(spark, data_dir))
+
+
+def standard_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and spellings end up in each clean category."""
+    return spellings.count_standard_categories(_raw(spark, data_dir), read_vocabulary(spark, data_dir))
+
+
+def district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and spellings end up under each clean district name."""
+    return spellings.count_standard_districts(_raw(spark, data_dir), read_vocabulary(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the profiling queries return, stated independently in DuckDB SQL for the tests to compare with."""
 
-from flatlake.plans.cleaning.sql import CLASSIFY_SALE_RENT, PRICE_USD, STANDARDIZE_CATEGORIES
+from flatlake.plans.cleaning.sql import CLASSIFY_SALE_RENT, NORMALIZE_DISTRICTS, PRICE_USD, STANDARDIZE_CATEGORIES
 from flatlake.plans.market.sql import histogram_sql
 from flatlake.plans.profiling.queries import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from flatlake.schema import CATEGORY_COLUMNS, LISTING, SPARSE_COLUMNS
@@ -113,3 +113,17 @@ _UNMAPPED = _union(
 )
 
 UNMAPPED_CATEGORIES = f"WITH standard AS ({STANDARDIZE_CATEGORIES}) {_UNMAPPED}"
+
+_PER_CATEGORY = _union(
+    f"""SELECT '{c}' AS column_name, s.{c} AS category, count(*) AS listings, count(DISTINCT r.{c}) AS spellings
+        FROM raw_listings r JOIN standard s USING (seq) GROUP BY s.{c}"""
+    for c in CATEGORY_COLUMNS
+)
+
+STANDARD_CATEGORY_COUNTS = f"WITH standard AS ({STANDARDIZE_CATEGORIES}) {_PER_CATEGORY}"
+
+DISTRICT_SPELLINGS = f"""
+SELECT district, sum(n)::BIGINT AS listings, count(raw_district) AS spellings,
+       first(raw_district ORDER BY n DESC, raw_district NULLS FIRST) AS commonest_spelling
+FROM (SELECT district, raw_district, count(*) AS n FROM ({NORMALIZE_DISTRICTS}) GROUP BY ALL)
+GROUP BY district"""

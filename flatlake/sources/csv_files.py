@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from flatlake.functions.arrays import bind, constant
+from flatlake.functions.arrays import constant
 from flatlake.functions.dates import parse_iso_date
 from flatlake.functions.numbers import to_double, to_int
 from flatlake.schema import DATE, DOUBLE, INT, TEXT
@@ -63,18 +63,20 @@ def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[s
     content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     header_line = F.regexp_extract("content", r"[^\r\n\x{FEFF}]+", 0)
     found = (F.when(header_line.contains(mark), mark) for mark in separators[:-1])
+    places = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position(header, name) - 1)
     records = (
         files.withColumn("_separator", F.coalesce(*found, F.lit(separators[-1])))
         .withColumn("_lines", for_separator(lambda mark: _split_file(content, mark)))
-        .select(*identity, "_separator", lines, split(F.get(lines, 0)).alias("_header"))
+        .withColumn("_header", split(F.get(lines, 0)))
+        .withColumns({"_width": F.size(header), "_places": places.cast("array<int>")})
         # For an inner explode Spark would add a filter on the lines, and split every file twice more for it.
-        .select(*identity, "_separator", header, F.posexplode_outer(lines).alias("record_no", "record"))
+        .select(*identity, "_separator", "_width", "_places", F.posexplode_outer(lines).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("long"))
         # Produced by a generator, the cells are split once and not again for the filters below.
         .withColumn("_cells", F.explode(F.array(split(F.col("record")))))
     )
-    fits = F.size(cells) <= F.size(header)
+    fits = F.size(cells) <= F.col("_width")
     return CsvRecords(
         _typed(records.where(fits), [*identity, "record_no"], schema),
         records.where(~fits).select(*identity, "record_no", "record"),
@@ -100,15 +102,13 @@ def _split_record(record: Column, separator: str) -> Column:
 
 
 def _typed(records: DataFrame, keep: Sequence[str], schema: StructType) -> DataFrame:
-    """Pick the schema's cells by header name. Columns of one type share one expression, to keep plans small."""
+    """Read the schema's cells from their places. Columns of one type share one expression, to keep plans small."""
     names_by_type = {kind: [field.name for field in schema if field.dataType == kind] for kind in _CELL_READERS}
 
-    def cell(name: Column) -> Column:
-        return F.get("_cells", F.array_position("_header", name).cast("int") - 1)
-
     def read_all(kind: DataType) -> Column:
-        names = constant(names_by_type[kind], "array<string>")
-        return F.transform(names, lambda name: bind(cell(name), _CELL_READERS[kind])).alias(f"_{kind.typeName()}")
+        indexes = constant([schema.names.index(name) for name in names_by_type[kind]], "array<int>")
+        cells = F.transform(indexes, lambda index: F.get("_cells", F.get("_places", index)))
+        return F.transform(cells, _CELL_READERS[kind]).alias(f"_{kind.typeName()}")
 
     columns = (
         F.get(f"_{field.dataType.typeName()}", names_by_type[field.dataType].index(field.name)).alias(field.name)
