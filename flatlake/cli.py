@@ -24,7 +24,7 @@ from flatlake.plans.warehouse.checks import ConstraintViolation, enforce_constra
 from flatlake.plans.warehouse.dimensions import extend_dimension
 from flatlake.plans.warehouse.tables import LOCATION_DIM, Warehouse
 from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
-from flatlake.session import start_session
+from flatlake.session import start_session, tune
 from flatlake.sources.csv_files import read_csv_folder
 from flatlake.sources.extracts import read_extract_in_order, write_extract
 from flatlake.sources.scratch import materialize, scratch_scope
@@ -74,6 +74,7 @@ _ARGUMENTS = {
         "help": f"keep running and look for files at this interval ({DEFAULT_INTERVAL} if none is given)",
     },
 }
+_INPUT_ARGUMENTS = ("store", "table", "folder", "extract", "warehouse", "inbox")
 _RULE_ARGUMENTS = ("--uzs-per-usd", "--current-year")
 _FEED_ARGUMENTS = ("inbox", "checkpoint", "--every", "--max-files")
 
@@ -285,7 +286,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flatlake").setLevel(logging.INFO)
-    spark = start_session()
+    inputs = (path for name, path in vars(args).items() if name in _INPUT_ARGUMENTS and path)
+    spark = tune(start_session(), *inputs)
     try:
         with scratch_scope(spark):
             args.command(spark, args)

@@ -83,7 +83,7 @@ def _scan(html: str, read_attributes: Callable[[str], list | None]) -> tuple[lis
         return open_tags.pop()
 
     for text, end_tag, start_tag, inside in _TOKEN.findall(html):
-        if text and (text := unescape(text).strip(WHITE_SPACE)):
+        if text and (text := _decoded(text).strip(WHITE_SPACE)):
             nodes.append(text)
             node_parents.append(current)
             characters += len(text)
@@ -106,10 +106,18 @@ def _attributes(inside_tag: str, wanted: frozenset[str]) -> list[tuple[str, str]
     found: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(inside_tag):
         if name.lower() in wanted:
-            found.setdefault(name.lower(), unescape("".join(spellings)))
+            found.setdefault(name.lower(), _decoded("".join(spellings)))
     return list(found.items()) or None
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        # Python refuses to read a character number with thousands of digits.
+        return text
+
+
 class Outline:
     """Expressions over a column that ``outline`` made. A null element gives null throughout."""
 

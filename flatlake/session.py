@@ -1,14 +1,17 @@
 """Starting and tuning a Spark session, and keeping it busy with independent jobs."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from flatlake.sources import filesystem
+
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # A whole job generates more classes than the default of 100, and a stream needs them for every batch.
@@ -20,6 +23,15 @@ _RUNTIME_DEFAULTS = {
     # The JVM never compiles longer methods, and a 50-column row would otherwise be processed by one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+
+# Spark's setting, and a record of the value that tuning gave it, which tells that apart from a user's.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_TUNED_PARTITIONS = "spark.flatlake.tunedShufflePartitions"
+
+# Stored listings take about four times their size in a shuffle. Past the maximum, partitions spill instead.
+_STORED_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_PARTITIONS = 50_000
+
 _MAX_CONCURRENT_JOBS = 8
 _SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
 
@@ -32,14 +44,38 @@ def start_session(
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Give a running session the defaults that make wide tables fast. Settings of its own are left alone."""
+def tune(spark: SparkSession, *input_paths: str) -> SparkSession:
+    """Fit a running session to wide tables and to the size of the inputs. Its own settings are left alone.
+
+    Shuffles get one partition per core, or more for the largest input that the session has been tuned to.
+    """
     for name, value in _RUNTIME_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    tuned = spark.conf.get(_TUNED_PARTITIONS, None)
+    if spark.conf.get(_PARTITIONS, None) == tuned:
+        input_bytes = sum(filesystem.total_size(spark, path) for path in input_paths)
+        needed = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+        partitions = max(needed, spark.sparkContext.defaultParallelism, int(tuned or 0))
+        for name in (_PARTITIONS, _TUNED_PARTITIONS):
+            spark.conf.set(name, partitions)
     return spark
 
 
+@contextmanager
+def narrow_shuffles(spark: SparkSession, max_partitions: int) -> Iterator[None]:
+    """Limit the shuffle partitions of the queries that start inside the block."""
+    before = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), max_partitions))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, before)
+
+
 def size_setting(spark: SparkSession, name: str) -> int:
     """A session setting such as ``10MB``, in bytes."""
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()

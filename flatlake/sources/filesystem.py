@@ -21,15 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def reads_at_most(table: DataFrame, max_bytes: int) -> bool:
-    """Whether the table comes from files that together are within a limit. Stops looking once it is passed."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it is missing."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
-    def size(uri: str) -> int:
-        filesystem, location = _locate(table.sparkSession, unquote(uri))
-        return filesystem.getFileStatus(location).getLen()
 
+def reads_at_most(table: DataFrame, max_bytes: int) -> bool:
+    """Whether the table comes from files that together are within a limit. Stops looking once it is passed."""
     files = table.inputFiles()
-    return bool(files) and all(total <= max_bytes for total in accumulate(map(size, files)))
+    sizes = (total_size(table.sparkSession, unquote(uri)) for uri in files)
+    return bool(files) and all(total <= max_bytes for total in accumulate(sizes))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

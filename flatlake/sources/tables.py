@@ -19,7 +19,8 @@ MAX_VOCABULARY_TERMS = 10_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a single file or a folder of files, and ``tune`` the session for it."""
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return tune(spark, path).read.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

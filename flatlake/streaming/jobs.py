@@ -20,7 +20,7 @@ from flatlake.plans.collection.known import LINK_KEY, known_links
 from flatlake.plans.pages.site_a.listing import site_a_parser
 from flatlake.plans.pages.sites import SITE_A, usable_pages
 from flatlake.schema import DETAIL_PAGE, RAW_LISTING, TEXT, struct_of
-from flatlake.session import run_together
+from flatlake.session import narrow_shuffles, run_together
 from flatlake.sources.store import ListingStore
 from flatlake.sources.tables import Target
 from flatlake.streaming.runner import Feed
@@ -31,6 +31,9 @@ PAGE_STREAM = "page-stream"
 
 _LISTING_ID = struct_of(listing_id=TEXT)
 
+# Each shuffle partition of a stateful stream commits a state file per batch, however few figures it holds.
+_MARKET_STATE_PARTITIONS = 16
+
 
 def store_arriving_listings(feed: Feed, store: ListingStore) -> None:
     """Add the first row of each listing of each site to the raw store."""
@@ -92,4 +95,5 @@ def track_region_market(
         .groupBy("date_scraped", "region", "listing_type")
         .agg(F.count("*").alias("listings"), F.avg("price_usd").alias("mean_price_usd"))
     )
-    feed.run(daily, lambda current: figures.write(current, "overwrite"), output_mode="complete")
+    with narrow_shuffles(spark, _MARKET_STATE_PARTITIONS):
+        feed.run(daily, lambda current: figures.write(current, "overwrite"), output_mode="complete")

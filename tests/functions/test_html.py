@@ -105,6 +105,12 @@ def test_outline_survives_deep_nesting_and_a_cut_off_tag(spark):
     assert {element[2] for element in elements} == {"deep"}
 
 
+def test_outline_survives_an_endless_character_number(spark):
+    text = f"&#{'9' * 5_000};"
+    page = f'<p class="{text}">{text}</p>'
+    assert describe_elements(spark, [page])[page] == [["p", text, text, None, None]]
+
+
 def test_resolve_equals_urljoin(spark):
     origin = "https://site.example"
     links = ["/a/b/", "a/b", "//other.example/a", "http://other.example/a", "./a/../b/.", "/../a/..", "/a/.b#c/../d"]

@@ -2,6 +2,7 @@ import datetime
 import itertools
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +82,14 @@ def test_a_late_row_counts_under_its_own_day_across_a_crash(spark, vocabulary, f
     ]
 
 
+def test_the_daily_figures_keep_few_state_stores_in_a_wide_session(spark, vocabulary, feed, deliver, settings):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    deliver(raw_listings(spark, {}))
+    jobs.track_region_market(spark, feed, vocabulary, Target(format="noop"))
+    assert len(list(Path(feed.checkpoint).glob("state/0/[0-9]*"))) == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_stop_request_lets_the_current_batch_finish(spark, feed, deliver):
     scheduled = replace(feed, interval="1 hour")
     handled = []
