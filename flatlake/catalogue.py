@@ -32,3 +32,8 @@ def all_queries() -> dict[str, Query]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def describe_queries() -> str:
+    """One line per query: its name and what it returns."""
+    return "\n".join(f"{name:30}{query.__doc__}" for name, query in all_queries().items())

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatlake.catalogue import all_queries
+from flatlake.catalogue import all_queries, describe_queries
 from flatlake.plans.cleaning.basic import run_basic_cleaning
 from flatlake.plans.cleaning.full import run_full_cleaning
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
@@ -27,7 +27,7 @@ from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
 from flatlake.session import start_session, tune
 from flatlake.sources.csv_files import read_csv_folder
 from flatlake.sources.extracts import read_extract_in_order, write_extract
-from flatlake.sources.scratch import materialize, scratch_scope
+from flatlake.sources.scratch import materialize
 from flatlake.sources.store import ListingStore
 from flatlake.sources.tables import Target, read_table, read_vocabulary
 from flatlake.streaming import jobs as streams
@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "warehouse": {"help": "folder of the star schema"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "checkpoint": {"help": "folder in which the stream records its progress"},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
     "--store": {"help": "read this raw store in place of the data folder's raw_listings"},
     "--output": {"help": "write the whole result to this new Parquet table in place of showing its first rows"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -276,20 +276,22 @@ def build_parser() -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        if command is query:
+            subparser.formatter_class = argparse.RawDescriptionHelpFormatter
+            subparser.epilog = describe_queries()
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and clear its scratch tables. Faults in the data end it with a plain message."""
+    """Run one command. Faults in the data end it with a message rather than a traceback."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flatlake").setLevel(logging.INFO)
     inputs = (path for name, path in vars(args).items() if name in _INPUT_ARGUMENTS and path)
     spark = tune(start_session(), *inputs)
     try:
-        with scratch_scope(spark):
-            args.command(spark, args)
+        args.command(spark, args)
     except (MissingColumnsError, ConstraintViolation) as fault:
         raise SystemExit(f"flatlake: {fault}") from fault

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small table scan out to all cores before expensive per-row work.
 
-    A scan with more splits than there are cores is parallel already and is returned as it is, so at
-    most one split per core is ever shuffled.
+    A row group is read by one task, so a few small files keep few cores busy. A scan with more splits than
+    cores, or with a file for most of them, is returned as it is. At most one split per core is ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_parallel = len(scan.inputFiles()) > cores // 2 or scan.rdd.getNumPartitions() > cores
+    return scan if is_parallel else scan.repartition(cores)

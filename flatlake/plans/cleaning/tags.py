@@ -14,6 +14,9 @@ from flatlake.schema import AMENITY_TAGS, NEARBY_TAGS, flag_name
 
 _METRO_TAG = "Metro"
 
+# The column that holds each prefix's list.
+_LIST_COLUMNS = {"amenity": "amenities", "nearby": "nearby"}
+
 # The name of the wide table in its output folder.
 WIDE_TABLE = "tag_flags.parquet"
 
@@ -23,19 +26,23 @@ MAX_TAG_COLUMNS = 5_000
 
 def with_tag_flags(listings: DataFrame) -> DataFrame:
     """Add one flag for each of the fixed amenity and nearby tags; other items are ignored."""
-    for prefix, column, tags in (("amenity", "amenities", AMENITY_TAGS), ("nearby", "nearby", NEARBY_TAGS)):
+    for prefix, tags in {"amenity": AMENITY_TAGS, "nearby": NEARBY_TAGS}.items():
         flags = {flag_name(prefix, tag): [tag] for tag in tags}
-        listings = multi_hot(listings, comma_items(column), prefix, flags)
+        listings = multi_hot(listings, comma_items(_LIST_COLUMNS[prefix]), prefix, flags)
     return listings
 
 
 def catalogue_tags(listings: DataFrame) -> DataFrame:
     """One row per prefix and tag in the data, with its ``position``, ``column_name`` and ``listings``."""
+    lists = {prefix: F.col(column) for prefix, column in _LIST_COLUMNS.items()}
     counted = (
-        to_long(listings, [], _found_tags(), "array<string>", "prefix", "tags")
-        .select("prefix", F.explode(F.array_distinct("tags")).alias("tag"))
+        to_long(listings, [], lists, "string", "prefix", "list")
+        # Many rows have the same list, which is then split only once.
+        .groupBy("prefix", "list")
+        .count()
+        .select("prefix", "count", F.explode(_found_tags(F.col("prefix"), "list")).alias("tag"))
         .groupBy("prefix", "tag")
-        .agg(F.count("*").alias("listings"))
+        .agg(F.sum("count").alias("listings"))
     )
     return number_rows(counted, ["tag"], "position", ["prefix"]).select(
         "prefix",
@@ -57,27 +64,24 @@ def with_catalogued_flags(
     flags = defaultdict(lambda: defaultdict(list))
     for prefix, tag, name in columns:
         flags[prefix][name].append(tag)
-    for prefix, items in _found_tags().items():
-        listings = multi_hot(listings, items, prefix, flags[prefix])
+    for prefix, column in _LIST_COLUMNS.items():
+        listings = multi_hot(listings, _found_tags(F.lit(prefix), column), prefix, flags[prefix])
     return listings
 
 
 def write_wide_tag_table(listings: DataFrame, output_dir: str) -> DataFrame:
     """Write ``seq`` and a flag for every tag in the data, replacing an earlier table. Returns the catalogue."""
     catalogue = catalogue_tags(listings)
-    wide = with_catalogued_flags(listings.select("seq", "amenities", "nearby"), catalogue)
-    wide.drop("amenities", "nearby").write.mode("overwrite").parquet(f"{output_dir}/{WIDE_TABLE}")
+    wide = with_catalogued_flags(listings.select("seq", *_LIST_COLUMNS.values()), catalogue)
+    wide.drop(*_LIST_COLUMNS.values()).write.mode("overwrite").parquet(f"{output_dir}/{WIDE_TABLE}")
     return catalogue
 
 
-def _found_tags() -> dict[str, Column]:
-    """A row's tags by prefix: any amenity counts, but only known kinds of nearby places."""
-
-    def items(column: str) -> Column:
-        return F.transform(
-            F.array_remove(comma_items(column), ""),
-            lambda item: F.when(F.lower(item).isin(*METRO_WORDS), _METRO_TAG).otherwise(item),
-        )
-
+def _found_tags(prefix: Column, list_column: str) -> Column:
+    """The distinct tags of a list: any amenity counts, but only known kinds of nearby places."""
+    items = F.transform(
+        F.array_remove(comma_items(list_column), ""),
+        lambda item: F.when(F.lower(item).isin(*METRO_WORDS), _METRO_TAG).otherwise(item),
+    )
     known_places = constant([_METRO_TAG, *NEARBY_TAGS], "array<string>")
-    return {"amenity": items("amenities"), "nearby": F.array_intersect(items("nearby"), known_places)}
+    return F.when(prefix == "nearby", F.array_intersect(items, known_places)).otherwise(F.array_distinct(items))

@@ -43,7 +43,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name inside ``parent``, and remove that folder alone when the block ends."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    path = f"{parent}/flatlake-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
     try:

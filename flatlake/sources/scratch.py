@@ -1,11 +1,16 @@
-"""Intermediate tables in the folder that the whole cluster shares, named by ``spark.checkpoint.dir``."""
+"""Intermediate tables in the folder that the whole cluster shares, named by ``spark.checkpoint.dir``.
 
+They go into a subfolder of this process's own, which is removed when the process ends.
+"""
+
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.sources import filesystem
@@ -13,6 +18,7 @@ from flatlake.sources import filesystem
 _SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's part of the shared folder."""
+    """An unused path in this process's part of the shared folder."""
     return f"{_current_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -55,4 +61,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    return _scope_folder.get() or f"{shared_folder(spark)}/flatlake-{spark.sparkContext.applicationId}"
+    return _scope_folder.get() or _own_folder(spark, shared_folder(spark))
+
+
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    if shared not in _own_folders:
+        at_exit = ExitStack()
+        # The JVM may be gone by then, and with it the way to the shared folder.
+        at_exit.enter_context(suppress(Py4JError, ConnectionError))
+        _own_folders[shared] = at_exit.enter_context(filesystem.temporary_folder(spark, shared))
+        atexit.register(at_exit.close)
+    return _own_folders[shared]

@@ -150,5 +150,7 @@ def test_orphans_ignore_null_and_repeated_parents(spark):
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     many_splits = spark.range(0, 100, numPartitions=cores + 1)
+    many_files = materialize(spark.range(0, 100, numPartitions=cores), "numbers")
     assert spread(many_splits) is many_splits
+    assert spread(many_files) is many_files
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores

@@ -24,6 +24,13 @@ def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in all_queries().values())
 
 
+def test_the_help_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in all_queries().items())
+
+
 def test_a_query_prints_its_rows(small, capsys):
     run("query", "sale_rent_share", small)
     assert "Capital Region" in capsys.readouterr().out
