@@ -45,7 +45,7 @@ def attribute(start_tag: Column, name: str) -> Column:
 
 def script_texts(html: Column, name: str, value: str) -> Column:
     """The content of every script whose attribute ``name`` is ``value``, in order."""
-    scripts = _find(html, "script", HIDDEN_ELEMENT)
+    scripts = F.when(html.contains(value), _find(html, "script", HIDDEN_ELEMENT)).otherwise(F.array())
     wanted = F.filter(scripts, lambda script: raw_attribute(script, name) == value)
     return F.transform(wanted, lambda script: F.regexp_replace(script, f"^{INSIDE_TAG}>", ""))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from flatlake.functions.markup import COMMENT, HIDDEN_ELEMENT, INSIDE_TAG
+from flatlake.functions.markup import COMMENT, INSIDE_TAG, NAME_END
 from flatlake.functions.text import WHITE_SPACE
 from flatlake.schema import INT, TEXT, struct_of
 
@@ -37,15 +37,20 @@ _ELEMENT = struct_of(
 )
 _OUTLINE = struct_of(nodes=T.ArrayType(TEXT), node_parents=T.ArrayType(INT), elements=T.ArrayType(_ELEMENT))
 
+# As Python objects an outline is many times the size of its page, so few are held at a time.
+_PAGES_PER_STEP = 50
+
 _NO_PARENT = -1
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# A run of text and the markup that ends it. The groups are the text, an end tag, a start tag and its inside.
-_TEXT = r"[^<]*+(?:<(?![a-z/!?])[^<]*+)*+"
+# A token is a run of text and the markup that ends it. A script's or style's content goes with its start tag.
+_TEXT = r"([^<]*+(?:<(?![a-z/!?])[^<]*+)*+)"
 _TAG_NAME = r"[a-z][^\s/>]*+"
+_END_TAG = rf"</({_TAG_NAME})[^>]*+>"
+_START_TAG = rf"<((?P<hidden>script|style){NAME_END}|{_TAG_NAME})({INSIDE_TAG})>"
+_HIDDEN_CONTENT = rf"(?(hidden).*?(?=</(?P=hidden){NAME_END}|\Z))"
 _TOKEN = re.compile(
-    rf"({_TEXT})(?:</({_TAG_NAME})[^>]*+>|{HIDDEN_ELEMENT}|<({_TAG_NAME})({INSIDE_TAG})>|{COMMENT}|<[^>]*+>?)?",
-    re.ASCII | re.DOTALL | re.IGNORECASE,
+    rf"{_TEXT}(?:{_END_TAG}|{_START_TAG}{_HIDDEN_CONTENT}|{COMMENT}|<[^>]*+>?)?", re.ASCII | re.DOTALL | re.IGNORECASE
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
@@ -53,7 +58,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 def outline(html: Column, attributes: Collection[str]) -> Column:
     """Scan a page into its non-empty trimmed text nodes and its elements, with the named attributes.
 
-    Comments, scripts and styles are skipped. An end tag closes the nearest open element of its name and
+    Comments, scripts and styles hold nothing. An end tag closes the nearest open element of its name and
     is ignored if there is none. Elements still open at the end close there, so no page is an error.
     """
     arrow_type = to_arrow_type(_OUTLINE)
@@ -63,7 +68,9 @@ def outline(html: Column, attributes: Collection[str]) -> Column:
     def scan_html(pages: pa.Array) -> pa.Array:
         # A site's pages share most of their tags, so each is taken apart once per batch.
         read_attributes = cache(partial(_attributes, wanted=wanted))
-        return pa.array([_scan(page or "", read_attributes) for page in pages.to_pylist()], arrow_type)
+        steps = (pages.slice(start, _PAGES_PER_STEP).to_pylist() for start in range(0, len(pages), _PAGES_PER_STEP))
+        chunks = [pa.array([_scan(page or "", read_attributes) for page in step], arrow_type) for step in steps]
+        return pa.chunked_array(chunks, arrow_type).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into filters, which would scan pages twice.
     return scan_html.asNondeterministic()(html)
@@ -82,7 +89,7 @@ def _scan(html: str, read_attributes: Callable[[str], list | None]) -> tuple[lis
         current = parent
         return open_tags.pop()
 
-    for text, end_tag, start_tag, inside in _TOKEN.findall(html):
+    for text, end_tag, start_tag, _hidden, inside in _TOKEN.findall(html):
         if text and (text := _decoded(text).strip(WHITE_SPACE)):
             nodes.append(text)
             node_parents.append(current)
@@ -146,6 +153,10 @@ class Outline:
         """The element's text nodes, joined by single spaces."""
         return self.text(element, " ")
 
+    def initial(self, element: Column) -> Column:
+        """The first character of the element's text, without building it."""
+        return F.when(element["node_count"] > 0, F.substring(F.get(self.nodes, element["first_node"]), 1, 1))
+
     @staticmethod
     def spaced_length(element: Column) -> Column:
         """The length of the element's spaced text, without building it."""

@@ -99,7 +99,10 @@ def tag_lists(page: Outline, vocabulary: Vocabulary) -> dict[str, Column]:
 
     def read(label: str, list_name: str) -> Column:
         pattern = rf"(?isu)^{label}(?=.)([^\n]*)"
-        holder = first_where(page.tagged("li", "p", "span", "div"), lambda element: page.text(element).rlike(pattern))
+        holder = first_where(
+            page.tagged("li", "p", "span", "div"),
+            lambda element: page.initial(element).isin(label[0], label[0].lower()) & page.text(element).rlike(pattern),
+        )
         items = comma_items(F.regexp_extract(bind(holder, page.text), pattern, 1))
         return translate_items(items, vocabulary[list_name])
 

@@ -82,19 +82,17 @@ def test_outline_equals_the_standard_parsers_tree_on_tag_soup(spark):
     pieces = [
         *"<div> </div> <P> </p> <span> </SPAN> <br> <img/> <b/> </i> <!--<p>--> &amp; &nbsp; text 1<2".split(),
         *[" ", " два слова ", '<div class="a>b">', "<p CLASS='x &lt; y'>", "<script>if (a<b) '</p>'</script>"],
+        *["<STYLE>p>b{}</script></style>", "<styled>"],
     ]
     generator = random.Random(7)
     pages = ["".join(generator.choices(pieces, k=generator.randrange(40))) for _ in range(300)]
 
-    def shown(elements):
-        return [element for element in elements if element.tag not in tree.HIDDEN_TAGS]
-
     def expected(element):
-        sibling = next((other.tag for other in shown(element.later_siblings())), None)
+        sibling = next((other.tag for other in element.later_siblings()), None)
         return [element.tag, element.attributes.get("class"), element.text(" "), element.parent.tag, sibling]
 
     assert describe_elements(spark, pages) == {
-        page: [expected(element) for element in shown(tree.parse(page).inside())] for page in pages
+        page: [expected(element) for element in tree.parse(page).inside()] for page in pages
     }
 
 
