@@ -25,6 +25,7 @@ from flatlake.plans.warehouse.dimensions import extend_dimension
 from flatlake.plans.warehouse.tables import LOCATION_DIM, Warehouse
 from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
 from flatlake.session import start_session, tune
+from flatlake.sources import filesystem
 from flatlake.sources.csv_files import read_csv_folder
 from flatlake.sources.extracts import read_extract_in_order, write_extract
 from flatlake.sources.scratch import materialize
@@ -143,7 +144,7 @@ def import_csv(spark: SparkSession, args: Namespace) -> None:
 @_command("store", "output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
     """Write the raw store as CSV files under raw_listings, in stored order."""
-    write_extract(ListingStore(spark, args.store).read().orderBy("seq"), LISTING, f"{args.output}/raw_listings")
+    write_extract(_raw(spark, args).orderBy("seq"), LISTING, f"{args.output}/raw_listings")
 
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
@@ -198,7 +199,7 @@ def load_locations(spark: SparkSession, args: Namespace) -> None:
 @_command("warehouse")
 def check_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Fail if the star schema breaks a constraint."""
-    enforce_constraints(Warehouse.in_folder(spark, args.warehouse))
+    enforce_constraints(Warehouse.in_folder(spark, _existing(spark, args.warehouse)))
 
 
 @_command("data_dir", "store", "output", "--run-name", "--rows", *_RULE_ARGUMENTS)
@@ -248,9 +249,16 @@ def _rules(args: Namespace) -> CleaningRules:
     return CleaningRules(uzs_per_usd=args.uzs_per_usd, current_year=args.current_year)
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    """A path that is only read. Missing, it would pass for an empty store or a flawless warehouse."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    return path
+
+
 def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.store:
-        return ListingStore(spark, args.store).read()
+        return ListingStore(spark, _existing(spark, args.store)).read()
     return read_table(spark, args.data_dir, "raw_listings")
 
 
@@ -293,5 +301,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = tune(start_session(), *inputs)
     try:
         args.command(spark, args)
-    except (MissingColumnsError, ConstraintViolation) as fault:
+    except (FileNotFoundError, MissingColumnsError, ConstraintViolation) as fault:
         raise SystemExit(f"flatlake: {fault}") from fault

@@ -6,7 +6,7 @@ from flatlake.cli import build_parser, main
 from flatlake.schema import LISTING
 from flatlake.sources.store import ListingStore
 from flatlake.streaming.runner import DEFAULT_INTERVAL
-from tests.support import table_rows
+from tests.support import column, table_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -68,6 +68,33 @@ def test_a_broken_warehouse_ends_the_command_with_a_message(small):
         run("check-warehouse", small)
 
 
+def test_a_mistyped_input_is_not_taken_for_an_empty_one(small, tmp_path):
+    typo, output = tmp_path / "typo", tmp_path / "output"
+    for command in (["clean", small, output, "--store", typo], ["export-csv", typo, output], ["check-warehouse", typo]):
+        with pytest.raises(SystemExit, match="typo does not exist"):
+            run(*command)
+    assert not output.exists()
+
+
+def test_each_site_is_collected_into_its_own_store(spark, small, tmp_path):
+    run("collect-a", small, tmp_path / "a", "--max-listings", 2)
+    run("collect-b", small, tmp_path / "b")
+    assert column(ListingStore(spark, str(tmp_path / "a")).read(), "source") == ["site_a"] * 2
+    assert set(column(ListingStore(spark, str(tmp_path / "b")).read(), "source")) == {"site_b"}
+
+
+def test_commands_that_share_an_output_folder_replace_only_their_own_tables(small, tmp_path):
+    extract = f"{small}/listing_extract.parquet"
+    run("clean-basic", small, tmp_path)
+    run("tag-table", small, tmp_path)
+    run("load-locations", extract, "--path", tmp_path / "location_dim.parquet")
+    locations = table_rows(tmp_path, "location_dim")
+    run("merge-warehouse", extract, tmp_path)
+    run("check-warehouse", tmp_path)
+    assert table_rows(tmp_path, "location_dim") == locations
+    assert all(table_rows(tmp_path, name) for name in ("listings", "report", "tag_flags", "listing_fact"))
+
+
 def test_a_stream_runs_once_unless_it_is_given_a_schedule():
     command = ["stream-listings", "inbox", "checkpoint", "store"]
     assert build_parser().parse_args(command).every is None
