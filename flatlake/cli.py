@@ -24,7 +24,7 @@ from flatlake.plans.warehouse.checks import ConstraintViolation, enforce_constra
 from flatlake.plans.warehouse.dimensions import extend_dimension
 from flatlake.plans.warehouse.tables import LOCATION_DIM, Warehouse
 from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
-from flatlake.session import start_session, tune
+from flatlake.session import size_shuffles, start_session
 from flatlake.sources import filesystem
 from flatlake.sources.csv_files import read_csv_folder
 from flatlake.sources.extracts import read_extract_in_order, write_extract
@@ -298,7 +298,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flatlake").setLevel(logging.INFO)
     inputs = (path for name, path in vars(args).items() if name in _INPUT_ARGUMENTS and path)
-    spark = tune(start_session(), *inputs)
+    spark = size_shuffles(start_session(), *inputs)
     try:
         args.command(spark, args)
     except (FileNotFoundError, MissingColumnsError, ConstraintViolation) as fault:

@@ -26,6 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     The table must be no larger than the files it is read from. If those are within the session's broadcast
     threshold, it is broadcast. Otherwise both sides are shuffled with a salt: a key that would fill several
     partitions is dealt out to that many, and only its row of the table is copied to each of them.
+    Spark moves no filter past the salt, so filter the rows first.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if _fits_broadcast(table):

@@ -10,5 +10,5 @@ def spread(scan: DataFrame) -> DataFrame:
     cores, or with a file for most of them, is returned as it is. At most one split per core is ever shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_parallel = len(scan.inputFiles()) > cores // 2 or scan.rdd.getNumPartitions() > cores
+    is_parallel = scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) > cores // 2
     return scan if is_parallel else scan.repartition(cores)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.functions.arrays import bind
 from flatlake.functions.text import collapse_spaces, fold, remove_each, title_case, transliterate
 from flatlake.functions.words import Vocabulary
 from flatlake.schema import CATEGORY_COLUMNS
@@ -26,9 +27,8 @@ def with_standard_categories(
     listings: DataFrame, vocabulary: Vocabulary, columns: Sequence[str] = CATEGORY_COLUMNS
 ) -> DataFrame:
     """Replace free text by the category from the word list named like its column; no match gives null."""
-    # Two projections, so that each text is folded once and not once per term.
-    searchable = listings.withColumns({column: _search_form(column) for column in columns})
-    return searchable.withColumns({column: vocabulary[column].lookup(F.col(column)) for column in columns})
+    # Bound, each text is folded only once, and the terms don't become one method too long for the JVM to compile.
+    return listings.withColumns({column: bind(_search_form(column), vocabulary[column].lookup) for column in columns})
 
 
 def with_standard_district(listings: DataFrame, vocabulary: Vocabulary) -> DataFrame:

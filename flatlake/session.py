@@ -12,21 +12,19 @@ from pyspark.sql import SparkSession
 
 from flatlake.sources import filesystem
 
-_STARTUP_SETTINGS = {
+_SETTINGS = {
     "spark.ui.enabled": "false",
     # A whole job generates more classes than the default of 100, and a stream needs them for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-_RUNTIME_DEFAULTS = {
-    # The JVM never compiles longer methods, and a 50-column row would otherwise be processed by one.
+    # The JVM never compiles longer methods, so a stage that needs one is faster without being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Spark's setting, and a record of the value that tuning gave it, which tells that apart from a user's.
+# Spark's setting, and a record of the value that sizing gave it, which tells that apart from a user's.
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_TUNED_PARTITIONS = "spark.flatlake.tunedShufflePartitions"
+_SIZED_PARTITIONS = "spark.flatlake.sizedShufflePartitions"
 
 # Stored listings take about four times their size in a shuffle. Past the maximum, partitions spill instead.
 _STORED_BYTES_PER_PARTITION = 64 * 2**20
@@ -40,24 +38,18 @@ def start_session(
     app_name: str = "flatlake", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session tuned for these jobs. Results do not depend on any of its settings."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
+    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
+    return size_shuffles((builder.master(master) if master else builder).getOrCreate())
 
-def tune(spark: SparkSession, *input_paths: str) -> SparkSession:
-    """Fit a running session to wide tables and to the size of the inputs. Its own settings are left alone.
 
-    Shuffles get one partition per core, or more for the largest input that the session has been tuned to.
-    """
-    for name, value in _RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    tuned = spark.conf.get(_TUNED_PARTITIONS, None)
-    if spark.conf.get(_PARTITIONS, None) == tuned:
+def size_shuffles(spark: SparkSession, *input_paths: str) -> SparkSession:
+    """Give shuffles one partition per core, or more for the largest input so far. A user's setting stays."""
+    sized = spark.conf.get(_SIZED_PARTITIONS, None)
+    if spark.conf.get(_PARTITIONS, None) == sized:
         input_bytes = sum(filesystem.total_size(spark, path) for path in input_paths)
         needed = min(input_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-        partitions = max(needed, spark.sparkContext.defaultParallelism, int(tuned or 0))
-        for name in (_PARTITIONS, _TUNED_PARTITIONS):
+        partitions = max(needed, spark.sparkContext.defaultParallelism, int(sized or 0))
+        for name in (_PARTITIONS, _SIZED_PARTITIONS):
             spark.conf.set(name, partitions)
     return spark
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from flatlake.functions.words import Term, Vocabulary, WordList
 from flatlake.schema import VOCABULARY, conform
-from flatlake.session import tune
+from flatlake.session import size_shuffles
 from flatlake.sources import filesystem
 
 # Word lists become part of every task's plan, so their size is checked.
@@ -18,9 +18,9 @@ MAX_VOCABULARY_TERMS = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a single file or a folder of files, and ``tune`` the session for it."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, and size the session's shuffles for it."""
     path = f"{data_dir}/{name}.parquet"
-    return tune(spark, path).read.parquet(path)
+    return size_shuffles(spark, path).read.parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

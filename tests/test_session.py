@@ -1,6 +1,6 @@
 import pytest
 
-from flatlake.session import run_together, size_setting, tune
+from flatlake.session import run_together, size_setting, size_shuffles
 from flatlake.sources import filesystem
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -12,21 +12,14 @@ def test_sizes_are_read_in_bytes(spark, settings, text, size):
     assert size_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size
 
 
-def test_tuning_leaves_a_sessions_own_setting_alone(spark, settings):
-    name = "spark.sql.codegen.hugeMethodLimit"
-    assert tune(spark.newSession()).conf.get(name) == "8000"
-    settings({name: "20000"})
-    assert tune(spark).conf.get(name) == "20000"
-
-
 def test_shuffles_grow_with_the_input_until_the_user_sets_them(spark, monkeypatch):
     monkeypatch.setattr(filesystem, "total_size", lambda _spark, path: {"small": 1, "terabyte": 2**40}[path])
     session = spark.newSession()
     session.conf.unset(PARTITIONS)
-    assert tune(session, "small").conf.get(PARTITIONS) == str(spark.sparkContext.defaultParallelism)
-    assert tune(tune(session, "terabyte"), "small").conf.get(PARTITIONS) == "16384"
+    assert size_shuffles(session, "small").conf.get(PARTITIONS) == str(spark.sparkContext.defaultParallelism)
+    assert size_shuffles(size_shuffles(session, "terabyte"), "small").conf.get(PARTITIONS) == "16384"
     session.conf.set(PARTITIONS, 5)
-    assert tune(session, "terabyte").conf.get(PARTITIONS) == "5"
+    assert size_shuffles(session, "terabyte").conf.get(PARTITIONS) == "5"
 
 
 def test_actions_run_together_keep_their_order_and_their_failures(spark):
