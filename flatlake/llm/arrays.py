@@ -80,3 +80,8 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
     return whole.flatten().to_numpy().reshape(len(whole), width)
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    """``1 / (1 + exp(-value))``, without overflow."""
+    return np.exp(-np.logaddexp(0, -values))
