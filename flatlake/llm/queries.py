@@ -3,15 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlake.llm.folds import LANGUAGE_MODEL_FOLD
+from flatlake.llm.bpe import BytePairCodec, tokenizer_path
+from flatlake.llm.folds import LANGUAGE_ID_FOLD, LANGUAGE_MODEL_FOLD, QUALITY_FOLD
+from flatlake.llm.language_id import fit_language_identifier, identify_languages
 from flatlake.llm.language_model import fit_suffix_tree, score_texts
+from flatlake.llm.near_copies import group_near_copies
+from flatlake.llm.neighbours import build_index, search
+from flatlake.llm.packing import cut_pieces, pack_pieces
+from flatlake.llm.quality import fit_to_labels, grade
 from flatlake.llm.repeats import find_repeats
+from flatlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, rule_table
+from flatlake.operators.partitioning import spread
 from flatlake.sources.tables import read_table
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+# Every fiftieth vector asks for its five nearest.
+QUERY_INTERVAL = 50
+NEIGHBOURS = 5
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+# What training sequences are made with.
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1_024
+END_OF_DOCUMENT = 2
+
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a suffix tree learnt from six sevenths of them, and without it."""
-    docs, held_out = _texts(spark, data_dir), LANGUAGE_MODEL_FOLD.held_out
+    docs, held_out = _documents(spark, data_dir), LANGUAGE_MODEL_FOLD.held_out
     model = fit_suffix_tree(docs.where(~held_out))
     return score_texts(docs, model).select(
         "doc_id",
@@ -26,7 +53,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
-    return find_repeats(_texts(spark, data_dir)).select(
+    return find_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -35,5 +62,61 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a pairwise ranking learnt from two thirds of the labels."""
+    docs, held_out = _documents(spark, data_dir), QUALITY_FOLD.held_out
+    ranker = fit_to_labels(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return grade(spread(docs), ranker).select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which rule. A page that no rule fits is allowed."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model learnt from the labels of four fifths of them."""
+    held_out = LANGUAGE_ID_FOLD.held_out
+    model = fit_language_identifier(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_languages(spread(_documents(spark, data_dir)), model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest cosine that an index of all of them finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_INTERVAL == 0), NEIGHBOURS)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document of its group of near copies."""
+    groups = group_near_copies(spread(_documents(spark, data_dir)))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of their ids and of the text that those decode to."""
+    codec = BytePairCodec(tokenizer_path(WORD_TOKENIZER))
+    encoded = spread(_documents(spark, data_dir)).select("doc_id", codec.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = training_pieces(spread(_documents(spark, data_dir)))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+
+
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as the pieces that training sequences are packed from."""
+    return cut_pieces(docs, BytePairCodec(tokenizer_path(TRAINING_TOKENIZER)), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
