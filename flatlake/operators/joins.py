@@ -10,6 +10,9 @@ from flatlake.session import size_setting
 from flatlake.sources import filesystem
 from flatlake.sources.scratch import materialize
 
+# Salts reach partitions by a hash, so some meet. Many small portions even that out.
+_SALTS_PER_SHARE = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, keeping the left side's copy of them."""
@@ -20,22 +23,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_key: Sequence[str] = ()
+) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table that has one row per key.
 
     The table must be no larger than the files it is read from. If those are within the session's broadcast
     threshold, it is broadcast. Otherwise both sides are shuffled with a salt: a key that would fill several
     partitions is dealt out to that many, and only its row of the table is copied to each of them.
-    Spark moves no filter past the salt, so filter the rows first.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    The salt is a hash of the ``row_key`` columns, by default of all. Spark moves no filter past it, so filter the
+    rows first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if _fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
-    shares = F.coalesce("_shares", F.lit(1))
-    # Unlike a random number, a row's partition stays the same when its task is run again.
-    salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % shares)
+    shares = F.coalesce(F.col("_shares") * _SALTS_PER_SHARE, F.lit(1))
+    # Unlike a random number, this stays the same when a task is run again. The partition tells exact copies apart.
+    scatter = F.xxhash64(F.spark_partition_id(), *(row_key or _hashable_columns(rows)))
+    salt = F.when(shares > 1, F.pmod(scatter, shares)).otherwise(0)
+    salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
     salted_table = join_null_safe(table, hot_keys, keys, "left").withColumn("_salt", every_salt)
     joined = join_null_safe(salted_rows.drop("_shares"), salted_table.drop("_shares"), [*keys, "_salt"], how)
@@ -58,6 +66,10 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return filesystem.reads_at_most(table, size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold"))
 
 
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that fill more than one shuffle partition, and how many. There are fewer than partitions."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

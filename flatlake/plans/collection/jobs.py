@@ -114,7 +114,8 @@ def new_site_b_listings(
     All fetches of a new listing are parsed: an early one may be cut off before it shows a flat.
     """
     urls = materialize(_unseen_candidates(pages.search, stored, SITE_B, limits).select("url"), "unseen-urls")
-    listings = parse_site_b(lookup(usable_pages(pages.detail, SITE_B), urls, ["url"], "left_semi"), vocabulary)
+    linked = lookup(usable_pages(pages.detail, SITE_B), urls, ["url"], "left_semi", row_key=["page_id"])
+    listings = parse_site_b(linked, vocabulary)
     return _earliest_per_listing(listings.where(is_apartment()) if apartments_only else listings)
 
 

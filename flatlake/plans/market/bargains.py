@@ -59,7 +59,7 @@ def undervalued_flats(extract: DataFrame) -> DataFrame:
     }
     peers = materialize(medians(sales, _PLACE, measures), "district-medians")
     return (
-        lookup(sales.where(renovation_level() == TOP_RENOVATION_LEVEL), peers, _PLACE)
+        lookup(sales.where(renovation_level() == TOP_RENOVATION_LEVEL), peers, _PLACE, row_key=["seq"])
         .where(F.col("price_per_sqr") < F.col("peer_price_per_sqr"))
         .where(F.col("total_area_m2") >= F.col("peer_area"))
         .where(F.col("amenity_count") >= F.col("peer_amenities"))

@@ -110,7 +110,7 @@ def price_newest_listings(extract: DataFrame, held_out_days: int = 20) -> HeldOu
     is_new = F.col("date_scraped") > F.date_sub(F.lit(last_day), held_out_days)
     held_out = model_inputs(sales.where(is_new), "seq", "listing_id", "price_usd")
     held_out_ids = materialize(held_out.select("listing_id").dropna().distinct(), "held-out-ids")
-    older = lookup(sales.where(~is_new), held_out_ids, ["listing_id"], "left_anti")
+    older = lookup(sales.where(~is_new), held_out_ids, ["listing_id"], "left_anti", row_key=["seq"])
     training = materialize(model_inputs(older, "price_usd"), "price-training")
 
     model, baseline = run_together(

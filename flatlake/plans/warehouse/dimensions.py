@@ -26,7 +26,7 @@ def extend_dimension(listings: DataFrame, dimension: Table, target: Target) -> i
 
 def with_dimension_key(listings: DataFrame, dimension: Table, members: DataFrame) -> DataFrame:
     """Add the id of each listing's attribute set; of a set that is stored twice, the lowest."""
-    return lookup(listings, _lowest_ids(members, dimension), dimension.attributes, "left")
+    return lookup(listings, _lowest_ids(members, dimension), dimension.attributes, "left", row_key=["seq"])
 
 
 def _lowest_ids(members: DataFrame, dimension: Table) -> DataFrame:

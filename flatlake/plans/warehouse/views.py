@@ -9,11 +9,14 @@ from flatlake.operators.quantiles import medians
 from flatlake.plans.warehouse.tables import DIMENSIONS, LISTING_ATTRIBUTES, LISTING_FACT, Table, Warehouse
 from flatlake.sources.scratch import materialize
 
+# Tells fact rows apart also where ids are null or repeat.
+_FACT_ROW = ("listing_id", "price_usd", "date_scraped")
+
 
 def with_dimensions(facts: DataFrame, warehouse: Warehouse, *dimensions: Table) -> DataFrame:
     """Add the attributes of the dimensions to fact rows. A null or unknown id gives nulls."""
     for dimension in dimensions:
-        facts = lookup(facts, warehouse.read(dimension), [dimension.key], "left")
+        facts = lookup(facts, warehouse.read(dimension), [dimension.key], "left", _FACT_ROW)
     return facts
 
 
@@ -31,7 +34,7 @@ def sale_summary(warehouse: Warehouse) -> DataFrame:
     """
     mentions = warehouse.read(LISTING_ATTRIBUTES).where(F.col("near_metro_mentioned") & F.isnotnull("listing_id"))
     near_metro = mentions.select("listing_id", F.lit(True).alias("near_metro")).distinct()
-    sales = lookup(warehouse.read(LISTING_FACT).where(is_sale()), near_metro, ["listing_id"], "left")
+    sales = lookup(warehouse.read(LISTING_FACT).where(is_sale()), near_metro, ["listing_id"], "left", _FACT_ROW)
 
     keys = ["region", "building_type", "near_metro"]
     measures = {"median_price_usd": "price_usd", "median_price_per_sqr": "price_per_sqr"}

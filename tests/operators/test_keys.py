@@ -119,9 +119,15 @@ def test_a_salted_lookup_equals_a_plain_join(rows, labels, how):
     assert_same_rows(lookup(rows, labels, ["key"], how), expected)
 
 
-def test_a_salted_lookup_deals_the_hot_key_out(rows, labels):
-    joined = lookup(rows.repartition(8), labels, ["key"]).withColumn("partition", F.spark_partition_id())
-    assert len({row.partition for row in joined.collect() if row.key is None}) > 1
+@pytest.mark.parametrize("row_key", [(), ["id"]])
+def test_a_salted_lookup_deals_out_a_hot_key_that_lies_in_one_partition(spark, settings, row_key):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") < 30_000, 0).otherwise(F.col("id") % 5_000).alias("key")
+    skewed = spark.range(0, 90_000, numPartitions=3).select("id", key, F.create_map("id", "id").alias("unhashable"))
+    joined = lookup(skewed, spark.range(5_000).toDF("key"), ["key"], row_key=row_key)
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 2 * 90_000 / 32
 
 
 def test_a_lookup_broadcasts_only_a_table_whose_files_are_small(spark, rows, labels, settings):
