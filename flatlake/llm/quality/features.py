@@ -1,4 +1,7 @@
-"""Measures of a text's make-up that mean the same in any language: kinds of characters, repetition and sizes."""
+"""Measures of a text's make-up that mean the same in any language: its kinds of characters and its repetition.
+
+All are shares that level off as a text grows, so a text far longer than any seen in training is judged like them.
+"""
 
 import string
 
@@ -6,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flatlake.llm.arrays import begins_run, owners
+from flatlake.llm.arrays import owners
 from flatlake.llm.texts import Bytes, Words
 
 # Kinds of ASCII characters. The first that holds a byte counts, and all other bytes form one more kind.
@@ -19,32 +22,38 @@ _KIND_OF_BYTE = np.array(
 _SPARE_BYTES = 16
 _SPARE_PARTS = 2
 
-FEATURES = 2 * (len(_KINDS) + 1 + 6) + 3
+# A word or line is an echo if it equals one of this many before it.
+_ECHO_REACH = 24
+
+FEATURES = 2 * (len(_KINDS) + 8)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row of ``FEATURES`` finite numbers per text. Shares come with their roots, so that a linear model can bend."""
+    """A row of ``FEATURES`` numbers per text: the shares, and their roots so that a linear model can bend."""
     raw, words, lines = Bytes.of(texts), Words.of(texts), pc.split_pattern(texts, "\n")
-    line_counts, kinds = lines.value_lengths().to_numpy(), len(_KINDS) + 1
+    kinds = len(_KINDS) + 1
     characters = np.bincount(owners(raw.lengths) * kinds + _KIND_OF_BYTE[raw.data], minlength=len(texts) * kinds)
     shares = np.column_stack(
         [
             characters.reshape(-1, kinds) / (raw.lengths[:, None] + _SPARE_BYTES),
+            _SPARE_BYTES / (raw.lengths + _SPARE_BYTES),
             _repetition(words.values, words.counts),
-            _repetition(lines.flatten(), line_counts),
+            _repetition(lines.flatten(), lines.value_lengths().to_numpy()),
         ]
     )
-    sizes = [raw.lengths, raw.lengths / (words.counts + 1), raw.lengths / line_counts]
-    return np.column_stack([shares, np.sqrt(shares), *np.log1p(sizes)])
+    return np.column_stack([shares, np.sqrt(shares)])
 
 
 def _repetition(parts: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """Per text, the shares of its parts that repeat any earlier one, the one just before, and the commonest."""
+    """Per text, the shares of its parts that repeat the one just before, that are echoes, and of the commonest."""
     docs = owners(counts)
     keys = docs << 32 | parts.dictionary_encode().indices.to_numpy()
+    gaps = np.zeros(len(keys), np.uint8)
+    for gap in range(_ECHO_REACH, 0, -1):
+        gaps[gap:][keys[gap:] == keys[:-gap]] = gap
+    at_once, echoes = (np.bincount(docs[repeats], minlength=len(counts)) for repeats in (gaps == 1, gaps > 0))
+
     distinct, times = np.unique(keys, return_counts=True)
     commonest = np.zeros(len(counts), np.int64)
     np.maximum.at(commonest, distinct >> 32, times - 1)
-    again = counts - np.bincount(distinct >> 32, minlength=len(counts))
-    at_once = np.bincount(docs[~begins_run(keys)], minlength=len(counts))
-    return np.column_stack([again, at_once, commonest]) / (counts[:, None] + _SPARE_PARTS)
+    return np.column_stack([at_once, echoes, commonest]) / (counts[:, None] + _SPARE_PARTS)
