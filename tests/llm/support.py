@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CORPUS = "doc_id long, text string"
 
@@ -35,3 +36,9 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     found = {row[key]: row for row in collected}
     assert len(found) == len(collected)
     return found
+
+
+def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
+    """Add columns with the given names and with some that operators use for themselves. Each holds its own name."""
+    clashing = (*names, "row", "address", "identity", "copy", "item", "draw", "_salt", "_shares", "_0", "a.b")
+    return rows.select("*", *(F.lit(name).alias(name) for name in clashing))
