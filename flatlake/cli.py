@@ -6,6 +6,7 @@ import logging
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,23 +17,26 @@ from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.plans.cleaning.tags import write_wide_tag_table
 from flatlake.plans.collection.jobs import collect_site_a, collect_site_b, read_fetched_pages
 from flatlake.plans.collection.links import DEFAULT_LIMITS, CrawlLimits
-from flatlake.plans.intake.deliveries import import_listing_folder, parse_extract_files
+from flatlake.plans.intake.checklist import check_folder
+from flatlake.plans.intake.deliveries import PARSERS, import_listing_folder, parse_extract_files
 from flatlake.plans.market.report import write_market_report
+from flatlake.plans.profiling.dictionary import check_against_dictionary
 from flatlake.plans.refresh import run_refresh
 from flatlake.plans.warehouse import loading
 from flatlake.plans.warehouse.checks import ConstraintViolation, enforce_constraints
 from flatlake.plans.warehouse.dimensions import extend_dimension
 from flatlake.plans.warehouse.tables import LOCATION_DIM, Warehouse
-from flatlake.schema import DATABASE_EXTRACT, LISTING, MissingColumnsError
+from flatlake.schema import DATABASE_EXTRACT, MissingColumnsError
 from flatlake.session import size_shuffles, start_session
 from flatlake.sources import filesystem
 from flatlake.sources.csv_files import read_csv_folder
-from flatlake.sources.extracts import read_extract_in_order, write_extract
+from flatlake.sources.extracts import export_listings, read_extract_in_order
+from flatlake.sources.parts import Parts
 from flatlake.sources.scratch import materialize
 from flatlake.sources.store import ListingStore
 from flatlake.sources.tables import Target, read_table, read_vocabulary
 from flatlake.streaming import jobs as streams
-from flatlake.streaming.runner import DEFAULT_INTERVAL, Feed
+from flatlake.streaming.runner import DEFAULT_INTERVAL, DEFAULT_RETRY_SECONDS, Feed
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -54,6 +58,7 @@ _ARGUMENTS = {
     "--batch": {"required": True, "help": "name of this delivery; a name is stored only once"},
     "--mode": {"choices": ["replace", "append", "merge"], "default": "append", "help": "how to store the rows"},
     "--rejects": {"required": True, "help": "folder for the records that have too many fields"},
+    "--kind": {"choices": list(PARSERS), "default": "raw", "help": "what the files hold"},
     "--csv": {"action": "store_true", "help": "the extract is a folder of CSV files"},
     "--pages": {"type": int, "default": DEFAULT_LIMITS.site_a_pages, "help": "search pages per crawl"},
     "--max-listings": {"type": int, "help": "store no more new listings than this"},
@@ -68,6 +73,8 @@ _ARGUMENTS = {
     "--format": {"default": "parquet", "help": "Spark data source of the target table"},
     "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "data source option"},
     "--max-files": {"type": int, "help": "files per batch"},
+    "--state-partitions": {"type": int, "default": streams.DEFAULT_STATE_PARTITIONS, "help": "fixed at the first start"},
+    "--retry-seconds": {"type": float, "default": DEFAULT_RETRY_SECONDS, "help": "wait after a failed scheduled batch"},
     "--every": {
         "nargs": "?",
         "const": DEFAULT_INTERVAL,
@@ -77,7 +84,7 @@ _ARGUMENTS = {
 }
 _INPUT_ARGUMENTS = ("store", "table", "folder", "extract", "warehouse", "inbox")
 _RULE_ARGUMENTS = ("--uzs-per-usd", "--current-year")
-_FEED_ARGUMENTS = ("inbox", "checkpoint", "--every", "--max-files")
+_FEED_ARGUMENTS = ("inbox", "checkpoint", "--every", "--max-files", "--retry-seconds")
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -93,11 +100,7 @@ def _command(*arguments: str) -> Callable[[Command], Command]:
 @_command("name", "data_dir", "--rows", "--output")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query over a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows)
+    _show_or_write(all_queries()[args.name](spark, args.data_dir), args)
 
 
 @_command("data_dir", "store", "--pages", "--max-listings")
@@ -135,6 +138,12 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
         writers[args.mode](spark.read.parquet(args.table), args.batch)
 
 
+@_command("folder", "--kind", "--rows", "--output")
+def check_csv(spark: SparkSession, args: Namespace) -> None:
+    """Run the intake checklist on every file of a delivered folder."""
+    _show_or_write(check_folder(spark, _existing(spark, args.folder), args.kind), args)
+
+
 @_command("folder", "store", "--batch", "--rejects")
 def import_csv(spark: SparkSession, args: Namespace) -> None:
     """Append a folder of delivered listing files to the raw store."""
@@ -143,16 +152,22 @@ def import_csv(spark: SparkSession, args: Namespace) -> None:
 
 @_command("store", "output")
 def export_csv(spark: SparkSession, args: Namespace) -> None:
-    """Write the raw store as CSV files under raw_listings, in stored order."""
-    write_extract(_raw(spark, args).orderBy("seq"), LISTING, f"{args.output}/raw_listings")
+    """Publish the raw store as CSV files for spreadsheets, in stored order, and print their folder."""
+    print(export_listings(_raw(spark, args), args.output))
+
+
+@_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
+def check_dictionary(spark: SparkSession, args: Namespace) -> None:
+    """Write the raw values that the data dictionary doesn't allow, and show their number per column."""
+    raw = _raw(spark, args)
+    check_against_dictionary(raw, args.output, _rules(args)).show(len(raw.columns))
 
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
 def clean_basic(spark: SparkSession, args: Namespace) -> None:
     """Run the short cleaning job and write its listings and its report."""
-    result = run_basic_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), _rules(args))
-    for name, rows in result._asdict().items():
-        rows.write.mode("overwrite").parquet(f"{args.output}/{name}.parquet")
+    result = run_basic_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), args.output, _rules(args))
+    result.listings.write.mode("overwrite").parquet(f"{args.output}/listings.parquet")
 
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
@@ -180,7 +195,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 @_command("extract", "warehouse", "--csv")
 def build_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Replace the star schema by the listings of a database extract."""
-    loading.build_warehouse(_database_extract(spark, args), Warehouse.in_folder(spark, args.warehouse))
+    loading.build_warehouse(_database_extract(spark, args), args.warehouse)
 
 
 @_command("extract", "warehouse", "--csv")
@@ -229,10 +244,22 @@ def stream_pages(spark: SparkSession, args: Namespace) -> None:
     streams.collect_arriving_pages(_feed(args), vocabulary, ListingStore(spark, args.store))
 
 
+@_command(*_FEED_ARGUMENTS, "data_dir", "store", "output")
+def stream_crawls(spark: SparkSession, args: Namespace) -> None:
+    """Collect site A from arriving crawls of search pages, and record what each crawl added."""
+    streams.collect_arriving_crawls(
+        _feed(args),
+        partial(read_table, spark, args.data_dir, "detail_pages"),
+        read_vocabulary(spark, args.data_dir),
+        ListingStore(spark, args.store),
+        streams.table_of_crawls(spark, f"{args.output}/crawls"),
+    )
+
+
 @_command(*_FEED_ARGUMENTS, "data_dir", "output", *_RULE_ARGUMENTS)
 def stream_clean(spark: SparkSession, args: Namespace) -> None:
     """Grow a clean table from arriving listing rows."""
-    tables = Target(f"{args.output}/listings.parquet"), Target(f"{args.output}/refused_ids.parquet")
+    tables = (streams.table_of_listings(spark, f"{args.output}/{name}") for name in ("listings", "refused_ids"))
     vocabulary = read_vocabulary(spark, args.data_dir)
     streams.clean_arriving_listings(spark, _feed(args), vocabulary, *tables, _rules(args))
 
@@ -241,8 +268,15 @@ def stream_clean(spark: SparkSession, args: Namespace) -> None:
 def stream_market(spark: SparkSession, args: Namespace) -> None:
     """Keep daily figures per region current from arriving listing rows."""
     vocabulary = read_vocabulary(spark, args.data_dir)
-    figures = Target(f"{args.output}/region_market.parquet")
-    streams.track_region_market(spark, _feed(args), vocabulary, figures, _rules(args))
+    figures = Parts(spark, f"{args.output}/region_market")
+    streams.track_region_market(spark, _feed(args), vocabulary, figures, _rules(args), args.state_partitions)
+
+
+def _show_or_write(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)
 
 
 def _rules(args: Namespace) -> CleaningRules:
@@ -270,7 +304,7 @@ def _database_extract(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _feed(args: Namespace) -> Feed:
     """The stream's feed. An interrupt or a termination request lets it finish its batch and end."""
-    feed = Feed(args.inbox, args.checkpoint, args.every, args.max_files)
+    feed = Feed(args.inbox, args.checkpoint, args.every, args.max_files, args.retry_seconds)
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: feed.stop.set())
     return feed

@@ -3,9 +3,9 @@
 This is enough wherever the nesting of elements doesn't matter. For the rest, see ``outline``.
 """
 
-from html.entities import html5, name2codepoint
+from html.entities import html5
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import bind, constant
@@ -19,10 +19,11 @@ HIDDEN_ELEMENT = "|".join(
 )
 _ATTRIBUTE = r"""[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 
-# The named entities of HTML 4, and those that HTML 5 added for ASCII characters.
-_ENTITIES = {
-    f"&{name}": text for name, text in html5.items() if text.isascii() or name.rstrip(";") in name2codepoint
-}
+# All named entities of HTML. Spark searches a map from its start, so the common, short ones come first.
+_ENTITIES = {f"&{name}": html5[name] for name in sorted(html5, key=lambda name: (not html5[name].isascii(), len(name)))}
+
+# HTML reads the character numbers from 128 to 159 as bytes of Windows-1252, where that assigns them.
+_WINDOWS_CODES = [ord(bytes([code]).decode("cp1252", "ignore") or chr(code)) for code in range(128, 160)]
 
 
 def start_tags(html: Column, tag: str) -> Column:
@@ -50,8 +51,13 @@ def script_texts(html: Column, name: str, value: str) -> Column:
     return F.transform(wanted, lambda script: F.regexp_replace(script, f"^{INSIDE_TAG}>", ""))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a JSON object's equal keys count, as browsers do. Spark offers this only per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def parse_json(text: Column) -> Column:
-    """Strict JSON as a variant; null if it is broken."""
+    """Strict JSON as a variant; null if it is broken. See ``accept_repeated_keys``."""
     # The parser stops after the first value. Wrapping the text in an array exposes anything left over.
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.when(is_one_value, F.try_parse_json(text))
@@ -67,23 +73,25 @@ def decode_entities(text: Column) -> Column:
     named = constant(_ENTITIES, "map<string,string>")
 
     def decode(piece: Column) -> Column:
+        hex_digits = F.regexp_extract(piece, r"0*(\p{XDigit}{1,8})", 1)
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.rlike(r"^&#\d"), _character(F.regexp_extract(piece, r"\d+", 0)))
-            .when(piece.rlike("^&#[xX]"), _character(F.conv(F.regexp_extract(piece, r"\p{XDigit}+", 0), 16, 10)))
+            .when(piece.rlike("^&#[xX]"), _character(F.conv(hex_digits, 16, 10)))
             .otherwise(F.coalesce(named[piece], piece))
         )
 
-    pieces = F.regexp_extract_all(text, F.lit(r"[^&]++|&#\d{1,8};?|&#[xX]\p{XDigit}{1,7};?|&\w++[;=]?|&"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(r"[^&]++|&#\d++;?|&#[xX]\p{XDigit}++;?|&\w++[;=]?|&"), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
 def _character(digits: Column) -> Column:
     def encode(code: Column) -> Column:
         valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-        return F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0"))
+        meant = F.coalesce(F.get(constant(_WINDOWS_CODES, "array<int>"), code - 128), code)
+        return F.unhex(F.lpad(F.hex(F.when(valid, meant).otherwise(0xFFFD)), 8, "0"))
 
-    return F.decode(bind(digits.cast("int"), encode), "UTF-32")
+    return F.decode(bind(digits.try_cast("int"), encode), "UTF-32")
 
 
 def _find(html: Column, tag: str, wanted: str) -> Column:

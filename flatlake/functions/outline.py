@@ -157,6 +157,27 @@ class Outline:
         """The first character of the element's text, without building it."""
         return F.when(element["node_count"] > 0, F.substring(F.get(self.nodes, element["first_node"]), 1, 1))
 
+    def opening(self, element: Column, length: int) -> Column:
+        """At least the first ``length`` characters of the element's text, without building all of it."""
+        return F.array_join(_run(self.nodes, element["first_node"], F.least(element["node_count"], F.lit(length))), "")
+
+    def first_containing(self, tags: Collection[str], pattern: str) -> Column:
+        """The first element with one of the tags in whose text an unanchored pattern is found.
+
+        An element's text holds that of its descendants, so they are skipped once it has failed. However deep the
+        nesting, no text is searched twice.
+        """
+
+        # The state is the index to go on from or, once an element is found, minus one less its index.
+        def step(state: Column, element: Column) -> Column:
+            return (
+                F.when((state < 0) | (element["index"] < state) | ~element["tag"].isin(*tags), state)
+                .when(self.text(element).rlike(pattern), -1 - element["index"])
+                .otherwise(element["end"])
+            )
+
+        return F.get(self.elements, -1 - F.aggregate(self.elements, F.lit(0), step))
+
     @staticmethod
     def spaced_length(element: Column) -> Column:
         """The length of the element's spaced text, without building it."""

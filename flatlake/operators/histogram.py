@@ -1,44 +1,88 @@
 """Equal-width histograms whose range comes from the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlake.operators.joins import lookup
 from flatlake.sources.scratch import materialize
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int | Column) -> DataFrame:
+class _Axis(NamedTuple):
+    low: Column
+    high: Column
+    bins: Column
+
+    def bin_of(self, value: Column) -> Column:
+        whole_bins = F.floor(F.try_divide(self.bins * (value - self.low), self.high - self.low))
+        return F.least(whole_bins + 1, self.bins).cast("int")
+
+    def edges(self, number: Column, name: str) -> tuple[Column, Column]:
+        low, high = (self.low + (self.high - self.low) * edge / self.bins for edge in (number - 1, number))
+        return low.alias(f"{name}_low"), high.alias(f"{name}_high")
+
+
+def histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, bins: int | Column, extremes: DataFrame | None = None
+) -> DataFrame:
     """Per group, ``bin`` from 1 with ``bin_low``, ``bin_high`` and ``row_count``; empty bins included.
 
     Each group spans its own smallest to largest value, widened by a half each way if they are equal.
     The last bin includes its upper edge. ``bins`` may be an expression over the keys. One scan finds the
-    ranges and a second one counts; only counts are shuffled.
+    ranges, unless ``extremes`` has each group's ``low`` and ``high``, and one counts; only counts are shuffled.
     """
     values = rows.where(F.isnotnull(value)).select(*keys, F.col(value).cast("double").alias("_value"))
-    smallest, largest = F.min("_value"), F.max("_value")
-    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
-    ranges = values.groupBy(*keys).agg((smallest - margin).alias("_low"), (largest + margin).alias("_high"))
+    if extremes is None:
+        extremes = values.groupBy(*keys).agg(F.min("_value").alias("low"), F.max("_value").alias("high"))
+    lowest, highest = _widened(F.col("low"), F.col("high"))
+    ranges = extremes.where(F.isnotnull("low")).select(*keys, lowest.alias("_low"), highest.alias("_high"))
     ranges = materialize(ranges.withColumn("_bins", F.lit(bins)), "histogram-ranges")
 
-    low, span, bin_count = F.col("_low"), F.col("_high") - F.col("_low"), F.col("_bins")
-    bin_of_value = F.least(F.floor(F.try_divide(bin_count * (F.col("_value") - low), span)) + 1, bin_count)
+    axis = _Axis(F.col("_low"), F.col("_high"), F.col("_bins"))
     filled = lookup(values, ranges, keys).select(
-        *ranges.columns, bin_of_value.cast("int").alias("bin"), F.lit(1).alias("_rows")
-    )
-    every_bin = ranges.select(
-        "*", F.explode(F.sequence(F.lit(1), bin_count)).alias("bin"), F.lit(0).alias("_rows")
+        *ranges.columns, axis.bin_of(F.col("_value")).alias("bin"), F.lit(1).alias("_rows")
     )
+    every_bin = ranges.select("*", F.explode(F.sequence(F.lit(1), axis.bins)).alias("bin"), F.lit(0).alias("_rows"))
     return (
         filled.unionByName(every_bin)
         .groupBy(*ranges.columns, "bin")
         .agg(F.sum("_rows").alias("row_count"))
+        .select(*keys, "bin", *axis.edges(F.col("bin"), "bin"), "row_count")
+    )
+
+
+def joint_histogram(rows: DataFrame, columns: Mapping[str, str], bins: int) -> DataFrame:
+    """The ``row_count`` of every cell of a grid over some columns, given as ``{axis name: column}``.
+
+    Each axis is cut as in ``histogram`` and gives ``<name>_bin``, ``<name>_low``, ``<name>_high`` and, as
+    ``<name>_rows``, the margin. Only rows that have all the columns count, and without any there is no grid.
+    """
+    points = rows.select(*(F.col(column).cast("double").alias(name) for name, column in columns.items())).dropna()
+    count, *ranges = points.agg(F.count("*"), *(F.array(*_widened(F.min(name), F.max(name))) for name in columns)).first()
+    axes = {
+        name: _Axis(F.lit(low).cast("double"), F.lit(high).cast("double"), F.lit(bins))
+        for name, (low, high) in zip(columns, ranges)
+    }
+    cells = rows.sparkSession.range(min(count, 1), numPartitions=1).select(F.lit(0).alias("_rows"))
+    for name in axes:
+        cells = cells.withColumn(f"{name}_bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    places = (axis.bin_of(F.col(name)).alias(f"{name}_bin") for name, axis in axes.items())
+    bin_columns = [f"{name}_bin" for name in axes]
+    return (
+        cells.unionByName(points.select(*places, F.lit(1).alias("_rows")))
+        .groupBy(*bin_columns)
+        .agg(F.sum("_rows").alias("row_count"))
         .select(
-            *keys,
-            "bin",
-            (low + span * (F.col("bin") - 1) / bin_count).alias("bin_low"),
-            (low + span * F.col("bin") / bin_count).alias("bin_high"),
+            *bin_columns,
+            *(edge for name, axis in axes.items() for edge in axis.edges(F.col(f"{name}_bin"), name)),
             "row_count",
+            *(F.sum("row_count").over(Window.partitionBy(f"{name}_bin")).alias(f"{name}_rows") for name in axes),
         )
     )
+
+
+def _widened(smallest: Column, largest: Column) -> tuple[Column, Column]:
+    margin = F.when(smallest == largest, 0.5).otherwise(0.0)
+    return smallest - margin, largest + margin

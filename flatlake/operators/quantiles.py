@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import any_of
 from flatlake.functions.numbers import signed_log
-from flatlake.operators.joins import lookup
+from flatlake.operators.joins import join_null_safe, lookup
 from flatlake.operators.regression import varies
 from flatlake.operators.reshape import to_long
 from flatlake.sources.scratch import materialize
@@ -90,23 +90,25 @@ def medians(rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) ->
     )
 
 
-def box_stats(rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()) -> DataFrame:
-    """Per group, the figures of a box plot: ``row_count``, the quartiles and, from a third scan, the whiskers.
+def with_whiskers(quartiles: DataFrame, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Complete each group's ``QUARTILES`` to the figures of a box plot, by one more scan of its rows.
 
-    A whisker ends at the most extreme value that is no outlier, and never inside the box.
+    A whisker ends at the most extreme value that is no outlier, and never inside the box. A group without
+    values among the rows gets null.
     """
-    measured = rows.where(F.isnotnull(value))
-    boxes = materialize(quantiles(measured, keys, value, QUARTILES, sums=sums), "quartiles")
+    boxes = materialize(quartiles, "quartiles")
     q1, q3, candidate = F.col("q1"), F.col("q3"), F.col("_value")
     reach = FENCE_WIDTH * (q3 - q1)
-    return (
-        lookup(measured.select(*keys, F.col(value).alias("_value")), boxes, keys)
-        .groupBy(*boxes.columns)
+    values = rows.where(F.isnotnull(value)).select(*keys, F.col(value).alias("_value"))
+    whiskers = (
+        lookup(values, boxes.select(*keys, q1, q3), keys)
+        .groupBy(*keys, q1, q3)
         .agg(
             F.least(F.min(F.when(candidate >= q1 - reach, candidate)), q1).alias("whisker_low"),
             F.greatest(F.max(F.when(candidate <= q3 + reach, candidate)), q3).alias("whisker_high"),
         )
     )
+    return join_null_safe(boxes, whiskers.drop("q1", "q3"), keys, "left")
 
 
 def _slice_at(resolution: int) -> Column:

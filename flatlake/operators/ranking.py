@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.operators.joins import join_null_safe
+from flatlake.operators.joins import join_null_safe, lookup
 from flatlake.sources.scratch import materialize
 
 
@@ -66,3 +66,28 @@ def number_rows(
     size = [F.col("_size").alias(size_name)] if size_name else []
     number = (F.col("_place") + F.col("_offset")).alias(name)
     return join_null_safe(ranges, offsets, [*keys, "_range"]).select(*rows.columns, number, *size)
+
+
+def running_total(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in an order that must leave no ties.
+
+    As in ``number_rows``, only one sum per range of the order goes through a single task.
+    """
+    ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "sorted-ranges")
+    sums = ranges.groupBy("_range").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_range", (F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")).alias("_before"))
+    total = F.col("_before") + F.sum(value).over(Window.partitionBy("_range").orderBy(order))
+    return ranges.join(offsets, "_range").select(*rows.columns, total.alias(name))
+
+
+def lay_end_to_end(rows: DataFrame, group: str, position: str, name: str) -> DataFrame:
+    """Replace each row's group and its position there by one position from 1, groups following in their order.
+
+    Gaps within a group remain. Only a number per group is sorted, but the rows are read twice.
+    """
+    span = F.max(position) - F.min(position) + 1
+    spans = rows.groupBy(group).agg(F.max(position).alias("_last"), span.alias("_span"))
+    ends = running_total(spans, group, "_span", "_end")
+    shifts = materialize(ends.select(group, (F.col("_end") - F.col("_last")).alias("_shift")), "shifts")
+    shifted = lookup(rows, shifts, [group], row_key=[position])
+    return shifted.select((F.col(position) + F.col("_shift")).alias(name), *rows.drop(group, position).columns)

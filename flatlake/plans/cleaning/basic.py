@@ -12,13 +12,15 @@ from flatlake.plans.cleaning.labels import with_standard_categories
 from flatlake.plans.cleaning.prices import price_usd
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.schema import RAW_LISTING, require_columns
-from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _DROPPED_COLUMNS = ("living_area_m2", "kitchen_area_m2")
 _KEPT_COLUMNS = tuple(name for name in RAW_LISTING.names if name not in _DROPPED_COLUMNS)
-_LOGGED_REPORT_LINES = 100
+
+# The name of the report in its output folder, and the value under which it lists totals.
+REPORT_TABLE = "report.parquet"
+_TOTAL = "all"
 
 
 class BasicCleaning(NamedTuple):
@@ -43,23 +45,34 @@ def clean_first_rows(
 
 
 def run_basic_cleaning(
-    raw: DataFrame, vocabulary: Vocabulary, rules: CleaningRules = DEFAULT_RULES
+    raw: DataFrame, vocabulary: Vocabulary, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> BasicCleaning:
-    """Keep each listing's first row if it is priced and has plausible rooms, and log what was dropped."""
+    """Keep each listing's first row if it is priced and has plausible rooms. Write the report and log its totals."""
     require_columns(raw, RAW_LISTING.names, "the raw store")
-    report = materialize(_report(raw, vocabulary, rules), "basic-report")
-    for line in sorted(report.orderBy(F.desc("listings")).take(_LOGGED_REPORT_LINES), key=lambda row: row.metric):
-        log.info("%s (%s): %d", line.metric, line.value, line.listings)
+    path, lines = f"{output_dir}/{REPORT_TABLE}", _report(raw, vocabulary, rules)
+    lines.write.mode("overwrite").parquet(path)
+    report = raw.sparkSession.read.schema(lines.schema).parquet(path)
+    totals = dict(report.where(F.col("metric").isin(*_totals())).select("metric", "listings").collect())
+    for metric in _totals():
+        log.info("%s: %d", metric, totals.get(metric, 0))
+    log.info("the counts by housing type and rooms are in %s", path)
     return BasicCleaning(clean_first_rows(keep_first(raw, ["listing_id"]), vocabulary, rules), report)
 
 
+def _totals() -> dict[str, Column]:
+    """What the first row of a listing adds to each total."""
+    return {
+        "rows before deduplication": F.col("copies"),
+        "rows after deduplication": F.lit(1),
+        "rows without a price": F.isnull("price"),
+    }
+
+
 def _report(raw: DataFrame, vocabulary: Vocabulary, rules: CleaningRules) -> DataFrame:
     firsts = keep_first_counted(raw.select("seq", "listing_id", "price", "housing_type", "rooms"), ["listing_id"])
-    everything, priced = F.lit("all"), F.isnotnull("price")
+    priced = F.isnotnull("price")
     metrics = {
-        "rows before deduplication": (everything, F.col("copies")),
-        "rows after deduplication": (everything, F.lit(1)),
-        "rows without a price": (everything, ~priced),
+        **{metric: (F.lit(_TOTAL), rows) for metric, rows in _totals().items()},
         "housing type": (F.col("housing_type"), priced),
         "rooms before the filter": (F.col("rooms"), priced),
         "rooms after the filter": (F.col("rooms"), passes_basic_checks(rules)),

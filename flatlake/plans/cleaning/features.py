@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.arrays import any_of, bind
@@ -16,19 +16,23 @@ from flatlake.session import run_together
 METRO_WORDS = ("metro", "метро")
 
 
+def building_age(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """The years since the building was built; null if that year is implausible."""
+    year = F.col("build_year")
+    return F.when(year.between(rules.earliest_build_year, rules.current_year), rules.current_year - year)
+
+
 def with_features(listings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``age``, ``near_metro_mentioned``, ``floor_ratio`` and ``days_since_posted``.
 
     An implausible build year gives no age but is itself left as it is.
     """
-    year = F.col("build_year")
-    plausible_year = year.between(rules.earliest_build_year, rules.current_year)
     mentions_metro = bind(
         F.lower(F.concat_ws(" ", "url", "description")), lambda text: any_of(map(text.contains, METRO_WORDS))
     )
     return listings.withColumns(
         {
-            "age": F.when(plausible_year, rules.current_year - year),
+            "age": building_age(rules),
             "near_metro_mentioned": mentions_metro.cast("int"),
             "floor_ratio": F.try_divide("floor", "total_floors"),
             "days_since_posted": F.date_diff("date_scraped", parse_day_first(F.col("published_date"))),

@@ -51,7 +51,7 @@ def run_full_cleaning(
     spark = raw.sparkSession
     funnel = measure_funnel(raw, vocabulary, rules)
 
-    kept = keep_plausible_sizes(_first_priced_rows(raw, vocabulary, rules), funnel.area_limit, rules)
+    kept = keep_plausible_sizes(first_priced_rows(raw, vocabulary, rules), funnel.area_limit, rules)
     _standardize(kept, vocabulary, rules).write.mode("overwrite").parquet(f"{output_dir}/{CLEAN_TABLE}")
     listings = read_clean_table(spark, output_dir)
 
@@ -76,11 +76,12 @@ def surviving_rows(
 ) -> DataFrame:
     """A few raw or price columns of the rows that the whole cleaning keeps, from one scan of the store."""
     needed = dict.fromkeys([*columns, *SIZE_COLUMNS])
-    firsts = materialize(_first_priced_rows(raw, vocabulary, rules).select(*needed), "first-priced-rows")
+    firsts = materialize(first_priced_rows(raw, vocabulary, rules).select(*needed), "first-priced-rows")
     return keep_plausible_sizes(firsts, find_area_limit(firsts, rules), rules).select(*columns)
 
 
-def _first_priced_rows(raw: DataFrame, vocabulary: Vocabulary, rules: CleaningRules) -> DataFrame:
+def first_priced_rows(raw: DataFrame, vocabulary: Vocabulary, rules: CleaningRules) -> DataFrame:
+    """The first row of each listing among those with a plausible price."""
     # Exact copies need no step of their own: they share an id, so only the first can be kept here.
     return keep_first(keep_plausible_prices(raw, vocabulary, rules), ["listing_id"])
 

@@ -65,7 +65,8 @@ def with_price_columns(
     per_square_metre = round_half_even(F.try_divide("price_usd", area), 2)
     return (
         listings.withColumn("price_usd", price_usd(rules))
-        .withColumn("listing_type", listing_type(keyword_scores(vocabulary), rules))
+        # Produced by a generator, the type is worked out once and not again in each filter that depends on it.
+        .withColumn("listing_type", F.explode(F.array(listing_type(keyword_scores(vocabulary), rules))))
         .withColumn("price_per_sqr", F.when(is_sale() & (area > 0), per_square_metre))
     )
 

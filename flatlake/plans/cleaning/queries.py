@@ -31,9 +31,10 @@ def raw_to_region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.busiest_regions(kept)
 
 
-def clean_listings_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings that the short cleaning job keeps."""
-    return basic.run_basic_cleaning(_raw(spark, data_dir), read_vocabulary(spark, data_dir)).listings
+def clean_listings_basic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The listings that the short cleaning job keeps. Its report goes to scratch space unless told otherwise."""
+    output_dir = output_dir or scratch_path(spark, "basic-cleaning")
+    return basic.run_basic_cleaning(_raw(spark, data_dir), read_vocabulary(spark, data_dir), output_dir).listings
 
 
 def clean_listings_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,14 +44,14 @@ def clean_listings_full(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def analysis_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis extract as an analyst gets it: cleaned, written as CSV and read back."""
+    """The analysis extract as an analyst gets it: written as CSV and read back, so empty text is null."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
     return read_extract(spark, ANALYSIS_EXTRACT, f"{output_dir}/{full.ANALYSIS_CSV}")
 
 
 def database_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The database extract as a loader gets it, multi-line descriptions included."""
+    """The database extract as a loader gets it from CSV: multi-line descriptions whole, empty text as null."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
     return read_extract(spark, DATABASE_EXTRACT, f"{output_dir}/{full.DATABASE_CSV}")

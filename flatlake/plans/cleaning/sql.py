@@ -46,9 +46,9 @@ def _area_limits(rows: str) -> str:
     FROM {rows} WHERE rooms < 7"""
 
 
-def _as_csv_gives_it(schema) -> str:
-    cells = (f"nullif({f.name}, '') AS {f.name}" if f.dataType == TEXT else f.name for f in schema)
-    return f"SELECT {', '.join(cells)} FROM ({CLEAN_LISTINGS_FULL})"
+def cells_after_csv(schema) -> str:
+    """The columns of a schema as they come back from CSV, which has no empty text beside null."""
+    return ", ".join(f"nullif({f.name}, '') AS {f.name}" if f.dataType == TEXT else f.name for f in schema)
 
 
 PRICE_USD = "CASE WHEN currency = 'UZS' THEN round_even(price / 12700 * 10, 0) / 10 ELSE price END"
@@ -177,9 +177,9 @@ SELECT {", ".join(CLEAN_LISTING.names)}
 FROM kept JOIN ({STANDARDIZE_CATEGORIES}) USING (seq) JOIN ({NORMALIZE_DISTRICTS}) USING (seq)
           JOIN ({LISTING_FEATURES}) USING (seq) JOIN ({TAG_FLAGS}) USING (seq)"""
 
-ANALYSIS_EXTRACT_ROWS = _as_csv_gives_it(ANALYSIS_EXTRACT)
+ANALYSIS_EXTRACT_ROWS = f"SELECT {cells_after_csv(ANALYSIS_EXTRACT)} FROM ({CLEAN_LISTINGS_FULL})"
 
-DATABASE_EXTRACT_ROWS = _as_csv_gives_it(DATABASE_EXTRACT)
+DATABASE_EXTRACT_ROWS = f"SELECT {cells_after_csv(DATABASE_EXTRACT)} FROM ({CLEAN_LISTINGS_FULL})"
 
 RAW_TO_REGION_RANKING = f"""
 SELECT region, (row_number() OVER (ORDER BY count(listing_id) DESC, region))::INT AS rank,
@@ -187,8 +187,9 @@ SELECT region, (row_number() OVER (ORDER BY count(listing_id) DESC, region))::IN
 FROM ({CLEAN_LISTINGS_FULL}) WHERE listing_type = 'Sale' AND region IS NOT NULL
 GROUP BY region QUALIFY rank <= 10"""
 
-CLEANING_FUNNEL = f"""
-WITH s1 AS (SELECT min(seq) AS seq, price FROM raw_listings GROUP BY {", ".join(LISTING.names)}),
+# The rows that leave each step, as ``s1`` to ``s9``.
+CLEANING_STEPS = f"""
+s1 AS (SELECT min(seq) AS seq, price FROM raw_listings GROUP BY {", ".join(LISTING.names)}),
 s2 AS (FROM s1 WHERE price IS NOT NULL),
 s3 AS (FROM ({_CAPPED}) SEMI JOIN s2 USING (seq)),
 s4 AS (FROM s3 {_FIRST_PER_ID}),
@@ -196,7 +197,10 @@ s5 AS (FROM s4 WHERE rooms < 7),
 s6 AS (FROM s5 WHERE total_area_m2 IS NOT NULL),
 s7 AS (FROM s6 JOIN ({_area_limits("s6")}) ON total_area_m2 BETWEEN area_lower AND 400),
 s8 AS (FROM s7 WHERE floor < 100),
-s9 AS (FROM s8 WHERE total_floors < 100),
+s9 AS (FROM s8 WHERE total_floors < 100)"""
+
+CLEANING_FUNNEL = f"""
+WITH {CLEANING_STEPS},
 steps (step_no, step, rows_after) AS (
     SELECT 0, 'stored', count(*) FROM raw_listings
     UNION ALL SELECT 1, 'distinct_rows', count(*) FROM s1

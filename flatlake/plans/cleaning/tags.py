@@ -11,17 +11,19 @@ from flatlake.operators.ranking import number_rows
 from flatlake.operators.reshape import multi_hot, to_long
 from flatlake.plans.cleaning.features import METRO_WORDS
 from flatlake.schema import AMENITY_TAGS, NEARBY_TAGS, flag_name
+from flatlake.sources.parts import Parts
+from flatlake.sources.scratch import materialize
 
 _METRO_TAG = "Metro"
 
 # The column that holds each prefix's list.
 _LIST_COLUMNS = {"amenity": "amenities", "nearby": "nearby"}
 
-# The name of the wide table in its output folder.
-WIDE_TABLE = "tag_flags.parquet"
+# The folder of the wide table's versions in an output folder.
+WIDE_TABLE = "tag_flags"
 
-# Every tag becomes a column of the plan and of the written files, which puts a bound on their number.
-MAX_TAG_COLUMNS = 5_000
+# Spark plans and Parquet files slow down beyond about so many columns, so further ones form further groups.
+COLUMNS_PER_GROUP = 500
 
 
 def with_tag_flags(listings: DataFrame) -> DataFrame:
@@ -48,33 +50,40 @@ def catalogue_tags(listings: DataFrame) -> DataFrame:
         "prefix",
         "tag",
         F.col("position").cast("int"),
-        F.concat_ws("_", "prefix", F.translate(F.lower("tag"), " ", "_")).alias("column_name"),
+        _column_name(F.col("prefix"), F.col("tag")).alias("column_name"),
         "listings",
     )
 
 
-def with_catalogued_flags(
-    listings: DataFrame, catalogue: DataFrame, max_columns: int = MAX_TAG_COLUMNS
-) -> DataFrame:
-    """Add one flag per column name in the catalogue. Too many tags are an error; none is left out."""
-    ordered = catalogue.orderBy("prefix", "position").select("prefix", "tag", "column_name")
-    columns = ordered.take(max_columns + 1)
-    if len(columns) > max_columns:
-        raise ValueError(f"more than {max_columns} tags don't fit a wide table; use the catalogue's rows")
-    flags = defaultdict(lambda: defaultdict(list))
-    for prefix, tag, name in columns:
-        flags[prefix][name].append(tag)
-    for prefix, column in _LIST_COLUMNS.items():
-        listings = multi_hot(listings, _found_tags(F.lit(prefix), column), prefix, flags[prefix])
-    return listings
+def write_wide_tag_table(listings: DataFrame, output_dir: str, columns_per_group: int = COLUMNS_PER_GROUP) -> DataFrame:
+    """Publish a new version of the table with a flag for every tag in the data, and return the catalogue.
+
+    The table is written as ``columns-0.parquet``, ``columns-1.parquet`` and so on. Each has ``seq`` and the next
+    ``columns_per_group`` flags of every row, so there may be any number of tags.
+    """
+    catalogue = materialize(catalogue_tags(listings), "tag-catalogue")
+    firsts = catalogue.groupBy("prefix", "column_name").agg(F.min("position").alias("position"))
+    columns = materialize(number_rows(firsts, ["prefix", "position"], "number"), "tag-columns")
+    named = listings.select("seq", _column_names_of_row().alias("names"))
+    with Parts(listings.sparkSession, f"{output_dir}/{WIDE_TABLE}").adding() as folder:
+        for group, before in enumerate(range(0, max(columns.count(), 1), columns_per_group)):
+            own = columns.where(F.col("number").between(before + 1, before + columns_per_group))
+            names = [name for _, name in sorted(own.select("number", "column_name").collect())]
+            flags = (F.array_contains("names", name).cast("int").alias(name) for name in names)
+            named.select("seq", *flags).write.parquet(f"{folder}/columns-{group}.parquet")
+    return catalogue
 
 
-def write_wide_tag_table(listings: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``seq`` and a flag for every tag in the data, replacing an earlier table. Returns the catalogue."""
-    catalogue = catalogue_tags(listings)
-    wide = with_catalogued_flags(listings.select("seq", *_LIST_COLUMNS.values()), catalogue)
-    wide.drop(*_LIST_COLUMNS.values()).write.mode("overwrite").parquet(f"{output_dir}/{WIDE_TABLE}")
-    return catalogue
+def _column_name(prefix: Column, tag: Column) -> Column:
+    return F.concat_ws("_", prefix, F.translate(F.lower(tag), " ", "_"))
+
+
+def _column_names_of_row() -> Column:
+    def of_list(prefix: Column, list_column: str) -> Column:
+        names = F.transform(_found_tags(prefix, list_column), lambda tag: _column_name(prefix, tag))
+        return F.coalesce(names, F.array())
+
+    return F.concat(*(of_list(F.lit(prefix), column) for prefix, column in _LIST_COLUMNS.items()))
 
 
 def _found_tags(prefix: Column, list_column: str) -> Column:

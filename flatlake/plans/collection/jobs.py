@@ -21,7 +21,7 @@ from flatlake.plans.pages.site_b import is_apartment, parse_site_b
 from flatlake.plans.pages.sites import SITE_A, SITE_B, Site, usable_pages
 from flatlake.schema import LISTING
 from flatlake.sources.scratch import materialize
-from flatlake.sources.store import ListingStore
+from flatlake.sources.store import ListingStore, listing_keys
 from flatlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -87,14 +87,9 @@ def new_site_a_listings(
 
     ``max_listings`` keeps only so many, in crawl order, for a trial run.
     """
-    fetches = usable_pages(pages.detail, SITE_A).select("url", "fetched_at", "page_id")
-    # Reducing to one fetch per URL first leaves no hot key for the join.
-    linked = keep_first(fetches, ["url"], ["fetched_at", "page_id"]).join(
-        _unseen_candidates(pages.search, stored, SITE_A, limits), "url"
-    )
+    linked = first_fetches(pages.detail, SITE_A).join(_unseen_candidates(pages.search, stored, SITE_A, limits), "url")
     chosen = linked.groupBy("url_id").agg(
-        F.min(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id"),
-        F.min("crawl_order").alias("crawl_order"),
+        F.min("fetch")["page_id"].alias("page_id"), F.min("crawl_order").alias("crawl_order")
     )
     if max_listings is not None:
         chosen = chosen.orderBy("crawl_order").limit(max_listings)
@@ -119,6 +114,12 @@ def new_site_b_listings(
     return _earliest_per_listing(listings.where(is_apartment()) if apartments_only else listings)
 
 
+def first_fetches(detail_pages: DataFrame, site: Site) -> DataFrame:
+    """Per ``url``, the time and id of its earliest usable page as ``fetch``. This leaves no hot key for a join."""
+    fetches = usable_pages(detail_pages, site).select("url", F.struct("fetched_at", "page_id").alias("fetch"))
+    return keep_first(fetches, ["url"], ["fetch"])
+
+
 def to_batch(listings: DataFrame) -> DataFrame:
     """Parsed listings as a batch for the store, in the order of their pages. Parsing happens here, once."""
     return materialize(listings.select(F.col("page_id").alias("seq"), *LISTING.names), "parsed-listings")
@@ -132,7 +133,7 @@ def _unseen_candidates(search_pages: DataFrame, stored: DataFrame, site: Site, l
         .agg(F.min(F.struct("run_id", "candidate_no")).alias("crawl_order"))
         .withColumn("url_id", site.url_id(F.col("url")))
     )
-    return without_known(materialize(candidates, "candidates"), known_links(stored), LINK_KEY)
+    return without_known(materialize(candidates, "candidates"), known_links(listing_keys(stored)), LINK_KEY)
 
 
 def _earliest_per_listing(listings: DataFrame) -> DataFrame:

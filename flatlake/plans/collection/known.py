@@ -8,6 +8,7 @@ from flatlake.operators.reshape import to_long
 from flatlake.plans.collection.links import listing_links
 from flatlake.plans.pages.sites import SITE_A, SITE_B
 from flatlake.sources.scratch import materialize
+from flatlake.sources.store import listing_keys
 
 # What identifies a listing before its page is parsed.
 LINK_KEY = ("source", "url_id")
@@ -27,8 +28,8 @@ def seen_ids(stored: DataFrame) -> DataFrame:
     )
 
 
-def known_links(stored: DataFrame) -> DataFrame:
-    """The pairs of ``source`` and ``url_id`` that name a stored listing, repeats included.
+def known_links(keys: DataFrame) -> DataFrame:
+    """The pairs of ``source`` and ``url_id`` that name a listing among ``listing_keys``, repeats included.
 
     Site A knows an id from any row in either role, because its older rows carry no source. Site B knows
     only the listing ids of its own rows.
@@ -36,11 +37,11 @@ def known_links(stored: DataFrame) -> DataFrame:
     listing_id = F.col("listing_id")
     ids_by_site = [
         (SITE_A, listing_id),
-        (SITE_A, SITE_A.url_id(F.col("url"))),
+        (SITE_A, F.col("url_token")),
         (SITE_B, F.when(SITE_B.is_source(), listing_id)),
     ]
     pairs = (F.struct(F.lit(site.name).alias("source"), url_id.alias("url_id")) for site, url_id in ids_by_site)
-    return stored.select(F.inline(F.array(*pairs))).where(F.isnotnull("url_id"))
+    return keys.select(F.inline(F.array(*pairs))).where(F.isnotnull("url_id"))
 
 
 def fetch_queue(search_pages: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,4 +53,4 @@ def fetch_queue(search_pages: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(first_on_page.alias("first"), F.count_distinct("page_id").alias("pages"))
         .select("source", "url_id", "first.link", F.col("first.page_id").alias("first_page_id"), "pages")
     )
-    return without_known(materialize(linked, "linked-listings"), known_links(stored), LINK_KEY)
+    return without_known(materialize(linked, "linked-listings"), known_links(listing_keys(stored)), LINK_KEY)

@@ -41,13 +41,13 @@ def unseen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_site_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that site A's job appends to the raw listings, with the page of each."""
-    store = scratch_store(read_table(spark, data_dir, "raw_listings"))
+    store = scratch_store(spark, data_dir)
     pages = jobs.read_fetched_pages(spark, data_dir)
     return _by_page(jobs.collect_site_a(pages, read_vocabulary(spark, data_dir), store))
 
 
 def ingest_site_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apartments that site B's job merges into that site's raw listings, with the page of each."""
-    store = scratch_store(read_table(spark, data_dir, "raw_listings").where(SITE_B.is_source()))
+    store = scratch_store(spark, data_dir, SITE_B.name)
     pages = jobs.read_fetched_pages(spark, data_dir)
     return _by_page(jobs.collect_site_b(pages, read_vocabulary(spark, data_dir), store))

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from flatlake.operators.ranking import number_rows
+from flatlake.operators.ranking import lay_end_to_end
 from flatlake.schema import ANALYSIS_EXTRACT, LISTING
 from flatlake.sources.csv_files import CsvRecords, parse_csv_files, read_csv_folder
 from flatlake.sources.store import ListingStore
@@ -22,15 +22,20 @@ def parse_extract_files(files: DataFrame) -> CsvRecords:
     return parse_csv_files(files, ANALYSIS_EXTRACT, separators=(";", ","))
 
 
+# How each kind of delivered file is read.
+PARSERS = {"raw": parse_listing_files, "extract": parse_extract_files}
+
+
 def set_overlong_aside(parsed: CsvRecords, rejects_dir: str, batch: str) -> DataFrame:
     """Write a batch's overlong records with their file to ``overlong-<batch>.parquet``; return the good ones."""
-    parsed.overlong.write.mode("overwrite").parquet(f"{rejects_dir}/overlong-{batch}.parquet")
-    return parsed.records
+    stored = parsed.stored()
+    stored.overlong.write.mode("overwrite").parquet(f"{rejects_dir}/overlong-{batch}.parquet")
+    return stored.records
 
 
 def in_file_order(records: DataFrame) -> DataFrame:
     """Give the records of a folder a ``seq``: by file name, then by position in the file."""
-    return number_rows(records, ["file_name", "record_no"], "seq").drop("file_name", "record_no")
+    return lay_end_to_end(records, "file_name", "record_no", "seq")
 
 
 def import_listing_folder(folder: str, store: ListingStore, rejects_dir: str, name: str) -> int:

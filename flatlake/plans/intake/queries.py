@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.operators.partitioning import spread
-from flatlake.plans.intake import deliveries
+from flatlake.plans.intake import checklist, deliveries
 from flatlake.schema import LISTING
+from flatlake.sources.extracts import export_listings, read_extract_in_order
 from flatlake.sources.scratch import scratch_path
 from flatlake.sources.store import scratch_store
 from flatlake.sources.tables import read_table
@@ -33,9 +34,20 @@ def overlong_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.overlong.unionByName(deliveries.parse_extract_files(_files(spark, data_dir, "extract")).overlong)
 
 
+def delivery_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, how its header differs from the expected one, and its overlong and repeated records."""
+
+    def check(kind: str) -> DataFrame:
+        files = read_table(spark, data_dir, "listing_files").where(F.col("kind") == kind)
+        parsed = deliveries.PARSERS[kind](_files(spark, data_dir, kind))
+        return checklist.check_files(files.select("file_id", "file_name", "kind"), parsed, "file_id")
+
+    return check("raw").union(check("extract"))
+
+
 def append_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the waiting batch was appended: each row's origin, own position and store position."""
-    store = scratch_store(read_table(spark, data_dir, "raw_listings"))
+    store = scratch_store(spark, data_dir)
     store.append(read_table(spark, data_dir, "new_listings"), "new")
     columns = ["batch", "batch_seq", "seq", *LISTING.names]
     return store.read().select(*columns).toDF("origin", "seq", "store_seq", *LISTING.names)
@@ -43,6 +55,12 @@ def append_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_first_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the waiting batch was merged: the earliest row of each listing of each site."""
-    store = scratch_store(read_table(spark, data_dir, "raw_listings"))
+    store = scratch_store(spark, data_dir)
     store.merge(read_table(spark, data_dir, "new_listings"), "new")
     return store.read().select("batch", "batch_seq", *LISTING.names).toDF("origin", "seq", *LISTING.names)
+
+
+def export_raw_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw listings exported for spreadsheets and read back in order; empty text comes back as null."""
+    folder = export_listings(read_table(spark, data_dir, "raw_listings"), output_dir or scratch_path(spark, "export"))
+    return read_extract_in_order(spark, LISTING, folder).withColumnRenamed("seq", "position")

@@ -1,5 +1,10 @@
-"""What a merge into the raw store leaves, stated independently in DuckDB SQL for the tests."""
+"""What a merge and an export of the raw store leave, stated independently in DuckDB SQL for the tests."""
+
+from flatlake.plans.cleaning.sql import cells_after_csv
+from flatlake.schema import LISTING
 
 UPSERT_FIRST_WINS = """
 SELECT * FROM (SELECT 'stored' AS origin, * FROM raw_listings UNION ALL SELECT 'new', * FROM new_listings)
 QUALIFY row_number() OVER (PARTITION BY listing_id, source ORDER BY origin = 'new', seq) = 1"""
+
+EXPORT_RAW_STORE = f"SELECT row_number() OVER (ORDER BY seq) AS position, {cells_after_csv(LISTING)} FROM raw_listings"

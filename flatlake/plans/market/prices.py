@@ -1,34 +1,72 @@
 """How prices are distributed, and how they move with a flat's features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.functions.listings import RENT, SALE, amenity_count, floor_class, has_id, is_sale
+from flatlake.functions.listings import RENT, SALE, is_sale
 from flatlake.functions.numbers import percent
 from flatlake.operators.histogram import histogram
-from flatlake.operators.quantiles import box_stats, quantiles
-from flatlake.operators.reshape import to_long
-from flatlake.session import run_together
+from flatlake.plans.market.figures import (
+    PRICE_PER_AREA,
+    TOP_FLOOR,
+    Series,
+    measurements,
+    number,
+    price_figures,
+    sale_figures,
+)
+from flatlake.sources.scratch import materialize
 
 COMMON_ROOM_COUNTS = (1, 2, 3)
 
-_BOX_COLUMNS = ("listings", "q1", "median", "q3", "whisker_low", "whisker_high")
-_BIN_COLUMNS = ("bin", "bin_low", "bin_high", "listings")
+_OVERALL = Series("all", extremes=True)
+_BY_NEGOTIABILITY = Series("negotiable", extremes=True)
+_BY_ROOMS = Series("rooms", box=True)
+_BY_AMENITY_COUNT = Series("amenity_count", box=True)
+_BY_SELLER = Series("seller_type", box=True)
+_NEAR_METRO, _ELSEWHERE = Series("rooms_near_metro"), Series("rooms_elsewhere")
+_BY_FLOOR = Series("floor", PRICE_PER_AREA), Series("floor_class", PRICE_PER_AREA)
 
 # Renovation is compared by the square metre, because well renovated flats also tend to be larger.
-_MEASURE_BY_FEATURE = {"building_type": "price_usd", "furnished": "price_usd", "renovation": "price_per_sqr"}
+_BY_FEATURE = (
+    Series("building_type", box=True),
+    Series("furnished", box=True),
+    Series("renovation", PRICE_PER_AREA, box=True),
+)
+
+HISTOGRAM_SERIES = (_OVERALL, _BY_NEGOTIABILITY)
+SERIES = (*HISTOGRAM_SERIES, _BY_ROOMS, _BY_AMENITY_COUNT, _BY_SELLER, _NEAR_METRO, _ELSEWHERE, *_BY_FLOOR, *_BY_FEATURE)
+
+_BOX_COLUMNS = ("q1", "median", "q3", "whisker_low", "whisker_high")
+_BIN_COLUMNS = ("bin", "bin_low", "bin_high", "listings")
+_BINS = 50
+
 
+def price_histograms(
+    extract: DataFrame, series: Sequence[Series], bins: int = _BINS, shared: DataFrame | None = None
+) -> DataFrame:
+    """The histogram of sale prices for each value of each series, with their mean and median."""
+    keys = ["dimension", "value"]
+    figures = materialize(sale_figures(extract, series, shared), "price-figures")
+    bars = histogram(measurements(extract.where(is_sale()), series), keys, "total", bins, extremes=figures)
+    mean = F.try_divide("total", "measured").alias("mean_price_usd")
+    centres = figures.select(*keys, mean, F.col("median").alias("median_price_usd"))
+    return bars.withColumnRenamed("row_count", "listings").join(centres, keys)
 
-def price_distribution(extract: DataFrame, bins: int = 50) -> DataFrame:
+
+def price_distribution(extract: DataFrame, bins: int = _BINS, histograms: DataFrame | None = None) -> DataFrame:
     """The histogram of sale prices, with the mean and the median that luxury flats pull apart."""
-    histograms = _price_histograms(extract.where(is_sale()), "listing_type", bins)
-    return histograms.select(*_BIN_COLUMNS, "mean_price_usd", "median_price_usd")
+    return _bars(extract, _OVERALL, bins, histograms).select(*_BIN_COLUMNS, "mean_price_usd", "median_price_usd")
 
 
-def distributions_by_negotiability(extract: DataFrame, bins: int = 50) -> DataFrame:
+def distributions_by_negotiability(
+    extract: DataFrame, bins: int = _BINS, histograms: DataFrame | None = None
+) -> DataFrame:
     """The histogram and the median of sale prices, for negotiable and for fixed prices."""
-    sales = extract.where(is_sale() & F.col("negotiable").isin(0, 1))
-    return _price_histograms(sales, "negotiable", bins).select("negotiable", *_BIN_COLUMNS, "median_price_usd")
+    bars = _bars(extract, _BY_NEGOTIABILITY, bins, histograms).where(number().isin(0, 1))
+    return bars.select(number().alias("negotiable"), *_BIN_COLUMNS, "median_price_usd")
 
 
 def luxury_flats(extract: DataFrame, above_usd: float = 500_000) -> DataFrame:
@@ -47,51 +85,41 @@ def luxury_flats(extract: DataFrame, above_usd: float = 500_000) -> DataFrame:
     )
 
 
-def boxes_by_rooms(extract: DataFrame) -> DataFrame:
+def boxes_by_rooms(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The spread of sale prices for the common room counts, and what each further room adds."""
-    sales = extract.where(is_sale() & F.col("rooms").isin(*COMMON_ROOM_COUNTS))
+    boxes = _measured(extract, [_BY_ROOMS], shared).where(number().isin(*COMMON_ROOM_COUNTS))
     # The window sees one row per common room count.
     one_room_fewer = Window.orderBy("rooms").rangeBetween(-1, -1)
     step = F.col("median") - F.max("median").over(one_room_fewer)
-    return _boxes(sales, ["rooms"], "price_usd").withColumn("median_step", step)
+    return boxes.select(number().alias("rooms"), "listings", *_BOX_COLUMNS).withColumn("median_step", step)
 
 
-def boxes_by_feature(extract: DataFrame) -> DataFrame:
+def boxes_by_feature(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The spread of sale prices for each building type, state of renovation and furnishing."""
-    pairs = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.col(feature).cast("string").alias("value"),
-            F.col(measure).alias("price"),
-        )
-        for feature, measure in _MEASURE_BY_FEATURE.items()
-    )
-    long = extract.where(is_sale()).select(F.inline(F.array(*pairs))).where(F.isnotnull("value"))
-    return _boxes(long, ["feature", "value"], "price")
+    boxes = _measured(extract, _BY_FEATURE, shared)
+    return boxes.select(F.col("dimension").alias("feature"), "value", "listings", *_BOX_COLUMNS)
 
 
-def boxes_by_amenity_count(extract: DataFrame) -> DataFrame:
+def boxes_by_amenity_count(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The spread of sale prices by number of amenities, for flats that name any."""
-    sales = extract.where(is_sale()).withColumn("amenity_count", amenity_count())
-    return _boxes(sales.where(F.col("amenity_count") > 0), ["amenity_count"], "price_usd")
+    boxes = _measured(extract, [_BY_AMENITY_COUNT], shared).where(number() > 0)
+    return boxes.select(number().alias("amenity_count"), "listings", *_BOX_COLUMNS)
 
 
-def boxes_by_seller(extract: DataFrame) -> DataFrame:
+def boxes_by_seller(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Each kind of seller's share of the flats for sale, and the spread of its prices."""
-    sales = extract.where(is_sale() & F.isnotnull("seller_type")).withColumn("listings", has_id())
-    share = percent("listings", sales.agg(F.count("*")).scalar(), 1).alias("share_pct")
-    boxes = box_stats(sales, ["seller_type"], "price_usd", sums=["listings"])
-    return boxes.select("seller_type", share, *_BOX_COLUMNS)
+    boxes = sale_figures(extract, [_BY_SELLER], shared).withColumnRenamed("identified", "listings")
+    share = percent("listings", boxes.agg(F.sum("row_count")).scalar(), 1).alias("share_pct")
+    return boxes.select(F.col("value").alias("seller_type"), share, "listings", *_BOX_COLUMNS)
 
 
-def metro_premiums(extract: DataFrame) -> DataFrame:
+def metro_premiums(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """What a mention of the metro adds to the median price, by kind of listing and room count."""
-    common = extract.where(F.col("listing_type").isin(SALE, RENT) & F.col("rooms").isin(*COMMON_ROOM_COUNTS))
-    marked = common.withColumn("metro", F.col("near_metro_mentioned") != 0)
-    metro = F.col("metro")
+    metro = F.col("dimension") == _NEAR_METRO.dimension
     return (
-        quantiles(marked, ["listing_type", "rooms", "metro"], "price_usd", {"median": 0.5})
-        .groupBy("listing_type", "rooms")
+        price_figures(extract, [_NEAR_METRO, _ELSEWHERE], shared)
+        .where(F.col("listing_type").isin(SALE, RENT) & number().isin(*COMMON_ROOM_COUNTS))
+        .groupBy("listing_type", number().alias("rooms"))
         .agg(
             F.zeroifnull(F.sum(F.when(metro, F.col("row_count")))).alias("metro_listings"),
             F.zeroifnull(F.sum(F.when(~metro, F.col("row_count")))).alias("other_listings"),
@@ -102,24 +130,22 @@ def metro_premiums(extract: DataFrame) -> DataFrame:
     )
 
 
-def medians_by_floor(extract: DataFrame, top_floor: int = 16) -> DataFrame:
+def medians_by_floor(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The median price per m² on each floor, and on first, middle and last floors."""
-    sales = extract.where(is_sale() & F.isnotnull("price_per_sqr") & F.col("floor").between(1, top_floor))
-    breakdowns = {"floor": F.col("floor"), "floor_class": floor_class()}
-    long = to_long(sales, ["price_per_sqr"], breakdowns, "string", "breakdown")
-    found = quantiles(long, ["breakdown", "value"], "price_per_sqr", {"median_price_per_sqr": 0.5})
-    return found.withColumnRenamed("row_count", "listings")
+    return (
+        _measured(extract, _BY_FLOOR, shared)
+        .where((F.col("dimension") != "floor") | number().between(1, TOP_FLOOR))
+        .select("dimension", "value", "listings", "median")
+        .toDF("breakdown", "value", "listings", "median_price_per_sqr")
+    )
 
 
-def _boxes(rows: DataFrame, keys: list[str], price: str) -> DataFrame:
-    return box_stats(rows, keys, price).withColumnRenamed("row_count", "listings").select(*keys, *_BOX_COLUMNS)
+def _measured(extract: DataFrame, series: Sequence[Series], shared: DataFrame | None) -> DataFrame:
+    """The sale figures of the groups in which some ``listings`` have the measure."""
+    return sale_figures(extract, series, shared).where(F.col("measured") > 0).withColumnRenamed("measured", "listings")
 
 
-def _price_histograms(sales: DataFrame, key: str, bins: int) -> DataFrame:
-    binned, centres = run_together(
-        sales.sparkSession,
-        lambda: histogram(sales, [key], "price_usd", bins),
-        lambda: quantiles(sales, [key], "price_usd", {"median_price_usd": 0.5}, sums=["price_usd"]),
-    )
-    mean = F.try_divide("price_usd", "row_count").alias("mean_price_usd")
-    return binned.withColumnRenamed("row_count", "listings").join(centres.select(key, mean, "median_price_usd"), key)
+def _bars(extract: DataFrame, series: Series, bins: int, histograms: DataFrame | None) -> DataFrame:
+    if histograms is None:
+        return price_histograms(extract, [series], bins)
+    return histograms.where(F.col("dimension") == series.dimension)

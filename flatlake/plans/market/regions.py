@@ -6,62 +6,64 @@ Listings without the place in question are left out. Ties in a ranking go to the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.functions.listings import amenity_count, has_id, is_sale
+from flatlake.functions.listings import amenity_count, is_sale
 from flatlake.functions.numbers import percent
 from flatlake.operators.quantiles import QUARTILES, quantiles
 from flatlake.operators.ranking import top_ranked
 from flatlake.operators.reshape import to_long
+from flatlake.plans.market.figures import PRICE_PER_AREA, Series, listing_counts, sale_figures
 from flatlake.schema import AMENITY_FLAGS, AMENITY_TAGS
 from flatlake.sources.scratch import materialize
 
 CAPITAL_REGION = "Capital Region"
 
+_REGION_PRICES = Series("region")
+_REGION_AREA_PRICES = Series("region", PRICE_PER_AREA)
+_DISTRICT_AREA_PRICES = Series("district", PRICE_PER_AREA)
+SERIES = (_REGION_PRICES, _REGION_AREA_PRICES, _DISTRICT_AREA_PRICES)
 
-def busiest_regions(extract: DataFrame, count: int = 10) -> DataFrame:
+
+def busiest_regions(extract: DataFrame, count: int = 10, shared: DataFrame | None = None) -> DataFrame:
     """The regions with most flats for sale, and their median prices."""
-    sales = extract.where(is_sale() & F.isnotnull("region")).withColumn("listings", has_id())
-    regions = quantiles(sales, ["region"], "price_usd", {"median_price_usd": 0.5}, sums=["listings"])
-    ranked = top_ranked(regions, [F.desc("listings"), "region"], count)
-    return ranked.select("region", "rank", "listings", "median_price_usd")
+    ranked = top_ranked(sale_figures(extract, [_REGION_PRICES], shared), [F.desc("identified"), "value"], count)
+    return ranked.select("value", "rank", "identified", "median").toDF("region", "rank", "listings", "median_price_usd")
 
 
 def extreme_districts(
-    extract: DataFrame, count: int = 5, expensive_above: int = 20, cheap_above: int = 30
+    extract: DataFrame, count: int = 5, expensive_above: int = 20, cheap_above: int = 30, shared: DataFrame | None = None
 ) -> DataFrame:
     """The dearest and the cheapest districts by median price per m², of those with enough listings."""
-    sales = extract.where(is_sale() & F.isnotnull("district") & F.isnotnull("price_per_sqr"))
-    districts = quantiles(sales, ["district"], "price_per_sqr", {"median_price_per_sqr": 0.5})
-    expensive, median = F.col("side") == "expensive", F.col("median_price_per_sqr")
-    most_extreme_first = Window.partitionBy("side").orderBy(F.when(expensive, -median).otherwise(median), "district")
+    expensive, median = F.col("side") == "expensive", F.col("median")
+    most_extreme_first = Window.partitionBy("side").orderBy(F.when(expensive, -median).otherwise(median), "value")
     return (
-        districts.withColumn("side", F.explode(F.lit(["expensive", "cheap"])))
-        .where(F.col("row_count") > F.when(expensive, expensive_above).otherwise(cheap_above))
+        sale_figures(extract, [_DISTRICT_AREA_PRICES], shared)
+        .withColumn("side", F.explode(F.lit(["expensive", "cheap"])))
+        .where(F.col("measured") > F.when(expensive, expensive_above).otherwise(cheap_above))
         .withColumn("rank", F.row_number().over(most_extreme_first))
         .where(F.col("rank") <= count)
-        .select("side", "district", "rank", F.col("row_count").alias("listings"), median)
+        .select("side", "value", "rank", "measured", median)
+        .toDF("side", "district", "rank", "listings", "median_price_per_sqr")
     )
 
 
-def regions_against_middle(extract: DataFrame) -> DataFrame:
+def regions_against_middle(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Each region's median price per m², beside the median of all these medians."""
-    sales = extract.where(is_sale() & F.isnotnull("region"))
-    regions = materialize(
-        quantiles(sales, ["region"], "price_per_sqr", {"median_price_per_sqr": 0.5}), "region-medians"
-    )
+    figures = sale_figures(extract, [_REGION_AREA_PRICES], shared)
+    regions = materialize(figures.select("value", "median").toDF("region", "median_price_per_sqr"), "region-medians")
     middle = quantiles(regions, [], "median_price_per_sqr", {"middle": 0.5}).select("middle").scalar()
     return regions.select("region", "median_price_per_sqr", middle.alias("mid_of_medians")).withColumn(
         "at_or_above", F.col("median_price_per_sqr") >= F.col("mid_of_medians")
     )
 
 
-def sale_and_rent_shares(extract: DataFrame) -> DataFrame:
+def sale_and_rent_shares(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The split between sales and rentals in each region; unknown for a region without any sale."""
     regions = (
-        extract.where(F.isnotnull("region"))
-        .groupBy("region")
+        listing_counts(extract, _REGION_PRICES, shared)
+        .groupBy(F.col("value").alias("region"))
         .agg(
-            F.count("listing_id").alias("listings"),
-            F.count_if(is_sale() & F.isnotnull("listing_id")).alias("sale_listings"),
+            F.sum("identified").alias("listings"),
+            F.sum(F.when(is_sale(), F.col("identified")).otherwise(0)).alias("sale_listings"),
             F.bool_or(is_sale()).alias("has_sales"),
         )
     )

@@ -6,17 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.functions.listings import amenity_count
-from flatlake.operators.quantiles import medians
-from flatlake.operators.reshape import to_long
 from flatlake.plans.market import prices, regions, stock
+from flatlake.plans.market.figures import PRICE, PRICE_PER_AREA, Series, price_figures
 from flatlake.plans.modelling import trends
 from flatlake.schema import ANALYSIS_EXTRACT, require_columns
 from flatlake.session import run_together
+from flatlake.sources.parts import Parts
+from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The folder of the report's versions in an output folder.
+REPORTS = "market_report"
+
 _OVERVIEW_DIMENSIONS = (
+    "all",
     "region",
     "district",
     "rooms",
@@ -27,50 +31,51 @@ _OVERVIEW_DIMENSIONS = (
     "negotiable",
     "seller_type",
     "near_metro_mentioned",
+    "amenity_count",
 )
+_MEASURES = (PRICE, PRICE_PER_AREA)
+_OVERVIEW = [Series(dimension, measure) for dimension in _OVERVIEW_DIMENSIONS for measure in _MEASURES]
 
 
-def overview(extract: DataFrame) -> DataFrame:
+def overview(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """Listings and median prices by kind of listing, in total and for each value of each dimension."""
-    dimensions = {name: F.col(name) for name in _OVERVIEW_DIMENSIONS}
-    dimensions |= {"amenity_count": amenity_count(), "all": F.lit("all")}
-    measures = {"median_price_usd": "price_usd", "median_price_per_sqr": "price_per_sqr"}
-    long = to_long(extract, ["listing_type", *measures.values()], dimensions, "string", "dimension")
-    found = medians(long.where(F.isnotnull("value")), ["listing_type", "dimension", "value"], measures)
-    return found.withColumnRenamed("row_count", "listings")
+    medians = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"median_{name}") for name in _MEASURES)
+    figures = price_figures(extract, _OVERVIEW, shared)
+    return figures.groupBy("listing_type", "dimension", "value", F.col("row_count").alias("listings")).agg(*medians)
 
 
-# The report's tables by the name of their folder.
-REPORT_TABLES = {
-    "overview": overview,
-    "region_count_median": regions.busiest_regions,
-    "district_extremes": regions.extreme_districts,
-    "region_price_per_area": regions.regions_against_middle,
-    "sale_rent_share": regions.sale_and_rent_shares,
-    "sale_price_distribution": prices.price_distribution,
-    "price_by_rooms": prices.boxes_by_rooms,
-    "negotiable_price_histograms": prices.distributions_by_negotiability,
-    "metro_premium": prices.metro_premiums,
-    "floor_price_effect": prices.medians_by_floor,
-    "popular_sizes": stock.commonest_sizes,
-    "price_boxes_by_feature": prices.boxes_by_feature,
-    "building_age_shares": stock.age_shares,
-    "ceiling_price_trend": trends.ceiling_trend,
-    "amenity_totals": regions.amenity_mentions,
-    "price_by_amenity_count": prices.boxes_by_amenity_count,
-    "seller_share_and_price": prices.boxes_by_seller,
-    "commission_districts": regions.districts_by_commission,
-}
+def report_tables(extract: DataFrame) -> dict[str, DataFrame]:
+    """The report's tables by name. They share three scans for all price figures and one for all histograms."""
+    series = [*_OVERVIEW, *regions.SERIES, *prices.SERIES, *stock.SERIES]
+    shared = materialize(price_figures(extract, series), "price-figures")
+    bars = materialize(prices.price_histograms(extract, prices.HISTOGRAM_SERIES, shared=shared), "price-histograms")
+    return {
+        "overview": overview(extract, shared),
+        "region_count_median": regions.busiest_regions(extract, shared=shared),
+        "district_extremes": regions.extreme_districts(extract, shared=shared),
+        "region_price_per_area": regions.regions_against_middle(extract, shared),
+        "sale_rent_share": regions.sale_and_rent_shares(extract, shared),
+        "sale_price_distribution": prices.price_distribution(extract, histograms=bars),
+        "price_by_rooms": prices.boxes_by_rooms(extract, shared),
+        "negotiable_price_histograms": prices.distributions_by_negotiability(extract, histograms=bars),
+        "metro_premium": prices.metro_premiums(extract, shared),
+        "floor_price_effect": prices.medians_by_floor(extract, shared),
+        "popular_sizes": stock.commonest_sizes(extract),
+        "price_boxes_by_feature": prices.boxes_by_feature(extract, shared),
+        "building_age_shares": stock.age_shares(extract, shared),
+        "ceiling_price_trend": trends.ceiling_trend(extract),
+        "amenity_totals": regions.amenity_mentions(extract),
+        "price_by_amenity_count": prices.boxes_by_amenity_count(extract, shared),
+        "seller_share_and_price": prices.boxes_by_seller(extract, shared),
+        "commission_districts": regions.districts_by_commission(extract),
+    }
 
 
-def write_market_report(extract: DataFrame, report_dir: str) -> DataFrame:
-    """Write every table of the report as Parquet, replacing an earlier report, and return the overview."""
+def write_market_report(extract: DataFrame, output_dir: str) -> DataFrame:
+    """Publish all tables together as a new version of the report, each as Parquet, and return the overview."""
     require_columns(extract, ANALYSIS_EXTRACT.names, "the extract")
-    spark = extract.sparkSession
-
-    def write(name: str) -> None:
-        REPORT_TABLES[name](extract).write.mode("overwrite").parquet(f"{report_dir}/{name}")
-
-    run_together(spark, *(partial(write, name) for name in REPORT_TABLES))
-    log.info("wrote %d report tables to %s", len(REPORT_TABLES), report_dir)
-    return spark.read.parquet(f"{report_dir}/overview")
+    spark, tables = extract.sparkSession, report_tables(extract)
+    with Parts(spark, f"{output_dir}/{REPORTS}").adding() as folder:
+        run_together(spark, *(partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()))
+    log.info("wrote %d report tables to %s", len(tables), folder)
+    return spark.read.parquet(f"{folder}/overview")

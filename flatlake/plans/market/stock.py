@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlake.functions.listings import age_category, is_sale
+from flatlake.functions.listings import is_sale
 from flatlake.functions.numbers import percent
 from flatlake.operators.ranking import top_ranked
+from flatlake.plans.market.figures import Series, listing_counts
+
+_BY_AGE = Series("age_category")
+SERIES = (_BY_AGE,)
 
 # A size as the market report prints it, in Uzbek: "2 xonali, 54 m²".
 _SIZE_LABEL = "%d xonali, %d m²"
@@ -23,12 +27,12 @@ def commonest_sizes(extract: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("rooms", "area_m2", "rank", "listings", label)
 
 
-def age_shares(extract: DataFrame) -> DataFrame:
+def age_shares(extract: DataFrame, shared: DataFrame | None = None) -> DataFrame:
     """The share of listings in new, middle-aged and old buildings, of all rows with a known age."""
     categories = (
-        extract.where(F.isnotnull("age"))
-        .groupBy(age_category().alias("age_category"))
-        .agg(F.count("listing_id").alias("listings"), F.count("*").alias("rows"))
+        listing_counts(extract, _BY_AGE, shared)
+        .groupBy(F.col("value").alias("age_category"))
+        .agg(F.sum("identified").alias("listings"), F.sum("row_count").alias("rows"))
     )
     # The window sees the three categories only.
     total = F.sum("rows").over(Window.partitionBy())

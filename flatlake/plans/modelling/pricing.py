@@ -1,8 +1,8 @@
 """Predicting a flat's sale price from its place and features.
 
 The model is a ridge regression on the logarithm of the price, so each feature changes the price by a
-factor. It is solved from sums gathered in one pass, and their size depends on the number of features
-alone.
+factor. A category enters as one number, the smoothed mean premium of its level in the training rows. Those
+means stay in a table and are joined to the rows, so there may be any number of districts or other levels.
 """
 
 import logging
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# The most frequent category levels get a coefficient. A rarer or unseen one adds nothing to the price.
-_MAX_LEVELS = 2_000
+# A level's premium is drawn towards what is known without it, as by so many further rows.
+_PRIOR_ROWS = 3
 _RIDGE_PENALTY = 0.005
 
 # What the model sees of a flat: sizes on a log scale, two counts, and categories.
@@ -41,6 +41,8 @@ _CATEGORIES = (
     "commission",
     "negotiable",
     "near_metro_mentioned",
+    "district",
+    "floor_class",
 )
 
 
@@ -53,26 +55,26 @@ class HeldOutPricing(NamedTuple):
 
 @dataclass(frozen=True)
 class PriceModel:
-    """What was learned from the training rows: each number's range and mean, and the fitted regression."""
+    """What was learned from the training rows: each number's range and mean, the levels' sums and the regression."""
 
     ranges: Row
+    levels: DataFrame
     regression: PipelineModel
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add ``predicted_price_usd`` to rows from ``model_inputs``. It lies within the training prices."""
-        predicted = self.regression.transform(_filled(inputs, self.ranges))
+        predicted = self.regression.transform(_with_premiums(_filled(inputs, self.ranges), self.levels))
         price = F.exp(_clamp(F.col("prediction"), self.ranges["log_price"]))
-        return predicted.select(*inputs.columns, price.alias("predicted_price_usd"))
+        return predicted.select(*inputs.drop("levels").columns, price.alias("predicted_price_usd"))
 
 
 def model_inputs(listings: DataFrame, *keep: str) -> DataFrame:
-    """The kept columns and all that the model may see of a flat: a few numbers and its category ``levels``."""
-    categories = {name: [name] for name in _CATEGORIES}
-    categories |= {"district": ["region", "district"], "floor_class": [floor_class()]}
-    levels = F.array(*(F.concat_ws("=", F.lit(name), *values) for name, values in categories.items()))
+    """The unique ``seq``, the kept columns and all that the model may see: some numbers and the category ``levels``."""
+    derived = {"district": ["region", "district"], "floor_class": [floor_class()]}
     return listings.select(
+        "seq",
         *keep,
-        levels.alias("levels"),
+        F.array(*(F.concat_ws("/", *derived.get(name, [name])) for name in _CATEGORIES)).alias("levels"),
         *(signed_log(F.col(name).cast("double")).alias(f"log_{name}") for name in _SIZES),
         amenity_count().alias("amenity_count"),
         nearby_count().alias("nearby_count"),
@@ -90,12 +92,14 @@ def train_price_model(training: DataFrame) -> PriceModel | None:
     ).first()
     if ranges["log_price"].mean is None:
         return None
+    filled = _filled(labelled, ranges)
+    levels = materialize(_level_sums(filled, ranges), "level-sums")
     stages = [
-        CountVectorizer(inputCol="levels", outputCol="level_flags", vocabSize=_MAX_LEVELS, binary=True),
-        VectorAssembler(inputCols=[*_NUMBERS, "level_flags"], outputCol="features"),
+        VectorAssembler(inputCols=[*_NUMBERS, *_CATEGORIES], outputCol="features"),
         LinearRegression(labelCol="log_price", regParam=_RIDGE_PENALTY, solver="normal"),
     ]
-    return PriceModel(ranges, Pipeline(stages=stages).fit(_filled(labelled, ranges)))
+    features = materialize(_with_premiums(filled, levels), "price-features")
+    return PriceModel(ranges, levels, Pipeline(stages=stages).fit(features))
 
 
 def price_newest_listings(extract: DataFrame, held_out_days: int = 20) -> HeldOutPricing:
@@ -108,7 +112,7 @@ def price_newest_listings(extract: DataFrame, held_out_days: int = 20) -> HeldOu
     sales = extract.where(is_sale() & (F.col("price_usd") > 0))
     last_day = sales.agg(F.max("date_scraped")).first()[0]
     is_new = F.col("date_scraped") > F.date_sub(F.lit(last_day), held_out_days)
-    held_out = model_inputs(sales.where(is_new), "seq", "listing_id", "price_usd")
+    held_out = model_inputs(sales.where(is_new), "listing_id", "price_usd")
     held_out_ids = materialize(held_out.select("listing_id").dropna().distinct(), "held-out-ids")
     older = lookup(sales.where(~is_new), held_out_ids, ["listing_id"], "left_anti", row_key=["seq"])
     training = materialize(model_inputs(older, "price_usd"), "price-training")
@@ -137,6 +141,31 @@ def _median_errors(predictions: DataFrame, baseline_price: float | None) -> Data
     return found.withColumnRenamed("row_count", "held_out_rows")
 
 
+def _by_level(inputs: DataFrame) -> DataFrame:
+    return inputs.select(*inputs.drop("levels").columns, F.posexplode("levels").alias("category", "level"))
+
+
+def _level_sums(labelled: DataFrame, ranges: Row) -> DataFrame:
+    """Per level, its ``rows`` and their total ``premium``: how far the log price per m² lies above the mean."""
+    price, area = (F.col(name) - (ranges[name].mean or 0.0) for name in ("log_price", "log_total_area_m2"))
+    # Rounding gives a level that all rows share exactly no premium, where the regression would scale up the noise.
+    premium = F.round(F.avg(price - area), 6) * F.count("*")
+    return _by_level(labelled).groupBy("category", "level").agg(F.count("*").alias("rows"), premium.alias("premium"))
+
+
+def _with_premiums(inputs: DataFrame, levels: DataFrame) -> DataFrame:
+    """Replace ``levels`` by a column per category. An unseen level has no premium, and a district its region's."""
+
+    def premium(name: str) -> Column:
+        own = F.col("category") == _CATEGORIES.index(name)
+        total, rows = (F.zeroifnull(F.max(F.when(own, F.col(column)))) for column in ("premium", "rows"))
+        prior = premium("region") if name == "district" else 0.0
+        return (total + _PRIOR_ROWS * prior) / (rows + _PRIOR_ROWS)
+
+    known = lookup(_by_level(inputs), levels, ["category", "level"], "left", row_key=["seq"])
+    return known.groupBy(*inputs.drop("levels").columns).agg(*(premium(name).alias(name) for name in _CATEGORIES))
+
+
 def _filled(inputs: DataFrame, ranges: Row) -> DataFrame:
     """Fill gaps with the training mean, and keep numbers within the range that the model has seen."""
     return inputs.withColumns(

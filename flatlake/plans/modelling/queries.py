@@ -20,6 +20,11 @@ def ceiling_trend_band(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return trends.ceiling_band(_extract(spark, data_dir), seed=seed)
 
 
+def ceiling_price_grid(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """How are ceiling height and sale price distributed together? Counts in a grid, with both margins."""
+    return trends.ceiling_grid(_extract(spark, data_dir), bins)
+
+
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features go most closely with the sale price?"""
     return trends.feature_correlations(_extract(spark, data_dir))

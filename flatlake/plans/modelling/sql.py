@@ -14,6 +14,22 @@ SELECT point_no, lo + point_no * (hi - lo) / 99 AS ceiling_height,
        intercept + slope * ceiling_height AS trend_price_usd, slope, intercept, correlation, listings
 FROM (SELECT *, unnest(range(100))::INT AS point_no FROM line)"""
 
+CEILING_PRICE_GRID = f"""
+WITH points AS (SELECT ceiling_height AS x, price_usd AS y FROM {SALES} WHERE ceiling_height IS NOT NULL),
+placed AS (
+    SELECT min(x) OVER () AS x0, max(x) OVER () - x0 AS dx, min(y) OVER () AS y0, max(y) OVER () - y0 AS dy,
+           least(1 + floor(50 * (x - x0) / dx), 50) AS ceiling_bin, least(1 + floor(50 * (y - y0) / dy), 50) AS price_bin
+    FROM points),
+cells AS (
+    SELECT *, (cell // 50 + 1)::INT AS ceiling_bin, (cell % 50 + 1)::INT AS price_bin
+    FROM (SELECT *, unnest(range(2500)) AS cell FROM (SELECT DISTINCT x0, dx, y0, dy FROM placed)))
+SELECT ceiling_bin, price_bin, x0 + (ceiling_bin - 1) * dx / 50 AS ceiling_low, x0 + ceiling_bin * dx / 50 AS ceiling_high,
+       y0 + (price_bin - 1) * dy / 50 AS price_low, y0 + price_bin * dy / 50 AS price_high,
+       (SELECT count(*) FROM placed p WHERE p.ceiling_bin = c.ceiling_bin AND p.price_bin = c.price_bin) AS listings,
+       (SELECT count(*) FROM placed p WHERE p.ceiling_bin = c.ceiling_bin) AS ceiling_listings,
+       (SELECT count(*) FROM placed p WHERE p.price_bin = c.price_bin) AS price_listings
+FROM cells c"""
+
 PRICE_CORRELATIONS = "\nUNION ALL ".join(
     f"""SELECT '{c}' AS feature, count(*) AS pairs,
                CASE WHEN count(DISTINCT {c}) > 1 AND count(DISTINCT price_usd) > 1

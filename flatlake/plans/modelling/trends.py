@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.functions.listings import amenity_count, is_sale
+from flatlake.operators.histogram import joint_histogram
 from flatlake.operators.regression import bootstrap_lines, correlation, fit_line
 from flatlake.operators.reshape import to_long, with_null_row
 from flatlake.schema import FLAGS
@@ -51,6 +52,14 @@ def ceiling_band(
     )
 
 
+def ceiling_grid(extract: DataFrame, bins: int = 50) -> DataFrame:
+    """How many flats for sale lie in each cell of a grid over ceiling height and price, and in its row and column."""
+    grid = joint_histogram(extract.where(is_sale()), {"ceiling": "ceiling_height", "price": "price_usd"}, bins)
+    return grid.withColumnsRenamed(
+        {"row_count": "listings", "ceiling_rows": "ceiling_listings", "price_rows": "price_listings"}
+    )
+
+
 def feature_correlations(extract: DataFrame) -> DataFrame:
     """Each numeric feature's correlation with the sale price, over the rows that have that feature."""
     sales = extract.where(is_sale()).select("price_usd", *_NUMERIC_FEATURES, amenity_count().alias("amenity_count"))

@@ -3,6 +3,8 @@
 The site's class names are generated, so these rules go by an element's tag, length and wording.
 """
 
+from itertools import starmap
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def publication(page: Outline, fetch_day: Column, vocabulary: Vocabulary) -> Col
             )
         )
 
-    holder = first_where(page.tagged("span", "div", "p"), lambda element: page.text(element).rlike(_PUBLISHED))
+    holder = page.first_containing(("span", "div", "p"), _PUBLISHED)
     return bind(
         trim(F.regexp_extract(bind(holder, page.text), _PUBLISHED, 1)),
         lambda line: F.struct(
@@ -99,10 +101,12 @@ def tag_lists(page: Outline, vocabulary: Vocabulary) -> dict[str, Column]:
 
     def read(label: str, list_name: str) -> Column:
         pattern = rf"(?isu)^{label}(?=.)([^\n]*)"
-        holder = first_where(
-            page.tagged("li", "p", "span", "div"),
-            lambda element: page.initial(element).isin(label[0], label[0].lower()) & page.text(element).rlike(pattern),
-        )
+
+        def opens_with_label(element: Column) -> Column:
+            likely = page.initial(element).isin(label[0], label[0].lower())
+            return likely & page.opening(element, len(label) + 1).rlike(pattern)
+
+        holder = first_where(page.tagged("li", "p", "span", "div"), opens_with_label)
         items = comma_items(F.regexp_extract(bind(holder, page.text), pattern, 1))
         return translate_items(items, vocabulary[list_name])
 
@@ -124,18 +128,24 @@ def description(page: Outline) -> Column:
             lambda element: long_enough(element) & F.lower(element["attributes"][name]).contains("description"),
         )
 
-    def to_result(element: Column, index: Column) -> Column:
-        text = F.substring(page.spaced_text(element), 1, _STORED_DESCRIPTION_LENGTH)
-        return F.when(long_enough(element), F.struct((index + 1).alias("strategy"), text.alias("description")))
+    def if_long_enough(strategy: int, candidate: Column) -> Column:
+        def keep(element: Column) -> Column:
+            return F.when(long_enough(element), F.struct(F.lit(strategy).alias("strategy"), element.alias("element")))
+
+        return bind(candidate, keep)
+
+    def to_result(found: Column) -> Column:
+        text = F.substring(page.spaced_text(found["element"]), 1, _STORED_DESCRIPTION_LENGTH)
+        return F.when(found.isNotNull(), F.struct(found["strategy"].alias("strategy"), text.alias("description")))
 
-    candidates = F.array(
+    candidates = (
         marked("data-cy", "ad_description"),
         marked("itemprop", "description"),
         hinted(page.elements, "id"),
         hinted(page.tagged("div", "section", "article"), "class"),
         _longest_plain_block(page),
     )
-    return F.get(F.array_compact(F.transform(candidates, to_result)), 0)
+    return bind(F.coalesce(*starmap(if_long_enough, enumerate(candidates, 1))), to_result)
 
 
 def _longest_plain_block(page: Outline) -> Column:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.functions.markup import accept_repeated_keys
 from flatlake.functions.outline import Outline, outline
 from flatlake.functions.urls import slug_id, token_id
 
@@ -35,7 +36,8 @@ SITE_B = Site("site_b", "https://site-b.example", "/property-info/", slug_id)
 
 
 def usable_pages(pages: DataFrame, *sites: Site) -> DataFrame:
-    """The pages of these sites whose fetch succeeded."""
+    """The pages of these sites whose fetch succeeded, in a session that is set to read the JSON in them."""
+    accept_repeated_keys(pages.sparkSession)
     from_sites = F.col("source").isin([site.name for site in sites])
     return pages.where(from_sites & (F.col("http_status") == _HTTP_OK) & F.isnotnull("html"))
 

@@ -1,5 +1,7 @@
 """Audits of raw listings: what is repeated, what looks wrong, and whether the cleaning rules fit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,7 +92,12 @@ def prices_by_currency(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 def log_scale_histograms(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Histograms of price, area and floor over log10(value + 1), where rents and sales form two humps."""
-    values = to_long(raw.withColumn("price_usd", price_usd(rules)), [], list(_LOG_BINS), "double", "measure")
+    return log_histograms_of(raw.withColumn("price_usd", price_usd(rules)), list(_LOG_BINS))
+
+
+def log_histograms_of(listings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The same histograms for some of these measures."""
+    values = to_long(listings, [], measures, "double", "measure")
     logs = values.where(F.col("value") > -1).withColumn("value", F.log10(F.col("value") + 1))
     bins = constant(_LOG_BINS, "map<string,int>")[F.col("measure")]
     return histogram(logs, ["measure"], "value", bins).withColumnRenamed("row_count", "listings")

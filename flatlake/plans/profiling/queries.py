@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.operators.dedup import repeated_rows
 from flatlake.operators.partitioning import spread
 from flatlake.operators.ranking import first_rows, sample_rows
-from flatlake.plans.profiling import audits, columns, spellings
+from flatlake.plans.profiling import audits, cleaned, columns, dictionary, spellings
 from flatlake.schema import LISTING
+from flatlake.sources.scratch import scratch_path
 from flatlake.sources.tables import read_table, read_vocabulary
 
 CATEGORICAL_COLUMNS = (
@@ -107,6 +108,16 @@ def keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.count_unclear_keywords(spread(_raw(spark, data_dir)), read_vocabulary(spark, data_dir))
 
 
+def check_data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many values of each column the data dictionary doesn't allow. All of those are written out for review."""
+    return dictionary.check_against_dictionary(_raw(spark, data_dir), output_dir or scratch_path(spark, "dictionary"))
+
+
+def cleaned_listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of area, floor, build year, age and ceiling after the whole cleaning, and two histograms."""
+    return cleaned.profile_cleaned(_raw(spark, data_dir), read_vocabulary(spark, data_dir))
+
+
 def suspect_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with a missing or ambiguous price, a large area or a very high floor."""
     return audits.find_suspects(_raw(spark, data_dir))

@@ -1,6 +1,13 @@
 """What the profiling queries return, stated independently in DuckDB SQL for the tests to compare with."""
 
-from flatlake.plans.cleaning.sql import CLASSIFY_SALE_RENT, NORMALIZE_DISTRICTS, PRICE_USD, STANDARDIZE_CATEGORIES
+from flatlake.plans.cleaning.sql import (
+    CLASSIFY_SALE_RENT,
+    CLEANING_STEPS,
+    NORMALIZE_DISTRICTS,
+    PRICE_USD,
+    PUBLISHED_DAY,
+    STANDARDIZE_CATEGORIES,
+)
 from flatlake.plans.market.sql import histogram_sql
 from flatlake.plans.profiling.queries import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 from flatlake.schema import CATEGORY_COLUMNS, LISTING, SPARSE_COLUMNS
@@ -59,6 +66,61 @@ _LOGS = _union(
 
 LOG_HISTOGRAMS = f"SELECT measure, bin, bin_low, bin_high, listings FROM ({histogram_sql(_LOGS, 'measure')})"
 
+_CLEANED_SUMMARIES = _union(
+    f"""SELECT '{c}' AS column_name, (count(*) - count(x))::DOUBLE AS "nulls", count(x)::DOUBLE AS n, avg(x) AS mean,
+               stddev_samp(x) AS stddev, min(x) AS min, quantile_cont(x, 0.25) AS q1, median(x) AS median,
+               quantile_cont(x, 0.75) AS q3, max(x) AS max
+        FROM (SELECT ({value})::DOUBLE AS x FROM {rows})"""
+    for c, value, rows in (
+        ("total_area_m2", "total_area_m2", "s7"),
+        ("floor", "floor", "s7"),
+        ("build_year", "build_year", "s9"),
+        ("age", "if(build_year BETWEEN 1900 AND 2026, 2026 - build_year, NULL)", "s9"),
+        ("ceiling_height", "ceiling_height", "s9"),
+    )
+)
+
+_CLEANED_LOGS = _union(
+    f"SELECT '{c}' AS measure, {bins} AS bins, log10({c}::DOUBLE + 1) AS x FROM s7 WHERE {c} > -1"
+    for c, bins in (("total_area_m2", 100), ("floor", 17))
+)
+
+CLEANED_LISTING_PROFILE = f"""
+WITH {CLEANING_STEPS}
+SELECT column_name, statistic, 0 AS bin, NULL AS bin_low, NULL AS bin_high, value
+FROM ({_CLEANED_SUMMARIES}) UNPIVOT INCLUDE NULLS (value FOR statistic IN (* EXCLUDE column_name))
+UNION ALL SELECT measure, 'log_bin', bin, bin_low, bin_high, listings FROM ({histogram_sql(_CLEANED_LOGS, "measure")})"""
+
+_VALID = {
+    "listing_id": "regexp_full_match(listing_id, '[A-Za-z0-9]{5}')",
+    "seller_type": "seller_type IN ('private', 'business')",
+    "housing_type": "housing_type IN ('resale', 'new building')",
+    "building_type": "building_type IN ('panel', 'brick', 'monolith')",
+    "layout": "layout IN ('adjacent', 'separate', 'Смежно-раздельная')",
+    "bathroom": "bathroom IN ('separate', 'combined')",
+    "renovation": "renovation IN ('euro renovation', 'average condition', 'designer renovation')",
+    "currency": "currency IN ('USD', 'UZS')",
+    **{flag: f"{flag} IN (0, 1)" for flag in ("furnished", "commission", "negotiable")},
+    "rooms": "rooms >= 1",
+    "floor": "floor >= 1",
+    "total_floors": "total_floors >= 2",
+    "living_area_m2": "living_area_m2 BETWEEN 10 AND 200",
+    "kitchen_area_m2": "kitchen_area_m2 BETWEEN 4 AND 30",
+    "total_area_m2": "total_area_m2 BETWEEN 15 AND 500",
+    "build_year": "build_year BETWEEN 1950 AND 2026",
+    "ceiling_height": "ceiling_height BETWEEN 2.5 AND 4",
+    "price": f"{PRICE_USD} BETWEEN 500 AND 2000000",
+    "published_date": f"{PUBLISHED_DAY} IS NOT NULL",
+}
+
+CHECK_DATA_DICTIONARY = _union(
+    f"""SELECT '{c}' AS column_name, count(*) - count({c}) AS null_rows, count(*) FILTER ({valid}) AS valid_rows,
+               count({c}) - valid_rows AS invalid_rows,
+               min(seq) FILTER ({c} IS NOT NULL AND NOT ({valid})) AS first_invalid_seq
+        FROM raw_listings"""
+    for c, valid in _VALID.items()
+)
+
 DUPLICATE_AUDIT = """
 SELECT total_rows, distinct_rows, total_rows - distinct_rows AS copied_rows,
        distinct_ids, distinct_rows - distinct_ids AS repeated_id_rows, distinct_id_sources

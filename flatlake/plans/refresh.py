@@ -18,7 +18,7 @@ from flatlake.session import run_together
 from flatlake.sources import filesystem
 from flatlake.sources.scratch import scratch_path
 from flatlake.sources.store import ListingStore, scratch_store
-from flatlake.sources.tables import read_table, read_vocabulary
+from flatlake.sources.tables import read_vocabulary
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,6 @@ def run_refresh(
     warehouse's totals per region and kind of listing, with how many listings this refresh collected.
     """
     spark = store.spark
-    warehouse = Warehouse.in_folder(spark, output_dir)
     batches = {site: f"{run_name}-{site}" for site in _COLLECTORS}
 
     def collect() -> int:
@@ -52,8 +51,8 @@ def run_refresh(
         return run_full_cleaning(store.read(), vocabulary, output_dir, rules).listings.count()
 
     def load() -> int:
-        build_warehouse(read_clean_table(spark, output_dir), warehouse)
-        return warehouse.read(LISTING_FACT).count()
+        build_warehouse(read_clean_table(spark, output_dir), output_dir)
+        return Warehouse.in_folder(spark, output_dir).read(LISTING_FACT).count()
 
     log.info("refresh %s started", run_name)
     for stage in (collect, clean, load):
@@ -67,7 +66,8 @@ def run_refresh(
     log.info("refresh %s finished", run_name)
 
     collected = store.read().where(F.col("batch").isin(*batches.values())).select("seq")
-    return _totals(warehouse, read_clean_table(spark, output_dir).join(collected, "seq", "left_semi"))
+    kept = read_clean_table(spark, output_dir).join(collected, "seq", "left_semi")
+    return _totals(Warehouse.in_folder(spark, output_dir), kept)
 
 
 def refresh_pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def refresh_pages_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_refresh(
         collection.read_fetched_pages(spark, data_dir),
         read_vocabulary(spark, data_dir),
-        scratch_store(read_table(spark, data_dir, "raw_listings")),
+        scratch_store(spark, data_dir),
         scratch_path(spark, "refresh"),
         run_name="refresh",
     )

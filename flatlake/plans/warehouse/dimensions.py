@@ -10,8 +10,8 @@ from flatlake.sources.tables import Target
 
 
 def build_dimension(listings: DataFrame, dimension: Table, target: Target) -> None:
-    """Write each distinct attribute set of the listings once, with ids from 1, replacing the table."""
-    target.write(_with_ids(_members(listings, dimension), dimension, after=0), "overwrite")
+    """Write each distinct attribute set of the listings once, with ids from 1, to a table that is still empty."""
+    target.write(_with_ids(_members(listings, dimension), dimension, after=0), "append")
 
 
 def extend_dimension(listings: DataFrame, dimension: Table, target: Target) -> int:

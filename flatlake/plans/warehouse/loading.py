@@ -4,13 +4,15 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flatlake.operators.dedup import fingerprint
 from flatlake.plans.warehouse import screening
 from flatlake.plans.warehouse.checks import enforce_constraints
 from flatlake.plans.warehouse.dimensions import build_dimension, extend_dimension, with_dimension_key
 from flatlake.plans.warehouse.tables import (
+    BUILDS,
     DIMENSIONS,
     LISTING_ATTRIBUTES,
     LISTING_FACT,
@@ -18,9 +20,9 @@ from flatlake.plans.warehouse.tables import (
     Table,
     Warehouse,
 )
-from flatlake.schema import DATABASE_EXTRACT, require_columns
+from flatlake.schema import DATABASE_EXTRACT, conform, require_columns
 from flatlake.session import run_together
-from flatlake.sources.scratch import materialize
+from flatlake.sources.parts import Parts
 
 log = logging.getLogger(__name__)
 
@@ -34,39 +36,43 @@ class Merge(NamedTuple):
     last_ids: dict[Table, int]
 
 
-def build_warehouse(extract: DataFrame, warehouse: Warehouse) -> dict[str, int]:
-    """Replace all tables by the extract's listings, and fail if the result breaks a constraint.
+def build_warehouse(extract: DataFrame, folder: str) -> dict[str, int]:
+    """Build all tables anew from the extract, and publish them in the folder if they keep every constraint.
 
-    Rows that can't be loaded are set aside with a reason. Returns, per column, how many loaded values
-    didn't fit their type and became null.
+    Until then the earlier warehouse stays current and valid. Rows that can't be loaded are set aside with a
+    reason. Returns, per column, how many loaded values didn't fit their type and became null.
     """
-    accepted, rejected = _stage(extract)
-    listings = screening.with_warehouse_types(accepted)
-    misfits, *_ = run_together(
-        warehouse.spark,
-        partial(screening.count_misfits, accepted),
-        partial(warehouse.write, LISTING_ATTRIBUTES, listings, "overwrite"),
-        partial(warehouse.targets[REJECTED_ROWS].write, rejected, "overwrite"),
-        *(partial(build_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
-    )
-    warehouse.write(LISTING_FACT, _with_keys(listings, warehouse), "overwrite")
-    enforce_constraints(warehouse)
-    log.info("values that didn't fit their type: %s", misfits)
-    return misfits
+    accepted, rejected = _screen(extract)
+    listings = screening.with_warehouse_types(accepted.withColumn("misfit", screening.misfit_flags()))
+    names, misfits = listings.schema["misfit"].dataType.names, Observation()
+    counts = (F.count_if(f"misfit.{name}").alias(name) for name in names)
+
+    with Parts(extract.sparkSession, f"{folder}/{BUILDS}").adding() as build:
+        warehouse = Warehouse.in_folder(extract.sparkSession, build)
+        run_together(
+            warehouse.spark,
+            partial(warehouse.write, LISTING_ATTRIBUTES, listings, "append"),
+            partial(warehouse.write, REJECTED_ROWS, rejected, "append"),
+            *(partial(build_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
+        )
+        warehouse.write(LISTING_FACT, _with_keys(listings, warehouse).observe(misfits, *counts), "append")
+        enforce_constraints(warehouse)
+    log.info("published %s; values that didn't fit their type: %s", build, misfits.get)
+    return misfits.get
 
 
 def merge_into_warehouse(extract: DataFrame, warehouse: Warehouse) -> Merge:
-    """Insert the listings that the fact table lacks. Stored rows never change.
+    """Insert the listings that the fact table lacks. Stored rows never change, rejected ones included.
 
     The facts are written last, and every earlier write skips what is there. So the fact row is what
     marks a listing as loaded, and a rerun after a stop at any point completes the load without repeats.
     """
-    new_rows, rejected = _stage(extract, stored=warehouse.read(LISTING_FACT))
+    new_rows, rejected = _screen(extract, stored=warehouse.read(LISTING_FACT))
     listings = screening.with_warehouse_types(new_rows)
     _, _, *last_ids = run_together(
         warehouse.spark,
         partial(warehouse.write, LISTING_ATTRIBUTES, _not_in(listings, warehouse, LISTING_ATTRIBUTES), "append"),
-        partial(warehouse.targets[REJECTED_ROWS].write, rejected, "overwrite"),
+        partial(warehouse.write, REJECTED_ROWS, _not_yet_rejected(rejected, warehouse), "append"),
         *(partial(extend_dimension, listings, table, warehouse.targets[table.name]) for table in DIMENSIONS),
     )
     facts = _with_keys(listings, warehouse).select(*LISTING_FACT.schema.names)
@@ -75,11 +81,16 @@ def merge_into_warehouse(extract: DataFrame, warehouse: Warehouse) -> Merge:
     return Merge(facts, dict(zip(DIMENSIONS, last_ids)))
 
 
-def _stage(extract: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The rows to load and the rejected ones, screened once for all the tables that are written from them."""
+def _screen(extract: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows to load and the rejected ones. Each table that is written from them reads only its own columns."""
     require_columns(extract, _LOADED_COLUMNS, "the extract")
-    screened = materialize(screening.screen(extract.select(*_LOADED_COLUMNS), stored), "screened-rows")
-    return screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason"))
+    screened = screening.screen(extract.select(*_LOADED_COLUMNS), stored)
+    return screened.where(F.isnull("reason")), conform(screened.where(F.isnotnull("reason")), REJECTED_ROWS.schema)
+
+
+def _not_yet_rejected(rejected: DataFrame, warehouse: Warehouse) -> DataFrame:
+    identity = F.struct(*fingerprint(REJECTED_ROWS.schema.names)).alias("_identity")
+    return rejected.select("*", identity).join(warehouse.read(REJECTED_ROWS).select(identity), "_identity", "left_anti")
 
 
 def _not_in(listings: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:

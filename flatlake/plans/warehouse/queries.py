@@ -27,9 +27,9 @@ def _scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Wa
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract into an empty warehouse and read every listing back across the four tables."""
-    warehouse = _scratch_warehouse(spark, data_dir)
-    loading.build_warehouse(_extract(spark, data_dir), warehouse)
-    return views.flat_listings(warehouse)
+    folder = scratch_path(spark, "warehouse")
+    loading.build_warehouse(_extract(spark, data_dir), folder)
+    return views.flat_listings(Warehouse.in_folder(spark, folder))
 
 
 def merge_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

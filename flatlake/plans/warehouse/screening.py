@@ -63,9 +63,9 @@ def screen(extract: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     )
 
 
-def count_misfits(extract: DataFrame) -> dict[str, int]:
-    """Per converted column, how many values don't fit their warehouse type and become null."""
-    return extract.agg(*(F.count_if(misfit).alias(name) for name, misfit in _misfits().items())).first().asDict()
+def misfit_flags() -> Column:
+    """A struct that tells, per converted column, whether the value doesn't fit its type and becomes null."""
+    return F.struct(*(misfit.alias(name) for name, misfit in _misfits().items()))
 
 
 def type_violations(extract: DataFrame) -> DataFrame:

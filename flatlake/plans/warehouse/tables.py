@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, StructType
 
-from flatlake.schema import BIGINT, BOOLEAN, DATE, DOUBLE, FLAGS, INT, TEXT, struct_of
+from flatlake.schema import BIGINT, BOOLEAN, DATABASE_EXTRACT, DATE, DOUBLE, FLAGS, INT, TEXT, struct_of
+from flatlake.sources.parts import Parts
 from flatlake.sources.tables import Target
 
 
@@ -74,8 +75,11 @@ TABLES = (*DIMENSIONS, LISTING_FACT, LISTING_ATTRIBUTES)
 # Pairs of child and parent. The child holds the parent's key under the same name.
 FOREIGN_KEYS = ((LISTING_FACT, PROPERTY_DIM), (LISTING_FACT, LOCATION_DIM), (LISTING_ATTRIBUTES, LISTING_FACT))
 
-# Where a load leaves the rows that it refused.
-REJECTED_ROWS = "rejected_rows"
+# Where the loads leave the rows that they refused, as they came and with the reason.
+REJECTED_ROWS = Table("rejected_rows", StructType([*struct_of(seq=BIGINT), *DATABASE_EXTRACT, *struct_of(reason=TEXT)]))
+
+# The folder of the versions that builds publish.
+BUILDS = "warehouse"
 
 
 class Warehouse:
@@ -87,9 +91,12 @@ class Warehouse:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """A warehouse kept as ``<folder>/<table>.parquet``. Missing tables count as empty."""
-        names = [*(table.name for table in TABLES), REJECTED_ROWS]
-        return cls(spark, {name: Target(f"{folder}/{name}.parquet") for name in names})
+        """A warehouse kept as ``<table>.parquet`` in the folder's newest build, or without one in the folder itself.
+
+        Missing tables count as empty.
+        """
+        current = Parts(spark, f"{folder}/{BUILDS}").newest() or folder
+        return cls(spark, {table.name: Target(f"{current}/{table.name}.parquet") for table in (*TABLES, REJECTED_ROWS)})
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""

@@ -148,6 +148,9 @@ DETAIL_PAGE = struct_of(
     page_id=BIGINT, source=TEXT, url=TEXT, fetched_at=T.TimestampType(), http_status=INT, html=TEXT
 )
 
+# A fetched page of search results: number ``page_no`` of the crawl ``run_id``.
+SEARCH_PAGE = T.StructType([*DETAIL_PAGE, *struct_of(run_id=BIGINT, page_no=INT)])
+
 # An entry of one of the jobs' ordered word lists.
 VOCABULARY = struct_of(term_id=BIGINT, list_name=TEXT, match_kind=TEXT, term=TEXT, maps_to=TEXT)
 

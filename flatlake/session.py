@@ -55,10 +55,10 @@ def size_shuffles(spark: SparkSession, *input_paths: str) -> SparkSession:
 
 
 @contextmanager
-def narrow_shuffles(spark: SparkSession, max_partitions: int) -> Iterator[None]:
-    """Limit the shuffle partitions of the queries that start inside the block."""
+def shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Set the shuffle partitions of the queries that start inside the block."""
     before = spark.conf.get(_PARTITIONS, None)
-    spark.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), max_partitions))
+    spark.conf.set(_PARTITIONS, partitions)
     try:
         yield
     finally:

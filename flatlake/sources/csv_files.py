@@ -1,117 +1,162 @@
 """Reading delivered CSV files whose headers differ from file to file.
 
 Spark's CSV source binds all files to one column order, can't tell a record with too many fields from
-one with a bad cell, and doesn't say where in its file a record stood. Here a file is a row, cut into
-records and fields with built-in functions. Files are parsed in parallel and nothing is shuffled.
+one with a bad cell, and doesn't say where in its file a record stood. Here the text of a file streams
+through the standard library's reader, a batch at a time, and Spark expressions type the cells. Files
+are read in parallel and may be of any size.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
-
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import chain, dropwhile, groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from flatlake.functions.arrays import constant
 from flatlake.functions.dates import parse_iso_date
 from flatlake.functions.numbers import to_double, to_int
-from flatlake.schema import DATE, DOUBLE, INT, TEXT
-
-_QUOTED = r'"(?:[^"]++|"")*+"?'
-_BYTE_ORDER_MARK = r"^\x{FEFF}"
+from flatlake.schema import BIGINT, DATE, DOUBLE, INT, TEXT, struct_of
+from flatlake.sources.scratch import materialize
 
-_CELL_READERS = {
-    TEXT: lambda cell: F.when(cell != "", cell),
-    INT: to_int,
-    DOUBLE: to_double,
-    DATE: parse_iso_date,
-}
+# Tasks carry the reader with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+FILE_PATTERN = "*.csv"
 
-class CsvRecords(NamedTuple):
-    """Typed records, and the text of those with more fields than their header.
+_CELL_READERS = {TEXT: lambda cell: cell, INT: to_int, DOUBLE: to_double, DATE: parse_iso_date}
 
-    Both start with the columns that identify the file and ``record_no``, the position in it from 1.
-    """
+_RECORDS_PER_BATCH = 500
 
-    records: DataFrame
-    overlong: DataFrame
+# A carriage return without a line feed is text. It passes the reader as a surrogate, which no UTF-8 text holds.
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+_MASKED_RETURN = chr(0xD80D)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` per UTF-8 CSV file in a folder."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+@dataclass(frozen=True)
+class CsvRecords:
+    """The split ``rows`` of some files. Each view of them starts with the columns that identify the file."""
 
+    rows: DataFrame
+    schema: StructType
 
-def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[str] = (",",)) -> CsvRecords:
-    """Parse the ``content`` of each row as a CSV file with a header; other columns identify the file.
+    def stored(self) -> "CsvRecords":
+        """Read the files now, once, for a job that looks at the result several times."""
+        return replace(self, rows=materialize(self.rows, "csv-records"))
 
-    A file's separator is the first of ``separators`` that its header line holds, else the last one.
-    Columns go by header name: unknown ones are ignored, and absent ones are null, as are the cells that a
-    short record lacks, empty cells and cells that don't parse. Empty lines aren't records.
-    """
-    identity = [name for name in files.columns if name != "content"]
-    lines, header, cells = F.col("_lines"), F.col("_header"), F.col("_cells")
-
-    def for_separator(build: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("_separator") == mark, build(mark)) for mark in separators))
-
-    def split(line: Column) -> Column:
-        return for_separator(lambda mark: _split_record(line, mark))
-
-    content = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    header_line = F.regexp_extract("content", r"[^\r\n\x{FEFF}]+", 0)
-    found = (F.when(header_line.contains(mark), mark) for mark in separators[:-1])
-    places = F.transform(constant(schema.names, "array<string>"), lambda name: F.array_position(header, name) - 1)
-    records = (
-        files.withColumn("_separator", F.coalesce(*found, F.lit(separators[-1])))
-        .withColumn("_lines", for_separator(lambda mark: _split_file(content, mark)))
-        .withColumn("_header", split(F.get(lines, 0)))
-        .withColumns({"_width": F.size(header), "_places": places.cast("array<int>")})
-        # For an inner explode Spark would add a filter on the lines, and split every file twice more for it.
-        .select(*identity, "_separator", "_width", "_places", F.posexplode_outer(lines).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        # Produced by a generator, the cells are split once and not again for the filters below.
-        .withColumn("_cells", F.explode(F.array(split(F.col("record")))))
-    )
-    fits = F.size(cells) <= F.col("_width")
-    return CsvRecords(
-        _typed(records.where(fits), [*identity, "record_no"], schema),
-        records.where(~fits).select(*identity, "record_no", "record"),
-    )
+    @property
+    def headers(self) -> DataFrame:
+        """The fields of each file's ``header``, for the files that have one."""
+        return self.rows.where(F.col("record_no") == 0).select("file.*", F.col("cells").alias("header"))
 
+    @property
+    def overlong(self) -> DataFrame:
+        """The ``record_no`` and text of each ``record`` that has more fields than its header."""
+        return self.rows.where(F.isnotnull("record")).select("file.*", "record_no", "record")
 
-def _field(separator: str) -> str:
-    return rf"(?:{_QUOTED})?+(?:[^\{separator}\r\n]++|\r(?!\n))*+"
+    @property
+    def records(self) -> DataFrame:
+        """The other records in the schema's columns, with ``record_no``, the position in the file from 1."""
+        names_by_type = {kind: [one.name for one in self.schema if one.dataType == kind] for kind in _CELL_READERS}
 
+        def read_all(kind: DataType) -> Column:
+            """Columns of one type share one expression, to keep plans small."""
+            indexes = constant([self.schema.names.index(name) for name in names_by_type[kind]], "array<int>")
+            cells = F.transform(indexes, lambda index: F.nullif(F.get("cells", index), F.lit("")))
+            return F.transform(cells, _CELL_READERS[kind]).alias(kind.typeName())
 
-def _split_file(content: Column, separator: str) -> Column:
-    field = _field(separator)
-    return F.regexp_extract_all(content, F.lit(rf"(?!\r?\n|\z){field}(?:\{separator}{field})*+"), 0)
+        columns = (
+            F.get(field.dataType.typeName(), names_by_type[field.dataType].index(field.name)).alias(field.name)
+            for field in self.schema
+        )
+        kept = self.rows.where((F.col("record_no") > 0) & F.isnull("record"))
+        return kept.select("file", "record_no", *map(read_all, names_by_type)).select("file.*", "record_no", *columns)
 
 
-def _split_record(record: Column, separator: str) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'^"((?:[^"]++|"")*+)"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-    cells = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(rf"\{separator}({_field(separator)})"))
-    return F.transform(cells, unquote)
-
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 CSV files of a folder line by line, as ``file_name`` and ``content``, each in order in one task."""
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("content"),
+    )
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "file_block_start", "line")
+    # Spark spells the name as in a URI, where a plus is no space.
+    return in_order.select(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "content")
 
-def _typed(records: DataFrame, keep: Sequence[str], schema: StructType) -> DataFrame:
-    """Read the schema's cells from their places. Columns of one type share one expression, to keep plans small."""
-    names_by_type = {kind: [field.name for field in schema if field.dataType == kind] for kind in _CELL_READERS}
 
-    def read_all(kind: DataType) -> Column:
-        indexes = constant([schema.names.index(name) for name in names_by_type[kind]], "array<int>")
-        cells = F.transform(indexes, lambda index: F.get("_cells", F.get("_places", index)))
-        return F.transform(cells, _CELL_READERS[kind]).alias(f"_{kind.typeName()}")
+def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[str] = (",",)) -> CsvRecords:
+    """Parse ``content`` as CSV files with headers. Neighbouring rows that agree in all other columns are one file.
 
-    columns = (
-        F.get(f"_{field.dataType.typeName()}", names_by_type[field.dataType].index(field.name)).alias(field.name)
-        for field in schema
-    )
-    return records.select(*keep, *map(read_all, names_by_type)).select(*keep, *columns)
+    A file's separator is the first of ``separators`` that its header line holds, else the last one.
+    Columns go by header name: unknown ones are ignored, and absent ones are null, as are the cells that a
+    short record lacks, empty cells and cells that don't parse. Empty lines aren't records.
+    """
+    pieces = files.select(F.struct(*files.drop("content").columns).alias("file"), F.make_valid_utf8("content"))
+    split = struct_of(file=pieces.schema["file"].dataType, record_no=BIGINT, cells=ArrayType(TEXT), record=TEXT)
+    arrow_schema, names = to_arrow_schema(split), schema.names
+
+    def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (file, *record)
+            for file, texts in groupby(chain.from_iterable(map(_texts_by_file, batches)), itemgetter(0))
+            for record in _split_file(map(itemgetter(1), texts), names, separators)
+        )
+        while some := list(islice(rows, _RECORDS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return CsvRecords(pieces.mapInArrow(split_files, split), schema)
+
+
+def _texts_by_file(batch: pa.RecordBatch) -> Iterator[tuple[dict, str]]:
+    """Each file in a batch, and all the text that the batch holds of it."""
+    files, contents = batch.columns
+    codes = [column.dictionary_encode(null_encoding="encode").indices for column in files.flatten()]
+    firsts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    texts = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, len(batch)), contents), "")
+    return zip(files.take(firsts).to_pylist(), (text.as_py() for text in texts))
+
+
+def _split_file(texts: Iterable[str], names: Sequence[str], separators: Sequence[str]) -> Iterator[tuple]:
+    """The header's fields as number 0, then each record's number and either its named cells or its overlong text."""
+    lines = chain.from_iterable(io.StringIO(_LONE_RETURN.sub(_MASKED_RETURN, text or "")) for text in texts)
+    lines = chain([next(lines, "").removeprefix(BYTE_ORDER_MARK)], lines)
+    header_line = next(dropwhile(lambda line: not line.strip("\r\n"), lines), "")
+    if not header_line:
+        return
+    consumed = []
+
+    def feed() -> Iterator[str]:
+        for line in chain([header_line], lines):
+            consumed.append(line)
+            yield line
+
+    csv.field_size_limit(sys.maxsize)
+    separator = next((mark for mark in separators if mark in header_line), separators[-1])
+    for number, cells in enumerate(filter(None, csv.reader(feed(), delimiter=separator))):
+        text = "".join(consumed)
+        consumed.clear()
+        if _MASKED_RETURN in text:
+            text, *cells = (part.replace(_MASKED_RETURN, "\r") for part in (text, *cells))
+        if number == 0:
+            width = len(cells)
+            places = [cells.index(name) if name in cells else width for name in names]
+            yield number, cells, None
+        elif len(cells) > width:
+            yield number, None, text.strip("\r\n")
+        else:
+            cells += [None] * (width + 1 - len(cells))
+            yield number, [cells[place] for place in places], None

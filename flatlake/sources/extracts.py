@@ -1,10 +1,20 @@
-"""The CSV extracts that cleaning hands to analysts and to the warehouse."""
+"""The CSV extracts that cleaning hands to analysts and to the warehouse, and the export for spreadsheets.
 
-from pyspark.sql import DataFrame, SparkSession
+CSV has one empty field for both, so empty text comes back as null. Every other value comes back exactly.
+"""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.operators.ranking import number_rows
+from flatlake.operators.ranking import lay_end_to_end
+from flatlake.schema import LISTING
+from flatlake.sources.csv_files import BYTE_ORDER_MARK
+from flatlake.sources.parts import Parts
+from flatlake.sources.scratch import materialize
+
+# The folder of the export's versions in an output folder.
+EXPORT = "raw_listings"
 
 # Standard CSV: quotes are doubled, a backslash is plain text, and no text is trimmed.
 _DIALECT = {
@@ -21,12 +31,23 @@ _RECORDS_PER_FILE = 250_000
 
 def write_extract(listings: DataFrame, schema: StructType, path: str) -> None:
     """Write the schema's columns as a folder of CSV files with headers, replacing an earlier extract."""
-    writer = listings.select(*schema.names).write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
-    writer.mode("overwrite").csv(path)
+    _writer(listings.select(*schema.names)).mode("overwrite").csv(path)
+
+
+def export_listings(raw: DataFrame, output_dir: str) -> str:
+    """Publish the raw listings in stored order as a new version of the export, and return its folder.
+
+    Each file starts with a byte-order mark, without which spreadsheets garble Cyrillic.
+    """
+    first, *others = LISTING.names
+    marked = raw.orderBy("seq").select(F.col(first).alias(BYTE_ORDER_MARK + first), *others)
+    with Parts(raw.sparkSession, f"{output_dir}/{EXPORT}").adding() as folder:
+        _writer(marked).mode("append").csv(folder)
+    return folder
 
 
 def read_extract(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """Read back what ``write_extract`` wrote. A file with another header or a broken record is an error."""
+    """Read back an extract or an export. A file with another header or a broken record is an error."""
     reader = spark.read.schema(schema).options(multiLine=True, enforceSchema=False, **_DIALECT)
     return reader.csv(path, mode="FAILFAST")
 
@@ -36,4 +57,8 @@ def read_extract_in_order(spark: SparkSession, schema: StructType, path: str) ->
     records = read_extract(spark, schema, path).withColumns(
         {"_file": F.col("_metadata.file_path"), "_record": F.monotonically_increasing_id()}
     )
-    return number_rows(records, ["_file", "_record"], "seq").select("seq", *schema.names)
+    return lay_end_to_end(materialize(records, "csv-records"), "_file", "_record", "seq")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -40,16 +40,58 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which means the same to any process."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if one is there."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+class OwnFolders:
+    """Makes new folders and can remove those, but no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made = {}
+
+    def make(self, path: str) -> str:
+        """Create a folder that is not there yet, and return its path."""
+        filesystem, location = _locate(self._spark, path)
+        if filesystem.exists(location):
+            raise FileExistsError(path)
+        filesystem.mkdirs(location)
+        self._made[path] = filesystem, location
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a folder with all that it holds, if it was made here."""
+        if path in self._made:
+            filesystem, location = self._made.pop(path)
+            filesystem.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name inside ``parent``, and remove that folder alone when the block ends."""
-    path = f"{parent}/flatlake-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
+    own = OwnFolders(spark)
+    path = own.make(f"{parent}/flatlake-{uuid.uuid4().hex}")
     try:
         yield path
     finally:
-        filesystem.delete(location, True)
+        own.remove(path)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flatlake-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -60,6 +60,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="flatlake-")
+
+
 def _current_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or _own_folder(spark, shared_folder(spark))
 

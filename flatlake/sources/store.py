@@ -1,22 +1,25 @@
 """The raw store: every scraped listing row, in the order it was stored.
 
-The store is a folder with one Parquet subfolder per write. A subfolder counts only once Spark has put
-its ``_SUCCESS`` marker there, so a write is seen wholly or not at all, also on object storage. Stored
-files are never changed or removed. One job at a time may write.
+The store is a folder with one part per write (see ``parts``), so a write is seen wholly or not at all and
+stored files never change. All that there is to know about a store is in that folder.
 """
 
+import json
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlake.functions.urls import token_id
 from flatlake.operators.dedup import first_unseen, keep_first
 from flatlake.schema import BIGINT, LISTING_KEY, RAW_LISTING, TEXT, conform, require_columns, struct_of
+from flatlake.session import size_shuffles
 from flatlake.sources import filesystem
+from flatlake.sources.parts import KeyTable, Part, Parts
 from flatlake.sources.scratch import scratch_path
-from flatlake.sources.tables import empty_table
 
 # A stored row also tells which batch it came in, and its position there.
 STORED_LISTING = StructType([*RAW_LISTING, *struct_of(batch=TEXT, batch_seq=BIGINT)])
@@ -25,53 +28,77 @@ STORED_LISTING = StructType([*RAW_LISTING, *struct_of(batch=TEXT, batch_seq=BIGI
 BASE_BATCH = "stored"
 
 _BATCH_NAME = r"[\w.-]+"
-_PART_NAME = re.compile(rf"/(\d+)-(full|append)-(unique|any)-({_BATCH_NAME})$")
 
+# A full part supersedes all earlier ones. So does a link, which holds no rows but the address of a table.
+_FULL, _LINK, _APPEND = "full", "link", "append"
+_LINK_FILE = "_table.json"
 
-class _Part(NamedTuple):
-    """One write. A full part supersedes all earlier ones; a unique part repeats no listing key."""
+# Whether a part is known to repeat no listing key.
+_UNIQUE, _ANY = "unique", "any"
 
-    path: str
-    number: int
-    is_full: bool
-    is_unique: bool
+
+class _Label(NamedTuple):
+    kind: str
+    keys: str
     batch: str
 
+    @classmethod
+    def of(cls, part: Part) -> "_Label":
+        return cls(*part.label.split("-", 2))
+
+    def __str__(self) -> str:
+        return "-".join(self)
+
 
 class ListingStore:
     """The raw store in a folder. A missing folder is an empty store.
 
     Batches need a unique ``seq`` for their own order. They are brought to the canonical columns.
-    A store may start as an existing ``base`` table, which is read in place and never copied or changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._base = None if base is None else _as_batch(base, BASE_BATCH)
+        self._parts = Parts(spark, path)
+        self._keys = KeyTable(self._parts, lambda parts: listing_keys(self._read(parts), "batch"))
+        self._linked: dict[Part, DataFrame] = {}
 
     def read(self) -> DataFrame:
         """The rows stored at this moment. Later writes don't change what the result holds."""
-        parts = self._current_parts()
-        written = self._read([part.path for part in parts])
-        return self._base.unionByName(written) if self._rests_on_base(parts) else written
+        return self._read(self._current_parts())
+
+    def keys(self) -> DataFrame:
+        """The ``listing_keys`` and the ``batch`` of every stored row, from a narrow, compacted table."""
+        return self._keys.read(self._current_parts())
 
     def has_batch(self, name: str) -> bool:
         """Whether a write under this batch name was completed."""
         _check_batch_name(name)
-        return any(part.batch == name for part in self._complete_parts())
+        return any(_Label.of(part).batch == name for part in self._parts.complete())
+
+    def link(self, table: str, name: str = BASE_BATCH, source: str | None = None) -> None:
+        """Make a Parquet table, or its rows from one ``source``, the whole store without copying it.
+
+        The store records where the table is and reads it in place, so the table must stay as it is.
+        """
+        _check_batch_name(name)
+        require_columns(self.spark.read.parquet(table), ["seq"], "the table")
+        address = {"table": filesystem.qualified(self.spark, table), "source": source}
+        with self._parts.adding(str(_Label(_LINK, _ANY, name))) as path:
+            filesystem.write_text(self.spark, f"{path}/{_LINK_FILE}", json.dumps(address))
 
     def replace(self, listings: DataFrame, name: str = "import") -> DataFrame:
         """Make these rows the whole store, each at its own ``seq``. Returns them as stored."""
-        return self._write(_as_batch(listings, name), name, full=True, unique=False)
+        return self._parts.write(_as_batch(listings, name), str(_Label(_FULL, _ANY, name)))
 
     def append(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Store all rows after the stored ones and return them as stored. An empty batch writes nothing."""
-        return self._append(_as_batch(batch, name), name, unique=False)
+        return self._append(_as_batch(batch, name), _Label(_APPEND, _ANY, name))
 
     def append_unseen(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Append the first row of each listing key that the store lacks, so a repeat adds nothing."""
-        return self._append(first_unseen(_as_batch(batch, name), self.read(), LISTING_KEY), name, unique=True)
+        unseen = first_unseen(_as_batch(batch, name), self.keys(), LISTING_KEY)
+        return self._append(unseen, _Label(_APPEND, _UNIQUE, name))
 
     def merge(self, batch: DataFrame, name: str = "batch") -> DataFrame:
         """Leave one row per listing key, the earliest, with the batch counting as later than the store.
@@ -79,60 +106,52 @@ class ListingStore:
         The store is rewritten only if it may hold repeats itself; after that a merge merely appends.
         Returns the batch's rows that were added.
         """
-        parts = self._current_parts()
-        if all(part.is_unique for part in parts) and not self._rests_on_base(parts):
+        if all(_Label.of(part).keys == _UNIQUE for part in self._current_parts()):
             return self.append_unseen(batch, name)
         last_seq = self._last_seq()
         rows = self.read()
         if (placed := _place_after(_as_batch(batch, name), last_seq)) is not None:
             rows = rows.unionByName(placed)
-        return self._write(keep_first(rows, LISTING_KEY), name, full=True, unique=True).where(F.col("seq") > last_seq)
+        stored = self._parts.write(keep_first(rows, LISTING_KEY), str(_Label(_FULL, _UNIQUE, name)))
+        return stored.where(F.col("seq") > last_seq)
 
-    def _append(self, batch: DataFrame, name: str, unique: bool) -> DataFrame:
+    def _append(self, batch: DataFrame, label: _Label) -> DataFrame:
         placed = _place_after(batch, self._last_seq())
-        return self._read([]) if placed is None else self._write(placed, name, full=False, unique=unique)
-
-    def _write(self, rows: DataFrame, name: str, full: bool, unique: bool) -> DataFrame:
-        # Numbers of abandoned writes are not used again, so their leftovers can't mix with this one.
-        started = _parse_parts(filesystem.find(self.spark, self.path, "*"))
-        number = started[-1].number + 1 if started else 1
-        path = f"{self.path}/{number:08d}-{'full' if full else 'append'}-{'unique' if unique else 'any'}-{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self._read([path])
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, STORED_LISTING)
-        return self.spark.read.schema(STORED_LISTING).parquet(*paths)
+        return self._read([]) if placed is None else self._parts.write(placed, str(label))
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
+        if parts and _Label.of(parts[0]).kind == _LINK:
+            return self._follow(parts[0]).unionByName(self._read(parts[1:]))
+        return self._parts.read(parts, STORED_LISTING)
+
+    def _follow(self, link: Part) -> DataFrame:
+        if link not in self._linked:
+            address = json.loads(filesystem.read_text(self.spark, f"{link.path}/{_LINK_FILE}"))
+            rows = size_shuffles(self.spark, address["table"]).read.parquet(address["table"])
+            if address["source"] is not None:
+                rows = rows.where(F.col("source") == address["source"])
+            self._linked[link] = _as_batch(rows, _Label.of(link).batch)
+        return self._linked[link]
 
     def _last_seq(self) -> int:
-        parts = self._current_parts()
-        newest = self._read([parts[-1].path]) if parts else self.read()
-        return newest.agg(F.zeroifnull(F.max("seq"))).first()[0]
-
-    def _rests_on_base(self, parts: list[_Part]) -> bool:
-        return self._base is not None and not any(part.is_full for part in parts)
-
-    def _complete_parts(self) -> list[_Part]:
-        markers = filesystem.find(self.spark, self.path, "*/_SUCCESS")
-        return _parse_parts([marker.removesuffix("/_SUCCESS") for marker in markers])
+        return self._read(self._current_parts()[-1:]).agg(F.zeroifnull(F.max("seq"))).first()[0]
 
-    def _current_parts(self) -> list[_Part]:
-        parts = self._complete_parts()
-        return parts[max((index for index, part in enumerate(parts) if part.is_full), default=0) :]
+    def _current_parts(self) -> list[Part]:
+        parts = self._parts.complete()
+        starts = (index for index, part in enumerate(parts) if _Label.of(part).kind != _APPEND)
+        return parts[max(starts, default=0) :]
 
 
-def scratch_store(listings: DataFrame) -> ListingStore:
-    """A store in scratch space that starts as these rows, to run a job without touching a real store."""
-    return ListingStore(listings.sparkSession, scratch_path(listings.sparkSession, "raw-store"), base=listings)
+def listing_keys(listings: DataFrame, *keep: str) -> DataFrame:
+    """What listings are recognised by: ``listing_id``, ``source`` and the id in the URL, as ``url_token``."""
+    return listings.select(*LISTING_KEY, token_id(F.col("url")).alias("url_token"), *keep)
 
 
-def _parse_parts(paths: list[str]) -> list[_Part]:
-    return [
-        _Part(path, int(found[1]), found[2] == "full", found[3] == "unique", found[4])
-        for path in paths
-        if (found := _PART_NAME.search(path))
-    ]
+def scratch_store(spark: SparkSession, data_dir: str, source: str | None = None) -> ListingStore:
+    """A store in scratch space that starts as a data folder's raw listings, to run a job without a real store."""
+    store = ListingStore(spark, scratch_path(spark, "raw-store"))
+    store.link(f"{data_dir}/raw_listings.parquet", source=source)
+    return store
 
 
 def _check_batch_name(name: str) -> None:

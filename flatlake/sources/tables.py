@@ -13,8 +13,9 @@ from flatlake.schema import VOCABULARY, conform
 from flatlake.session import size_shuffles
 from flatlake.sources import filesystem
 
-# Word lists become part of every task's plan, so their size is checked.
+# Word lists become part of every task's plan, so their size is checked. The session setting changes the limit.
 MAX_VOCABULARY_TERMS = 10_000
+MAX_TERMS_SETTING = "spark.flatlake.maxVocabularyTerms"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,11 +34,12 @@ def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
     return to_vocabulary(spark.read.schema(VOCABULARY).parquet(f"{data_dir}/vocabulary.parquet"))
 
 
-def to_vocabulary(terms: DataFrame, max_terms: int = MAX_VOCABULARY_TERMS) -> Vocabulary:
+def to_vocabulary(terms: DataFrame, max_terms: int | None = None) -> Vocabulary:
     """Turn rows of (term_id, list_name, match_kind, term, maps_to) into word lists, lowest id first."""
+    max_terms = max_terms or int(terms.sparkSession.conf.get(MAX_TERMS_SETTING, str(MAX_VOCABULARY_TERMS)))
     rows = terms.orderBy("term_id").take(max_terms + 1)
     if len(rows) > max_terms:
-        raise ValueError(f"the vocabulary has more than {max_terms} terms")
+        raise ValueError(f"the vocabulary has more than {max_terms} terms; {MAX_TERMS_SETTING} allows more")
     lists = defaultdict(list)
     for row in rows:
         lists[row.list_name].append(Term(row.term, row.maps_to, substring=row.match_kind == "contains"))
@@ -57,12 +59,13 @@ class Target:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table's rows; a path that was never written counts as an empty table."""
+        """The table's rows, with the session's shuffles sized for them. A path never written is an empty table."""
         reader = spark.read.format(self.format).options(**self.options)
         if self.path is None:
             return conform(reader.load(), schema)
         if not filesystem.exists(spark, self.path):
             return empty_table(spark, schema)
+        size_shuffles(spark, self.path)
         return reader.schema(schema).load(self.path)
 
     def write(self, rows: DataFrame, mode: str) -> None:

@@ -2,10 +2,13 @@
 
 A repeat must be recognised however late it comes, so no watermark could ever expire a listing id. The
 deduplicating jobs therefore keep no ids in Spark's state store, where they would pile up in executor
-memory. They check each batch against the tables they have written, which also makes a replayed batch
-harmless. Rows must arrive in their own order for the first one to win.
+memory. They check each batch against a compacted table of the keys that they have written, which also
+makes a replayed batch harmless. Rows must arrive in their own order for the first one to win.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +18,39 @@ from flatlake.operators.partitioning import spread
 from flatlake.plans.cleaning.basic import clean_first_rows, passes_basic_checks
 from flatlake.plans.cleaning.prices import with_price_columns
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
+from flatlake.plans.collection.crawls import plan_crawls
 from flatlake.plans.collection.jobs import to_batch
 from flatlake.plans.collection.known import LINK_KEY, known_links
 from flatlake.plans.pages.site_a.listing import site_a_parser
 from flatlake.plans.pages.sites import SITE_A, usable_pages
-from flatlake.schema import DETAIL_PAGE, RAW_LISTING, TEXT, struct_of
-from flatlake.session import narrow_shuffles, run_together
+from flatlake.schema import BIGINT, DETAIL_PAGE, RAW_LISTING, SEARCH_PAGE, TEXT, struct_of
+from flatlake.session import run_together, shuffle_partitions
+from flatlake.sources.parts import GrowingTable, Parts
 from flatlake.sources.store import ListingStore
-from flatlake.sources.tables import Target
 from flatlake.streaming.runner import Feed
 
+log = logging.getLogger(__name__)
+
 # The batch names under which the streams write to the raw store.
 LISTING_STREAM = "listing-stream"
 PAGE_STREAM = "page-stream"
-
-_LISTING_ID = struct_of(listing_id=TEXT)
+CRAWL_STREAM = "crawl-stream"
 
 # Each shuffle partition of a stateful stream commits a state file per batch, however few figures it holds.
-_MARKET_STATE_PARTITIONS = 16
+DEFAULT_STATE_PARTITIONS = 16
+
+# A reader may still be at work on the version before the current one.
+_KEPT_VERSIONS = 2
+
+
+def table_of_listings(spark: SparkSession, path: str) -> GrowingTable:
+    """A table of the cleaning stream, which holds each listing id once."""
+    return GrowingTable(spark, path, struct_of(listing_id=TEXT))
+
+
+def table_of_crawls(spark: SparkSession, path: str) -> GrowingTable:
+    """The table in which the crawl stream records each crawl once."""
+    return GrowingTable(spark, path, struct_of(run_id=BIGINT))
 
 
 def store_arriving_listings(feed: Feed, store: ListingStore) -> None:
@@ -46,21 +64,39 @@ def collect_arriving_pages(feed: Feed, vocabulary: Vocabulary, store: ListingSto
 
     def handle(pages: DataFrame) -> None:
         arrived = usable_pages(spread(pages), SITE_A).withColumn("url_id", SITE_A.url_id(F.col("url")))
-        # The stream's own rows count by their URL only. Their embedded ids are unknown until they are
-        # parsed, so going by those would make the result depend on where batches are cut.
-        stored = store.read().withColumn("listing_id", F.when(F.col("batch") != PAGE_STREAM, F.col("listing_id")))
-        unseen = first_unseen(arrived, known_links(stored), LINK_KEY, order="page_id")
+        unseen = first_unseen(arrived, _links_known_to(PAGE_STREAM, store.keys()), LINK_KEY, order="page_id")
         store.append(to_batch(parse(unseen)), PAGE_STREAM)
 
     feed.run(feed.read(store.spark, DETAIL_PAGE), handle)
 
 
+def collect_arriving_crawls(
+    feed: Feed, detail_pages: Callable[[], DataFrame], vocabulary: Vocabulary, store: ListingStore, crawls: GrowingTable
+) -> None:
+    """Collect site A crawl after crawl as its search pages arrive, and record and log what each crawl added.
+
+    A batch must hold whole crawls. ``detail_pages`` gives all the listing pages that were fetched so far.
+    The counts are recorded before the rows are stored: afterwards, a retry would take those for old ones.
+    """
+    parse = site_a_parser(vocabulary)
+
+    def handle(search_pages: DataFrame) -> None:
+        keys, fetched = store.keys(), detail_pages()
+        plan = plan_crawls(spread(search_pages), fetched, _links_known_to(CRAWL_STREAM, keys), keys.count())
+        recorded = crawls.append(plan.counts.join(crawls.keys(), "run_id", "left_anti"))
+        for counts in recorded.orderBy("run_id").toLocalIterator():
+            log.info("crawl %d: %d candidates, %d skipped, %d added, %d unfetched, %d rows in the store", *counts)
+        store.append(to_batch(parse(spread(fetched).join(plan.page_ids, "page_id", "left_semi"))), CRAWL_STREAM)
+
+    feed.run(feed.read(store.spark, SEARCH_PAGE), handle)
+
+
 def clean_arriving_listings(
     spark: SparkSession,
     feed: Feed,
     vocabulary: Vocabulary,
-    clean: Target,
-    refused_ids: Target,
+    clean: GrowingTable,
+    refused_ids: GrowingTable,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> None:
     """Grow the table that the short cleaning job would give.
@@ -70,24 +106,30 @@ def clean_arriving_listings(
     """
 
     def handle(batch: DataFrame) -> None:
-        decided = clean.read(spark, _LISTING_ID).unionByName(refused_ids.read(spark, _LISTING_ID))
-        firsts = first_unseen(batch, decided, ["listing_id"])
+        accepted, refused = run_together(spark, clean.keys, refused_ids.keys)
+        firsts = first_unseen(batch, accepted.union(refused), ["listing_id"])
         run_together(
             spark,
-            lambda: clean.write(clean_first_rows(firsts, vocabulary, rules), "append"),
-            lambda: refused_ids.write(firsts.where(~passes_basic_checks(rules)).select("listing_id"), "append"),
+            lambda: clean.append(clean_first_rows(firsts, vocabulary, rules)),
+            lambda: refused_ids.append(firsts.where(~passes_basic_checks(rules)).select("listing_id")),
         )
 
     feed.run(feed.read(spark, RAW_LISTING), handle)
 
 
 def track_region_market(
-    spark: SparkSession, feed: Feed, vocabulary: Vocabulary, figures: Target, rules: CleaningRules = DEFAULT_RULES
+    spark: SparkSession,
+    feed: Feed,
+    vocabulary: Vocabulary,
+    figures: Parts,
+    rules: CleaningRules = DEFAULT_RULES,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> None:
-    """Keep a table of daily listing counts and mean prices per region and kind of listing.
+    """Publish daily listing counts and mean prices per region and kind of listing, a whole version per batch.
 
     There is no watermark, so a row counts under its own day however late it is. The state is one sum and
     count per row of the table: it grows with the calendar and not with the number of listings.
+    The checkpoint fixes ``state_partitions`` at the first start.
     """
     listings = feed.read(spark, RAW_LISTING).where(F.isnotnull("price") & F.isnotnull("region"))
     daily = (
@@ -95,5 +137,19 @@ def track_region_market(
         .groupBy("date_scraped", "region", "listing_type")
         .agg(F.count("*").alias("listings"), F.avg("price_usd").alias("mean_price_usd"))
     )
-    with narrow_shuffles(spark, _MARKET_STATE_PARTITIONS):
-        feed.run(daily, lambda current: figures.write(current, "overwrite"), output_mode="complete")
+
+    def publish(current: DataFrame) -> None:
+        figures.write(current)
+        figures.discard(figures.complete()[:-_KEPT_VERSIONS])
+
+    with shuffle_partitions(spark, state_partitions):
+        feed.run(daily, publish, output_mode="complete")
+
+
+def _links_known_to(stream: str, keys: DataFrame) -> DataFrame:
+    """A stream's own rows count by their URL only.
+
+    Their embedded ids are unknown until they are parsed, so going by those would make the result depend on
+    where batches are cut.
+    """
+    return known_links(keys.withColumn("listing_id", F.when(F.col("batch") != stream, F.col("listing_id"))))

@@ -1,20 +1,23 @@
 """What each continuous job has written, in scratch space, once a data folder's table was replayed to it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlake.plans.pages.sites import SITE_A
 from flatlake.schema import LISTING
+from flatlake.sources.parts import Parts
 from flatlake.sources.scratch import scratch_path
 from flatlake.sources.store import scratch_store
-from flatlake.sources.tables import Target, read_table, read_vocabulary
+from flatlake.sources.tables import read_table, read_vocabulary
 from flatlake.streaming import jobs
 from flatlake.streaming.replay import replay
 
 
 def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the waiting batch that a stream adds to the raw listings."""
-    store = scratch_store(read_table(spark, data_dir, "raw_listings"))
+    store = scratch_store(spark, data_dir)
     replay(read_table(spark, data_dir, "new_listings"), "seq", lambda feed: jobs.store_arriving_listings(feed, store))
     added = store.read().where(F.col("batch") == jobs.LISTING_STREAM)
     return added.select(F.col("batch_seq").alias("seq"), *LISTING.names)
@@ -23,7 +26,7 @@ def stream_upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that a stream of detail pages adds to the raw listings, with the page of each."""
     vocabulary = read_vocabulary(spark, data_dir)
-    store = scratch_store(read_table(spark, data_dir, "raw_listings"))
+    store = scratch_store(spark, data_dir)
     replay(
         read_table(spark, data_dir, "detail_pages"),
         "page_id",
@@ -34,25 +37,37 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select(url_id, F.col("batch_seq").alias("page_id"), *LISTING.names)
 
 
+def scheduled_collection_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crawl of site A skips and adds when they are collected in turn against the growing store."""
+    vocabulary, detail_pages = read_vocabulary(spark, data_dir), partial(read_table, spark, data_dir, "detail_pages")
+    store, crawls = scratch_store(spark, data_dir), jobs.table_of_crawls(spark, scratch_path(spark, "crawls"))
+    replay(
+        read_table(spark, data_dir, "search_pages"),
+        "run_id",
+        lambda feed: jobs.collect_arriving_crawls(feed, detail_pages, vocabulary, store, crawls),
+    )
+    return crawls.read()
+
+
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table that grows from a stream of the raw listings."""
     vocabulary = read_vocabulary(spark, data_dir)
-    clean, refused_ids = Target(scratch_path(spark, "clean-listings")), Target(scratch_path(spark, "refused-ids"))
+    clean, refused_ids = (jobs.table_of_listings(spark, scratch_path(spark, name)) for name in ("clean", "refused"))
     replay(
         read_table(spark, data_dir, "raw_listings"),
         "seq",
         lambda feed: jobs.clean_arriving_listings(spark, feed, vocabulary, clean, refused_ids),
     )
-    return spark.read.parquet(clean.path)
+    return clean.read()
 
 
 def stream_region_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures per region after a stream of the raw listings."""
     vocabulary = read_vocabulary(spark, data_dir)
-    figures = Target(scratch_path(spark, "region-market"))
+    figures = Parts(spark, scratch_path(spark, "region-market"))
     replay(
         read_table(spark, data_dir, "raw_listings"),
         "seq",
         lambda feed: jobs.track_region_market(spark, feed, vocabulary, figures),
     )
-    return spark.read.parquet(figures.path)
+    return spark.read.parquet(figures.newest())

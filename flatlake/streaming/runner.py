@@ -1,16 +1,21 @@
 """Running a stream of arriving files: once or on a schedule, and stopping it between batches."""
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from flatlake.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL = "25 minutes"
+DEFAULT_RETRY_SECONDS = 180.0
 
 _POLL_SECONDS = 0.5
 
@@ -20,13 +25,15 @@ class Feed:
     """Where a stream's Parquet files arrive, where it records its progress, and when it runs.
 
     Without an ``interval`` the stream takes what has arrived and ends. With one it looks again at that
-    interval until ``stop`` is set. Files are taken oldest first, at most ``max_files`` to a batch.
+    interval until ``stop`` is set, and a failed batch is logged and tried again after ``retry_seconds``.
+    Files are taken oldest first, at most ``max_files`` to a batch.
     """
 
     inbox: str
     checkpoint: str
     interval: str | None = None
     max_files: int | None = None
+    retry_seconds: float = DEFAULT_RETRY_SECONDS
     stop: threading.Event = field(default_factory=threading.Event)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,13 +54,23 @@ class Feed:
                 handle(batch)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .foreachBatch(handle_in_scope)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        while not self.stop.is_set():
+            try:
+                self._await_end(writer.start())
+                return
+            except StreamingQueryException:
+                if not self.interval:
+                    raise
+                log.exception("a batch failed; trying again in %g seconds", self.retry_seconds)
+                self.stop.wait(self.retry_seconds)
+
+    def _await_end(self, query: StreamingQuery) -> None:
         try:
             while not query.awaitTermination(_POLL_SECONDS):
                 if self.stop.is_set():

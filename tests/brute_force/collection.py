@@ -83,3 +83,17 @@ def new_listings(site, detail_pages, stored, words, order=("fetched_at", "page_i
 def collected_listings(site, search_pages, detail_pages, stored, words):
     candidates = {row["link"] for row in crawl_candidates(search_pages) if row["source"] == site}
     return new_listings(site, [page for page in detail_pages if page["url"] in candidates], stored, words)
+
+
+def crawl_counts(search_pages, detail_pages, stored):
+    known, size = known_ids(stored, "site_a"), len(stored)
+    fetched = {page["url"] for page in usable(detail_pages, "site_a")}
+    reached = [row for row in crawl_candidates(search_pages) if row["source"] == "site_a"]
+    for run in sorted({page["run_id"] for page in search_pages if page["source"] == "site_a"}):
+        links = {row["link"] for row in reached if row["run_id"] == run}
+        candidates = {url_id("site_a", link) for link in links}
+        added = {url_id("site_a", link) for link in links & fetched} - known
+        groups = {"skipped": candidates & known, "added": added, "unfetched": candidates - known - added}
+        known, size = known | added, size + len(added)
+        counts = {name: len(ids) for name, ids in groups.items()}
+        yield {"run_id": run, "candidates": len(candidates), **counts, "store_rows": size}

@@ -24,11 +24,15 @@ def _cell(text, data_type):
         return None
 
 
-def records(content, schema, semicolons):
-    """Pairs of record number and typed row; the row is None for an overlong record."""
+def lines_of(content, semicolons):
     text = content.removeprefix("\N{BYTE ORDER MARK}")
     delimiter = ";" if semicolons and ";" in text.partition("\n")[0] else ","
-    lines = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
+    return filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter))
+
+
+def records(content, schema, semicolons):
+    """Pairs of record number and typed row; the row is None for an overlong record."""
+    lines = lines_of(content, semicolons)
     header = next(lines, [])
     for number, cells in enumerate(lines, 1):
         by_name = dict(zip(header, cells))

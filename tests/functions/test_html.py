@@ -55,7 +55,8 @@ def test_entities_are_decoded_once_and_only_when_whole(spark):
     cases = {
         "a&amp;amp;b": "a&amp;b",
         "&#1044;&#x1F3E0;&nbsp;&apos;&sol;": "Д🏠\N{NO-BREAK SPACE}'/",
-        "&#0;&#xD800;": "\N{REPLACEMENT CHARACTER}" * 2,
+        "&#0;&#xD800;&#99999999999;&#xFFFFFFFFFFFFFFFFFF;": "\N{REPLACEMENT CHARACTER}" * 4,
+        "&numero;&Dcy;&#150;&#x80;&#129;&#x00000000041;": "№Д\N{EN DASH}€\x81A",
         # Inside an attribute the HTML standard doesn't take the "&not" of "&nothing;" for an entity.
         "& &; &nothing; &#; &#xZ;": "& &; &nothing; &#; &#xZ;",
     }

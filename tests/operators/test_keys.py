@@ -160,3 +160,13 @@ def test_only_a_scan_with_few_splits_is_spread(spark):
     assert spread(many_splits) is many_splits
     assert spread(many_files) is many_files
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+def test_running_totals_cross_ranges(spark):
+    totals = ranking.running_total(spark.range(1_000), "id", "id", "total")
+    assert column(totals, "total", "id") == [n * (n + 1) // 2 for n in range(1_000)]
+
+
+def test_groups_are_laid_end_to_end_with_their_gaps(spark):
+    rows = spark.createDataFrame([("b", 70, "z"), ("a", 8, "y"), ("a", 5, "x")], "file string, line long, text string")
+    assert sorted(ranking.lay_end_to_end(rows, "file", "line", "seq").collect()) == [(1, "x"), (4, "y"), (5, "z")]

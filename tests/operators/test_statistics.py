@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flatlake.operators.histogram import histogram
-from flatlake.operators.quantiles import QUARTILES, box_stats, medians, quantiles
+from flatlake.operators.histogram import histogram, joint_histogram
+from flatlake.operators.quantiles import QUARTILES, medians, quantiles, with_whiskers
 from flatlake.operators.regression import correlation, fit_line
 from tests.support import assert_same_rows, executed_plan
 
@@ -91,7 +91,8 @@ def test_whiskers_end_at_the_last_value_inside_the_fences(rows, groups):
             inside = [value for value in values.tolist() if q1 - 1.5 * (q3 - q1) <= value <= q3 + 1.5 * (q3 - q1)]
             whiskers = {"whisker_low": min([q1, *inside]), "whisker_high": max([q3, *inside])}
             expected.append({"key": key, "row_count": values.size, "q1": q1, "median": median, "q3": q3} | whiskers)
-    assert_same_rows(box_stats(rows, ["key"], "value"), expected)
+    quartiles = quantiles(rows.dropna(subset="value"), ["key"], "value", QUARTILES)
+    assert_same_rows(with_whiskers(quartiles, rows, ["key"], "value"), expected)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -119,3 +120,17 @@ def test_a_constant_has_no_line_and_no_correlation(spark):
     points = spark.range(0, 1_000, numPartitions=7).select(F.lit(0.1).alias("x"), F.col("id").alias("y"))
     assert fit_line(points, "x", "y").collect() == []
     assert points.agg(correlation("x", "y")).first()[0] is None
+
+
+@pytest.mark.parametrize("spread", [0, 1])
+def test_a_joint_histogram_equals_numpy(spark, spread):
+    points = np.random.default_rng(0).normal(size=(300, 2)) * [spread, 5]
+    table = spark.createDataFrame([*points.tolist(), (None, 1e9)], "x double, y double")
+    grid = joint_histogram(table, {"a": "x", "b": "y"}, 4)
+    counts, a, b = np.histogram2d(*points.T, bins=4)
+    expected = [
+        (i + 1, j + 1, a[i], a[i + 1], b[j], b[j + 1], counts[i, j], counts[i].sum(), counts[:, j].sum())
+        for i, j in np.ndindex(4, 4)
+    ]
+    assert np.array(sorted(grid.collect())) == pytest.approx(np.array(expected))
+    assert joint_histogram(table.where("x IS NULL"), {"a": "x", "b": "y"}, 4).collect() == []

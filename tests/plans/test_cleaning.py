@@ -1,11 +1,15 @@
+import logging
+
+import pyarrow.parquet as pq
 import pytest
 
 from flatlake.plans.cleaning import basic, features, full, funnel, labels, prices, sizes, tags
 from flatlake.plans.cleaning.rules import CleaningRules
 from flatlake.schema import ANALYSIS_EXTRACT, MissingColumnsError
 from flatlake.sources.extracts import read_extract
+from flatlake.sources.parts import Parts
 from flatlake.sources.tables import read_table
-from tests.support import column, executed_plan, raw_listings
+from tests.support import column, executed_plan, raw_listings, table_rows
 
 
 def with_values(spark, name, values):
@@ -115,19 +119,41 @@ def test_the_wide_table_has_a_column_per_name_and_is_rebuilt(spark, tmp_path):
     path = str(tmp_path / "wide")
     tags.write_wide_tag_table(with_values(spark, "amenities", ["Sauna"]), path)
     raw = raw_listings(spark, {"amenities": "TV, Сейф (1.5 м)", "nearby": "МЕТРО, Zoo"}, {"amenities": "tv,"}, {})
-    catalogue = tags.write_wide_tag_table(raw, path)
-    wide = spark.read.parquet(f"{path}/{tags.WIDE_TABLE}")
+    tags.write_wide_tag_table(raw, path)
+    wide = spark.read.parquet(f"{Parts(spark, f'{path}/{tags.WIDE_TABLE}').newest()}/columns-0.parquet")
     assert wide.columns == ["seq", "amenity_tv", "amenity_сейф_(1.5_м)", "nearby_metro"]
     assert sorted(wide.collect()) == [(1, 1, 1, 1), (2, 1, 0, 0), (3, 0, 0, 0)]
-    with pytest.raises(ValueError, match="more than 3 tags"):
-        tags.with_catalogued_flags(raw, catalogue, max_columns=3)
+
+
+def test_thousands_of_tags_all_get_their_flag(spark, tmp_path):
+    lists = [", ".join(f"T{n}" for n in range(first, 5_001, 2)) for first in (0, 1)]
+    catalogue = tags.write_wide_tag_table(with_values(spark, "amenities", lists).coalesce(1), str(tmp_path))
+    flags = {}
+    for group in tmp_path.glob(f"{tags.WIDE_TABLE}/*/columns-*.parquet"):
+        flags |= pq.read_table(group).sort_by("seq").drop_columns("seq").to_pydict()
+    assert catalogue.count() == 5_001
+    assert flags == {f"amenity_t{n}": [1 - n % 2, n % 2] for n in range(5_001)}
+
+
+@pytest.mark.parametrize("rows", [0, 150])
+def test_the_short_job_writes_its_whole_report_and_logs_the_totals(spark, vocabulary, tmp_path, caplog, rows):
+    with caplog.at_level(logging.INFO, "flatlake"):
+        basic.run_basic_cleaning(with_values(spark, "rooms", range(rows)), vocabulary, str(tmp_path))
+    assert sum(line["metric"] == "rooms before the filter" for line in table_rows(tmp_path, "report")) == rows
+    assert f"rows after deduplication: {rows}" in caplog.text and "rows without a price: 0" in caplog.text
+    assert str(tmp_path / basic.REPORT_TABLE) in caplog.text
+
+
+def test_keywords_are_scored_once_for_the_type_and_the_price_cap(spark, vocabulary):
+    plan = executed_plan(prices.keep_plausible_prices(raw_listings(spark, {}), vocabulary).select("price_per_sqr"))
+    assert plan.count("lower(description") == 1
 
 
 def test_only_the_whole_job_recovers_a_listing_whose_first_row_has_no_price(spark, vocabulary, tmp_path):
     copy = {"listing_id": "a", "price": 500_000_000.0, "currency": "UZS"}
     raw = raw_listings(spark, {"listing_id": "a", "price": None}, copy, copy, {"listing_id": "a"}, {"rooms": 9})
 
-    short = basic.run_basic_cleaning(raw, vocabulary)
+    short = basic.run_basic_cleaning(raw, vocabulary, str(tmp_path))
     assert short.listings.collect() == []
     assert {(row.metric, row.value): row.listings for row in short.report.where("listings > 0").collect()} == {
         ("rows before deduplication", "all"): 5,
@@ -152,6 +178,6 @@ def test_an_empty_store_has_a_whole_funnel(spark, vocabulary):
 def test_missing_columns_are_named(spark, vocabulary, tmp_path):
     raw = raw_listings(spark, {}).drop("kitchen_area_m2", "url")
     with pytest.raises(MissingColumnsError, match="kitchen_area_m2, url"):
-        basic.run_basic_cleaning(raw, vocabulary)
+        basic.run_basic_cleaning(raw, vocabulary, str(tmp_path))
     with pytest.raises(MissingColumnsError, match="kitchen_area_m2, url"):
         full.run_full_cleaning(raw, vocabulary, str(tmp_path))

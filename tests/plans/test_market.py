@@ -1,12 +1,18 @@
 import bisect
 import itertools
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from flatlake.plans.market import bargains, prices, queries, regions, report, stock
+from flatlake.plans.market import bargains, prices, queries, regions, report, sql, stock
+from flatlake.plans.modelling.sql import CEILING_PRICE_TREND
 from flatlake.schema import MissingColumnsError
-from tests.support import clean_listings, column, table_rows
+from flatlake.sources.parts import Parts
+from flatlake.sources.tables import read_table
+from tests.support import assert_same_rows, clean_listings, column, run_sql, table_rows
 
 
 def test_ranking_counts_ids_but_takes_the_median_of_all_rows(spark):
@@ -82,11 +88,135 @@ def test_estimated_quartiles_are_close_in_rank(spark, data_dir):
             assert min(abs(rank - share * len(values)) for rank in ranks) <= 0.01 * len(values) + 1
 
 
-def test_a_report_on_an_empty_extract_replaces_every_table(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "popular_sizes"))
+def flats(count, **columns):
+    return [columns] * count
+
+
+def test_a_district_needs_over_20_prices_to_be_dear_and_over_30_to_be_cheap(spark):
+    extract = clean_listings(
+        spark,
+        *flats(20, district="twenty", price_per_sqr=9.0),
+        *flats(5, district="twenty", price_per_sqr=None),
+        *flats(21, district="b", price_per_sqr=5.0),
+        *flats(30, district="thirty", price_per_sqr=1.0),
+        *flats(31, district="a", price_per_sqr=5.0),
+    )
+    assert sorted(regions.extreme_districts(extract).collect()) == [
+        ("cheap", "a", 1, 31, 5.0),
+        ("expensive", "a", 1, 31, 5.0),
+        ("expensive", "b", 2, 21, 5.0),
+        ("expensive", "thirty", 3, 30, 1.0),
+    ]
+
+
+def test_each_region_counts_once_for_the_middle(spark):
+    by_region = {"a": [1.0] * 9, "b": [2.0, 4.0], "c": [8.0], "d": [None], None: [99.0]}
+    rows = ({"region": region, "price_per_sqr": price} for region, own in by_region.items() for price in own)
+    assert sorted(regions.regions_against_middle(clean_listings(spark, *rows)).collect()) == [
+        ("a", 1.0, 3.0, False),
+        ("b", 3.0, 3.0, True),
+        ("c", 8.0, 3.0, True),
+        ("d", None, 3.0, None),
+    ]
+
+
+def test_an_unknown_commission_counts_as_a_listing_but_not_for_the_rate(spark):
+    by_district = {"b": [1, 0, None, None], "a": [1], "c": [None], None: [1, 1]}
+    rows = ({"district": district, "commission": flag} for district, own in by_district.items() for flag in own)
+    extract = clean_listings(spark, *rows, {"region": "South", "district": "c", "commission": 1})
+    assert regions.districts_by_commission(extract, "North").collect() == [
+        ("a", 1, 1, 1, 100.0),
+        ("b", 2, 4, 1, 50.0),
+        ("c", 3, 1, 0, None),
+    ]
+
+
+def test_there_is_no_metro_premium_without_both_sides(spark):
+    near = {"near_metro_mentioned": 1}
+    extract = clean_listings(
+        spark, near | {"price_usd": 60_000.0}, near, {}, near | {"rooms": 4}, {"rooms": 3, "listing_type": "Rent"}
+    )
+    assert sorted(prices.metro_premiums(extract).collect()) == [
+        ("Rent", 3, 0, 1, None, 50_000.0, None),
+        ("Sale", 2, 2, 1, 55_000.0, 50_000.0, 5_000.0),
+    ]
+
+
+def test_floors_from_1_to_16_are_compared_and_a_single_storey_is_a_first_floor(spark):
+    cases = [(0, 5, 9.0), (1, 1, 1.0), (1, 9, 2.0), (2, 9, None), (16, 16, 4.0), (16, 17, 8.0), (17, 17, 9.0)]
+    extract = clean_listings(spark, *(dict(zip(("floor", "total_floors", "price_per_sqr"), case)) for case in cases))
+    assert sorted(prices.medians_by_floor(extract).collect()) == [
+        ("floor", "1", 2, 1.5),
+        ("floor", "16", 2, 6.0),
+        ("floor_class", "first", 2, 1.5),
+        ("floor_class", "last", 1, 4.0),
+        ("floor_class", "middle", 1, 8.0),
+    ]
+
+
+def test_a_district_of_good_value_is_strictly_cheaper_and_better_equipped(spark):
+    cases = {"good": (1.0, 2), "mean amenities": (2.0, 1), "median price": (3.0, 2), "x": (4.0, 0), "y": (5.0, 0)}
+    rows = (
+        {"district": name, "price_per_sqr": price, "amenity_tv": int(count > 0), "amenity_kitchen": int(count > 1)}
+        for name, (price, count) in cases.items()
+    )
+    found = bargains.good_value_districts(clean_listings(spark, *rows))
+    assert column(found, "good_value", "district") == [True, False, False, False, False]
+
+
+def test_an_undervalued_flat_is_below_the_median_price_and_at_least_of_median_size(spark):
+    good = {"renovation": "euro_renovation"}
+    extract = clean_listings(
+        spark,
+        good | {"price_per_sqr": 999.0},
+        good | {"price_per_sqr": 1.0, "total_area_m2": 49.9},
+        {"price_per_sqr": 1.0, "renovation": "average_condition"},
+        good,
+        *flats(3, price_per_sqr=2_000.0),
+        good | {"price_per_sqr": 1.0, "region": "South"},
+    )
+    assert bargains.undervalued_flats(extract).select("seq", "peer_price_per_sqr").collect() == [(1, 1_000.0)]
+
+
+def test_equal_medians_rank_by_building_type_and_then_region(spark):
+    cases = [("panel", "a", 2.0), ("brick", "b", 1.0), ("brick", "b", 3.0), ("brick", "a", 2.0), ("wood", "z", 1.0)]
+    cases += [(None, "a", 0.5), ("wood", "a", None)]
+    rows = (dict(zip(("building_type", "region", "price_per_sqr"), case)) for case in cases)
+    assert bargains.rank_buildings_by_region(clean_listings(spark, *rows)).orderBy("rank").collect() == [
+        ("wood", "z", 1, 1.0, 1),
+        ("brick", "a", 1, 2.0, 2),
+        ("brick", "b", 2, 2.0, 3),
+        ("panel", "a", 1, 2.0, 4),
+    ]
+
+
+def test_the_report_gives_every_table_from_eight_scans(spark, data_dir, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(seq: pa.Array) -> pa.Array:
+        rows_read.add(len(seq))
+        return seq.is_valid()
+
+    extract = read_table(spark, data_dir, "listing_extract")
+    report.write_market_report(extract.where(counted.asNondeterministic()("seq")), str(tmp_path))
+    assert rows_read.value <= 8 * extract.count()
+
+    tables = [path for path in tmp_path.glob(f"{report.REPORTS}/*/*") if path.is_dir()]
+    assert len(tables) == 18
+    statements = {**vars(sql), "OVERVIEW": sql.MARKET_REPORT, "CEILING_PRICE_TREND": CEILING_PRICE_TREND}
+    for table in tables:
+        assert_same_rows(spark.read.parquet(str(table)), run_sql(data_dir, statements[table.name.upper()]))
+
+
+def test_a_report_on_an_empty_extract_replaces_the_earlier_one_as_a_whole(spark, tmp_path):
+    versions = Parts(spark, str(tmp_path / report.REPORTS))
+    with versions.adding() as earlier:
+        for name in ("popular_sizes", "retired_table"):
+            spark.range(3).write.parquet(f"{earlier}/{name}")
     assert report.write_market_report(clean_listings(spark), str(tmp_path)).collect() == []
-    assert {path.name for path in tmp_path.iterdir()} == set(report.REPORT_TABLES)
-    assert spark.read.parquet(str(tmp_path / "popular_sizes")).count() == 0
+    assert not Path(versions.newest(), "retired_table").exists()
+    assert spark.read.parquet(f"{versions.newest()}/popular_sizes").count() == 0
 
 
 def test_the_report_checks_its_columns_first(spark, tmp_path):

@@ -92,6 +92,23 @@ def test_one_training_row_prices_any_flat_and_none_prices_nothing(spark):
     assert pricing.price_newest_listings(leaking).predictions.collect() == []
 
 
+def test_the_rarest_of_3000_districts_still_moves_its_prediction(spark):
+    older = {"date_scraped": DAY - datetime.timedelta(days=20)}
+    common = [older | {"district": f"d{n}", "price_usd": 40_000.0 + n * 7} for n in range(3_000)] * 2
+    rare = older | {"district": "rare", "price_usd": 200_000.0}
+    extract = clean_listings(spark, *common, rare, {"district": "rare"}, {"district": "unseen"})
+    known, unseen = column(pricing.price_newest_listings(extract).predictions, "predicted_price_usd")
+    assert known > 1.5 * unseen and unseen == pytest.approx(50_000, rel=0.02)
+
+
+def test_a_segment_is_centred_on_geometric_means_of_price_and_area(spark):
+    cheap = [{"price_usd": 100.0, "total_area_m2": 10.0}, {"price_usd": 400.0, "total_area_m2": 22.5}]
+    dear = {"price_usd": 1e9, "total_area_m2": 1e4, "amenity_tv": 1, "amenity_kitchen": 1, "amenity_balcony": 1}
+    extract = clean_listings(spark, *cheap, dear, dear | {"amenity_internet": 1})
+    profiles = sorted(row[1:] for row in segments.segment_flats(extract, k=2).profiles.collect())
+    assert np.array(profiles) == pytest.approx(np.array([(2, 200, 15, 0), (2, 1e9, 1e4, 3.5)]))
+
+
 def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, data_dir):
     result = segments.segment_flats(read_table(spark, data_dir, "listing_extract"))
     flats = result.flats.collect()

@@ -158,3 +158,15 @@ def test_a_filter_on_the_result_scans_no_page_twice_and_shuffles_nothing(spark,
     plan = executed_plan(parse_site_b(detail_pages(spark, "site_b", ""), vocabulary).where(is_apartment()))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_the_last_of_repeated_json_keys_counts_in_a_plain_session(spark, vocabulary):
+    ad = with_ad({"id": "first"}).replace('"first"', '"first", "i18n": {"k": 1, "k": 2}, "id": "last"')
+    assert parse_site_a(detail_pages(spark.newSession(), "site_a", ad), vocabulary).first().listing_id == "last"
+    block = linked_data(description="first").replace('"first"', '"first", "image": 1, "image": 2, "description": "last"')
+    assert parse_site_b(detail_pages(spark.newSession(), "site_b", block), vocabulary).first().description == "last"
+
+
+def test_every_entity_of_a_meta_description_is_decoded(spark, vocabulary):
+    page = '<meta name="description" content="&Dcy;ом &numero;5 &#150; 3 xona">'
+    assert parse_site_b(detail_pages(spark, "site_b", page), vocabulary).first().description == "Дом №5 – 3 xona"

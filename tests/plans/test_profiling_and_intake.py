@@ -2,9 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatlake.plans.intake.queries import append_listings
-from flatlake.plans.profiling import audits, columns, queries
+from flatlake.plans.profiling import audits, cleaned, columns, dictionary, queries, spellings
 from flatlake.schema import LISTING
-from tests.support import assert_same_rows, raw_listings, table_rows
+from tests.support import assert_same_rows, made_up_vocabulary, raw_listings, table_rows
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
@@ -41,6 +41,90 @@ def test_one_value_has_no_deviation(spark):
     assert described.collect() == [("rooms", 1, 3.0, None, *[3.0] * 5)]
 
 
+def offers(spark, name, cases):
+    """Raw listings from pairs of a column's value and a price."""
+    return raw_listings(spark, *({name: value, "price": price} for value, price in cases))
+
+
+def test_the_bands_of_suspect_values_are_open(spark):
+    edges = [{"price": price} for price in (3_000.0, 3_000.5, 5_000.0, 30_000.0, None)]
+    edges += [{"total_area_m2": 125.0, "floor": 30}, {"total_area_m2": 125.1, "floor": 31}]
+    assert sorted(row[:2] for row in audits.find_suspects(raw_listings(spark, *edges)).collect()) == [
+        (2, "price_3000_30000"),
+        (2, "price_3000_5000"),
+        (3, "price_3000_30000"),
+        (5, "no_price"),
+        (7, "area_over_125"),
+        (7, "floor_over_30"),
+    ]
+
+
+def test_listings_with_both_kinds_of_keywords_or_neither_are_counted(spark):
+    words = made_up_vocabulary(rent_word={"let": None}, sale_word={"buy": None})
+    raw = offers(spark, "description", [("buy to let", 9e4), ("buy", 9e4), (None, 9e4), ("", 5.0), ("buy let", None)])
+    assert sorted(audits.count_unclear_keywords(raw, words).collect()) == [("Rent", 1, 0, 1), ("Sale", 3, 1, 1)]
+
+
+def test_a_detail_that_is_never_given_has_one_side_only(spark):
+    raw = offers(spark, "build_year", [(2000, 1.0), (2000, 2.0), (1990, 9.0), (None, 20.0), (None, None)])
+    found = {row[:2]: row[2:] for row in audits.prices_by_missingness(raw).collect()}
+    assert (found["build_year", False], found["build_year", True]) == ((3, 4.0, 2.0), (1, 20.0, 20.0))
+    assert found["ceiling_height", True] == (4, 8.0, 5.5) and ("ceiling_height", False) not in found
+
+
+def test_each_currency_is_audited_as_written(spark):
+    raw = offers(spark, "currency", [("UZS", 12_700.0), ("UZS", 38_100.0), ("uzs", 9.0), (None, 5.0), ("EUR", None)])
+    assert set(audits.prices_by_currency(raw).collect()) == {
+        ("UZS", 2, 1.0, 2.0, 3.0),
+        ("uzs", 1, 9.0, 9.0, 9.0),
+        (None, 1, 5.0, 5.0, 5.0),
+    }
+
+
+def test_null_counts_as_one_distinct_value(spark):
+    raw = raw_listings(spark, *({"layout": layout} for layout in ("a", "a", "A", "", None, None)))
+    assert sorted(columns.distinct_counts(raw, ["layout", "rooms"]).collect()) == [
+        ("layout", 4, 2, True),
+        ("rooms", 1, 0, False),
+    ]
+
+
+def test_spellings_are_counted_under_what_they_become(spark):
+    words = made_up_vocabulary(layout={"open": "studio"}, district_override={"hil": "Hill"}, translit={"ы": "y"})
+    stored = zip(("open", "open", " OPEN", "maze", "maze", None), ("Hill", "hill district", "HIL", "HIL", " ", None))
+    raw = raw_listings(spark, *({"layout": layout, "district": district} for layout, district in stored))
+    assert spellings.find_unmapped_categories(raw, words).collect() == [("layout", "maze", 2)]
+    assert ("layout", "studio", 3, 2) in spellings.count_standard_categories(raw, words).collect()
+    assert ("Hill", 4, 3, "HIL") in spellings.count_standard_districts(raw, words).collect()
+
+
+def test_the_dictionary_includes_its_limits_and_writes_values_as_stored(spark, tmp_path):
+    raw = raw_listings(
+        spark,
+        {"listing_id": "aB123", "price": 500.0, "total_area_m2": 500.0, "total_floors": 2},
+        {"listing_id": "aB123\n", "price": 1_000_000.0, "currency": "UZS", "layout": ""},
+        {"listing_id": None, "price": None, "published_date": "31/04/2026"},
+    )
+    counts = {row[0]: row[1:] for row in dictionary.check_against_dictionary(raw, str(tmp_path)).collect()}
+    assert len(counts) == 21 and counts["price"] == (1, 1, 1, 2) and counts["rooms"] == (0, 3, 0, None)
+    assert sorted(spark.read.parquet(str(tmp_path / dictionary.VIOLATIONS_TABLE)).collect()) == [
+        (2, "layout", ""),
+        (2, "listing_id", "aB123\n"),
+        (2, "price", "1000000.0"),
+        (3, "published_date", "31/04/2026"),
+    ]
+
+
+def test_floors_are_profiled_before_their_filter_and_details_after_it(spark, vocabulary):
+    raw = raw_listings(spark, {"build_year": 1899}, {"floor": 100, "build_year": 2000}, {"rooms": 7, "floor": 500})
+    profile = cleaned.profile_cleaned(raw, vocabulary).collect()
+    found = {(row.column_name, row.statistic, row.bin): row.value for row in profile}
+    assert len(found) == 5 * 9 + 100 + 17
+    assert [found["floor", *key] for key in (("max", 0), ("log_bin", 1), ("log_bin", 17))] == [100, 1, 1]
+    assert [found[name, "n", 0] for name in ("total_area_m2", "build_year", "age")] == [2, 1, 0]
+    assert (found["age", "nulls", 0], found["age", "mean", 0]) == (1, None)
+
+
 def test_sampled_rows_are_rows_of_the_extract(spark, data_dir):
     sample = queries.sample_listings(spark, data_dir)
     extract = {tuple(row[name] for name in sample.columns) for row in table_rows(data_dir, "listing_extract")}

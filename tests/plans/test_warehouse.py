@@ -3,12 +3,14 @@ from decimal import Decimal
 
 import pytest
 
-from flatlake.plans.warehouse import checks, loading, views
+from flatlake import session
+from flatlake.plans.warehouse import checks, loading, queries, screening, views
 from flatlake.plans.warehouse.dimensions import extend_dimension
 from flatlake.plans.warehouse.tables import (
     LISTING_ATTRIBUTES,
     LISTING_FACT,
     LOCATION_DIM,
+    PROPERTY_DIM,
     REJECTED_ROWS,
     TABLES,
     Warehouse,
@@ -33,7 +35,7 @@ def row_counts(warehouse):
     return [warehouse.read(table).count() for table in TABLES]
 
 
-def test_a_build_converts_rejects_and_replaces(spark, warehouse):
+def test_a_build_converts_rejects_and_replaces(spark, warehouse, tmp_path):
     warehouse.write(LISTING_FACT, frame(spark, LISTING_FACT.schema, [{"listing_id": "earlier load"}]), "append")
     extract = clean_listings(
         spark,
@@ -44,7 +46,8 @@ def test_a_build_converts_rejects_and_replaces(spark, warehouse):
         {"listing_id": "b", "region": None, "commission": 2, "published_date": "01/03/2026"},
         {"listing_id": "c", "region": None, "commission": 0},
     )
-    misfits = loading.build_warehouse(extract, warehouse)
+    misfits = loading.build_warehouse(extract, str(tmp_path))
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
     assert misfits == {"ceiling_height": 1, "price_usd": 0, "price_per_sqr": 0, "published_date": 1}
 
     a, b, c = views.flat_listings(warehouse).orderBy("listing_id").collect()
@@ -53,10 +56,33 @@ def test_a_build_converts_rejects_and_replaces(spark, warehouse):
     assert b.published_date == datetime.date(2026, 3, 1)
     assert a.location_dim_id != b.location_dim_id == c.location_dim_id
 
-    rejected = spark.read.parquet(warehouse.targets[REJECTED_ROWS].path)
+    rejected = warehouse.read(REJECTED_ROWS)
     assert dict(rejected.select("seq", "reason").collect()) == {1: "price_overflow", 3: "repeated_key", 4: "null_key"}
 
 
+def test_a_stopped_rebuild_leaves_the_earlier_warehouse_current(spark, tmp_path, monkeypatch):
+    def fail(_):
+        raise checks.ConstraintViolation
+
+    loading.build_warehouse(clean_listings(spark, {}), str(tmp_path))
+    monkeypatch.setattr(loading, "enforce_constraints", fail)
+    with pytest.raises(checks.ConstraintViolation):
+        loading.build_warehouse(clean_listings(spark, {"district": "Other"}, {}), str(tmp_path))
+    assert column(views.flat_listings(Warehouse.in_folder(spark, str(tmp_path))), "district", "listing_id") == ["Hill"]
+
+
+def test_an_empty_extract_builds_an_empty_warehouse(spark, tmp_path):
+    assert set(loading.build_warehouse(clean_listings(spark), str(tmp_path)).values()) == {0}
+    assert row_counts(Warehouse.in_folder(spark, str(tmp_path))) == [0] * 4
+
+
+def test_merges_keep_each_others_rejected_rows_and_a_rerun_repeats_none(spark, warehouse):
+    first, second = clean_listings(spark, {"listing_id": None}), clean_listings(spark, {"price_usd": 1e12})
+    for extract in (first, second, first):
+        loading.merge_into_warehouse(extract, warehouse)
+    assert column(warehouse.read(REJECTED_ROWS), "reason", "reason") == ["null_key", "price_overflow"]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("stopped_at", [LISTING_ATTRIBUTES, LISTING_FACT], ids=lambda table: table.name)
 def test_a_stopped_merge_is_completed_by_a_rerun(spark, warehouse, stopped_at):
@@ -99,3 +125,58 @@ def test_violations_are_named(spark, warehouse):
         "listing_fact: location_dim_id has no parent in 2 rows",
         "listing_fact: price_null in 2 rows",
     ]
+
+
+def test_values_at_the_edge_of_their_types(spark):
+    extract = clean_listings(
+        spark,
+        {"listing_id": "a", "ceiling_height": 9.994, "price_per_sqr": 99_999_999.99, "published_date": "29/02/2024"},
+        {"listing_id": "a", "ceiling_height": 9.995, "published_date": "29/02/2026"},
+        {"listing_id": None, "price_usd": 1e10},
+        {"listing_id": None},
+        {"listing_id": "A"},
+    )
+    assert sorted(row[:3] for row in screening.type_violations(extract).collect()) == [
+        (2, "ceiling_height", "overflow"),
+        (2, "listing_id", "repeated_key"),
+        (2, "published_date", "bad_date"),
+        (3, "listing_id", "null_key"),
+        (3, "price_usd", "overflow"),
+        (4, "listing_id", "null_key"),
+    ]
+
+
+def test_the_summary_counts_each_fact_once_in_a_broken_warehouse(spark, warehouse):
+    sale = {"listing_type": "Sale", "location_dim_id": 1, "property_dim_id": 1}
+    rows = {
+        LOCATION_DIM: [{"location_dim_id": 1, "region": "North"}],
+        PROPERTY_DIM: [{"property_dim_id": 1, "building_type": "brick"}],
+        LISTING_ATTRIBUTES: [
+            {"listing_id": name, "near_metro_mentioned": near}
+            for name, near in [("a", True), ("a", True), ("a", False), (None, True)]
+        ],
+        LISTING_FACT: [
+            sale | {"listing_id": "a", "price_usd": Decimal(10)},
+            sale | {"listing_id": "a", "price_usd": Decimal(21), "price_per_sqr": Decimal(3)},
+            sale | {"location_dim_id": 9},
+            sale | {"listing_id": "b", "listing_type": "Rent"},
+        ],
+    }
+    for table, values in rows.items():
+        warehouse.write(table, frame(spark, table.schema, values), "append")
+    assert set(views.sale_summary(warehouse).collect()) == {
+        ("North", "brick", True, 2, 15.5, 3.0),
+        (None, "brick", False, 1, None, None),
+    }
+
+
+@pytest.mark.parametrize(
+    "query", [queries.check_warehouse_constraints, queries.check_warehouse_orphans, queries.star_market_summary]
+)
+def test_shuffles_follow_the_size_of_the_fact_table(spark, data_root, monkeypatch, query):
+    folder = data_root / "sf0.01"
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", (folder / "listing_fact.parquet").stat().st_size // 70)
+    unsized = spark.newSession()
+    unsized.conf.unset("spark.sql.shuffle.partitions")
+    query(unsized, str(folder))
+    assert int(unsized.conf.get("spark.sql.shuffle.partitions")) == max(70, spark.sparkContext.defaultParallelism)

@@ -4,14 +4,20 @@ import csv
 import datetime
 import io
 import random
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from flatlake.plans.intake.checklist import check_folder
 from flatlake.plans.intake.deliveries import import_listing_folder
-from flatlake.schema import DATABASE_EXTRACT, DATE, DOUBLE, INT, TEXT, struct_of
-from flatlake.sources.csv_files import parse_csv_files
-from flatlake.sources.extracts import read_extract, read_extract_in_order, write_extract
+from flatlake.schema import DATABASE_EXTRACT, DATE, DOUBLE, INT, LISTING, TEXT, struct_of
+from flatlake.sources.csv_files import parse_csv_files, read_csv_folder
+from flatlake.sources.extracts import EXPORT, export_listings, read_extract, read_extract_in_order, write_extract
+from flatlake.sources.parts import Parts
 from flatlake.sources.store import ListingStore
 from tests.brute_force import csv_files
-from tests.support import assert_same_rows, clean_listings, column
+from tests.support import assert_same_rows, clean_listings, column, raw_listings
 
 SCHEMA = struct_of(name=TEXT, rooms=INT, area=DOUBLE, day=DATE)
 BOM = "\N{BYTE ORDER MARK}"
@@ -43,6 +49,12 @@ def test_stray_and_unclosed_quotes(spark):
     assert column(records, "name", "record_no") == ['5" pipe', "cut, off\n2"]
 
 
+def test_a_carriage_return_alone_is_text(spark):
+    parsed = parse(spark, f'{BOM}\r\n"name"\na\rb\r\n"c\r"\n\nd\r,"e\nf"\r\n')
+    assert column(parsed.records, "name", "record_no") == ["a\rb", "c\r"]
+    assert parsed.overlong.collect() == [(0, 3, 'd\r,"e\nf"')]
+
+
 def test_empty_files_and_huge_fields(spark):
     text = 'long "line"\n' * 50_000
     quoted = text.replace('"', '""')
@@ -70,6 +82,33 @@ def test_random_files_read_as_with_the_standard_library(spark):
     assert_same_rows(parse(spark, *contents, separators=(";", ",")).records, expected)
 
 
+def test_records_cross_splits_and_batches_of_a_large_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    texts = random.Random(1).choices([*AWKWARD_TEXTS, "\n\nblank\n\nlines\n"], k=3_000)
+    for name in ("a b+%ё.csv", "c.csv"):
+        with open(tmp_path / name, "w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file).writerows([("rooms", "name"), *enumerate(texts, 1)])
+    records = parse_csv_files(read_csv_folder(spark, str(tmp_path)), SCHEMA).records
+    expected = [(name, n, text, n) for name in ("a b+%ё.csv", "c.csv") for n, text in enumerate(texts, 1)]
+    assert sorted(records.select("file_name", "record_no", "name", "rooms").collect()) == expected
+
+
+def test_the_checklist_of_a_folder(spark, tmp_path):
+    header = ",".join(LISTING.names)
+    files = {
+        "1.csv": f"{BOM}{header}\na,,,,,,3\nb\na,,,,,,3.0\n{',' * 40}\n",
+        "2 again.csv": f"{header.replace('url', 'z').replace('price', 'Price')},z\nb\nc\n",
+        "3.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content, encoding="utf-8")
+    assert check_folder(spark, str(tmp_path), "raw").collect() == [
+        ("1.csv", 29, None, None, 4, 3, 1),
+        ("2 again.csv", 30, "price, url", "Price, z", 2, 2, 1),
+        ("3.csv", 0, ", ".join(sorted(LISTING.names)), None, 0, 0, 0),
+    ]
+
+
 def test_a_folder_is_imported_once_and_in_file_order(spark, tmp_path):
     folder = tmp_path / "delivery"
     folder.mkdir()
@@ -94,3 +133,17 @@ def test_an_extract_survives_the_round_trip_and_a_rerun_replaces_it(spark, tmp_p
     expected = [row.asDict() for row in listings.select("seq", *DATABASE_EXTRACT.names).collect()]
     assert len(read_extract(spark, DATABASE_EXTRACT, path).columns) == 50
     assert_same_rows(read_extract_in_order(spark, DATABASE_EXTRACT, path), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_every_exported_file_is_marked_and_a_failed_rerun_changes_nothing(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, "lone\rreturn", "\n", f"{BOM}x", None]
+    raw = raw_listings(spark, *({"listing_id": text, "url": text, "price": 0.1 + 0.2} for text in texts))
+    folder = export_listings(raw, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        export_listings(raw.withColumn("url", F.raise_error("stopped").cast("string")), str(tmp_path))
+
+    assert Parts(spark, str(tmp_path / EXPORT)).newest() == folder
+    contents = [path.read_bytes().decode() for path in Path(folder).glob("*.csv")]
+    assert len(contents) > 1 and all(content.startswith(f"{BOM}listing_id,source,") for content in contents)
+    assert sorted(read_extract_in_order(spark, LISTING, folder).collect()) == raw.collect()

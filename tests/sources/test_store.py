@@ -19,7 +19,7 @@ def with_ids(spark, *ids):
 
 
 def parts(store):
-    return sorted(path.name for path in Path(store.path).iterdir())
+    return sorted(path.name for path in Path(store.path).glob("[0-9]*"))
 
 
 def test_a_missing_store_is_empty_and_an_empty_batch_writes_nothing(spark, store):
@@ -38,15 +38,33 @@ def test_appended_rows_follow_the_stored_ones_in_their_own_order(spark, store):
     assert store.has_batch("second")
 
 
-def test_a_store_starts_as_its_base_table_without_copying_it(spark, tmp_path):
-    store = ListingStore(spark, str(tmp_path), base=with_ids(spark, "a", "a", None))
+def test_a_linked_table_is_part_of_the_store_without_being_copied(spark, store, tmp_path):
+    with_ids(spark, "a", "a", None).write.parquet(str(tmp_path / "table"))
+    store.link(str(tmp_path / "table"))
     assert column(store.append_unseen(with_ids(spark, None, "b")), "seq") == [4]
-    assert column(store.read(), "listing_id") == ["a", "a", None, "b"]
-    assert spark.read.parquet(f"{store.path}/*").count() == 1
-    store.merge(with_ids(spark, "c", "b"))
+    assert spark.read.parquet(f"{store.path}/0*").count() == 1
+
+    reopened = ListingStore(spark, store.path)
+    assert column(reopened.read(), "listing_id") == ["a", "a", None, "b"]
+    reopened.merge(with_ids(spark, "c", "b"))
     assert column(store.read(), "listing_id") == ["a", None, "b", "c"]
 
 
+def test_the_keys_follow_every_write_and_come_from_one_small_table(spark, store):
+    store.replace(raw_listings(spark, {"listing_id": "a", "url": "/flat-IDtoken.html"}))
+    assert store.keys().collect() == [("a", "site_a", "token", "import")]
+    for name in "bcd":
+        store.append_unseen(with_ids(spark, name, "a"))
+    ListingStore(spark, store.path).append(with_ids(spark, "e"))
+    keys = store.keys()
+    assert column(keys, "listing_id", "listing_id") == list("abcde")
+    [segment] = Path(store.path, "_keys").iterdir()
+    assert all(str(segment) in path for path in keys.inputFiles())
+
+    store.replace(with_ids(spark, "z"))
+    assert column(store.keys(), "listing_id", "listing_id") == ["z"]
+
+
 def test_a_batch_is_brought_to_the_canonical_columns(spark, store):
     columns = "seq int, rooms string, price double, url string, extra string"
     batch = spark.createDataFrame([(1, "3", math.nan, "", "x")], columns)

@@ -5,7 +5,7 @@ import pytest
 from flatlake.session import run_together
 from flatlake.sources import filesystem
 from flatlake.sources.scratch import materialize, scratch_scope, shared_folder
-from flatlake.sources.tables import Target, to_vocabulary
+from flatlake.sources.tables import MAX_TERMS_SETTING, Target, to_vocabulary
 
 TERMS = "term_id long, list_name string, match_kind string, term string, maps_to string"
 
@@ -17,6 +17,13 @@ def test_terms_are_ordered_by_id_and_their_number_is_checked(spark):
         to_vocabulary(terms, max_terms=1)
 
 
+def test_a_session_setting_changes_the_limit_on_terms(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_TERMS_SETTING, 2)
+    with pytest.raises(ValueError, match="more than 2 terms"):
+        to_vocabulary(session.createDataFrame([(n, "a", "equals", "x", None) for n in range(3)], TERMS))
+
+
 def test_a_target_never_prints_its_options():
     # The password is made up for the test.
     assert "swordfish" not in repr(Target(format="jdbc", options={"password": "swordfish"}))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flatlake.functions.words import Term, Vocabulary, WordList
 from flatlake.schema import CLEAN_LISTING, DETAIL_PAGE, FLAGS, RAW_LISTING
 
 DAY = datetime.date(2026, 5, 2)
@@ -56,6 +57,13 @@ def detail_pages(spark: SparkSession, source: str, *pages: str | Mapping) -> Dat
     return frame(spark, DETAIL_PAGE, ({"page_id": n, **plain, **page} for n, page in enumerate(given, 1)))
 
 
+def made_up_vocabulary(**lists: Mapping[str, str | None]) -> Vocabulary:
+    """Word lists whose terms match whole texts."""
+    return Vocabulary(
+        {name: WordList(tuple(Term(*pair, substring=False) for pair in terms.items())) for name, terms in lists.items()}
+    )
+
+
 def check_cases(spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind="string"):
     """Check that a column function turns each key of ``cases`` into its value."""
     inputs = spark.createDataFrame([(value,) for value in cases], f"value {kind}")

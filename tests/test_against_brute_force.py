@@ -10,7 +10,7 @@ from flatlake.plans.intake import queries as intake_queries
 from flatlake.plans.pages import queries as page_queries
 from flatlake.plans.refresh import refresh_pages_to_warehouse
 from flatlake.schema import ANALYSIS_EXTRACT, LISTING
-from flatlake.streaming.queries import stream_ingest_pages
+from flatlake.streaming.queries import scheduled_collection_runs, stream_ingest_pages
 from tests.brute_force import collection, csv_files
 from tests.brute_force.pages import SiteAPage, SiteBPage, Words, expected_rows
 from tests.support import assert_same_rows, run_sql, table_rows
@@ -89,6 +89,12 @@ def test_page_stream(spark, data_dir, detail, stored, words):
     assert_same_rows(stream_ingest_pages(spark, data_dir), expected)
 
 
+def test_scheduled_collection(spark, data_dir, search, detail, stored):
+    expected = list(collection.crawl_counts(search, detail, stored))
+    assert sum(row["added"] > 0 for row in expected) > 1
+    assert_same_rows(scheduled_collection_runs(spark, data_dir), expected)
+
+
 def test_refresh(spark, data_dir, search, detail, stored, words, tmp_path):
     last_seq = max(row["seq"] for row in stored)
     collected = [
@@ -130,3 +136,24 @@ def test_overlong_file_records(spark, data_dir):
     ]
     assert expected
     assert_same_rows(intake_queries.overlong_file_records(spark, data_dir).select("file_id", "record_no"), expected)
+
+
+def test_delivery_checklist(spark, data_dir):
+    seen, expected = set(), []
+    for file in sorted(table_rows(data_dir, "listing_files"), key=lambda file: file["file_id"]):
+        content, is_extract = file.pop("content"), file["kind"] == "extract"
+        schema = ANALYSIS_EXTRACT if is_extract else LISTING
+        header = next(csv_files.lines_of(content, is_extract), [])
+        rows = [row for _, row in csv_files.records(content, schema, is_extract)]
+        kept = [tuple(row.values()) for row in rows if row]
+        findings = {
+            "header_columns": len(header),
+            "missing_columns": ", ".join(sorted({*schema.names} - {*header})) or None,
+            "unknown_columns": ", ".join(sorted({*header} - {*schema.names})) or None,
+            "records": len(rows),
+            "kept_records": len(kept),
+            "duplicate_records": len(kept) - len({*kept} - seen),
+        }
+        seen.update(kept)
+        expected.append(file | findings)
+    assert_same_rows(intake_queries.delivery_checklist(spark, data_dir), expected)

@@ -43,12 +43,15 @@ def test_a_query_never_replaces_an_existing_folder(small, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_the_store_survives_export_and_import_as_csv(spark, small, tmp_path):
+def test_the_store_survives_export_and_import_as_csv(spark, small, tmp_path, capsys):
     first, files, second = tmp_path / "first", tmp_path / "csv", tmp_path / "second"
     for _ in range(2):
         run("import-table", f"{small}/raw_listings.parquet", first, "--batch", "start")
     run("export-csv", first, files)
-    run("import-csv", files / "raw_listings", second, "--batch", "start", "--rejects", tmp_path / "rejects")
+    exported = capsys.readouterr().out.strip()
+    run("check-csv", exported, "--output", tmp_path / "checklist.parquet")
+    assert {row["missing_columns"] for row in table_rows(tmp_path, "checklist")} == {None}
+    run("import-csv", exported, second, "--batch", "start", "--rejects", tmp_path / "rejects")
 
     original = sorted(table_rows(small, "raw_listings"), key=lambda row: row["seq"])
     expected = [tuple(None if row[name] == "" else row[name] for name in LISTING.names) for row in original]
@@ -58,7 +61,7 @@ def test_the_store_survives_export_and_import_as_csv(spark, small, tmp_path):
 def test_from_raw_listings_through_the_csv_extract_to_a_warehouse(spark, small, tmp_path):
     run("clean", small, tmp_path, "--current-year", 2030)
     run("build-warehouse", tmp_path / "database_extract", tmp_path, "--csv")
-    facts = table_rows(tmp_path, "listing_fact")
+    facts = table_rows(tmp_path / "warehouse/00000001", "listing_fact")
     assert len(facts) == sum(row["listing_id"] is not None for row in table_rows(tmp_path, "listing_extract"))
     assert {row["build_year"] + row["age"] for row in facts if row["age"] is not None} == {2030}
 
@@ -87,12 +90,14 @@ def test_commands_that_share_an_output_folder_replace_only_their_own_tables(smal
     extract = f"{small}/listing_extract.parquet"
     run("clean-basic", small, tmp_path)
     run("tag-table", small, tmp_path)
+    run("check-dictionary", small, tmp_path)
     run("load-locations", extract, "--path", tmp_path / "location_dim.parquet")
     locations = table_rows(tmp_path, "location_dim")
     run("merge-warehouse", extract, tmp_path)
     run("check-warehouse", tmp_path)
     assert table_rows(tmp_path, "location_dim") == locations
-    assert all(table_rows(tmp_path, name) for name in ("listings", "report", "tag_flags", "listing_fact"))
+    names = ("listings", "report", "tag_flags/00000001/columns-0", "dictionary_violations", "listing_fact")
+    assert all(table_rows(tmp_path, name) for name in names)
 
 
 def test_a_stream_runs_once_unless_it_is_given_a_schedule():

@@ -1,5 +1,6 @@
 import datetime
 import itertools
+import threading
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -7,21 +8,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flatlake.schema import RAW_LISTING
+from flatlake.schema import RAW_LISTING, SEARCH_PAGE
+from flatlake.sources.parts import Parts
 from flatlake.sources.store import ListingStore
-from flatlake.sources.tables import Target
 from flatlake.streaming import jobs
 from flatlake.streaming.runner import Feed
-from tests.support import DAY, column, detail_pages, raw_listings
+from tests.support import DAY, column, detail_pages, frame, raw_listings
 
 
-class CrashingTarget(Target):
-    """A table whose job dies after the write, before the stream has recorded the batch."""
+def crash_after(action):
+    """An action whose job dies once it is done, before the stream has recorded the batch."""
 
-    def write(self, rows, mode):
-        super().write(rows, mode)
+    def crashing(*arguments):
+        action(*arguments)
         raise InterruptedError
 
+    return crashing
+
 
 @pytest.fixture
 def feed(tmp_path):
@@ -58,38 +61,101 @@ def test_pages_are_skipped_by_url_and_a_failed_fetch_blocks_nothing(spark, vocab
     assert column(store.read(), "batch_seq") == [1, 11, 15, 16]
 
 
-def test_a_refused_first_row_blocks_later_ones_across_a_crash(spark, vocabulary, feed, deliver, tmp_path):
-    clean, refused = Target(str(tmp_path / "clean")), Target(str(tmp_path / "refused"))
+def test_crawls_are_counted_once_across_crashes(spark, vocabulary, feed, deliver, tmp_path, monkeypatch):
+    def url(token, slug="flat"):
+        return f"https://site-a.example/d/obyavlenie/{slug}-ID{token}.html"
+
+    def crawl(run_id, *urls):
+        html = "".join(f'<a href="{link}">' for link in urls)
+        return {"page_id": run_id, "run_id": run_id, "page_no": 1, "source": "site_a", "http_status": 200, "html": html}
+
+    # Made-up crawls. Listing "b" was fetched only under an address that the third crawl is the first to link to.
+    fetched = detail_pages(spark, "site_a", *({"url": link, "html": ""} for link in (url("a"), url("b", "moved"))))
+    store, crawls = ListingStore(spark, str(tmp_path / "store")), jobs.table_of_crawls(spark, str(tmp_path / "crawls"))
+    store.replace(raw_listings(spark, {"listing_id": "old"}))
+    deliver(frame(spark, SEARCH_PAGE, [crawl(1, url("old"), url("a"), url("a", "too"), url("b")), crawl(2, url("a"))]))
+    for table in (crawls, store):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(table, "append", crash_after(table.append))
+            jobs.collect_arriving_crawls(feed, lambda: fetched, vocabulary, store, crawls)
+    deliver(frame(spark, SEARCH_PAGE, [crawl(3, url("a"), url("b", "moved")), crawl(4)]))
+    jobs.collect_arriving_crawls(feed, lambda: fetched, vocabulary, store, crawls)
+
+    assert column(store.read(), "listing_id") == ["old", "a", "b"]
+    assert sorted(crawls.read().collect()) == [
+        (1, 3, 1, 1, 1, 2),
+        (2, 1, 1, 0, 0, 2),
+        (3, 2, 1, 1, 0, 3),
+        (4, 0, 0, 0, 0, 3),
+    ]
+
+
+def test_a_refused_first_row_blocks_later_ones_across_a_crash(spark, vocabulary, feed, deliver, tmp_path, monkeypatch):
+    clean, refused = (jobs.table_of_listings(spark, str(tmp_path / name)) for name in ("clean", "refused"))
     deliver(raw_listings(spark, {"listing_id": "a", "price": None}, {"listing_id": None, "rooms": None}, {}))
-    with pytest.raises(StreamingQueryException):
-        jobs.clean_arriving_listings(spark, feed, vocabulary, CrashingTarget(clean.path), refused)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(clean, "append", crash_after(clean.append))
+        jobs.clean_arriving_listings(spark, feed, vocabulary, clean, refused)
     deliver(raw_listings(spark, *({"seq": seq, "listing_id": name} for seq, name in enumerate(["a", None, "b"], 4))))
     jobs.clean_arriving_listings(spark, feed, vocabulary, clean, refused)
-    assert column(spark.read.parquet(clean.path), "seq") == [3, 6]
+    assert column(clean.read(), "seq") == [3, 6]
 
 
-def test_a_late_row_counts_under_its_own_day_across_a_crash(spark, vocabulary, feed, deliver, tmp_path):
-    figures = Target(str(tmp_path / "figures"))
+def test_a_late_row_counts_under_its_own_day_across_a_crash(spark, vocabulary, feed, deliver, tmp_path, monkeypatch):
+    figures = Parts(spark, str(tmp_path / "figures"))
     much_later = DAY + datetime.timedelta(days=400)
     deliver(raw_listings(spark, {"price": 20_000.0}, {"date_scraped": much_later}, {"region": None}))
-    with pytest.raises(StreamingQueryException):
-        jobs.track_region_market(spark, feed, vocabulary, CrashingTarget(figures.path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(figures, "write", crash_after(figures.write))
+        jobs.track_region_market(spark, feed, vocabulary, figures)
+    opened_earlier = spark.read.parquet(figures.newest())
     deliver(raw_listings(spark, {"price": 40_000.0}))
     jobs.track_region_market(spark, feed, vocabulary, figures)
-    assert sorted(spark.read.parquet(figures.path).collect()) == [
+    assert column(opened_earlier, "listings", "date_scraped") == [1, 1]
+    assert sorted(spark.read.parquet(figures.newest()).collect()) == [
         (DAY, "North", "Sale", 2, 30_000.0),
         (much_later, "North", "Sale", 1, 50_000.0),
     ]
 
 
-def test_the_daily_figures_keep_few_state_stores_in_a_wide_session(spark, vocabulary, feed, deliver, settings):
+@pytest.mark.parametrize(("chosen", "stores"), [({}, 16), ({"state_partitions": 20}, 20)])
+def test_the_daily_figures_keep_their_own_number_of_state_stores(
+    spark, vocabulary, feed, deliver, settings, tmp_path, chosen, stores
+):
     settings({"spark.sql.shuffle.partitions": "5000"})
     deliver(raw_listings(spark, {}))
-    jobs.track_region_market(spark, feed, vocabulary, Target(format="noop"))
-    assert len(list(Path(feed.checkpoint).glob("state/0/[0-9]*"))) == 16
+    jobs.track_region_market(spark, feed, vocabulary, Parts(spark, str(tmp_path / "figures")), **chosen)
+    assert len(list(Path(feed.checkpoint).glob("state/0/[0-9]*"))) == stores
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
+def test_a_scheduled_stream_logs_a_failure_and_tries_the_batch_again(spark, feed, deliver, caplog):
+    scheduled, attempts = replace(feed, interval="1 hour", retry_seconds=0.1), []
+
+    def handle(batch):
+        attempts.append(batch.count())
+        if len(attempts) < 3:
+            raise ConnectionError
+        scheduled.stop.set()
+
+    deliver(raw_listings(spark, {}, {}))
+    scheduled.run(scheduled.read(spark, RAW_LISTING), handle)
+    assert attempts == [2, 2, 2]
+    assert caplog.text.count("a batch failed") == 2
+
+
+def test_a_stop_request_ends_the_wait_for_a_retry(spark, feed, deliver):
+    scheduled = replace(feed, interval="1 hour", retry_seconds=3_600)
+
+    def handle(_batch):
+        threading.Timer(2, scheduled.stop.set).start()
+        raise ConnectionError
+
+    deliver(raw_listings(spark, {}))
+    scheduled.run(scheduled.read(spark, RAW_LISTING), handle)
+    assert not spark.streams.active
+
+
 def test_a_stop_request_lets_the_current_batch_finish(spark, feed, deliver):
     scheduled = replace(feed, interval="1 hour")
     handled = []
