@@ -1,26 +1,58 @@
 """Scoring texts against counts that no task could hold.
 
 A block of documents finds each token's state in the tree, asks the shards once for every distinct pair of state
-and token, and adds up the answers per document.
+and token, and adds up the answers per document. A shard of common words is asked by every block, so it is copied
+until each copy has about as much to answer as any other shard.
 """
 
-import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import offsets_of
+from flatlake.llm.arrays import as_lists, offsets_of, ragged_range
 from flatlake.llm.language_model.training import SuffixTreeModel
 from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, Tokens, shard_of
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, address_of, by_address, pack, unpack
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Post, address_of, by_address, decompress
 
 _RESULTS = "n_tokens long, n_known long, base_score double, score double"
 _QUESTIONS = pa.schema({"symbol": pa.uint64(), "node": pa.int32()})
 _ANSWERS = pa.schema({"count": pa.int64(), "probability": pa.float64()})
 
+# A copy of a shard answers for no more than the tokens of this many blocks.
+_BLOCKS_PER_COPY = 2
+
+
+class ShardCopies(NamedTuple):
+    """The copies of shard ``i`` have the addresses from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    offsets: np.ndarray
+
+    @classmethod
+    def serving(cls, blocks: int, model: SuffixTreeModel) -> "ShardCopies":
+        """Go by each shard's share of the training tokens. That makes at most one more copy for every two blocks."""
+        stored, shares = model.counts.select("shard", "tokens").toArrow(), np.zeros(model.shards)
+        shares[stored["shard"].to_numpy()] = stored["tokens"].to_numpy() / max(model.train_tokens, 1)
+        return cls(offsets_of(np.ceil(np.maximum(shares, 1 / model.shards) * blocks / _BLOCKS_PER_COPY)))
+
+    def addresses(self, symbols: np.ndarray, block: int) -> np.ndarray:
+        """Where a block asks about each symbol."""
+        shards = shard_of(symbols, len(self.offsets) - 1)
+        return self.offsets[shards] + block % (self.offsets[shards + 1] - self.offsets[shards])
+
+    def of(self, counts: DataFrame) -> DataFrame:
+        """Each stored shard at every ``address`` of its own."""
+
+        @F.arrow_udf("array<int>")
+        def addresses(shards: pa.Array) -> pa.Array:
+            firsts, ends = self.offsets[shards.to_numpy()], self.offsets[shards.to_numpy() + 1]
+            return as_lists(ragged_range(firsts, ends - firsts).astype(np.int32), ends - firsts)
+
+        return counts.withColumn("address", F.explode_outer(addresses("shard")))
+
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add each text's log10 probability as ``score``, every token being predicted from its longest retained context.
@@ -32,20 +64,14 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     repeated ids are scored like others. An empty table gives no rows, and input columns with the names of the
     results are replaced.
     """
-    blocks, tree, shards = Blocks(docs, _RESULTS, block_bytes), model.tree, model.shards
-
-    # A shard is copied when the corpus is larger than the one it was sized for, so its questions stay bounded.
-    copies = max(math.floor(blocks.count / shards + 0.5), 1)
-    addresses = shards * copies
-    every_copy = F.explode(F.sequence("address", F.lit(addresses - 1), F.lit(shards)))
-
-    questions = blocks.send(partial(_ask, tree, shards, copies))
-    answers = (
-        by_address(questions, addresses)
-        .cogroup(by_address(model.counts.withColumn("address", every_copy), addresses))
-        .applyInArrow(lambda key, asked, stored: _answer(tree, key[0].as_py(), asked, stored), PARCELS)
-    )
-    return blocks.finish(answers, partial(_add_up, tree))
+    blocks, tree = Blocks(docs, _RESULTS, block_bytes), model.tree
+    copies = ShardCopies.serving(blocks.count, model)
+    out, back = Post(int(copies.offsets[-1]), _QUESTIONS), Post(blocks.count, _ANSWERS)
+
+    questions = out.deliver(blocks.send(partial(_ask, tree, copies, out)))
+    both = questions.cogroup(by_address(copies.of(model.counts), out.addresses))
+    answers = both.applyInArrow(lambda asked, stored: _answer(tree, out, back, asked, stored), PARCELS)
+    return blocks.finish(back.deliver(answers), partial(_add_up, tree, back))
 
 
 def _pairs(tree: ContextTree, block: pa.Table) -> tuple[Tokens, np.ndarray]:
@@ -53,21 +79,24 @@ def _pairs(tree: ContextTree, block: pa.Table) -> tuple[Tokens, np.ndarray]:
     return tokens, tree.pair(tokens.ids, tree.states(tokens))
 
 
-def _ask(tree: ContextTree, shards: int, copies: int, block: pa.Table) -> pa.Table:
+def _ask(tree: ContextTree, copies: ShardCopies, out: Post, block: pa.Table) -> pa.Table:
     (tokens, pairs), own = _pairs(tree, block), address_of(block)
     ids, nodes = np.divmod(np.unique(pairs, return_counts=True)[0], len(tree))
-    addresses = shard_of(tokens.symbols, shards)[ids] + shards * (own % copies)
-    return pack(pa.table([tokens.symbols[ids], nodes], schema=_QUESTIONS), addresses, own)
+    addresses = copies.addresses(tokens.symbols, own)[ids]
+    return out.pack(pa.table([tokens.symbols[ids], nodes], schema=_QUESTIONS), addresses, own)
 
 
-def _answer(tree: ContextTree, address: int, asked: pa.Table, stored: pa.Table) -> pa.Table:
-    shard, (questions, senders) = CountShard(tree, unpack(stored, COUNTS)[0]), unpack(asked, _QUESTIONS)
+def _answer(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
+    if not len(asked):
+        return asked
+    counts = pa.Table.from_batches([decompress(one, COUNTS) for one in stored["counts"]], COUNTS)
+    shard, (questions, senders) = CountShard(tree, counts), out.unpack(asked, _QUESTIONS)
     ids = shard.ids(questions["symbol"])
     columns = [shard.counts(ids, ROOT), shard.probabilities(ids, questions["node"].to_numpy())]
-    return pack(pa.table(columns, schema=_ANSWERS), senders, address)
+    return back.pack(pa.table(columns, schema=_ANSWERS), senders, address_of(asked))
 
 
-def _add_up(tree: ContextTree, block: pa.Table, received: pa.Table) -> pa.Table:
+def _add_up(tree: ContextTree, back: Post, block: pa.Table, received: pa.Table) -> pa.Table:
     tokens, pairs = _pairs(tree, block)
     coded = pa.array(pairs).dictionary_encode()
     asked_as = np.empty(len(coded.dictionary), np.int32)
@@ -77,7 +106,7 @@ def _add_up(tree: ContextTree, block: pa.Table, received: pa.Table) -> pa.Table:
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[answer_of_token], firsts)
 
-    answers, _ = unpack(received, _ANSWERS)
+    answers, _ = back.unpack(received, _ANSWERS)
     counts = answers["count"].to_numpy()
     return pa.table(
         {

@@ -3,21 +3,25 @@
 1. The contexts that precede at least a share ``min_share`` of all tokens are candidates. There can be no more than
    ``1 / min_share`` of each length, so the tree itself fits in every task.
 2. Every symbol is counted after every candidate. These counts grow with the corpus and stay in a sharded table.
-   Tasks add up their own counts first, so the commonest word sends no more than one record per context and block.
+   Counts are added up in each block and again wherever they meet on the way, so the commonest word floods no shard.
 3. From short to long, a candidate is retained if its smoothed distribution diverges enough from its parent's.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatlake.llm.arrays import offsets_of, slices_of_about
 from flatlake.llm.language_model.tree import COUNTS, ROOT, ROOT_HASH, ContextTree, CountShard, Tokens, shard_of
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, address_of, by_address, pack, unpack
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, compress, decompress
 from flatlake.llm.texts import ROW_BYTES, text_slices
 from flatlake.sources.scratch import materialize
 
@@ -25,11 +29,15 @@ from flatlake.sources.scratch import materialize
 SMOOTHING_WEIGHTS = 4.0 ** -np.arange(20)
 
 _BYTES_PER_TOKEN = 6
+_PARCEL_BYTES_AT_ONCE = 2**23
+
+# A stored shard: its compressed counts, and how many training tokens its symbols make up.
+_SHARDS = "shard int, tokens long, counts binary"
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree of contexts, and the stored parcels of their next-symbol counts, one for each of ``shards``."""
+    """A tree of contexts, and their stored next-symbol counts, a row for each of ``shards`` that has some."""
 
     tree: ContextTree
     counts: DataFrame
@@ -64,8 +72,10 @@ def fit_suffix_tree(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(tree.totals[ROOT] * _BYTES_PER_TOKEN / block_bytes), cores)
 
-    partial_counts = texts.mapInArrow(lambda rows: _count_followers(tree, shards, _blocks(rows, block_bytes)), PARCELS)
-    counts = materialize(by_address(partial_counts, shards).applyInArrow(_add_up, PARCELS), "next-symbol-counts")
+    post = Post(shards, COUNTS)
+    partial_counts = texts.mapInArrow(lambda rows: _count_followers(tree, post, _blocks(rows, block_bytes)), PARCELS)
+    delivered = post.deliver(partial_counts, combine=partial(_add_up, post))
+    counts = materialize(delivered.applyInArrow(lambda got: _as_shard(post, got), _SHARDS), "next-symbol-counts")
     return SuffixTreeModel(_retain(_with_totals(tree, counts), counts, min_share, min_divergence), counts, shards)
 
 
@@ -120,26 +130,36 @@ def _frequent_contexts(blocks: Iterator[Tokens], max_depth: int, share: float) -
             places, hashes = places[grows][frequent[codes]], longer[frequent[codes]]
 
 
-def _count_followers(tree: ContextTree, shards: int, blocks: Iterator[Tokens]) -> Iterator[pa.RecordBatch]:
+def _count_followers(tree: ContextTree, post: Post, blocks: Iterator[Tokens]) -> Iterator[pa.RecordBatch]:
     for tokens in blocks:
         seen = np.concatenate([tree.pair(tokens.ids[places], nodes) for places, nodes in tree.walk(tokens)])
         pairs, counts = np.unique(seen, return_counts=True)
         ids, nodes = np.divmod(pairs, len(tree))
         records = pa.table([tokens.symbols[ids], nodes, counts], schema=COUNTS)
-        yield from pack(records, shard_of(tokens.symbols, shards)[ids], sender=0).to_batches()
+        shards = shard_of(tokens.symbols, post.addresses)[ids]
+        yield from post.pack(records, shards, TaskContext.get().partitionId()).to_batches()
+
+
+def _add_up(post: Post, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """One count for each symbol and node in some parcels, which are opened a few at a time, and its shard."""
+    sums = COUNTS.empty_table()
+    for some in slices_of_about(offsets_of(pc.binary_length(parcels["payload"]).to_numpy()), _PARCEL_BYTES_AT_ONCE):
+        records = pa.concat_tables([sums, post.unpack(parcels[some], COUNTS)[0]])
+        grouped = records.group_by(["symbol", "node"], use_threads=False)
+        sums = grouped.aggregate([("count", "sum")]).rename_columns(COUNTS.names)
+    return sums, shard_of(sums["symbol"].to_numpy(), post.addresses)
 
 
-def _add_up(received: pa.Table) -> pa.Table:
-    records, _ = unpack(received, COUNTS)
-    sums = records.group_by(["symbol", "node"], use_threads=False).aggregate([("count", "sum")])
-    counts = sums.rename_columns(COUNTS.names).sort_by([("symbol", "ascending"), ("node", "ascending")])
-    return pack(counts, np.full(len(counts), address_of(received)), sender=0)
+def _as_shard(post: Post, parcels: pa.Table) -> pa.Table:
+    counts = _add_up(post, parcels)[0].sort_by([("symbol", "ascending"), ("node", "ascending")])
+    tokens = counts["count"].to_numpy()[counts["node"].to_numpy() == ROOT].sum()
+    return pa.table({"shard": parcels["address"][:1], "tokens": [tokens], "counts": [compress(counts)]})
 
 
 def _stored_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
-        for row in range(len(batch)):
-            yield unpack(pa.Table.from_batches([batch.slice(row, 1)]), COUNTS)[0]
+        for stored in batch["counts"]:
+            yield pa.table(decompress(stored, COUNTS))
 
 
 def _with_totals(tree: ContextTree, counts: DataFrame) -> ContextTree:

@@ -17,11 +17,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from flatlake.llm.arrays import mix, ragged_range
 from flatlake.llm.near_copies.components import LINKS, spanning_stars
-from flatlake.llm.parcels import PARCELS, by_address, pack, unpack
+from flatlake.llm.parcels import PARCELS, Post
 
 # A task needs about 60 bytes for each. Larger tasks make fewer and fuller parcels.
 TASK_VARIANTS = 2**21
@@ -59,22 +60,22 @@ def link_fingerprints(distinct: DataFrame, ball: Ball, task_variants: int = TASK
     Variants are dealt evenly however dense the fingerprints lie, as none has more origins than there are masks.
     """
     cores = distinct.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(distinct.count() * ball.mean_variants / task_variants), cores)
-    origins = distinct.select("fingerprint").repartition(shards, "fingerprint")
-    variants = origins.mapInArrow(partial(_emit, ball, shards), PARCELS)
-    return by_address(variants, shards).applyInArrow(lambda got: _collide(ball, got), LINKS)
+    post = Post(max(math.ceil(distinct.count() * ball.mean_variants / task_variants), cores), _VARIANTS)
+    origins = distinct.select("fingerprint").repartition(post.addresses, "fingerprint")
+    variants = origins.mapInArrow(partial(_emit, ball, post), PARCELS)
+    return post.deliver(variants).applyInArrow(lambda got: _collide(ball, post.unpack(got, _VARIANTS)[0]), LINKS)
 
 
-def _emit(ball: Ball, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _emit(ball: Ball, post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fingerprints = pa.chunked_array([batch["fingerprint"] for batch in batches], pa.int64()).to_numpy()
     origins, masks = ball.around(fingerprints.view(np.uint64))
-    addresses = (mix(origins ^ ball.masks[masks]) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    yield from pack(pa.table([origins, masks], schema=_VARIANTS), addresses, sender=0).to_batches()
+    shards = (mix(origins ^ ball.masks[masks]) % np.uint64(post.addresses)).astype(np.min_scalar_type(post.addresses))
+    variants = pa.table([origins, masks], schema=_VARIANTS)
+    yield from post.pack(variants, shards, TaskContext.get().partitionId()).to_batches()
 
 
-def _collide(ball: Ball, received: pa.Table) -> pa.Table:
+def _collide(ball: Ball, records: pa.Table) -> pa.Table:
     """Pair the origins of a variant with just one of them that has it inside its ball, and is so near to all."""
-    records, _ = unpack(received, _VARIANTS)
     origins, masks = records["origin"].to_numpy(), records["mask"].to_numpy()
     variants, inner = origins ^ ball.masks[masks], masks < ball.inner
     hubs = pc.index_in(variants, pa.array(variants[inner])).fill_null(-1).to_numpy()

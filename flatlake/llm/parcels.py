@@ -10,7 +10,7 @@ give the operators as large a ``block_bytes`` as the executors allow.
 
 import math
 from collections.abc import Callable
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,37 +19,96 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.llm.arrays import begins_run
+from flatlake.llm.arrays import begins_run, offsets_of, ragged_range
 from flatlake.llm.texts import ROW_BYTES
 
 BLOCK_BYTES = 12 * 2**20
 
-PARCELS = "address int, sender int, payload binary"
-_PARCELS = pa.schema({"address": pa.int32(), "sender": pa.int32(), "payload": pa.binary()})
+# A block's records are cut into no more parcels than this.
+FAN_OUT = 5_000
+
+PARCELS = "address int, kind int, labels binary, payload binary"
+_PARCELS = pa.schema({"address": pa.int32(), "kind": pa.int32(), "labels": pa.binary(), "payload": pa.binary()})
+
+# A parcel's records lie in runs, each from one sender for one address.
+_LABEL = np.dtype([("address", "<i4"), ("sender", "<i4"), ("records", "<i4")])
 
 # With more addresses than this, a task takes several in turn.
 _MAX_TASKS = 100_000
 
+# Merges the records of some parcels, and gives the address of each record that remains.
+Combiner = Callable[[pa.Table], tuple[pa.Table, np.ndarray]]
 
-def pack(records: pa.Table, addresses: np.ndarray, sender: int) -> pa.Table:
-    """One parcel per address, with its records in their present order."""
-    order = np.argsort(addresses, kind="stable")
-    firsts = np.flatnonzero(begins_run(addresses[order]))
-    compressor, whole = zstandard.ZstdCompressor(level=1), records.combine_chunks()
-    payloads = [
-        compressor.compress(whole.take(order[first:end]).to_batches()[0].serialize())
-        for first, end in pairwise([*firsts, len(order)])
-    ]
-    return pa.table([addresses[order[firsts]], [sender] * len(payloads), payloads], schema=_PARCELS)
 
+class Post:
+    """Carries records with one of the schemas in ``kinds`` from numbered senders to numbered addresses.
+
+    If every block wrote to every address, parcels would get emptier as the corpus grows. So with more addresses than
+    ``FAN_OUT``, a parcel holds the records for a whole range of them, and one more shuffle sorts those out. A range
+    has as many relays as addresses, so a relay gets about what an address does. One such step serves 300 TB of text.
+    """
 
-def unpack(parcels: pa.Table, schema: pa.Schema) -> tuple[pa.Table, np.ndarray]:
-    """The records in some parcels, in the order of their senders, and the sender of each."""
-    senders, decompressor = parcels["sender"].to_numpy(), zstandard.ZstdDecompressor()
-    order = np.argsort(senders, kind="stable")
-    payloads = (parcels["payload"][index].as_buffer() for index in order)
-    batches = [pa.ipc.read_record_batch(pa.py_buffer(decompressor.decompress(one)), schema) for one in payloads]
-    return pa.Table.from_batches(batches, schema), np.repeat(senders[order], [len(batch) for batch in batches])
+    def __init__(self, addresses: int, *kinds: pa.Schema):
+        self.addresses, self._kinds = addresses, kinds
+        steps = next(steps for steps in count(1) if FAN_OUT**steps >= addresses)
+        self._ranges = [math.ceil(addresses ** (1 / steps)) ** left for left in reversed(range(steps))]
+
+    def pack(self, records: pa.Table, addresses: np.ndarray, sender: int) -> pa.Table:
+        """The parcels that take each record to its address. Those for one address keep their order."""
+        return self._parcels(records, *_labelled(addresses, sender), self._ranges[0])
+
+    def deliver(self, parcels: DataFrame, combine: Combiner | None = None) -> GroupedData:
+        """Group parcels by the address of their records. Where senders don't matter, relays can ``combine`` them."""
+        for width, next_width in pairwise(self._ranges):
+            relays = by_address(parcels, math.ceil(self.addresses / width) * width)
+            parcels = relays.applyInArrow(self._relay(next_width, combine), PARCELS)
+        return by_address(parcels, self.addresses)
+
+    def unpack(self, parcels: pa.Table, kind: pa.Schema) -> tuple[pa.Table, np.ndarray]:
+        """The records of one kind in some parcels, in the order of their senders, and the sender of each."""
+        records, order, labels = self._opened(parcels, kind, "sender")
+        return records.take(order), np.repeat(labels["sender"], labels["records"])
+
+    def _relay(self, width: int, combine: Combiner | None) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            return pa.concat_tables(self._parcels(*self._opened(parcels, one, "address"), width) for one in self._kinds)
+
+        def merge(parcels: pa.Table) -> pa.Table:
+            records, addresses = combine(parcels)
+            return self._parcels(records, *_labelled(addresses, address_of(parcels)), width)
+
+        return merge if combine else pass_on
+
+    def _parcels(self, records: pa.Table, order: np.ndarray, labels: np.ndarray, width: int) -> pa.Table:
+        """One parcel per range of ``width`` addresses. The sender's number decides which relay there gets it."""
+        stops = labels["address"] // width * width + labels["sender"] % width
+        firsts, offsets = np.flatnonzero(begins_run(stops)), offsets_of(labels["records"])
+        whole, bounds = records.combine_chunks(), list(pairwise([*firsts, len(labels)]))
+        columns = [
+            stops[firsts],
+            [self._kinds.index(records.schema)] * len(bounds),
+            [labels[first:end].tobytes() for first, end in bounds],
+            [compress(whole.take(order[offsets[first] : offsets[end]])) for first, end in bounds],
+        ]
+        return pa.table(columns, schema=_PARCELS)
+
+    def _opened(self, parcels: pa.Table, kind: pa.Schema, by: str) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The records of one kind, and both them and their labels ordered ``by`` sender or address."""
+        own = np.flatnonzero(parcels["kind"].to_numpy() == self._kinds.index(kind))
+        records = pa.Table.from_batches([decompress(parcels["payload"][index], kind) for index in own], kind)
+        labels = np.frombuffer(b"".join(parcels["labels"].take(own).to_pylist()), _LABEL)
+        runs = np.argsort(labels[by], kind="stable")
+        return records, ragged_range(offsets_of(labels["records"])[runs], labels["records"][runs]), labels[runs]
+
+
+def compress(records: pa.Table) -> bytes:
+    """One or more records as a single value."""
+    return zstandard.compress(records.combine_chunks().to_batches()[0].serialize(), level=1)
+
+
+def decompress(payload: pa.BinaryScalar, schema: pa.Schema) -> pa.RecordBatch:
+    """The records that ``compress`` was given."""
+    return pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(payload.as_buffer())), schema)
 
 
 def address_of(group: pa.Table) -> int:
@@ -85,12 +144,12 @@ class Blocks:
         """The parcels that ``visit`` makes of each block."""
         return by_address(self._rows, self.count).applyInArrow(lambda block: visit(_in_order(block)), PARCELS)
 
-    def receive(self, parcels: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
-        """The rows that ``visit`` makes of each block and the parcels addressed to it."""
-        both = by_address(self._rows, self.count).cogroup(by_address(parcels, self.count))
+    def receive(self, delivered: GroupedData, visit: Callable[[pa.Table, pa.Table], pa.Table], schema) -> DataFrame:
+        """The rows that ``visit`` makes of each block and the parcels delivered to it."""
+        both = by_address(self._rows, self.count).cogroup(delivered)
         return both.applyInArrow(lambda block, received: visit(_in_order(block), received), schema)
 
-    def finish(self, parcels: DataFrame, visit: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
+    def finish(self, delivered: GroupedData, visit: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
         """The corpus with the result columns, which ``visit`` computes for each row of a block."""
 
         def extended(block: pa.Table, received: pa.Table) -> pa.Table:
@@ -98,7 +157,17 @@ class Blocks:
             return pa.table([*rows.columns, *results.columns], [*rows.column_names, *results.column_names])
 
         schema = StructType([*self._fields, *self._results])
-        return self.receive(parcels, extended, schema).toDF(*self._names, *self._results.names)
+        return self.receive(delivered, extended, schema).toDF(*self._names, *self._results.names)
+
+
+def _labelled(addresses: np.ndarray, sender: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of one sender's records by address, and the label of each run in that order."""
+    order = np.argsort(addresses, kind="stable")
+    firsts = np.flatnonzero(begins_run(addresses[order]))
+    labels = np.empty(len(firsts), _LABEL)
+    labels["address"], labels["sender"] = addresses[order[firsts]], sender
+    labels["records"] = np.diff(firsts, append=len(order))
+    return order, labels
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.arrays import as_lists, begins_run, offsets_of, slices_of_about
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, address_of, by_address, pack, unpack
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Post, address_of
 from flatlake.llm.repeats.fragments import SPANS, Fragmenter, shard_of
 from flatlake.llm.texts import Bytes
 
@@ -57,12 +57,13 @@ def find_repeats(
         raise ValueError("min_length must be from 1 to 10,000 bytes")
     blocks = Blocks(docs, _RESULTS, block_bytes)
     cutter = Fragmenter(min_length, shards=blocks.count)
+    post = Post(blocks.count, _ANCHOR_COUNTS, _STANDINGS, cutter.schema, SPANS)
 
-    counts = blocks.send(partial(_count_anchors, cutter))
-    standings = by_address(counts, cutter.shards).applyInArrow(lambda got: _judge_anchors(got, crowd), PARCELS)
-    fragments = blocks.receive(standings, partial(_send_fragments, cutter), f"{PARCELS}, settled boolean")
-    spans = by_address(fragments, cutter.shards).applyInArrow(lambda got: _match_shard(cutter, got), PARCELS)
-    return blocks.finish(spans, partial(_cut_out, whole_characters))
+    counts = post.deliver(blocks.send(partial(_count_anchors, cutter, post)))
+    standings = post.deliver(counts.applyInArrow(lambda got: _judge_anchors(crowd, post, got), PARCELS))
+    fragments = post.deliver(blocks.receive(standings, partial(_send_fragments, cutter, post), PARCELS))
+    spans = post.deliver(fragments.applyInArrow(lambda got: _match_shard(cutter, post, got), PARCELS))
+    return blocks.finish(spans, partial(_cut_out, whole_characters, post))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -85,25 +86,25 @@ def _texts(block: pa.Table) -> Bytes:
     return Bytes.of(block["text"].combine_chunks())
 
 
-def _count_anchors(cutter: Fragmenter, block: pa.Table) -> pa.Table:
+def _count_anchors(cutter: Fragmenter, post: Post, block: pa.Table) -> pa.Table:
     anchors, counts = np.unique(cutter.runs(_texts(block)).anchors, return_counts=True)
     records = pa.table([anchors.astype(np.uint32), counts], schema=_ANCHOR_COUNTS)
-    return pack(records, shard_of(anchors), address_of(block))
+    return post.pack(records, shard_of(anchors), address_of(block))
 
 
-def _judge_anchors(received: pa.Table, crowd: int) -> pa.Table:
+def _judge_anchors(crowd: int, post: Post, received: pa.Table) -> pa.Table:
     """Tell each block, in the order it asked in, how its anchors stand in the whole corpus."""
-    records, senders = unpack(received, _ANCHOR_COUNTS)
+    records, senders = post.unpack(received, _ANCHOR_COUNTS)
     keys = records["key"].combine_chunks().dictionary_encode().indices.to_numpy()
     totals = np.bincount(keys, records["count"].to_numpy())[keys]
-    return pack(pa.table([totals > 1, totals >= crowd], schema=_STANDINGS), senders, address_of(received))
+    return post.pack(pa.table([totals > 1, totals >= crowd], schema=_STANDINGS), senders, address_of(received))
 
 
-def _send_fragments(cutter: Fragmenter, block: pa.Table, received: pa.Table) -> pa.Table:
+def _send_fragments(cutter: Fragmenter, post: Post, block: pa.Table, received: pa.Table) -> pa.Table:
     """The block's open fragments for the shards, and the spans that it has settled, addressed to itself."""
     texts, own = _texts(block), address_of(block)
     doc_ids = block["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
-    runs, (standings, _) = cutter.runs(texts), unpack(received, _STANDINGS)
+    runs, (standings, _) = cutter.runs(texts), post.unpack(received, _STANDINGS)
     order = np.argsort(runs.anchors)
     new_anchor = begins_run(runs.anchors[order])
     crowded_anchors = runs.anchors[order[new_anchor][standings["crowded"].to_numpy()]]
@@ -116,14 +117,10 @@ def _send_fragments(cutter: Fragmenter, block: pa.Table, received: pa.Table) ->
         crowded = np.isin(some["anchor"].to_numpy(), crowded_anchors)
         singles, single_spans = _settle(cutter, cutter.single_windows(some.filter(crowded)))
         some = pa.concat_tables([some.filter(~crowded), singles])
-        outgoing.append(_marked(pack(some, shard_of(some["anchor"].to_numpy()), own), settled=False))
+        outgoing.append(post.pack(some, shard_of(some["anchor"].to_numpy()), own))
         settled += [spans, single_spans]
     spans = pa.concat_tables(settled)
-    return pa.concat_tables([*outgoing, _marked(pack(spans, np.full(len(spans), own), own), settled=True)])
-
-
-def _marked(parcels: pa.Table, settled: bool) -> pa.Table:
-    return parcels.append_column("settled", pa.repeat(settled, len(parcels)))
+    return pa.concat_tables([*outgoing, post.pack(spans, np.full(len(spans), own), own)])
 
 
 def _settle(cutter: Fragmenter, fragments: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -140,11 +137,9 @@ def _settle(cutter: Fragmenter, fragments: pa.Table) -> tuple[pa.Table, pa.Table
     return fragments.filter(~done), cutter.spans(fragments.filter(done), matched[done])[0]
 
 
-def _match_shard(cutter: Fragmenter, received: pa.Table) -> pa.Table:
+def _match_shard(cutter: Fragmenter, post: Post, received: pa.Table) -> pa.Table:
     """Send every block the spans that this shard finds in it, a few whole anchors to each suffix array."""
-    settled = received["settled"].to_numpy()
-    fragments, senders = unpack(received.filter(~settled), cutter.schema)
-    fragments = fragments.combine_chunks()
+    fragments, senders = post.unpack(received, cutter.schema)
     anchors = fragments["anchor"].to_numpy()
     order = np.argsort(anchors)
     bounds = np.append(np.flatnonzero(begins_run(anchors[order])), len(order))
@@ -152,13 +147,12 @@ def _match_shard(cutter: Fragmenter, received: pa.Table) -> pa.Table:
     for some in slices_of_about(bounds, _FRAGMENTS_SORTED_AT_ONCE):
         rows = order[bounds[some.start] : bounds[some.stop]]
         matched[rows] = cutter.matches(fragments.take(rows))
-    spans, rows = cutter.spans(fragments, matched)
-    found = pack(spans, senders[rows], address_of(received))
-    return pa.concat_tables([found, received.filter(settled).select(found.column_names).cast(found.schema)])
+    (found, rows), (settled, settlers) = cutter.spans(fragments, matched), post.unpack(received, SPANS)
+    return post.pack(pa.concat_tables([found, settled]), np.append(senders[rows], settlers), address_of(received))
 
 
-def _cut_out(whole_characters: bool, block: pa.Table, received: pa.Table) -> pa.Table:
-    texts, (spans, _) = _texts(block), unpack(received, SPANS)
+def _cut_out(whole_characters: bool, post: Post, block: pa.Table, received: pa.Table) -> pa.Table:
+    texts, (spans, _) = _texts(block), post.unpack(received, SPANS)
     starts = spans["start"].to_numpy()
     starts, ends = np.sort(starts), np.sort(starts + spans["length"].to_numpy())
     if whole_characters:

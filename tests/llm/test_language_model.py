@@ -3,11 +3,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from flatlake.llm import sql
 from flatlake.llm.language_model import fit_suffix_tree, score_texts
+from flatlake.llm.language_model.scoring import ShardCopies
 from flatlake.llm.language_model.training import SMOOTHING_WEIGHTS
 from flatlake.llm.queries import language_model_scores
 from tests.llm.support import CORPUS, ODD_TEXTS, by_id, corpus, prose
@@ -78,6 +80,15 @@ def test_scores_match_a_plain_tree_however_the_work_is_split(spark, block_bytes)
     assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
 
 
+def test_a_word_that_is_half_of_all_tokens_is_answered_for_by_several_copies(spark, relayed):
+    texts = [" the ".join(prose(seed, 20).split()) for seed in range(100)]
+    options = {"max_depth": 1, "min_share": 0.01, "min_divergence": 0.02}
+    model = fit_suffix_tree(corpus(spark, texts), block_bytes=3_000, **options)
+    rows, plain = by_id(score_texts(corpus(spark, texts), model, 4_000)), PlainTree(texts, **options)
+    assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
+    assert np.diff(ShardCopies.serving(1_000, model).offsets).max() >= 235
+
+
 def test_only_contexts_that_tell_something_are_retained(spark):
     model = fit_suffix_tree(corpus(spark, [chain(1, 400_000)]), max_depth=3, min_share=0.001)
     retained = Counter(model.tree.depths[model.tree.weights > 0].tolist())

@@ -66,6 +66,12 @@ def test_links_connect_what_all_pairs_would(spark, distance):
     assert groups_of(links) == groups_of(near_pairs(distinct, distance))
 
 
+def test_no_link_is_lost_in_relays(spark, relayed):
+    chain = [2**bits - 1 for bits in range(0, 63, 3)]
+    table = spark.createDataFrame([(one,) for one in chain], "fingerprint long")
+    assert groups_of(link_fingerprints(table, Ball(3), task_variants=1_400).collect()) == {frozenset(chain)}
+
+
 def test_components_of_a_chain_a_star_and_a_clique(spark):
     links = [*pairwise(range(60)), *((-1, -n) for n in range(2, 900)), *combinations(range(100, 120), 2), (7, 7)]
     roots = dict(connected_components(spark.createDataFrame(links * 2, LINKS)).collect())

@@ -117,3 +117,8 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
 def test_the_texts_are_shuffled_once(spark, data_root):
     plan = executed_plan(repeated_passages(spark, str(data_root / "sf0.001")))
     assert plan.count("FileScan") == 1
+
+
+def test_relays_change_nothing(spark, relayed):
+    texts = [f"{prose(seed, 15)} {prose(seed % 7, 30)} {prose(0, 12)}" for seed in range(60)]
+    assert found(corpus(spark, texts), block_bytes=3_500, crowd=20) == brute_force(enumerate(texts))
