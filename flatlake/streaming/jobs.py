@@ -137,10 +137,11 @@ def track_region_market(
         .groupBy("date_scraped", "region", "listing_type")
         .agg(F.count("*").alias("listings"), F.avg("price_usd").alias("mean_price_usd"))
     )
+    from_earlier_runs = len(figures.complete())
 
     def publish(current: DataFrame) -> None:
         figures.write(current)
-        figures.discard(figures.complete()[:-_KEPT_VERSIONS])
+        figures.discard(figures.complete()[from_earlier_runs:-_KEPT_VERSIONS])
 
     with shuffle_partitions(spark, state_partitions):
         feed.run(daily, publish, output_mode="complete")
