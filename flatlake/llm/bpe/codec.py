@@ -23,8 +23,8 @@ ID_BYTES = 4
 _SLICE_BYTES = 4 * 2**20
 
 # A task forgets the chunks it has encoded once they take about this much memory.
-_REMEMBERED_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 160
+_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED = pa.schema({"chunk": pa.string(), "ids": pa.large_binary()})
 
 # A byte-level vocabulary spells these bytes as themselves, and the others as the code points from 256 on.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -99,23 +99,34 @@ class _Encoder:
         self._special_ids = {token["content"]: token["id"].to_bytes(ID_BYTES, "little") for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_within_words = self._splitter.is_one_word(pa.array(longest_first, pa.string())).any()
 
     def encode(self, slices: Iterator[pa.Array]) -> Iterator[Bytes]:
         """The binary ids of the texts in each slice. A chunk is encoded when it is first met."""
-        known, size = {}, 0
+        known = _REMEMBERED.empty_table()
         for texts in slices:
-            if size > _REMEMBERED_BYTES:
-                known, size = {}, 0
+            if known.nbytes > _REMEMBERED_BYTES:
+                known = _REMEMBERED.empty_table()
             chunks, first_chunks = cut_chunks(texts)
             coded = chunks.dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            new = [chunk for chunk in distinct if chunk not in known]
-            known.update(zip(new, self._encode_chunks(new)))
-            size += _BYTES_PER_ENTRY * len(new) + ID_BYTES * sum(map(len, new))
-            ids = Bytes.of(pa.array([known[chunk] for chunk in distinct], pa.large_binary()).take(coded.indices))
+            places = pc.index_in(known["chunk"], coded.dictionary)
+            met, met_ids = places.drop_null().to_numpy(), known["ids"].filter(places.is_valid()).combine_chunks()
+            new = np.delete(np.arange(len(coded.dictionary)), met)
+            new_chunks = coded.dictionary.take(new)
+            new_ids = self._encode_chunks(new_chunks)
+            known = pa.concat_tables([known, pa.table([new_chunks, new_ids], schema=_REMEMBERED)])
+            ids = Bytes.of(_put_in_place([met, new], [met_ids, new_ids]).take(coded.indices))
             yield Bytes(ids.data, ids.offsets[first_chunks])
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def _encode_chunks(self, chunks: pa.StringArray) -> pa.LargeBinaryArray:
+        """Most chunks are a single word. Only the others are taken apart one by one."""
+        single = self._splitter.is_one_word(chunks) & ~self._special_within_words
+        word_ids = self._encode_words(chunks.filter(single)).to_arrow().cast(pa.large_binary())
+        others = chunks.filter(~single).to_numpy(zero_copy_only=False).tolist()
+        other_ids = pa.array(self._encode_mixed(others), pa.large_binary())
+        return _put_in_place([np.flatnonzero(single), np.flatnonzero(~single)], [word_ids, other_ids])
+
+    def _encode_mixed(self, chunks: list[str]) -> list[bytes]:
         if not self._special.search("".join(chunks)):
             return self._encode_ordinary(chunks)
         parts = [self._special.split(chunk) for chunk in chunks]
@@ -128,12 +139,15 @@ class _Encoder:
         for chunk in chunks:
             found += self._splitter.words(chunk)
             first_words.append(len(found))
-        words = Bytes.of(pa.array(found, pa.string()))
+        ids = self._encode_words(pa.array(found, pa.string()))
+        return Bytes(ids.data, ids.offsets[first_words]).to_arrow().to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_words(self, found: pa.StringArray) -> Bytes:
+        words = Bytes.of(found)
         symbols, lasts = self._inner_symbols[words.data], words.offsets[1:] - 1
         symbols[lasts] = self._final_symbols[words.data[lasts]]
         tokens, counts = self._merges.apply(symbols, words.lengths)
-        ids = Bytes(tokens.astype("<u4").view(np.uint8), offsets_of(counts)[first_words] * ID_BYTES)
-        return ids.to_arrow().to_numpy(zero_copy_only=False).tolist()
+        return Bytes(tokens.astype("<u4").view(np.uint8), offsets_of(counts) * ID_BYTES)
 
 
 class _Decoder:
@@ -158,6 +172,11 @@ class _Decoder:
         return pc.binary_join(as_lists(self._tokens.take(ids[known]), counts), self._separator)
 
 
+def _put_in_place(places: list[np.ndarray], values: list[pa.Array]) -> pa.Array:
+    """One array from several, whose places in it together name each once."""
+    return pa.concat_arrays(values).take(np.argsort(np.concatenate(places), kind="stable"))
+
+
 def _byte_spellings() -> list[str]:
     spare = iter(range(256, 512))
     return [chr(byte if byte in _PRINTABLE_BYTES else next(spare)) for byte in range(256)]

@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -17,6 +18,9 @@ from flatlake.llm.texts import Bytes
 # The pattern that a byte-level pre-tokenizer has built in.
 _BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Latin or Russian letters after at most one space, which that pattern leaves together.
+_BYTE_LEVEL_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ſА-я]*\z"
+
 # Latin, Greek and Cyrillic end here. Beyond, engines with different versions of Unicode disagree on what a letter is.
 _SETTLED_CHARACTERS = chr(0x530)
 
@@ -59,6 +63,12 @@ class Splitter:
         if any(self.words(one + other) != self.words(one) + self.words(other) for one, other in pairwise(chunks)):
             raise ValueError("the tokenizer's words run on into white space or punctuation")
 
+    def is_one_word(self, chunks: pa.StringArray) -> np.ndarray:
+        """Whether each chunk is sure to be a single word as it stands. Those that are not may still be one."""
+        if self._normalizer is not None or self._pattern.pattern != _BYTE_LEVEL_PATTERN:
+            return np.zeros(len(chunks), bool)
+        return pc.match_substring_regex(chunks, _BYTE_LEVEL_WORD).to_numpy(zero_copy_only=False)
+
     def words(self, chunk: str) -> list[str]:
         """The chunk's words in order."""
         normal = chunk if self._normalizer is None else self._normalizer.normalize_str(chunk)
