@@ -60,7 +60,8 @@ def build_index(
 
     shard_count = max(_parts(count, chosen, part_bytes), rows.sparkSession.sparkContext.defaultParallelism)
     dealt = by_address(usable.withColumn("address", _part(shard_count)), shard_count)
-    return PermutationIndex(chosen, materialize(dealt.applyInArrow(inverted, f"{SHARD}, shard int"), "index"), shard_count)
+    shards = materialize(dealt.applyInArrow(inverted, f"{SHARD}, shard int"), "index")
+    return PermutationIndex(chosen, shards, shard_count)
 
 
 def search(

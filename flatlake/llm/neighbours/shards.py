@@ -96,7 +96,9 @@ class Shard:
         saved = 2 * np.bincount(members, depth - later_places, len(self.ids))
         return (depth * (depth + 1) - saved).astype(np.min_scalar_type(depth * (depth + 1)))
 
-    def rerank(self, query: np.ndarray, candidates: np.ndarray, count: int, first: int) -> tuple[np.ndarray, np.ndarray]:
+    def rerank(
+        self, query: np.ndarray, candidates: np.ndarray, count: int, first: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``count`` best rows among ranked candidates, and their exact cosines.
 
         No candidate is ruled out in advance. After the ``first`` ones, the number examined is doubled for as long as

@@ -33,7 +33,8 @@ def longest_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
         probes.select(key.alias("at"), F.lit(_LOOK).alias("step"), "probe"), allowMissingColumns=True
     )
     order = ["at", F.desc("step")]
-    ranges = materialize(events.repartitionByRange(*order, "probe").withColumn("range", F.spark_partition_id()), "sweep")
+    dealt = events.repartitionByRange(*order, "probe")
+    ranges = materialize(dealt.withColumn("range", F.spark_partition_id()), "sweep")
 
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
