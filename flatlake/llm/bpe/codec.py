@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import as_lists, offsets_of
+from flatlake.llm.arrays import as_lists, offsets_of, slices_of_about
 from flatlake.llm.bpe.merging import Merges
 from flatlake.llm.bpe.splitting import Splitter, cut_chunks
 from flatlake.llm.texts import Bytes, text_slices, valid_text
@@ -21,6 +21,7 @@ from flatlake.llm.texts import Bytes, text_slices, valid_text
 ID_BYTES = 4
 
 _SLICE_BYTES = 4 * 2**20
+_DECODED_AT_ONCE = 2**18
 
 # A task forgets the chunks it has encoded once they take about this much memory.
 _REMEMBERED_BYTES = 32 * 2**20
@@ -64,8 +65,10 @@ class BytePairCodec:
         decoder = self._decoder
 
         @F.arrow_udf("binary")
-        def decoded(lists: pa.Array) -> pa.Array:
-            return decoder.decode(lists)
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                for rows in slices_of_about(_list_offsets(lists), _DECODED_AT_ONCE):
+                    yield decoder.decode(lists[rows])
 
         return valid_text(decoded(ids))
 
@@ -167,11 +170,15 @@ class _Decoder:
     def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
         ids = lists.flatten().fill_null(-1).to_numpy().clip(-1, len(self._tokens) - 1)
         known = self._tokens.is_valid().to_numpy(zero_copy_only=False)[ids]
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        offsets = _list_offsets(lists)
         counts = np.diff(offsets - np.searchsorted(np.flatnonzero(~known), offsets))
         return pc.binary_join(as_lists(self._tokens.take(ids[known]), counts), self._separator)
 
 
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def _put_in_place(places: list[np.ndarray], values: list[pa.Array]) -> pa.Array:
     """One array from several, whose places in it together name each once."""
     return pa.concat_arrays(values).take(np.argsort(np.concatenate(places), kind="stable"))
