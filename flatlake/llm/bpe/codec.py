@@ -50,7 +50,7 @@ class BytePairCodec:
 
     def encode(self, text: Column | str) -> Column:
         """The array of token ids of each whole text, however long it or its words are. Null counts as empty."""
-        return self._encode_as(text, "array<int>", lambda ids: as_lists(ids.data.view("<i4"), ids.lengths // ID_BYTES))
+        return self._encode_as(text, "array<int>", _as_id_lists)
 
     def encode_binary(self, text: Column | str) -> Column:
         """The same ids as little-endian unsigned 32-bit numbers in one binary value, as trainers read them."""
@@ -72,6 +72,17 @@ class BytePairCodec:
 
         return valid_text(decoded(ids))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` from ``encode`` and their ``decoded`` text, from one Python worker and not two."""
+        decoder = self._decoder
+
+        def with_text(ids: Bytes) -> pa.StructArray:
+            lists = _as_id_lists(ids)
+            return pa.StructArray.from_arrays([lists, decoder.decode(lists)], ["ids", "decoded"])
+
+        both = self._encode_as(text, "struct<ids: array<int>, decoded: binary>", with_text)
+        return F.struct(both["ids"].alias("ids"), valid_text(both["decoded"]).alias("decoded"))
+
     def _encode_as(self, text: Column | str, kind: str, convert: Callable[[Bytes], pa.Array]) -> Column:
         encoder = self._encoder
 
@@ -175,6 +186,10 @@ class _Decoder:
         return pc.binary_join(as_lists(self._tokens.take(ids[known]), counts), self._separator)
 
 
+def _as_id_lists(ids: Bytes) -> pa.ListArray:
+    return as_lists(ids.data.view("<i4"), ids.lengths // ID_BYTES)
+
+
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 

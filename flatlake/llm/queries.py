@@ -98,12 +98,12 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of their ids and of the text that those decode to."""
     codec = BytePairCodec(tokenizer_path(WORD_TOKENIZER))
-    encoded = spread(_documents(spark, data_dir)).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    trips = spread(_documents(spark, data_dir)).select("doc_id", codec.round_trip("text").alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
