@@ -1,10 +1,12 @@
 """What the machines see of a text: how often each short run of bytes occurs in its words."""
 
+from functools import reduce
+from operator import iadd
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flatlake.llm.arrays import owners
 from flatlake.llm.texts import Bytes
 
 _BUCKET_BITS = 14
@@ -14,6 +16,7 @@ BUCKETS = 2**_BUCKET_BITS
 SLICE_BYTES = 2**16
 
 _LONGEST_RUN = 4
+_COUNTED_AT_ONCE = 2**17
 _SPACE = ord(" ")
 _WITHOUT_SIGNS = np.array([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8)
 
@@ -35,13 +38,22 @@ def profiles(texts: pa.Array) -> np.ndarray:
     data = _WITHOUT_SIGNS[padded.data]
     stays = (data != _SPACE) | (np.roll(data, 1) != _SPACE)
     stays[padded.offsets[:-1]] = True
-    data, docs = data[stays], owners(padded.lengths).astype(np.uint32)[stays]
-
-    cells, runs = [], np.zeros(len(data) + 1, np.uint32)
-    for length in range(1, _LONGEST_RUN + 1):
-        runs = runs[:-1] << np.uint32(8) | data[length - 1 :]
-        own = docs[: len(runs)]
-        buckets = runs * _MULTIPLIER >> np.uint32(32 - _BUCKET_BITS)
-        cells.append((own << np.uint32(_BUCKET_BITS) | buckets)[own == docs[length - 1 :]])
-    counts = np.bincount(np.concatenate(cells), minlength=len(texts) * BUCKETS).reshape(-1, BUCKETS)
-    return np.sqrt(np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32))
+    words = Bytes(data[stays], padded.offsets - np.searchsorted(np.flatnonzero(~stays), padded.offsets))
+
+    counts = reduce(iadd, (_count_runs(words, first) for first in range(0, len(words.data) + 1, _COUNTED_AT_ONCE)))
+    shares = np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32)
+    return np.sqrt(shares, out=shares)
+
+
+def _count_runs(words: Bytes, first: int) -> np.ndarray:
+    """Per text and bucket, the runs that start in one stretch of bytes. A long text takes many stretches."""
+    data = words.data[first : first + _COUNTED_AT_ONCE + _LONGEST_RUN - 1]
+    lengths = np.diff(words.offsets.clip(first, first + len(data)))
+    rows = np.repeat(np.arange(len(lengths), dtype=np.uint32) << np.uint32(_BUCKET_BITS), lengths)
+    cells, runs = [], np.zeros(min(len(data), _COUNTED_AT_ONCE), np.uint32)
+    for last in range(_LONGEST_RUN):
+        ends = slice(last, last + len(runs))
+        runs = runs[: len(data[ends])] << np.uint32(8) | data[ends]
+        own = rows[: len(runs)]
+        cells.append((own | runs * _MULTIPLIER >> np.uint32(32 - _BUCKET_BITS))[own == rows[ends]])
+    return np.bincount(np.concatenate(cells, dtype=np.intp), minlength=len(lengths) * BUCKETS).reshape(-1, BUCKETS)

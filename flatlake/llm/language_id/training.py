@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def _sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
         F.lit([language for language, _ in counts]).cast("array<string>"),
         F.lit([2 * size / count for _, count in counts]).cast("array<double>"),
     )
-    profile = map_texts("text", _sparse_profiles, "struct<buckets: array<int>, values: array<float>>", SLICE_BYTES)
+    profile = map_texts("text", _sparse_profiles, "struct<buckets: array<short>, values: array<float>>", SLICE_BYTES)
     return (
         labelled.withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
         .where(F.col("draw") < shares[F.col("lang")])
@@ -94,7 +95,7 @@ def _sparse_profiles(texts: pa.Array) -> pa.StructArray:
     dense = profiles(texts) * has_letter(texts)[:, None]
     rows, buckets = np.nonzero(dense)
     counts = np.bincount(rows, minlength=len(texts))
-    columns = [as_lists(buckets.astype(np.int32), counts), as_lists(dense[rows, buckets], counts)]
+    columns = [as_lists(buckets.astype(np.int16), counts), as_lists(dense[rows, buckets], counts)]
     return pa.StructArray.from_arrays(columns, ["buckets", "values"])
 
 
@@ -118,16 +119,16 @@ def _fit_machines(sample: DataFrame, contests: list[tuple[list[str], list[str]]]
     return weights
 
 
-def _fit_machine(cost: float, received: pa.Table) -> pa.Table:
+def _fit_machine(cost: float, examples: pa.Table) -> pa.Table:
     """Minimize the hinge loss by coordinate descent on its dual, after Hsieh and others (2008)."""
-    examples = received.sort_by([("lang", "ascending"), ("place", "ascending")])
+    order = pc.sort_indices(examples, [("lang", "ascending"), ("place", "ascending")]).to_numpy()
     signs = examples["sign"].to_pylist()
     buckets = [row.values.to_numpy() for row in examples["buckets"]]
     values = [row.values.to_numpy() for row in examples["values"]]
     weights, duals, shuffler = np.zeros(BUCKETS, np.float32), [0.0] * len(signs), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for row in shuffler.permutation(len(signs)).tolist():
+        for row in shuffler.permutation(order).tolist():
             margin = signs[row] * float(weights.take(buckets[row]) @ values[row])
             if step := min(max(duals[row] + 1 - margin, 0), cost) - duals[row]:
                 duals[row] += step
@@ -135,4 +136,4 @@ def _fit_machine(cost: float, received: pa.Table) -> pa.Table:
                 largest_step = max(largest_step, abs(step))
         if largest_step < _TOLERANCE:
             break
-    return pa.table({"address": [address_of(received)], "weights": [weights.tobytes()]})
+    return pa.table({"address": [address_of(examples)], "weights": [weights.tobytes()]})

@@ -1,13 +1,15 @@
 """Language identification, by its accuracy on held-out texts. The small corpora are in invented languages."""
 
+import re
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flatlake.llm import queries
-from flatlake.llm.language_id import fit_language_identifier, identify_languages, keep_identified
-from flatlake.llm.language_id.model import Tournament
-from tests.llm.support import by_id, corpus, prose, with_clashing_columns
+from flatlake.llm.language_id import fit_language_identifier, identify_languages, keep_identified, profiles
+from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 from tests.support import table_rows
 
 # The languages of a family differ in just two syllables.
@@ -36,6 +38,20 @@ def model(spark):
     return fit_language_identifier(docs, FAMILIES, sample_per_language=80)
 
 
+def plain_profile(text: str) -> np.ndarray:
+    words = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    runs = [words[start : start + size] for size in range(1, 5) for start in range(len(words) - size + 1)]
+    buckets = [int.from_bytes(run) * 2654435761 % 2**32 * profiles.BUCKETS // 2**32 for run in runs]
+    return np.sqrt(np.bincount(buckets, minlength=profiles.BUCKETS) / len(runs))
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 7, 2**17])
+def test_every_run_is_counted_once_wherever_a_stretch_ends(monkeypatch, stretch):
+    monkeypatch.setattr(profiles, "_COUNTED_AT_ONCE", stretch)
+    texts = [*((text or "").lower() for text in ODD_TEXTS), "Two,  WORDS!", prose(1, 30)]
+    assert np.allclose(profiles.profiles(pa.array(texts)), [plain_profile(text) for text in texts])
+
+
 def test_families_come_first_and_only_relatives_meet_one_against_one(model):
     assert model.families.names == ("lone", "north", "south")
     assert [(one.names, len(one.weights)) for one in model.members] == [
