@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatlake.catalogue import all_queries, describe_queries
 from flatlake.plans.cleaning.basic import run_basic_cleaning
-from flatlake.plans.cleaning.full import run_full_cleaning
+from flatlake.plans.cleaning.full import ANALYSIS_CSV, CLEAN_TABLE, DATABASE_CSV, current_extract, run_full_cleaning
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.plans.cleaning.tags import write_wide_tag_table
 from flatlake.plans.collection.jobs import collect_site_a, collect_site_b, read_fetched_pages
@@ -47,7 +47,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write in; only the tables that this command owns there are replaced"},
     "table": {"help": "Parquet table of raw listings with a unique seq"},
     "folder": {"help": "folder of CSV files"},
-    "extract": {"help": "the cleaned extract, as Parquet unless --csv is given"},
+    "extract": {"help": "an extract, or the output folder of clean for its newest; Parquet unless --csv is given"},
     "warehouse": {"help": "folder of the star schema"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "checkpoint": {"help": "folder in which the stream records its progress"},
@@ -165,15 +165,18 @@ def check_dictionary(spark: SparkSession, args: Namespace) -> None:
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
 def clean_basic(spark: SparkSession, args: Namespace) -> None:
-    """Run the short cleaning job and write its listings and its report."""
+    """Run the short cleaning job, publish its listings and its report, and print the listings' folder."""
     result = run_basic_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), args.output, _rules(args))
-    result.listings.write.mode("overwrite").parquet(f"{args.output}/listings.parquet")
+    versions = Parts(spark, f"{args.output}/listings")
+    versions.write(result.listings)
+    print(versions.newest())
 
 
 @_command("data_dir", "output", "--store", *_RULE_ARGUMENTS)
 def clean(spark: SparkSession, args: Namespace) -> None:
-    """Run the whole cleaning job and write the extracts."""
-    run_full_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), args.output, _rules(args))
+    """Run the whole cleaning job, publish the extracts and print their folder."""
+    result = run_full_cleaning(_raw(spark, args), read_vocabulary(spark, args.data_dir), args.output, _rules(args))
+    print(result.folder)
 
 
 @_command("data_dir", "output", "--store", "--rows")
@@ -186,9 +189,10 @@ def tag_table(spark: SparkSession, args: Namespace) -> None:
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the market report from an analysis extract."""
     if args.csv:
-        extract = materialize(parse_extract_files(read_csv_folder(spark, args.extract)).records, "extract")
+        files = read_csv_folder(spark, _extract_path(spark, args, ANALYSIS_CSV))
+        extract = materialize(parse_extract_files(files).records, "extract")
     else:
-        extract = spark.read.parquet(args.extract)
+        extract = spark.read.parquet(_extract_path(spark, args, CLEAN_TABLE))
     write_market_report(extract, args.output)
 
 
@@ -296,10 +300,14 @@ def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_table(spark, args.data_dir, "raw_listings")
 
 
+def _extract_path(spark: SparkSession, args: Namespace, name: str) -> str:
+    return current_extract(spark, args.extract, name) or args.extract
+
+
 def _database_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.csv:
-        return read_extract_in_order(spark, DATABASE_EXTRACT, args.extract)
-    return spark.read.parquet(args.extract)
+        return read_extract_in_order(spark, DATABASE_EXTRACT, _extract_path(spark, args, DATABASE_CSV))
+    return spark.read.parquet(_extract_path(spark, args, CLEAN_TABLE))
 
 
 def _feed(args: Namespace) -> Feed:

@@ -12,14 +12,15 @@ from flatlake.plans.cleaning.labels import with_standard_categories
 from flatlake.plans.cleaning.prices import price_usd
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.schema import RAW_LISTING, require_columns
+from flatlake.sources.parts import Parts
 
 log = logging.getLogger(__name__)
 
 _DROPPED_COLUMNS = ("living_area_m2", "kitchen_area_m2")
 _KEPT_COLUMNS = tuple(name for name in RAW_LISTING.names if name not in _DROPPED_COLUMNS)
 
-# The name of the report in its output folder, and the value under which it lists totals.
-REPORT_TABLE = "report.parquet"
+# The folder of the report's versions in an output folder, and the value under which it lists totals.
+REPORT_TABLE = "cleaning_report"
 _TOTAL = "all"
 
 
@@ -47,15 +48,14 @@ def clean_first_rows(
 def run_basic_cleaning(
     raw: DataFrame, vocabulary: Vocabulary, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> BasicCleaning:
-    """Keep each listing's first row if it is priced and has plausible rooms. Write the report and log its totals."""
+    """Keep each listing's first row if it is priced and has plausible rooms. Publish a report and log its totals."""
     require_columns(raw, RAW_LISTING.names, "the raw store")
-    path, lines = f"{output_dir}/{REPORT_TABLE}", _report(raw, vocabulary, rules)
-    lines.write.mode("overwrite").parquet(path)
-    report = raw.sparkSession.read.schema(lines.schema).parquet(path)
+    versions = Parts(raw.sparkSession, f"{output_dir}/{REPORT_TABLE}")
+    report = versions.write(_report(raw, vocabulary, rules))
     totals = dict(report.where(F.col("metric").isin(*_totals())).select("metric", "listings").collect())
     for metric in _totals():
         log.info("%s: %d", metric, totals.get(metric, 0))
-    log.info("the counts by housing type and rooms are in %s", path)
+    log.info("the counts by housing type and rooms are in %s", versions.newest())
     return BasicCleaning(clean_first_rows(keep_first(raw, ["listing_id"]), vocabulary, rules), report)
 
 

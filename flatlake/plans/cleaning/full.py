@@ -22,27 +22,32 @@ from flatlake.plans.cleaning.tags import with_tag_flags
 from flatlake.schema import ANALYSIS_EXTRACT, CLEAN_LISTING, DATABASE_EXTRACT, RAW_LISTING, require_columns
 from flatlake.session import run_together
 from flatlake.sources.extracts import write_extract
+from flatlake.sources.parts import Parts
 from flatlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# What the job writes under its output folder.
+# The folder of the job's versions in its output folder, and what each version holds.
+VERSIONS = "cleaned"
 CLEAN_TABLE = "listing_extract.parquet"
 ANALYSIS_CSV = "analysis_extract"
 DATABASE_CSV = "database_extract"
 
 
 class FullCleaning(NamedTuple):
-    """The cleaned listings as written, and how many rows each step removed."""
+    """The cleaned listings as written, how many rows each step removed, and the folder of this version."""
 
     listings: DataFrame
     rows_removed: dict[str, int]
+    folder: str
 
 
 def run_full_cleaning(
     raw: DataFrame, vocabulary: Vocabulary, output_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> FullCleaning:
-    """Clean the store and write the result as Parquet and as both CSV extracts, replacing earlier ones.
+    """Clean the store and publish the result as Parquet and as both CSV extracts.
+
+    The three take the place of earlier ones together, as a new version, so a failed run changes nothing.
 
     The store is scanned twice. The first pass shuffles no text and yields the report and the area limit;
     the second shuffles whole rows once, to deduplicate them, and writes them straight out.
@@ -52,23 +57,32 @@ def run_full_cleaning(
     funnel = measure_funnel(raw, vocabulary, rules)
 
     kept = keep_plausible_sizes(first_priced_rows(raw, vocabulary, rules), funnel.area_limit, rules)
-    _standardize(kept, vocabulary, rules).write.mode("overwrite").parquet(f"{output_dir}/{CLEAN_TABLE}")
-    listings = read_clean_table(spark, output_dir)
-
-    steps, *_ = run_together(
-        spark,
-        funnel.steps.collect,
-        lambda: write_extract(listings, ANALYSIS_EXTRACT, f"{output_dir}/{ANALYSIS_CSV}"),
-        lambda: write_extract(listings, DATABASE_EXTRACT, f"{output_dir}/{DATABASE_CSV}"),
-    )
+    with Parts(spark, f"{output_dir}/{VERSIONS}").adding() as folder:
+        _standardize(kept, vocabulary, rules).write.parquet(f"{folder}/{CLEAN_TABLE}")
+        listings = spark.read.schema(CLEAN_LISTING).parquet(f"{folder}/{CLEAN_TABLE}")
+        steps, *_ = run_together(
+            spark,
+            funnel.steps.collect,
+            lambda: write_extract(listings, ANALYSIS_EXTRACT, f"{folder}/{ANALYSIS_CSV}"),
+            lambda: write_extract(listings, DATABASE_EXTRACT, f"{folder}/{DATABASE_CSV}"),
+        )
     for step in steps:
         log.info("%s: removed %d of %d rows", step.step, step.rows_removed, step.rows_before)
-    return FullCleaning(listings, {step.step: step.rows_removed for step in steps})
+    return FullCleaning(listings, {step.step: step.rows_removed for step in steps}, folder)
+
+
+def current_extract(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    """The path of one of the three outputs in the newest version, if the job has published any in that folder."""
+    version = Parts(spark, f"{output_dir}/{VERSIONS}").newest()
+    return version and f"{version}/{name}"
 
 
 def read_clean_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The cleaned listings that the job left in its output folder."""
-    return spark.read.schema(CLEAN_LISTING).parquet(f"{output_dir}/{CLEAN_TABLE}")
+    """The cleaned listings that the job last published in its output folder."""
+    path = current_extract(spark, output_dir, CLEAN_TABLE)
+    if path is None:
+        raise FileNotFoundError(f"no cleaned listings were published in {output_dir}")
+    return spark.read.schema(CLEAN_LISTING).parquet(path)
 
 
 def surviving_rows(

@@ -47,14 +47,14 @@ def analysis_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis extract as an analyst gets it: written as CSV and read back, so empty text is null."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
-    return read_extract(spark, ANALYSIS_EXTRACT, f"{output_dir}/{full.ANALYSIS_CSV}")
+    return read_extract(spark, ANALYSIS_EXTRACT, full.current_extract(spark, output_dir, full.ANALYSIS_CSV))
 
 
 def database_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database extract as a loader gets it from CSV: multi-line descriptions whole, empty text as null."""
     output_dir = scratch_path(spark, "extracts")
     clean_listings_full(spark, data_dir, output_dir)
-    return read_extract(spark, DATABASE_EXTRACT, f"{output_dir}/{full.DATABASE_CSV}")
+    return read_extract(spark, DATABASE_EXTRACT, full.current_extract(spark, output_dir, full.DATABASE_CSV))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

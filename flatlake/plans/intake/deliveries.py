@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from flatlake.operators.ranking import lay_end_to_end
 from flatlake.schema import ANALYSIS_EXTRACT, LISTING
 from flatlake.sources.csv_files import CsvRecords, parse_csv_files, read_csv_folder
+from flatlake.sources.parts import Parts
 from flatlake.sources.store import ListingStore
 
 log = logging.getLogger(__name__)
@@ -27,9 +28,9 @@ PARSERS = {"raw": parse_listing_files, "extract": parse_extract_files}
 
 
 def set_overlong_aside(parsed: CsvRecords, rejects_dir: str, batch: str) -> DataFrame:
-    """Write a batch's overlong records with their file to ``overlong-<batch>.parquet``; return the good ones."""
+    """Publish the overlong records with their file as a new version of ``overlong-<batch>``; return the good ones."""
     stored = parsed.stored()
-    stored.overlong.write.mode("overwrite").parquet(f"{rejects_dir}/overlong-{batch}.parquet")
+    Parts(stored.rows.sparkSession, f"{rejects_dir}/overlong-{batch}").write(stored.overlong)
     return stored.records
 
 

@@ -7,9 +7,10 @@ from flatlake.functions.dates import parse_day_first
 from flatlake.plans.cleaning.prices import price_usd
 from flatlake.plans.cleaning.rules import DEFAULT_RULES, CleaningRules
 from flatlake.plans.profiling.columns import null_counts
+from flatlake.sources.parts import Parts
 
-# The name of the table of violations in its output folder.
-VIOLATIONS_TABLE = "dictionary_violations.parquet"
+# The folder of the violations' versions in an output folder.
+VIOLATIONS_TABLE = "dictionary_violations"
 
 # The dictionary: the form of an id, the values of categories and flags, and inclusive ranges, prices in dollars.
 _LISTING_ID = r"^[A-Za-z0-9]{5}\z"
@@ -41,10 +42,8 @@ def find_violations(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 
 def check_against_dictionary(raw: DataFrame, output_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Write the violations for review, replacing earlier ones, and count each column's null, valid and invalid cells."""
-    path = f"{output_dir}/{VIOLATIONS_TABLE}"
-    find_violations(raw, rules).write.mode("overwrite").parquet(path)
-    written = raw.sparkSession.read.parquet(path)
+    """Publish the violations for review as a new version, and count each column's null, valid and invalid cells."""
+    written = Parts(raw.sparkSession, f"{output_dir}/{VIOLATIONS_TABLE}").write(find_violations(raw, rules))
     invalid = written.groupBy("column_name").agg(F.count("*").alias("invalid"), F.min("seq").alias("first_invalid_seq"))
     return (
         null_counts(raw, list(_tests(rules)))

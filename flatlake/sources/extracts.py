@@ -30,8 +30,8 @@ _RECORDS_PER_FILE = 250_000
 
 
 def write_extract(listings: DataFrame, schema: StructType, path: str) -> None:
-    """Write the schema's columns as a folder of CSV files with headers, replacing an earlier extract."""
-    _writer(listings.select(*schema.names)).mode("overwrite").csv(path)
+    """Write the schema's columns as a new folder of CSV files with headers. It is an error if the path exists."""
+    _writer(listings.select(*schema.names)).csv(path)
 
 
 def export_listings(raw: DataFrame, output_dir: str) -> str:

@@ -9,7 +9,7 @@ from flatlake.schema import ANALYSIS_EXTRACT, MissingColumnsError
 from flatlake.sources.extracts import read_extract
 from flatlake.sources.parts import Parts
 from flatlake.sources.tables import read_table
-from tests.support import column, executed_plan, raw_listings, table_rows
+from tests.support import column, executed_plan, published_rows, raw_listings
 
 
 def with_values(spark, name, values):
@@ -139,7 +139,8 @@ def test_thousands_of_tags_all_get_their_flag(spark, tmp_path):
 def test_the_short_job_writes_its_whole_report_and_logs_the_totals(spark, vocabulary, tmp_path, caplog, rows):
     with caplog.at_level(logging.INFO, "flatlake"):
         basic.run_basic_cleaning(with_values(spark, "rooms", range(rows)), vocabulary, str(tmp_path))
-    assert sum(line["metric"] == "rooms before the filter" for line in table_rows(tmp_path, "report")) == rows
+    report = published_rows(tmp_path / basic.REPORT_TABLE)
+    assert sum(line["metric"] == "rooms before the filter" for line in report) == rows
     assert f"rows after deduplication: {rows}" in caplog.text and "rows without a price: 0" in caplog.text
     assert str(tmp_path / basic.REPORT_TABLE) in caplog.text
 
@@ -167,7 +168,31 @@ def test_only_the_whole_job_recovers_a_listing_whose_first_row_has_no_price(spar
     assert whole.listings.select("seq", "price_usd").collect() == [(2, 50_000.0)]
     removing = {step: rows for step, rows in whole.rows_removed.items() if rows}
     assert removing == {"distinct_rows": 1, "price_present": 1, "first_per_id": 1, "rooms": 1}
-    assert read_extract(spark, ANALYSIS_EXTRACT, str(tmp_path / full.ANALYSIS_CSV)).count() == 1
+    assert read_extract(spark, ANALYSIS_EXTRACT, f"{whole.folder}/{full.ANALYSIS_CSV}").count() == 1
+
+
+def test_a_rerun_replaces_all_extracts_together_or_none(spark, vocabulary, tmp_path, monkeypatch):
+    output = str(tmp_path)
+
+    def clean(listing_id):
+        return full.run_full_cleaning(raw_listings(spark, {"listing_id": listing_id}), vocabulary, output)
+
+    def current_ids():
+        paths = (full.current_extract(spark, output, name) for name in (full.ANALYSIS_CSV, full.DATABASE_CSV))
+        tables = [full.read_clean_table(spark, output), *(spark.read.csv(path, header=True) for path in paths)]
+        return [row.listing_id for table in tables for row in table.collect()]
+
+    def stop(*_):
+        raise InterruptedError
+
+    first = clean("old")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(full, "write_extract", stop)
+        clean("lost")
+    assert current_ids() == ["old"] * 3
+    clean("new")
+    assert current_ids() == ["new"] * 3
+    assert first.listings.first().listing_id == "old"
 
 
 def test_an_empty_store_has_a_whole_funnel(spark, vocabulary):

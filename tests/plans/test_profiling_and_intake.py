@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from flatlake.plans.intake.queries import append_listings
 from flatlake.plans.profiling import audits, cleaned, columns, dictionary, queries, spellings
 from flatlake.schema import LISTING
-from tests.support import assert_same_rows, made_up_vocabulary, raw_listings, table_rows
+from tests.support import assert_same_rows, made_up_vocabulary, published_rows, raw_listings, table_rows
 
 
 def test_distinct_estimates_are_close(spark, data_dir):
@@ -107,7 +107,7 @@ def test_the_dictionary_includes_its_limits_and_writes_values_as_stored(spark, t
     )
     counts = {row[0]: row[1:] for row in dictionary.check_against_dictionary(raw, str(tmp_path)).collect()}
     assert len(counts) == 21 and counts["price"] == (1, 1, 1, 2) and counts["rooms"] == (0, 3, 0, None)
-    assert sorted(spark.read.parquet(str(tmp_path / dictionary.VIOLATIONS_TABLE)).collect()) == [
+    assert sorted(tuple(row.values()) for row in published_rows(tmp_path / dictionary.VIOLATIONS_TABLE)) == [
         (2, "layout", ""),
         (2, "listing_id", "aB123\n"),
         (2, "price", "1000000.0"),

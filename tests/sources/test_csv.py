@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flatlake.plans.intake.checklist import check_folder
@@ -120,15 +121,16 @@ def test_a_folder_is_imported_once_and_in_file_order(spark, tmp_path):
     assert [import_listing_folder(str(folder), store, rejects, "monday") for _ in range(2)] == [3, 0]
     stored = [(row.listing_id, row.description, row.rooms) for row in store.read().orderBy("seq").collect()]
     assert stored == [("a", "две\nстроки", None), ("b", None, None), ("c", None, 3)]
-    overlong = spark.read.parquet(f"{rejects}/overlong-monday.parquet")
+    overlong = spark.read.parquet(Parts(spark, f"{rejects}/overlong-monday").newest())
     assert_same_rows(overlong, [{"file_name": "1.csv", "record_no": 2, "record": "x,y,z"}])
 
 
-def test_an_extract_survives_the_round_trip_and_a_rerun_replaces_it(spark, tmp_path):
+def test_an_extract_survives_the_round_trip_and_is_never_written_over(spark, tmp_path):
     path = str(tmp_path / "extract")
     listings = clean_listings(spark, *({"description": text, "price_usd": 1e21 / 3} for text in [*AWKWARD_TEXTS, None]))
-    write_extract(clean_listings(spark, {"listing_id": "old"}), DATABASE_EXTRACT, path)
     write_extract(listings, DATABASE_EXTRACT, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_extract(clean_listings(spark, {"listing_id": "other"}), DATABASE_EXTRACT, path)
 
     expected = [row.asDict() for row in listings.select("seq", *DATABASE_EXTRACT.names).collect()]
     assert len(read_extract(spark, DATABASE_EXTRACT, path).columns) == 50

@@ -75,6 +75,11 @@ def column(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def published_rows(folder) -> list[dict]:
+    """The rows of the newest complete version in a folder."""
+    return pq.read_table(max(folder.glob("*/_SUCCESS")).parent).to_pylist()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """A table of a data folder, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -6,7 +6,7 @@ from flatlake.cli import build_parser, main
 from flatlake.schema import LISTING
 from flatlake.sources.store import ListingStore
 from flatlake.streaming.runner import DEFAULT_INTERVAL
-from tests.support import column, table_rows
+from tests.support import column, published_rows, table_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -58,11 +58,12 @@ def test_the_store_survives_export_and_import_as_csv(spark, small, tmp_path, cap
     assert ListingStore(spark, str(second)).read().orderBy("seq").select(*LISTING.names).collect() == expected
 
 
-def test_from_raw_listings_through_the_csv_extract_to_a_warehouse(spark, small, tmp_path):
+def test_from_raw_listings_through_the_csv_extract_to_a_warehouse(spark, small, tmp_path, capsys):
     run("clean", small, tmp_path, "--current-year", 2030)
-    run("build-warehouse", tmp_path / "database_extract", tmp_path, "--csv")
+    cleaned = capsys.readouterr().out.strip()
+    run("build-warehouse", tmp_path, tmp_path, "--csv")
     facts = table_rows(tmp_path / "warehouse/00000001", "listing_fact")
-    assert len(facts) == sum(row["listing_id"] is not None for row in table_rows(tmp_path, "listing_extract"))
+    assert len(facts) == sum(row["listing_id"] is not None for row in table_rows(cleaned, "listing_extract"))
     assert {row["build_year"] + row["age"] for row in facts if row["age"] is not None} == {2030}
 
 
@@ -96,8 +97,8 @@ def test_commands_that_share_an_output_folder_replace_only_their_own_tables(smal
     run("merge-warehouse", extract, tmp_path)
     run("check-warehouse", tmp_path)
     assert table_rows(tmp_path, "location_dim") == locations
-    names = ("listings", "report", "tag_flags/00000001/columns-0", "dictionary_violations", "listing_fact")
-    assert all(table_rows(tmp_path, name) for name in names)
+    assert all(table_rows(tmp_path, name) for name in ("tag_flags/00000001/columns-0", "listing_fact"))
+    assert all(published_rows(tmp_path / name) for name in ("listings", "cleaning_report", "dictionary_violations"))
 
 
 def test_a_stream_runs_once_unless_it_is_given_a_schedule():
