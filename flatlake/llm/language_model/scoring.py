@@ -1,58 +1,26 @@
 """Scoring texts against counts that no task could hold.
 
-A block of documents finds each token's state in the tree, asks the shards once for every distinct pair of state
+A block of documents finds each token's state in the trunk, asks the shards once for every distinct pair of state
 and token, and adds up the answers per document. A shard of common words is asked by every block, so it is copied
-until each copy has about as much to answer as any other shard.
+until each copy has about as much to answer as any other shard. Where a token's context leaves the trunk, the
+shard of its branch is asked too, and tells what the longer contexts make of the trunk's probability.
 """
 
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import as_lists, offsets_of, ragged_range
-from flatlake.llm.language_model.training import SuffixTreeModel
-from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, Tokens, shard_of
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Post, address_of, by_address, decompress
+from flatlake.llm.arrays import offsets_of
+from flatlake.llm.language_model.branches import REFINEMENTS, Histories, refinements
+from flatlake.llm.language_model.model import QUESTIONS, ShardCopies, SuffixTreeModel, stored_records
+from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, Tokens
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Post, address_of, by_address
 
 _RESULTS = "n_tokens long, n_known long, base_score double, score double"
-_QUESTIONS = pa.schema({"symbol": pa.uint64(), "node": pa.int32()})
 _ANSWERS = pa.schema({"count": pa.int64(), "probability": pa.float64()})
 
-# A copy of a shard answers for no more than the tokens of this many blocks.
-_BLOCKS_PER_COPY = 2
-
-
-class ShardCopies(NamedTuple):
-    """The copies of shard ``i`` have the addresses from ``offsets[i]`` up to ``offsets[i + 1]``."""
-
-    offsets: np.ndarray
-
-    @classmethod
-    def serving(cls, blocks: int, model: SuffixTreeModel) -> "ShardCopies":
-        """Go by each shard's share of the training tokens. That makes at most one more copy for every two blocks."""
-        stored, shares = model.counts.select("shard", "tokens").toArrow(), np.zeros(model.shards)
-        shares[stored["shard"].to_numpy()] = stored["tokens"].to_numpy() / max(model.train_tokens, 1)
-        return cls(offsets_of(np.ceil(np.maximum(shares, 1 / model.shards) * blocks / _BLOCKS_PER_COPY)))
-
-    def addresses(self, symbols: np.ndarray, block: int) -> np.ndarray:
-        """Where a block asks about each symbol."""
-        shards = shard_of(symbols, len(self.offsets) - 1)
-        return self.offsets[shards] + block % (self.offsets[shards + 1] - self.offsets[shards])
-
-    def of(self, counts: DataFrame) -> DataFrame:
-        """Each stored shard at every ``address`` of its own."""
-
-        @F.arrow_udf("array<int>")
-        def addresses(shards: pa.Array) -> pa.Array:
-            firsts, ends = self.offsets[shards.to_numpy()], self.offsets[shards.to_numpy() + 1]
-            return as_lists(ragged_range(firsts, ends - firsts).astype(np.int32), ends - firsts)
-
-        return counts.withColumn("address", F.explode_outer(addresses("shard")))
-
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add each text's log10 probability as ``score``, every token being predicted from its longest retained context.
@@ -66,38 +34,48 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     """
     blocks, tree = Blocks(docs, _RESULTS, block_bytes), model.tree
     copies = ShardCopies.serving(blocks.count, model)
-    out, back = Post(int(copies.offsets[-1]), _QUESTIONS), Post(blocks.count, _ANSWERS)
+    out = Post(int(copies.offsets[-1]), QUESTIONS, Histories.schema(tree.max_depth))
+    back = Post(blocks.count, _ANSWERS, REFINEMENTS)
+    shards = model.counts.unionByName(model.branches, allowMissingColumns=True)
 
     questions = out.deliver(blocks.send(partial(_ask, tree, copies, out)))
-    both = questions.cogroup(by_address(copies.of(model.counts), out.addresses))
+    both = questions.cogroup(by_address(copies.of(shards), out.addresses))
     answers = both.applyInArrow(lambda asked, stored: _answer(tree, out, back, asked, stored), PARCELS)
     return blocks.finish(back.deliver(answers), partial(_add_up, tree, back))
 
 
-def _pairs(tree: ContextTree, block: pa.Table) -> tuple[Tokens, np.ndarray]:
+def _wanted(tree: ContextTree, block: pa.Table) -> tuple[Tokens, np.ndarray, Histories]:
     tokens = Tokens.of(block["text"].combine_chunks())
-    return tokens, tree.pair(tokens.ids, tree.states(tokens))
+    nodes = tree.deepest(tokens)
+    return tokens, tree.pair(tokens.ids, tree.states(nodes)), Histories.of(tree, tokens, nodes)
 
 
 def _ask(tree: ContextTree, copies: ShardCopies, out: Post, block: pa.Table) -> pa.Table:
-    (tokens, pairs), own = _pairs(tree, block), address_of(block)
+    (tokens, pairs, histories), own = _wanted(tree, block), address_of(block)
     ids, nodes = np.divmod(np.unique(pairs, return_counts=True)[0], len(tree))
     addresses = copies.addresses(tokens.symbols, own)[ids]
-    return out.pack(pa.table([tokens.symbols[ids], nodes], schema=_QUESTIONS), addresses, own)
+    to_trunk = out.pack(pa.table([tokens.symbols[ids], nodes], schema=QUESTIONS), addresses, own)
+    return pa.concat_tables([to_trunk, out.pack(histories.records, copies.addresses(histories.branches, own), own)])
 
 
 def _answer(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
     if not len(asked):
         return asked
-    counts = pa.Table.from_batches([decompress(one, COUNTS) for one in stored["counts"]], COUNTS)
-    shard, (questions, senders) = CountShard(tree, counts), out.unpack(asked, _QUESTIONS)
+    parcels = []
+    for kind, look_up in ((QUESTIONS, _trunk_answers), (Histories.schema(tree.max_depth), refinements)):
+        questions, senders = out.unpack(asked, kind)
+        parcels.append(back.pack(look_up(tree, stored, questions), senders, address_of(asked)))
+    return pa.concat_tables(parcels)
+
+
+def _trunk_answers(tree: ContextTree, stored: pa.Table, questions: pa.Table) -> pa.Table:
+    shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
     ids = shard.ids(questions["symbol"])
-    columns = [shard.counts(ids, ROOT), shard.probabilities(ids, questions["node"].to_numpy())]
-    return back.pack(pa.table(columns, schema=_ANSWERS), senders, address_of(asked))
+    return pa.table([shard.counts(ids, ROOT), shard.probabilities(ids, questions["node"].to_numpy())], schema=_ANSWERS)
 
 
 def _add_up(tree: ContextTree, back: Post, block: pa.Table, received: pa.Table) -> pa.Table:
-    tokens, pairs = _pairs(tree, block)
+    tokens, pairs, histories = _wanted(tree, block)
     coded = pa.array(pairs).dictionary_encode()
     asked_as = np.empty(len(coded.dictionary), np.int32)
     asked_as[np.argsort(coded.dictionary.to_numpy())] = np.arange(len(asked_as))
@@ -108,11 +86,14 @@ def _add_up(tree: ContextTree, back: Post, block: pa.Table, received: pa.Table)
 
     answers, _ = back.unpack(received, _ANSWERS)
     counts = answers["count"].to_numpy()
+    own, inherited = (column.to_numpy()[histories.rows] for column in back.unpack(received, REFINEMENTS)[0].columns)
+    probabilities = answers["probability"].to_numpy()[answer_of_token]
+    probabilities[histories.places] = own + inherited * probabilities[histories.places]
     return pa.table(
         {
             "n_tokens": tokens.counts,
             "n_known": per_text(np.minimum(counts, 1)),
             "base_score": per_text(np.log10((counts + 1) / (tree.totals[ROOT] + tree.vocabulary + 1))),
-            "score": per_text(np.log10(answers["probability"].to_numpy())),
+            "score": np.add.reduceat(np.log10(probabilities), firsts),
         }
     )

@@ -1,15 +1,18 @@
 """Learning a probabilistic suffix tree, after Ron, Singer and Tishby (1996).
 
-1. The contexts that precede at least a share ``min_share`` of all tokens are candidates. There can be no more than
-   ``1 / min_share`` of each length, so the tree itself fits in every task.
-2. Every symbol is counted after every candidate. These counts grow with the corpus and stay in a sharded table.
-   Counts are added up in each block and again wherever they meet on the way, so the commonest word floods no shard.
-3. From short to long, a candidate is retained if its smoothed distribution diverges enough from its parent's.
+Every context of the corpus is a candidate, however rare. From short to long, it is retained if its smoothed
+distribution diverges enough from its parent's. How often it occurs decides only where that is worked out:
+
+1. The contexts that precede a share ``trunk_share`` of all tokens are too common for one task each. They are few, and
+   form the trunk of the tree, which every task knows.
+2. Every symbol is counted after every context of the trunk, in a table that is sharded by symbol. Counts are added
+   up in each block and again wherever they meet on the way, so the commonest word floods no shard.
+3. All other contexts are counted, tested and stored in a table that is sharded by context (``branches``).
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -20,14 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.arrays import offsets_of, slices_of_about
-from flatlake.llm.language_model.tree import COUNTS, ROOT, ROOT_HASH, ContextTree, CountShard, Tokens, shard_of
+from flatlake.llm.language_model.branches import fit_branches
+from flatlake.llm.language_model.model import BRANCHES, SuffixTreeModel
+from flatlake.llm.language_model.tree import (
+    COUNTS,
+    ROOT,
+    ROOT_HASH,
+    SMOOTHING_WEIGHTS,
+    ContextTree,
+    CountShard,
+    Tokens,
+    shard_of,
+    token_blocks,
+)
 from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, compress, decompress
-from flatlake.llm.texts import ROW_BYTES, text_slices
 from flatlake.sources.scratch import materialize
 
-# The smoothing weights that a context chooses from: one of its own counts against its parent's whole distribution.
-SMOOTHING_WEIGHTS = 4.0 ** -np.arange(20)
-
 _BYTES_PER_TOKEN = 6
 _PARCEL_BYTES_AT_ONCE = 2**23
 
@@ -35,24 +46,10 @@ _PARCEL_BYTES_AT_ONCE = 2**23
 _SHARDS = "shard int, tokens long, counts binary"
 
 
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """A tree of contexts, and their stored next-symbol counts, a row for each of ``shards`` that has some."""
-
-    tree: ContextTree
-    counts: DataFrame
-    shards: int
-
-    @property
-    def train_tokens(self) -> int:
-        """How many tokens the model has learnt from."""
-        return int(self.tree.totals[ROOT])
-
-
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 4,
-    min_share: float = 1e-4,
+    trunk_share: float = 1e-4,
     min_divergence: float = 0.01,
     block_bytes: int = BLOCK_BYTES,
 ) -> SuffixTreeModel:
@@ -62,46 +59,37 @@ def fit_suffix_tree(
     per text. A context must diverge from its parent by ``min_divergence`` nats. The Kullback-Leibler divergence is
     estimated with each occurrence left out in turn, since on raw counts every rare context looks informative.
 
+    ``trunk_share`` and ``block_bytes`` divide the work and change no score. The trunk has at most ``2 / trunk_share``
+    contexts of each length, and a branch, which one task learns, less than that share of the tokens.
+
     A null or empty text is just its end, and a repeated row counts each time. Other columns are ignored. From an
     empty table comes a model to which everything is the one unknown symbol, with probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1 or min_divergence <= 0:
-        raise ValueError("max_depth must not be negative, min_share must be in (0, 1] and min_divergence above 0")
+    if max_depth < 0 or not 0 < trunk_share <= 1 or min_divergence <= 0:
+        raise ValueError("max_depth must not be negative, trunk_share must be in (0, 1] and min_divergence above 0")
     texts = docs.select(F.col("text").cast("string"))
-    tree = _candidate_tree(texts, max_depth, min_share, block_bytes)
+    tree = _trunk(texts, max_depth, trunk_share, block_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(tree.totals[ROOT] * _BYTES_PER_TOKEN / block_bytes), cores)
 
     post = Post(shards, COUNTS)
-    partial_counts = texts.mapInArrow(lambda rows: _count_followers(tree, post, _blocks(rows, block_bytes)), PARCELS)
-    delivered = post.deliver(partial_counts, combine=partial(_add_up, post))
+    counted = texts.mapInArrow(lambda rows: _count_followers(tree, post, token_blocks(rows, block_bytes)), PARCELS)
+    delivered = post.deliver(counted, combine=partial(_add_up, post))
     counts = materialize(delivered.applyInArrow(lambda got: _as_shard(post, got), _SHARDS), "next-symbol-counts")
-    return SuffixTreeModel(_retain(_with_totals(tree, counts), counts, min_share, min_divergence), counts, shards)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Tokens]:
-    """A task's texts in runs of about ``block_bytes``, however Spark has batched them."""
-    held, size = [], 0
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            held.append(texts)
-            size += texts.nbytes + ROW_BYTES * len(texts)
-            if size >= block_bytes:
-                yield Tokens.of(pa.concat_arrays(held))
-                held, size = [], 0
-    if held:
-        yield Tokens.of(pa.concat_arrays(held))
+    tree = _retain(_with_totals(tree, counts), counts, min_divergence)
+    trunk = SuffixTreeModel(tree, counts, docs.sparkSession.createDataFrame([], BRANCHES), shards)
+    return replace(trunk, branches=materialize(fit_branches(texts, trunk, min_divergence, block_bytes), "branches"))
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, block_bytes: int) -> ContextTree:
+def _trunk(texts: DataFrame, max_depth: int, trunk_share: float, block_bytes: int) -> ContextTree:
     """A tree that holds every frequent context, from one scan.
 
-    A block reports the contexts with half of ``min_share`` there. What goes unreported is less than that half of
-    the corpus, so the reports of a frequent context reach the other half. At most ``2 / min_share`` per depth do.
+    A block reports the contexts with half of ``trunk_share`` there. What goes unreported is less than that half of
+    the corpus, so the reports of a frequent context reach the other half. At most ``2 / trunk_share`` per depth do.
     """
-    half = min_share / 2
+    half = trunk_share / 2
     reports = texts.mapInArrow(
-        lambda rows: _frequent_contexts(_blocks(rows, block_bytes), max_depth, half),
+        lambda rows: _frequent_contexts(token_blocks(rows, block_bytes), max_depth, half),
         "depth long, context long, parent long, reported long",
     )
     sums = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("reported").alias("total")), "contexts")
@@ -110,7 +98,7 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_share: float, block_by
     depths, hashes, parents, totals = np.array(nodes, np.int64).T.copy()
     by_hash = np.argsort(hashes)
     parent_nodes = by_hash[np.searchsorted(hashes, parents, sorter=by_hash)]
-    return ContextTree(hashes.view(np.uint64), parent_nodes, depths, totals, weights=np.zeros(len(nodes)))
+    return ContextTree(hashes.view(np.uint64), parent_nodes, depths, totals, np.zeros(len(nodes)), max_depth)
 
 
 def _frequent_contexts(blocks: Iterator[Tokens], max_depth: int, share: float) -> Iterator[pa.RecordBatch]:
@@ -177,12 +165,11 @@ def _with_totals(tree: ContextTree, counts: DataFrame) -> ContextTree:
     return replace(tree, totals=totals, vocabulary=int(symbols[ROOT]))
 
 
-def _retain(tree: ContextTree, counts: DataFrame, min_share: float, min_divergence: float) -> ContextTree:
-    """Give each frequent context its best smoothing weight, if it diverges enough from its parent with that."""
-    frequent = tree.totals >= min_share * tree.totals[ROOT]
-    for depth in range(1, tree.depths[frequent].max() + 1):
+def _retain(tree: ContextTree, counts: DataFrame, min_divergence: float) -> ContextTree:
+    """Give each context of the trunk its best smoothing weight, if it diverges enough from its parent with that."""
+    for depth in range(1, tree.depths.max() + 1):
         weights = tree.weights.copy()
-        for node, (gain, weight) in _best_weights(tree, counts, frequent & (tree.depths == depth)).collect():
+        for node, (gain, weight) in _best_weights(tree, counts, tree.depths == depth).collect():
             if gain / tree.totals[node] >= min_divergence:
                 weights[node] = weight
         tree = replace(tree, weights=weights)

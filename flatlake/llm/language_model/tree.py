@@ -1,4 +1,4 @@
-"""What a task knows of a probabilistic suffix tree: all its contexts, and one shard of its counts."""
+"""What a task knows of a probabilistic suffix tree: the trunk of common contexts, and a shard of their counts."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,11 +10,14 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from flatlake.llm.arrays import mix
-from flatlake.llm.texts import Words
+from flatlake.llm.texts import ROW_BYTES, Words, text_slices
 
 ROOT = 0
 ROOT_HASH = 0
 
+# The smoothing weights that a context chooses from: one of its own counts against its parent's whole distribution.
+SMOOTHING_WEIGHTS = 4.0 ** -np.arange(20)
+
 # How often a symbol followed the context of a node.
 COUNTS = pa.schema({"symbol": pa.uint64(), "node": pa.int32(), "count": pa.int64()})
 
@@ -49,6 +52,20 @@ class Tokens(NamedTuple):
         return grows, mix(hashes[grows] + self.symbols[self.ids[places[grows] - depth]])
 
 
+def token_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Tokens]:
+    """A task's texts in runs of about ``block_bytes``, however Spark has batched them."""
+    held, size = [], 0
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            held.append(texts)
+            size += texts.nbytes + ROW_BYTES * len(texts)
+            if size >= block_bytes:
+                yield Tokens.of(pa.concat_arrays(held))
+                held, size = [], 0
+    if held:
+        yield Tokens.of(pa.concat_arrays(held))
+
+
 def shard_of(symbols: np.ndarray, shards: int) -> np.ndarray:
     """The shard that holds all counts of each symbol. Sorted symbols give sorted shards."""
     return ((symbols >> np.uint64(32)).astype(np.int64) * shards) >> 32
@@ -61,7 +78,7 @@ class ContextTree:
     A node that occurred ``total`` times gives a symbol that followed it ``count`` times the probability
     ``(count * weight + the parent's probability) / (total * weight + 1)``. A weight of 0 marks a context that is
     not retained: it predicts what its parent does. The root adds one to the count of each of the ``vocabulary``
-    symbols and of one unknown symbol.
+    symbols and of one unknown symbol. Branches carry on from the nodes to contexts of ``max_depth`` symbols.
     """
 
     hashes: np.ndarray
@@ -69,6 +86,7 @@ class ContextTree:
     depths: np.ndarray
     totals: np.ndarray
     weights: np.ndarray
+    max_depth: int
     vocabulary: int = 0
 
     def __len__(self) -> int:
@@ -85,13 +103,19 @@ class ContextTree:
             places, hashes = places[grows][known], hashes[known]
             yield places, nodes[known]
 
-    def states(self, tokens: Tokens) -> np.ndarray:
-        """For every token, the longest retained context that is a suffix of the text before it."""
-        states = np.full(len(tokens.ids), ROOT, np.int32)
+    def deepest(self, tokens: Tokens) -> np.ndarray:
+        """For every token, the node of the longest context that is a suffix of the text before it."""
+        deepest = np.empty(len(tokens.ids), np.int32)
         for places, nodes in self.walk(tokens):
-            retained = (self.weights > 0)[nodes]
-            states[places[retained]] = nodes[retained]
-        return states
+            deepest[places] = nodes
+        return deepest
+
+    def states(self, nodes: np.ndarray) -> np.ndarray:
+        """For each of some nodes, the longest retained context that is a suffix of its own."""
+        states = np.arange(len(self), dtype=np.int32)
+        for _ in range(self.depths.max()):
+            states = np.where(self.weights[states] > 0, states, self.parents[states])
+        return states[nodes]
 
     def pair(self, ids: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """One number for a symbol's index and a node, which ``divmod`` by the tree's size takes apart again."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from flatlake.llm import sql
 from flatlake.llm.language_model import fit_suffix_tree, score_texts
-from flatlake.llm.language_model.scoring import ShardCopies
-from flatlake.llm.language_model.training import SMOOTHING_WEIGHTS
+from flatlake.llm.language_model.model import ShardCopies
+from flatlake.llm.language_model.tree import SMOOTHING_WEIGHTS
 from flatlake.llm.queries import language_model_scores
 from tests.llm.support import CORPUS, ODD_TEXTS, by_id, corpus, prose
 from tests.support import assert_same_rows, run_sql
@@ -19,18 +19,17 @@ END = b""
 
 
 class PlainTree:
-    """The same model in dictionaries."""
+    """The same model in dictionaries. It tests every context, so the share of the trunk means nothing to it."""
 
-    def __init__(self, texts, max_depth, min_share, min_divergence):
+    def __init__(self, texts, max_depth, trunk_share, min_divergence):
         self.max_depth, self.weights, self.counts = max_depth, {}, defaultdict(Counter)
         for history, token in (event for text in texts for event in self.events(text)):
             for start in range(len(history) + 1):
                 self.counts[history[start:]][token] += 1
         for context in sorted(self.counts, key=len)[1:]:
             total = self.counts[context].total()
-            if total >= min_share * self.counts[()].total():
-                gain, weight = max((self.gain(context, weight), weight) for weight in SMOOTHING_WEIGHTS)
-                self.weights[context] = weight if gain / total >= min_divergence else 0
+            gain, weight = max((self.gain(context, weight), weight) for weight in SMOOTHING_WEIGHTS)
+            self.weights[context] = weight if gain / total >= min_divergence else 0
 
     def events(self, text):
         tokens = [END, *re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()), END]
@@ -74,7 +73,7 @@ def test_the_query_has_the_counts_of_its_sql_and_beats_them_on_held_out_texts(sp
 def test_scores_match_a_plain_tree_however_the_work_is_split(spark, block_bytes):
     training = [chain(seed) for seed in range(150)] + ODD_TEXTS + [prose(1, 12)] * 9
     texts = [chain(seed) for seed in range(140, 420)] + ODD_TEXTS + [prose(1, 20)]
-    options = {"max_depth": 3, "min_share": 0.001, "min_divergence": 0.02}
+    options = {"max_depth": 3, "trunk_share": 0.001, "min_divergence": 0.02}
     model = fit_suffix_tree(corpus(spark, training), block_bytes=block_bytes, **options)
     rows, plain = by_id(score_texts(corpus(spark, texts), model, block_bytes)), PlainTree(training, **options)
     assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
@@ -82,15 +81,34 @@ def test_scores_match_a_plain_tree_however_the_work_is_split(spark, block_bytes)
 
 def test_a_word_that_is_half_of_all_tokens_is_answered_for_by_several_copies(spark, relayed):
     texts = [" the ".join(prose(seed, 20).split()) for seed in range(100)]
-    options = {"max_depth": 1, "min_share": 0.01, "min_divergence": 0.02}
+    options = {"max_depth": 1, "trunk_share": 0.01, "min_divergence": 0.02}
     model = fit_suffix_tree(corpus(spark, texts), block_bytes=3_000, **options)
     rows, plain = by_id(score_texts(corpus(spark, texts), model, 4_000)), PlainTree(texts, **options)
     assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
     assert np.diff(ShardCopies.serving(1_000, model).offsets).max() >= 235
 
 
+def test_a_rare_context_is_retained_however_much_other_text_there_is(spark):
+    model = fit_suffix_tree(corpus(spark, [chain(1, 100_000), *["p q r s one", "t q r s two"] * 2]))
+    rows = by_id(score_texts(corpus(spark, ["p q r s one", "p q r s two"]), model))
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[0].score > rows[1].score + 0.5
+
+
+@pytest.mark.parametrize("max_depth, trunk_share", [(4, 1.0), (4, 0.02), (0, 0.02)])
+def test_every_context_is_tested_however_small_the_trunk_is(spark, max_depth, trunk_share):
+    training = [chain(seed) for seed in range(60)] + [prose(seed % 50, 30) for seed in range(70)] + ODD_TEXTS
+    texts = [chain(seed) for seed in range(50, 80)] + [prose(seed, 40) for seed in range(70)] + ODD_TEXTS
+    options = {"max_depth": max_depth, "trunk_share": trunk_share, "min_divergence": 0.01}
+    model = fit_suffix_tree(corpus(spark, training), **options)
+    rows, plain = by_id(score_texts(corpus(spark, texts), model)), PlainTree(training, **options)
+    assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
+    retained = np.count_nonzero(model.tree.weights) + sum(row.retained for row in model.branches.collect())
+    assert retained == np.count_nonzero(list(plain.weights.values()))
+
+
 def test_only_contexts_that_tell_something_are_retained(spark):
-    model = fit_suffix_tree(corpus(spark, [chain(1, 400_000)]), max_depth=3, min_share=0.001)
+    model = fit_suffix_tree(corpus(spark, [chain(1, 400_000)]), max_depth=3, trunk_share=0.001)
     retained = Counter(model.tree.depths[model.tree.weights > 0].tolist())
     assert (retained[2], retained[3]) == (4, 0)
     rows = by_id(score_texts(corpus(spark, ["a x a b x b", "a x b b x a"]), model))
@@ -99,7 +117,7 @@ def test_only_contexts_that_tell_something_are_retained(spark):
 
 
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
-    model = fit_suffix_tree(corpus(spark, [""] * 60 + ["a"] * 30 + ["a a"] * 3), min_share=0.001)
+    model = fit_suffix_tree(corpus(spark, [""] * 60 + ["a"] * 30 + ["a a"] * 3), trunk_share=0.001)
     texts = [" ".join("az"[n >> place & 1] for place in range(size)) for size in range(9) for n in range(2**size)]
     total = score_texts(corpus(spark, texts), model).agg(F.sum(F.pow(10, "score"))).first()[0]
     assert model.tree.weights.any()
