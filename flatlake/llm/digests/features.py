@@ -3,6 +3,9 @@
 Every window of 64 bytes is classed by its entropy, and classes are ranked by how rare they are in a corpus. In each
 run of 64 neighbouring windows the rarest gets a vote, and a window with 16 votes is a feature. The choice depends on
 the nearby bytes alone, so a shared passage has the same features wherever it stands.
+
+Short texts and short passages share no window that long, so every text also has features of 16 bytes, chosen in the
+same way with 4 votes of 16.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,9 @@ from flatlake.llm.texts import Bytes, text_slices, valid_text
 
 WINDOW = 64
 MIN_VOTES = 16
+SHORT_WINDOW = 16
+SHORT_MIN_VOTES = 4
+_WIDTHS = (WINDOW, SHORT_WINDOW)
 
 # Entropy is classed in thousandths of the most that a window can have. One more class marks where no window starts.
 TOP_CLASS = 1_000
@@ -34,23 +40,18 @@ _INCREMENTS = np.diff([round(count * np.log2(max(count, 1)) * _UNIT) for count i
 
 @dataclass(frozen=True)
 class Rarity:
-    """The rank of each entropy class, the rarest first. Only digests made with the same ranks are comparable."""
+    """Per width, the rank of each entropy class, the rarest first. Only digests with the same ranks are comparable."""
 
     ranks: tuple[int, ...]
+    short_ranks: tuple[int, ...]
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the 64-bit hash of every feature, in order. Each text has at least one, and none twice."""
-        padded = _at_least_one_window(texts)
-        ranks = np.array([*self.ranks, _NO_WINDOW])[entropy_classes(padded)]
-        leftmost_rarest = np.concatenate([np.full(WINDOW - 1, _NO_WINDOW << 32), ranks << 32 | np.arange(len(ranks))])
-        elected = window_minima(leftmost_rarest, WINDOW)
-        firsts = np.flatnonzero(begins_run(elected))
-        starts = elected[firsts[np.diff(firsts, append=len(elected)) >= MIN_VOTES]] & (2**32 - 1)
-
-        hashes = np.full(len(starts), WINDOW, np.uint64)
-        for words in sliding_window_view(padded.data, WINDOW)[starts].view("<u8").T:
-            hashes = mix(hashes + words)
-        docs = np.searchsorted(padded.offsets, starts, "right") - 1
+        """The text and the 64-bit hash of every feature, in order. Each text has one of each width, and none twice."""
+        long = _elected(texts, WINDOW, MIN_VOTES, self.ranks)
+        short = _elected(texts, SHORT_WINDOW, SHORT_MIN_VOTES, self.short_ranks)
+        docs, starts, hashes = map(np.concatenate, zip(long, short))
+        order = np.argsort(docs << 32 | starts, kind="stable")
+        docs, hashes = docs[order], hashes[order]
         distinct = np.sort(np.unique(hashes + docs.astype(np.uint64), return_index=True)[1])
         return docs[distinct], hashes[distinct]
 
@@ -62,20 +63,26 @@ def fit_rarity(docs: DataFrame) -> Rarity:
     """
 
     def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_NO_WINDOW + 1, np.int64)
+        counts = np.zeros((len(_WIDTHS), _NO_WINDOW + 1), np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"]):
-                counts += np.bincount(entropy_classes(_at_least_one_window(texts)), minlength=len(counts))
-        seen = np.flatnonzero(counts[:_NO_WINDOW])
-        yield pa.record_batch({"class": seen, "windows": counts[seen]})
+                for row, width in zip(counts, _WIDTHS):
+                    row += np.bincount(entropy_classes(_at_least_one_window(texts, width), width), minlength=len(row))
+        rows, seen = np.nonzero(counts[:, :_NO_WINDOW])
+        yield pa.record_batch({"width": np.take(_WIDTHS, rows), "class": seen, "windows": counts[rows, seen]})
+
+    texts = docs.select(valid_text("text").alias("text"))
+    counted = texts.mapInArrow(count_classes, "width long, class long, windows long").groupBy("width", "class")
+    counts = {(width, one): windows for width, one, windows in counted.sum("windows").collect()}
+
+    def ranks(width: int) -> tuple[int, ...]:
+        order = sorted(range(TOP_CLASS + 1), key=lambda one: (one not in _TELLING_CLASSES, counts.get((width, one), 0)))
+        return tuple(np.argsort(order).tolist())
 
-    counted = docs.select(valid_text("text").alias("text")).mapInArrow(count_classes, "class long, windows long")
-    counts = dict(counted.groupBy("class").sum("windows").collect())
-    order = sorted(range(TOP_CLASS + 1), key=lambda one: (one not in _TELLING_CLASSES, counts.get(one, 0)))
-    return Rarity(tuple(np.argsort(order).tolist()))
+    return Rarity(*map(ranks, _WIDTHS))
 
 
-def entropy_classes(texts: Bytes) -> np.ndarray:
+def entropy_classes(texts: Bytes, width: int = WINDOW) -> np.ndarray:
     """The class of the window that starts at each byte of texts that are at least a window long.
 
     When the window moves on, its entropy changes by an amount that depends only on how many equal bytes the entering
@@ -83,16 +90,32 @@ def entropy_classes(texts: Bytes) -> np.ndarray:
     """
     data = texts.data
     behind, ahead = np.zeros((2, len(data)), np.uint8)
-    for gap in range(1, WINDOW):
+    for gap in range(1, width):
         equal = (data[gap:] == data[:-gap]).view(np.uint8)
         behind[gap:] += equal
         ahead[:-gap] += equal
     changes = _INCREMENTS.take(behind)
-    changes[WINDOW:] -= _INCREMENTS.take(ahead[:-WINDOW])
-    classes = np.roll(TOP_CLASS - np.cumsum(changes) * TOP_CLASS // _INCREMENTS.sum(), 1 - WINDOW)
-    classes[ragged_range(texts.offsets[1:] - WINDOW + 1, np.full(len(texts.lengths), WINDOW - 1))] = _NO_WINDOW
+    changes[width:] -= _INCREMENTS.take(ahead[:-width])
+    classes = np.roll(TOP_CLASS - np.cumsum(changes) * TOP_CLASS // _INCREMENTS[:width].sum(), 1 - width)
+    classes[ragged_range(texts.offsets[1:] - width + 1, np.full(len(texts.lengths), width - 1))] = _NO_WINDOW
     return classes
 
 
-def _at_least_one_window(texts: pa.Array) -> Bytes:
-    return Bytes.of(pc.ascii_rpad(texts, WINDOW, "\0"))
+def _elected(texts: pa.Array, width: int, min_votes: int, class_ranks: tuple[int, ...]) -> tuple[np.ndarray, ...]:
+    """The text, the start in it and the hash of every window of one width that has enough votes."""
+    padded = _at_least_one_window(texts, width)
+    ranks = (np.array([*class_ranks, _NO_WINDOW]) << 32)[entropy_classes(padded, width)]
+    leftmost_rarest = np.concatenate([np.full(width - 1, _NO_WINDOW << 32), ranks | np.arange(len(ranks))])
+    elected = window_minima(leftmost_rarest, width)
+    firsts = np.flatnonzero(begins_run(elected))
+    starts = elected[firsts[np.diff(firsts, append=len(elected)) >= min_votes]] & (2**32 - 1)
+
+    hashes = np.full(len(starts), width, np.uint64)
+    for words in sliding_window_view(padded.data, width)[starts].view("<u8").T:
+        hashes = mix(hashes + words)
+    docs = np.searchsorted(padded.offsets, starts, "right") - 1
+    return docs, starts - padded.offsets[docs], hashes
+
+
+def _at_least_one_window(texts: pa.Array, width: int) -> Bytes:
+    return Bytes.of(pc.ascii_rpad(texts, width, "\0"))

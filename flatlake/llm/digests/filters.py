@@ -11,7 +11,7 @@ from flatlake.llm.arrays import offsets_of, owners, ragged_range, slices_of_abou
 from flatlake.llm.digests.features import Rarity
 from flatlake.llm.texts import Bytes, map_texts
 
-# A filter has 2,048 bits and takes 160 features, each of which sets five bits. It covers about 9 KB of text.
+# A filter has 2,048 bits and takes 160 features, each of which sets five bits. It covers about 2 KB of text.
 FILTER_BYTES = 256
 FILTER_FEATURES = 160
 _FILTER_BITS = 8 * FILTER_BYTES
@@ -27,7 +27,7 @@ def digest(text: Column | str, rarity: Rarity) -> Column:
     """The binary digest of each whole text: its features in order, in as many filters as they fill.
 
     Equal texts have equal digests. Null counts as empty, and a text shorter than a window is padded with zero bytes
-    to one. Of equally rare windows the leftmost wins. A long text's digest has about 3% of its size.
+    to one. Of equally rare windows the leftmost wins. A long text's digest has about 15% of its size.
     """
     return map_texts(text, partial(_digests, rarity), "binary")
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flatlake.llm.digests import digest, fit_rarity, likeness
-from flatlake.llm.digests.features import MIN_VOTES, TOP_CLASS, WINDOW, entropy_classes
+from flatlake.llm.digests import Rarity, digest, fit_rarity, likeness
+from flatlake.llm.digests.features import MIN_VOTES, SHORT_MIN_VOTES, SHORT_WINDOW, TOP_CLASS, WINDOW, entropy_classes
 from flatlake.llm.digests.filters import FILTER_BYTES, FILTER_FEATURES
 from flatlake.llm.texts import Bytes
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
@@ -21,14 +21,17 @@ def rarity(spark):
     return fit_rarity(with_clashing_columns(corpus(spark, texts), "class", "windows"))
 
 
-def classes_of(text: str) -> list[int]:
-    return entropy_classes(Bytes.of(pa.array([text])))[: 1 - WINDOW].tolist()
+def classes_of(text: str, width: int = WINDOW) -> list[int]:
+    return entropy_classes(Bytes.of(pa.array([text])), width)[: 1 - width].tolist()
 
 
-def voted_windows(text: str, ranks: tuple[int, ...]) -> list[bytes]:
-    ranked = [(ranks[one], start) for start, one in enumerate(classes_of(text))]
-    votes = Counter(min(ranked[max(first, 0) : first + WINDOW])[1] for first in range(1 - WINDOW, len(ranked)))
-    return list(dict.fromkeys(text.encode()[start : start + WINDOW] for start in votes if votes[start] >= MIN_VOTES))
+def voted_windows(text: str, rarity: Rarity) -> list[bytes]:
+    found = []
+    for width, least, ranks in ((WINDOW, MIN_VOTES, rarity.ranks), (SHORT_WINDOW, SHORT_MIN_VOTES, rarity.short_ranks)):
+        ranked = [(ranks[one], start) for start, one in enumerate(classes_of(text, width))]
+        votes = Counter(min(ranked[max(first, 0) : first + width])[1] for first in range(1 - width, len(ranked)))
+        found += [(start, text.encode()[start : start + width]) for start in votes if votes[start] >= least]
+    return list(dict.fromkeys(window for _, window in sorted(found, key=lambda one: one[0])))
 
 
 def compare(spark, rarity, pairs: list[tuple]) -> list[float]:
@@ -51,7 +54,7 @@ def test_rarer_classes_rank_first_and_featureless_ones_last(rarity):
 def test_features_are_the_distinct_windows_with_enough_votes(rarity):
     texts = [prose(1, 400), "x" * 300, prose(2, 40) * 9, "y" * WINDOW, prose(3, 50) + prose(1, 400)]
     docs, hashes = rarity.features(pa.array(texts))
-    expected = [(doc, window) for doc, text in enumerate(texts) for window in voted_windows(text, rarity.ranks)]
+    expected = [(doc, window) for doc, text in enumerate(texts) for window in voted_windows(text, rarity)]
     windows = [window for _, window in expected]
     assert docs.tolist() == [doc for doc, _ in expected]
     assert len(set(zip(hashes, windows))) == len(set(hashes)) == len(set(windows)) < len(windows)
@@ -82,6 +85,15 @@ def test_likeness_follows_the_shared_part_both_ways_round(spark, rarity, words):
     assert found == compare(spark, rarity, [(edit, text) for edit in edits])
 
 
+@pytest.mark.parametrize("length", [56, 110])
+def test_a_short_text_is_nearer_to_its_half_kept_edit_than_to_another_text(spark, rarity, length):
+    pairs = [(prose(seed, 40)[:length], prose(seed + 100, 40)[:length]) for seed in range(40)]
+    edits = [(text, text[: length // 2] + other[: length // 2]) for text, other in pairs]
+    edited, unrelated = np.reshape(compare(spark, rarity, edits + pairs), (2, -1))
+    assert np.mean(edited > unrelated) > 0.9
+    assert edited.mean() > 0.15 > 0.02 > unrelated.mean()
+
+
 def test_a_passage_is_found_at_the_end_of_a_long_text(spark, rarity):
     passage, long = prose(1, 300), prose(2, 100_000)
     inside, outside = compare(spark, rarity, [(passage, f"{long} {passage}"), (passage, long)])
