@@ -2,8 +2,8 @@
 
 Spark's CSV source binds all files to one column order, can't tell a record with too many fields from
 one with a bad cell, and doesn't say where in its file a record stood. Here the text of a file streams
-through the standard library's reader, a batch at a time, and Spark expressions type the cells. Files
-are read in parallel and may be of any size.
+through the standard library's reader, a batch at a time, and Spark expressions type the cells. The files
+of a folder are cut between records, so that one large file is parsed by many tasks.
 """
 
 import csv
@@ -40,6 +40,21 @@ _CELL_READERS = {TEXT: lambda cell: cell, INT: to_int, DOUBLE: to_double, DATE:
 
 _RECORDS_PER_BATCH = 500
 
+# The column that tells where in its file the split of a line starts.
+_SPLIT = "_split_start"
+
+# A chunk is whole lines of about this many characters. Its ``scans`` are what ``_scan`` finds with each separator,
+# first supposing that it starts between records and then inside quotes.
+_CHUNK_CHARS = 2**15
+_CHUNKS = (
+    "file_name string, split long, chunk long, text string, separator int, "
+    "scans array<struct<first_end: int, ended: int, quoted: boolean>>"
+)
+
+# A cut takes the characters from ``start`` up to ``end``, or all the rest, from a chunk into a piece. A piece is the
+# header and then whole records, and is known by the number of its first record. Piece 0 is the header alone.
+_CUTS = "file_name string, split long, chunk long, start int, end int, piece long"
+
 # A carriage return without a line feed is text. It passes the reader as a surrogate, which no UTF-8 text holds.
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _MASKED_RETURN = chr(0xD80D)
@@ -86,16 +101,13 @@ class CsvRecords:
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 CSV files of a folder line by line, as ``file_name`` and ``content``, each in order in one task."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
+    """The UTF-8 CSV files of a folder for ``parse_csv_files``: each line's ``file_name``, split and ``content``."""
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN).select(
+        # Spark spells the name as in a URI, where a plus is no space.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias(_SPLIT),
         F.concat("value", F.lit("\n")).alias("content"),
     )
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "file_block_start", "line")
-    # Spark spells the name as in a URI, where a plus is no space.
-    return in_order.select(F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "content")
 
 
 def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[str] = (",",)) -> CsvRecords:
@@ -104,8 +116,12 @@ def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[s
     A file's separator is the first of ``separators`` that its header line holds, else the last one.
     Columns go by header name: unknown ones are ignored, and absent ones are null, as are the cells that a
     short record lacks, empty cells and cells that don't parse. Empty lines aren't records.
+
+    The lines from ``read_csv_folder`` are read at once into a scratch table, and parsed from there in pieces.
     """
-    pieces = files.select(F.struct(*files.drop("content").columns).alias("file"), F.make_valid_utf8("content"))
+    if _SPLIT in files.columns:
+        return CsvRecords(_rejoined(parse_csv_files(_in_pieces(files, separators), schema, separators).rows), schema)
+    pieces = _keyed_texts(files)
     split = struct_of(file=pieces.schema["file"].dataType, record_no=BIGINT, cells=ArrayType(TEXT), record=TEXT)
     arrow_schema, names = to_arrow_schema(split), schema.names
 
@@ -115,12 +131,104 @@ def parse_csv_files(files: DataFrame, schema: StructType, separators: Sequence[s
             for file, texts in groupby(chain.from_iterable(map(_texts_by_file, batches)), itemgetter(0))
             for record in _split_file(map(itemgetter(1), texts), names, separators)
         )
-        while some := list(islice(rows, _RECORDS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+        return _batched(rows, arrow_schema)
 
     return CsvRecords(pieces.mapInArrow(split_files, split), schema)
 
 
+def _keyed_texts(files: DataFrame) -> DataFrame:
+    return files.select(F.struct(*files.drop("content").columns).alias("file"), F.make_valid_utf8("content"))
+
+
+def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
+def _in_pieces(lines: DataFrame, separators: Sequence[str]) -> DataFrame:
+    """The ``content`` of each ``file_name`` and ``piece``, which can be parsed like a file of its own.
+
+    Whether a line break ends a record depends on all quotes before it. So each chunk is scanned for both cases, and
+    only those few numbers per chunk are followed through a file in order.
+    """
+    chunk_schema, cut_schema = (to_arrow_schema(StructType.fromDDL(one)) for one in (_CHUNKS, _CUTS))
+
+    def scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for file, texts in groupby(chain.from_iterable(map(_texts_by_file, batches)), itemgetter(0)):
+            for number, text in enumerate(chunk for _, whole in texts for chunk in _chunks(whole)):
+                skipped = int(file[_SPLIT] == number == 0 and text.startswith(BYTE_ORDER_MARK))
+                line = next((one for one in io.StringIO(text[skipped:]) if one not in ("\n", "\r\n")), None)
+                separator = separators.index(_separator_of(line, separators)) if line else None
+                scans = [_scan(text, skipped, mark, quoted) for mark in separators for quoted in (False, True)]
+                yield file["file_name"], file[_SPLIT], number, text, separator, scans
+
+    def cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for name, found in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("file_name")):
+            yield from ((name, *cut) for cut in _cuts(found))
+
+    place = ["file_name", "split", "chunk"]
+    scanned = _keyed_texts(lines).mapInArrow(lambda rows: _batched(scan_splits(rows), chunk_schema), _CHUNKS)
+    chunks = materialize(scanned, "csv-chunks")
+    in_order = chunks.drop("text").repartition("file_name").sortWithinPartitions(*place)
+    cuts = in_order.mapInArrow(lambda rows: _batched(cut_files(rows), cut_schema), _CUTS)
+    content = F.substr(F.coalesce(F.left("text", "end"), "text"), F.col("start") + 1)
+    texts = chunks.join(cuts, place).select(*place, "start", "piece", content.alias("content"))
+    pieces = texts.repartition("file_name", "piece").sortWithinPartitions("piece", *place, "start")
+    return pieces.select("file_name", "piece", "content")
+
+
+def _rejoined(rows: DataFrame) -> DataFrame:
+    """The split rows of pieces as those of their files."""
+    piece, number = F.col("file.piece"), F.col("record_no")
+    columns = {"file": F.struct("file.file_name"), "record_no": F.greatest(piece - 1, F.lit(0)) + number}
+    return rows.where((piece == 0) | (number > 0)).withColumns(columns)
+
+
+def _chunks(text: str) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        end = text.find("\n", start + _CHUNK_CHARS) + 1 or len(text)
+        yield text[start:end]
+        start = end
+
+
+def _scan(text: str, start: int, separator: str, quoted: bool) -> tuple[int | None, int, bool]:
+    """Where the first record ends in some whole lines, how many end there, and whether the lines end inside quotes.
+
+    As for the reader, a quote opens only at the start of a field, and what follows the closing one is plain text.
+    """
+    mark, closing = re.escape(separator), r'(?:[^"]++|"")*+"'
+    field = rf'(?:"{closing}|(?!"))[^{mark}\n]*+'
+    rest, blanks = rf"(?:{mark}{field})*+\n", r"(?:\r?\n)*+"
+    record, ends = re.compile(blanks + field + rest), []
+    found = (re.compile(rf"{closing}[^{mark}\n]*+{rest}") if quoted else record).match(text, start)
+    while found:
+        start, quoted = found.end(), False
+        ends.append(start)
+        found = record.match(text, start)
+    return next(iter(ends), None), len(ends), quoted or not re.fullmatch(blanks, text[start:])
+
+
+def _cuts(chunks: Iterable[dict]) -> Iterator[tuple]:
+    """The cuts of one file's chunks. A new piece begins after the first record that ends in a chunk."""
+    header, separator, quoted, piece, records = [], None, False, 0, 0
+    for chunk in chunks:
+        separator = chunk["separator"] if separator is None else separator
+        scan, place = chunk["scans"][2 * (separator or 0) + quoted], (chunk["split"], chunk["chunk"])
+        head = (*place, 0, scan["first_end"])
+        yield *head, piece
+        if piece == 0:
+            header.append(head)
+        if scan["ended"]:
+            piece = records + 1
+            yield from ((*cut, piece) for cut in (*header, (*place, scan["first_end"], None)))
+        quoted, records = scan["quoted"], records + scan["ended"]
+
+
+def _separator_of(header_line: str, separators: Sequence[str]) -> str:
+    return next((mark for mark in separators if mark in header_line), separators[-1])
+
+
 def _texts_by_file(batch: pa.RecordBatch) -> Iterator[tuple[dict, str]]:
     """Each file in a batch, and all the text that the batch holds of it."""
     files, contents = batch.columns
@@ -145,7 +253,7 @@ def _split_file(texts: Iterable[str], names: Sequence[str], separators: Sequence
             yield line
 
     csv.field_size_limit(sys.maxsize)
-    separator = next((mark for mark in separators if mark in header_line), separators[-1])
+    separator = _separator_of(header_line, separators)
     for number, cells in enumerate(filter(None, csv.reader(feed(), delimiter=separator))):
         text = "".join(consumed)
         consumed.clear()

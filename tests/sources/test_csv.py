@@ -4,6 +4,7 @@ import csv
 import datetime
 import io
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -94,6 +95,28 @@ def test_records_cross_splits_and_batches_of_a_large_file(spark, tmp_path, setti
     assert sorted(records.select("file_name", "record_no", "name", "rooms").collect()) == expected
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("rooms,name\n" + "".join(f'{n},"two\nlines"\n' for n in range(1, 60_001)))
+    records = parse_csv_files(read_csv_folder(spark, str(tmp_path)), SCHEMA).records
+    rows = records.select("record_no", "rooms", "name", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in rows) == [(n, n, "two\nlines") for n in range(1, 60_001)]
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 2
+
+
+def test_damaged_files_read_the_same_in_pieces_as_whole(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    generator, marks = random.Random(3), [*'"",;\n\n\ra🏠', BOM, "\r\n", "name", '""']
+    starts = ["", "name,rooms\n", "name;rooms\r\n", "\n" * 7 + '"a\n\n\n\nb";name\n', f'{BOM}"name"\n']
+    contents = [generator.choice(starts) + "".join(generator.choices(marks, k=n % 90)) + "\n" for n in range(180)]
+    for n, content in enumerate(contents):
+        (tmp_path / f"{n}.csv").write_bytes(content.encode())
+    whole = parse(spark, *contents, separators=(";", ",")).rows.collect()
+    pieces = parse_csv_files(read_csv_folder(spark, str(tmp_path)), SCHEMA, (";", ",")).rows.collect()
+    expected = sorted((f"{row.file.file_id}.csv", *row[1:]) for row in whole)
+    assert sorted((row.file.file_name, *row[1:]) for row in pieces) == expected
+
+
 def test_the_checklist_of_a_folder(spark, tmp_path):
     header = ",".join(LISTING.names)
     files = {
