@@ -5,226 +5,309 @@ hash names. Whatever is frequent belongs to the trunk, so one task can take all
 context in it. All that it needs from elsewhere is what the trunk predicts where the branch begins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from flatlake.llm.arrays import begins_run, mix, owners, ragged_range
+from flatlake.llm.arrays import begins_run, mix, offsets_of, owners
+from flatlake.llm.language_model.grouping import HashIndex, distinct, in_order
+from flatlake.llm.language_model.lexicon import CODES, NOTHING, RARE, Lexicon
 from flatlake.llm.language_model.model import BRANCHES, QUESTIONS, ShardCopies, SuffixTreeModel, stored_records
-from flatlake.llm.language_model.tree import (
-    COUNTS,
-    SMOOTHING_WEIGHTS,
-    ContextTree,
-    CountShard,
-    Tokens,
-    shard_of,
-    token_blocks,
-)
+from flatlake.llm.language_model.tree import COUNTS, SMOOTHING_WEIGHTS, ContextTree, CountShard, Tokens, shard_of
+from flatlake.llm.language_model.waves import Wave, stored_tokens
 from flatlake.llm.parcels import PARCELS, Post, address_of, by_address, compress
 
 # A token's probability is ``own + inherited * the trunk's probability``.
 REFINEMENTS = pa.schema({"own": pa.float64(), "inherited": pa.float64()})
 
-# The retained contexts of a shard, and the ``followers`` of each of them end to end.
-_CONTEXTS = pa.schema({"context": pa.uint64(), "total": pa.int64(), "weight": pa.float64(), "followers": pa.int32()})
-_FOLLOWERS = pa.schema({"symbol": pa.uint64(), "count": pa.int64()})
-_STORED = pa.schema({"shard": pa.int32(), "retained": pa.int64(), "contexts": pa.binary(), "followers": pa.binary()})
+# A task takes the branches of a shard in this many parts, whose arrays stay in the processor's cache.
+_PARTS = 32
+_ROWS_AT_ONCE = 2**14
+
+_SCRAMBLER = np.uint32(0x9E3779B1)
+
+# The retained contexts of a shard, the ``followers`` of each of them end to end, and the hashes of the rare followers.
+_CONTEXTS = pa.schema(
+    {"part": pa.uint8(), "context": pa.uint64(), "total": pa.int64(), "weight": pa.uint8(), "followers": pa.int32()}
+)
+_FOLLOWERS = pa.schema({"code": pa.uint16(), "count": pa.int64()})
+_RARE_FOLLOWERS = pa.schema({"symbol": pa.uint64()})
+_STORED = pa.schema(
+    {"shard": pa.int32(), "retained": pa.int64(), **dict.fromkeys(("contexts", "followers", "rare"), pa.binary())}
+)
+
+# The hashes of the words in some histories that have no code, and the column of each.
+_RARE_WORDS = pa.schema({"word": pa.uint16(), "symbol": pa.uint64()})
 
-_LEFT_OUT = pa.schema({"probability": pa.float64()})
+# The trunk's probability for a ``pair``, the sum of the hashes of a node and a symbol, with one occurrence left out.
+_LEFT_OUT = pa.schema({"pair": pa.uint64(), "probability": pa.float64()})
 
 
 class Histories(NamedTuple):
-    """The distinct ``records`` of the tokens whose context leaves the trunk, sorted by the shard of their branch.
+    """The histories of those among some tokens whose context leaves the trunk, sorted by the shard of their branch.
 
-    A record has the last trunk ``node``, the ``steps`` older symbols beyond it, and the ``count`` of a ``symbol`` after
-    all that. The token at ``places[i]`` has the record ``rows[i]``.
+    A history has its last trunk node, and as ``words`` the token and then the older ones beyond that node. They index
+    ``symbols``, with -1 where there is none. Equal histories are counted as one. Token ``i`` has the history
+    ``rows[i]``, or -1 if it stays in the trunk.
     """
 
-    records: pa.Table
+    nodes: np.ndarray
+    counts: np.ndarray
+    words: list[np.ndarray]
+    symbols: np.ndarray
     branches: np.ndarray
-    places: np.ndarray
     rows: np.ndarray
 
     @staticmethod
-    def schema(max_depth: int) -> pa.Schema:
-        """The columns of the records."""
-        older = {f"older{step}": pa.uint64() for step in range(max(max_depth, 1))}
-        return pa.schema({"node": pa.int32(), "steps": pa.int32(), "symbol": pa.uint64(), "count": pa.int32(), **older})
+    def kinds(max_depth: int) -> tuple[pa.Schema, pa.Schema]:
+        """The records that histories travel as."""
+        words = {f"word{step}": pa.uint16() for step in range(max(max_depth, 1) + 1)}
+        return pa.schema({"node": pa.int32(), "count": pa.int32(), **words}), _RARE_WORDS
 
     @classmethod
-    def of(cls, tree: ContextTree, tokens: Tokens, nodes: np.ndarray) -> "Histories":
-        """``nodes`` has each token's deepest node in the trunk."""
-        steps = (np.minimum(ragged_range(1, tokens.counts), tree.max_depth) - tree.depths[nodes]).astype(np.int32)
-        places, symbols = np.flatnonzero(steps), tokens.symbols[tokens.ids]
-
-        def older(at: np.ndarray) -> Iterator[np.ndarray]:
-            nearest, left = at - tree.depths[nodes[at]] - 1, steps[at]
-            return (symbols.take(nearest - step, mode="wrap") * (left > step) for step in range(max(tree.max_depth, 1)))
-
-        hashes = tree.hashes[nodes[places]]
-        for column in older(places):
-            hashes = mix(hashes + column)
-        distinct, codes = np.unique(hashes + symbols[places], return_inverse=True)
-        examples = np.empty(len(distinct), np.int32)
-        examples[codes] = places
-        branches = mix(tree.hashes[nodes[examples]] + next(older(examples)))
-
-        # The upper half of a hash decides its shard. With the row in the lower half, no ties are left to the sort.
-        order = np.sort(branches >> 32 << 32 | np.arange(len(branches), dtype=np.uint64)).astype(np.uint32)
-        ranks = np.empty(len(order), np.int32)
-        ranks[order] = np.arange(len(order))
-        at, rows = examples[order], ranks[codes]
-        columns = [nodes[at], steps[at], symbols[at], np.bincount(rows), *older(at)]
-        return cls(pa.table(columns, schema=cls.schema(tree.max_depth)), branches[order], places, rows)
-
-
-def fit_branches(texts: DataFrame, trunk: SuffixTreeModel, min_divergence: float, block_bytes: int) -> DataFrame:
-    """Test every context of the texts that is not in the trunk. Gives a row for each shard that retains some."""
-    tree, copies = trunk.tree, ShardCopies.serving(trunk.shards, trunk)
-    post = Post(trunk.shards, Histories.schema(tree.max_depth))
+    def of(cls, tree: ContextTree, tokens: Tokens, places: np.ndarray, nodes: np.ndarray) -> "Histories":
+        """``nodes`` has the deepest node in the trunk for the token at each of some ascending places."""
+        nearest = places - tree.depths[nodes] - 1
+        oldest = np.maximum(places - tree.max_depth, offsets_of(tokens.counts)[tokens.texts_at(places)] - 1)
+        words, mixed = [tokens.ids[places]], np.zeros(len(places), np.uint32)
+        for step in range(max(tree.max_depth, 1)):
+            words.append(tokens.ids.take(nearest - step, mode="wrap") | -(nearest - step < oldest).view(np.int8))
+        for column in words:
+            mixed = (mixed + column.view(np.uint32)) * _SCRAMBLER
+        branches, leaving = mix(tree.hashes[nodes] + tokens.symbols.take(words[1])), np.flatnonzero(words[1] >= 0)
+
+        # The upper half of a branch's hash decides its shard. A few bits more bring equal histories together.
+        order = leaving[in_order((branches >> 32 << 12 | mixed >> 20)[leaving])[1]]
+        firsts = np.logical_or.reduce([begins_run(column[order]) for column in (nodes, *words)])
+        starts, rows = np.flatnonzero(firsts), np.full(len(places), -1, np.int32)
+        rows[order], at = np.cumsum(firsts, dtype=np.int32) - 1, order[starts]
+        counts = np.diff(starts, append=len(order))
+        return cls(nodes[at], counts, [column[at] for column in words], tokens.symbols, branches[at], rows)
+
+    def pack(self, post: Post, lexicon: Lexicon, addresses: np.ndarray, sender: int) -> pa.Table:
+        """The parcels that take each history to its address, where it arrives as one of the ``Records``."""
+        code_of = np.append(lexicon.encode(self.symbols), np.uint16(NOTHING))
+        codes = [code_of.take(column) for column in self.words]
+        coded = pa.table([self.nodes, self.counts, *codes], schema=self.kinds(len(codes) - 1)[0])
+        rare = [np.flatnonzero(column == RARE) for column in codes]
+        symbols = self.symbols.take(np.concatenate([column[rows] for column, rows in zip(self.words, rare)]))
+        spelt = pa.table([owners([len(rows) for rows in rare]), symbols], schema=_RARE_WORDS)
+        parcels = post.pack(coded, addresses, sender), post.pack(spelt, addresses[np.concatenate(rare)], sender)
+        return pa.concat_tables(parcels)
+
+
+class Records(NamedTuple):
+    """Histories at a shard: how often each symbol followed a node and the ``older`` symbols, which are 0 if absent."""
+
+    nodes: np.ndarray
+    counts: np.ndarray
+    codes: np.ndarray
+    symbols: np.ndarray
+    older: list[np.ndarray]
+
+    @classmethod
+    def unpack(
+        cls, post: Post, lexicon: Lexicon, max_depth: int, parcels: pa.Table, words: int | None = None
+    ) -> tuple["Records", np.ndarray]:
+        """The histories in some parcels, or only their first ``words``, and the sender of each."""
+        (coded, senders), (spelt, _) = (post.unpack(parcels, kind) for kind in Histories.kinds(max_depth))
+        nodes, counts, *codes = (column.to_numpy() for column in coded.columns)
+        word, rare = (column.to_numpy() for column in spelt.columns)
+        symbols, *older = (lexicon.decode(column, rare[word == n]) for n, column in enumerate(codes[:words]))
+        return cls(nodes, counts, codes[0], symbols, older), senders
+
+    def parts(self, tree: ContextTree, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number of each part of the shard that has some of the histories, their rows, and their branches."""
+        branches, parts = np.empty(len(self.nodes), np.uint64), np.empty(len(self.nodes), np.uint8)
+        for start in range(0, len(branches), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            branches[some] = mix(tree.hashes.take(self.nodes[some]) + self.older[0][some])
+            parts[some] = shard_of(branches[some], shards * _PARTS).astype(np.uint8) % _PARTS
+        return ((part, rows, branches[rows]) for part, rows in enumerate(_rows_by_part(parts)) if len(rows))
+
+
+def fit_branches(blocks: DataFrame, trunk: SuffixTreeModel, wave: Wave, min_divergence: float) -> DataFrame:
+    """Test every context of a wave that is not in the trunk. Gives a row for each shard that retains some."""
+    tree, lexicon, copies = trunk.tree, trunk.lexicon, ShardCopies.serving(trunk.shards, trunk)
+    post = Post(trunk.shards, *Histories.kinds(tree.max_depth))
     out, back = Post(int(copies.offsets[-1]), QUESTIONS), Post(trunk.shards, _LEFT_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in token_blocks(batches, block_bytes):
-            found = Histories.of(tree, tokens, tree.deepest(tokens))
+        for tokens in stored_tokens(batches):
+            places = wave.places(tokens)
+            found = Histories.of(tree, tokens, places, tree.deepest(tokens, places))
             shards = shard_of(found.branches, post.addresses)
-            yield from post.pack(found.records, shards, TaskContext.get().partitionId()).to_batches()
+            yield from found.pack(post, lexicon, shards, TaskContext.get().partitionId()).to_batches()
 
     def ask(parcels: pa.Table) -> pa.Table:
-        questions, own = _Occurrences(tree, post, parcels).questions(), address_of(parcels)
+        records, own = Records.unpack(post, lexicon, tree.max_depth, parcels, words=2)[0], address_of(parcels)
+        questions = _questions(tree, post.addresses, records)
         return out.pack(questions, copies.addresses(questions["symbol"].to_numpy(), own), own)
 
     def learn(parcels: pa.Table, received: pa.Table) -> pa.Table:
-        answers = back.unpack(received, _LEFT_OUT)[0]["probability"].to_numpy()
-        levels = _Occurrences(tree, post, parcels).retained(answers, min_divergence)
-        contexts, followers = map(pa.concat_tables, zip(*levels))
-        if not len(contexts):
+        records = Records.unpack(post, lexicon, tree.max_depth, parcels)[0]
+        learnt = _learn(tree, post.addresses, records, back.unpack(received, _LEFT_OUT)[0], min_divergence)
+        if not len(learnt[0]):
             return _STORED.empty_table()
-        row = address_of(parcels), len(contexts), compress(contexts), compress(followers)
+        row = address_of(parcels), len(learnt[0]), *(compress(table) if len(table) else None for table in learnt)
         return pa.table([[value] for value in row], schema=_STORED)
 
-    histories = post.deliver(texts.mapInArrow(send, PARCELS))
+    histories = post.deliver(blocks.mapInArrow(send, PARCELS))
     both = out.deliver(histories.applyInArrow(ask, PARCELS)).cogroup(by_address(copies.of(trunk.counts), out.addresses))
     answer = partial(_left_out_probabilities, tree, out, back)
     answered = back.deliver(both.applyInArrow(lambda asked, stored: answer(asked, stored), PARCELS))
     return histories.cogroup(answered).applyInArrow(learn, BRANCHES)
 
 
-def refinements(tree: ContextTree, stored: pa.Table, records: pa.Table) -> pa.Table:
+def refinements(tree: ContextTree, lexicon: Lexicon, shards: int, stored: pa.Table, records: Records) -> pa.Table:
     """What the retained contexts of a stored shard make of the trunk's probability, for each of some histories."""
     contexts, followers = stored_records(stored["contexts"], _CONTEXTS), stored_records(stored["followers"], _FOLLOWERS)
-    known, totals, weights, sizes = (column.to_numpy() for column in contexts.columns)
-    coded = followers["symbol"].combine_chunks().dictionary_encode()
-    width, counts = len(coded.dictionary) + 1, np.append(followers["count"].to_numpy(), 0)
-    by_context, by_pair = _Index(known), _Index(owners(sizes) * width + coded.indices.to_numpy())
-    ids, steps = pc.index_in(records["symbol"], coded.dictionary).fill_null(width - 1).to_numpy(), records["steps"]
-
-    own, inherited, hashes = np.zeros(len(records)), np.ones(len(records)), tree.hashes[records["node"].to_numpy()]
-    for step in range(tree.max_depth):
-        hashes, rows = mix(hashes + records[f"older{step}"].to_numpy()), np.flatnonzero(steps.to_numpy() > step)
-        found = by_context.find(hashes[rows])
-        rows, found = rows[found >= 0], found[found >= 0]
-        seen, scale = counts[by_pair.find(found * width + ids[rows])], totals[found] * weights[found] + 1
-        own[rows], inherited[rows] = (seen * weights[found] + own[rows]) / scale, inherited[rows] / scale
-    return pa.table([own, inherited], schema=REFINEMENTS)
-
-
-class _Index:
-    """Where each of some distinct numbers stands."""
-
-    def __init__(self, keys: np.ndarray):
-        self._order = np.argsort(keys)
-        self._sorted = keys[self._order]
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """The place of each number, or -1. Searching in order keeps to the processor's cache."""
-        found = np.full(len(wanted), -1)
-        if len(self._sorted):
-            order = np.argsort(wanted)
-            nearest = np.searchsorted(self._sorted[:-1], wanted[order])
-            found[order] = np.where(self._sorted[nearest] == wanted[order], self._order[nearest], -1)
-        return found
+    parts, known, totals, choices, sizes = (column.to_numpy() for column in contexts.columns)
+    codes, counts = (column.to_numpy() for column in followers.columns)
+    symbols = lexicon.decode(codes, stored_records(stored["rare"], _RARE_FOLLOWERS)["symbol"].to_numpy())
+    contexts_in, followers_in = _rows_by_part(parts), _rows_by_part(np.repeat(parts, sizes))
+
+    results = np.empty((2, len(records.nodes)))
+    for part, rows, hashes in records.parts(tree, shards):
+        some, theirs = contexts_in[part], followers_in[part]
+        weights, owner = SMOOTHING_WEIGHTS[choices[some]], owners(sizes[some])
+        by_context, by_pair = HashIndex(known[some]), HashIndex(known[some][owner] + symbols[theirs])
+        scales, weighted = totals[some] * weights + 1, counts[theirs] * weights[owner]
+        own, inherited, wanted = np.zeros(len(rows)), np.ones(len(rows)), records.symbols[rows]
+        for step, older in enumerate(records.older):
+            hashes = mix(hashes + older[rows]) if step else hashes
+            hits, found = by_context.find(hashes)
+            followed, pairs = by_pair.find(hashes[hits] + wanted[hits])
+            own[hits[followed]] += weighted[pairs]
+            own[hits] /= scales[found]
+            inherited[hits] /= scales[found]
+        results[0][rows], results[1][rows] = own, inherited
+    return pa.table(list(results), schema=REFINEMENTS)
+
+
+def _rows_by_part(parts: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(parts, kind="stable")
+    return np.split(order, np.searchsorted(parts, np.arange(1, _PARTS, dtype=np.uint8), sorter=order))
+
+
+def _questions(tree: ContextTree, shards: int, records: Records) -> pa.Table:
+    """What to ask the trunk, by symbol. The gain of a symbol that followed a branch only once needs no probability."""
+    again = []
+    for _, rows, branches in records.parts(tree, shards):
+        pairs, order = in_order(branches + records.symbols[rows])
+        firsts, rows = begins_run(pairs), rows[order]
+        again.append(rows.compress(firsts & (~np.roll(firsts, -1) | (records.counts[rows] > 1))))
+    rows = np.concatenate(again)
+    symbols, ids = distinct(records.symbols[rows])
+    ids, nodes = np.divmod(distinct(tree.pair(ids, records.nodes[rows]))[0], len(tree))
+    return pa.table([symbols[ids], nodes], schema=QUESTIONS)
+
+
+def _learn(
+    tree: ContextTree, shards: int, records: Records, answers: pa.Table, min_divergence: float
+) -> list[pa.Table]:
+    """The retained contexts of all training histories in a shard, their followers, and the rare ones among those."""
+    asked, left_out, levels = HashIndex(answers["pair"].to_numpy()), answers["probability"].to_numpy(), []
+
+    def in_trunk(rows: np.ndarray) -> np.ndarray:
+        hits, found = asked.find(tree.hashes[records.nodes[rows]] + records.symbols[rows])
+        probabilities = np.ones(len(rows))
+        probabilities[hits] = left_out[found]
+        return probabilities
+
+    for part, rows, branches in records.parts(tree, shards):
+        for contexts, followers in _retained(records, rows, branches, in_trunk, min_divergence):
+            levels.append((np.full(len(contexts[0]), part, np.uint8), *contexts, *followers))
+    *contexts, codes, seen, rare = map(np.concatenate, zip(*levels))
+    stored = (contexts, _CONTEXTS), ([codes, seen], _FOLLOWERS), ([rare], _RARE_FOLLOWERS)
+    return [pa.table(columns, schema=schema) for columns, schema in stored]
 
 
 class _Level(NamedTuple):
-    """Distinct ``contexts``, and how often each symbol was ``seen`` after each. Record ``i`` is in ``pairs[i]``."""
+    """The ``contexts`` that occur more than once, and how often each symbol was ``seen`` after each.
+
+    Those pairs have the records ``members``, the first of each at ``firsts``. Member ``i`` is in ``pairs[i]``.
+    """
 
     contexts: np.ndarray
     owners: np.ndarray
-    ids: np.ndarray
     seen: np.ndarray
+    members: np.ndarray
+    firsts: np.ndarray
     pairs: np.ndarray
 
-
-class _Occurrences:
-    """All training histories in the branches of one shard."""
-
-    def __init__(self, tree: ContextTree, post: Post, parcels: pa.Table):
-        self._tree, self._records = tree, post.unpack(parcels, Histories.schema(tree.max_depth))[0]
-        self._symbols, self._ids = np.unique(self._column("symbol"), return_inverse=True)
-        self._first = self._level(0, np.arange(len(self._records)), tree.hashes[self._column("node")])
-        self._again = self._first.seen[self._first.pairs] > 1
-        wanted = tree.pair(self._ids[self._again], self._column("node")[self._again])
-        self._asked, self._asked_as = np.unique(wanted, return_inverse=True)
-
-    def questions(self) -> pa.Table:
-        """What to ask the trunk, by symbol. The gain of a symbol that followed only once needs no probability."""
-        ids, nodes = np.divmod(self._asked, len(self._tree))
-        return pa.table([self._symbols[ids], nodes], schema=QUESTIONS)
-
-    def retained(self, answers: np.ndarray, min_divergence: float) -> Iterator[tuple[pa.Table, pa.Table]]:
-        """From short to long, the contexts that diverge enough from their parents, and their followers."""
-        level, rows, inherited = self._first, np.arange(len(self._records)), np.ones(len(self._records))
-        inherited[self._again] = answers[self._asked_as]
-        for step in range(1, self._tree.max_depth + 1):
-            totals, parents = np.bincount(level.owners, level.seen).astype(np.int64), np.empty(len(level.seen))
-            parents[level.pairs] = inherited
-            tested, weights = _weigh(level, totals, parents, min_divergence)
-            kept, own = weights > 0, weights[level.owners]
-            contexts = [column[kept] for column in (level.contexts, totals, weights, np.bincount(level.owners))]
-            followers = [self._symbols[level.ids[own > 0]], level.seen[own > 0]]
-            yield pa.table(contexts, schema=_CONTEXTS), pa.table(followers, schema=_FOLLOWERS)
-
-            grows = tested[level.owners][level.pairs] & (self._column("steps")[rows] > step)
-            if not grows.any():
-                return
-            rows, pairs = rows[grows], level.pairs[grows]
-            inherited = (((level.seen - 1) * own + parents) / ((totals[level.owners] - 1) * own + 1))[pairs]
-            level = self._level(step, rows, level.contexts[level.owners[pairs]])
-
-    def _column(self, name: str) -> np.ndarray:
-        return self._records[name].to_numpy()
-
-    def _level(self, step: int, rows: np.ndarray, parents: np.ndarray) -> _Level:
-        contexts, codes = np.unique(mix(parents + self._column(f"older{step}")[rows]), return_inverse=True)
-        distinct, pairs = np.unique(codes * len(self._symbols) + self._ids[rows], return_inverse=True)
-        seen = np.bincount(pairs, self._column("count")[rows]).astype(np.int64)
-        return _Level(contexts, *np.divmod(distinct, len(self._symbols)), seen, pairs)
-
-
-def _weigh(level: _Level, totals: np.ndarray, parents: np.ndarray, min_divergence: float) -> tuple[np.ndarray, ...]:
-    """Whether some symbol followed each context twice, and its best smoothing weight if that retains it, else 0.
-
-    Without such a symbol, an occurrence that is left out finds no other like it. Then no weight gains anything, there
-    or in any longer context.
+    @classmethod
+    def of(cls, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> "_Level":
+        """From each record's context, the number of its symbol, and its count."""
+        ordered, order = in_order(hashes)
+        begins = begins_run(ordered)
+        again = np.flatnonzero(~(begins & np.roll(begins, -1)) | (counts[order] > 1))
+        begins, members, bits = begins[again], order[again], int(ids.max()).bit_length()
+        keys, order = in_order((np.cumsum(begins) - 1) << bits | ids[members])
+        members, new = members[order], begins_run(keys)
+        firsts, pairs = np.flatnonzero(new), np.cumsum(new) - 1
+        seen = np.bincount(pairs, counts[members]).astype(np.int64)
+        return cls(ordered[again.compress(begins)], keys[firsts] >> bits, seen, members, firsts, pairs)
+
+
+def _retained(
+    records: Records, rows: np.ndarray, hashes: np.ndarray, in_trunk: Callable, min_divergence: float
+) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
+    """From short to long, the contexts of some branches that diverge enough from their parents, and their followers."""
+    ids, inherited = records.codes[rows].astype(np.int64), None
+    rare = np.flatnonzero(ids == RARE)
+    ids[rare] = CODES + distinct(records.symbols[rows[rare]])[1]
+    for step in range(1, len(records.older) + 1):
+        level = _Level.of(hashes, ids, records.counts[rows])
+        examples, again = level.members[level.firsts], np.flatnonzero(level.seen > 1)
+        parents = in_trunk(rows[examples[again]]) if inherited is None else inherited[examples[again]]
+        totals, owner = np.bincount(level.owners, level.seen).astype(np.int64), level.owners[again]
+        tested, retained, choices = _weigh(owner, level.seen[again], parents, totals, min_divergence)
+        kept, theirs = np.flatnonzero(retained), np.flatnonzero(retained[level.owners])
+        followers = rows[examples[theirs]]
+        codes = records.codes[followers]
+        contexts = [column[kept] for column in (level.contexts, totals, choices, np.bincount(level.owners))]
+        yield contexts, [codes, level.seen[theirs], records.symbols[followers.compress(codes == RARE)]]
+
+        if step == len(records.older):
+            return
+        older, context = records.older[step][rows][level.members], level.owners[level.pairs]
+        grows = np.flatnonzero(tested[context] & (older != 0))
+        if not len(grows):
+            return
+        weights, passed_on = SMOOTHING_WEIGHTS[choices[owner]] * retained[owner], np.ones(len(level.seen))
+        passed_on[again] = ((level.seen[again] - 1) * weights + parents) / ((totals[owner] - 1) * weights + 1)
+        members, inherited = level.members[grows], passed_on[level.pairs[grows]]
+        rows, ids, hashes = rows[members], ids[members], mix(level.contexts[context[grows]] + older[grows])
+
+
+def _weigh(
+    owner: np.ndarray, seen: np.ndarray, parents: np.ndarray, totals: np.ndarray, min_divergence: float
+) -> tuple[np.ndarray, ...]:
+    """Whether some symbol followed each context twice, whether it is retained, and the number of its best weight.
+
+    Only such symbols are given. Without one, an occurrence that is left out finds no other like it. Then no weight
+    gains anything, there or in any longer context. With a single follower, the largest weight gains most.
     """
-    again = level.seen > 1
-    seen, firsts = level.seen[again], begins_run(level.owners[again])
-    nodes, codes, surprise = level.owners[again][firsts], np.cumsum(firsts) - 1, (seen - 1) / parents[again]
-    occurrences, (best, chosen) = totals[nodes], np.zeros((2, len(nodes)))
-    for weight in SMOOTHING_WEIGHTS:
-        gain = np.bincount(codes, seen * np.log1p(surprise * weight), len(nodes))
-        gain = gain - occurrences * np.log1p((occurrences - 1) * weight)
-        best, chosen = np.maximum(gain, best), np.where(gain > best, weight, chosen)
-    tested, weights = np.zeros(len(totals), bool), np.zeros(len(totals))
-    tested[nodes], weights[nodes] = True, chosen * (best / occurrences >= min_divergence)
-    return tested, weights
+    tested, best, choices = np.zeros(len(totals), bool), np.zeros(len(totals)), np.zeros(len(totals), np.uint8)
+    tested[owner], surprise, alone = True, (seen - 1) / parents, seen == totals[owner]
+    largest = SMOOTHING_WEIGHTS[0]
+    best[owner] = seen * np.log1p(surprise * largest) - seen * np.log1p((seen - 1) * largest)
+
+    owner, seen, surprise = (column.compress(~alone) for column in (owner, seen, surprise))
+    firsts = begins_run(owner)
+    nodes, codes = owner.compress(firsts), np.cumsum(firsts) - 1
+    occurrences, gains = totals[nodes].astype(float), np.empty((len(SMOOTHING_WEIGHTS), len(nodes)))
+    for gain, weight in zip(gains, SMOOTHING_WEIGHTS):
+        gain[:] = np.bincount(codes, seen * np.log1p(surprise * weight), len(nodes))
+        gain -= occurrences * np.log1p((occurrences - 1) * weight)
+    best[nodes], choices[nodes] = gains.max(axis=0), gains.argmax(axis=0)
+    return tested, best / totals >= min_divergence, choices
 
 
 def _left_out_probabilities(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -232,5 +315,7 @@ def _left_out_probabilities(tree: ContextTree, out: Post, back: Post, asked: pa.
         return asked
     shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
     questions, senders = out.unpack(asked, QUESTIONS)
-    probabilities = shard.probabilities(shard.ids(questions["symbol"]), questions["node"].to_numpy(), left_out=1)
-    return back.pack(pa.table([probabilities], schema=_LEFT_OUT), senders, address_of(asked))
+    ids, nodes, asked_as = shard.distinct_questions(questions)
+    pairs = tree.hashes[questions["node"].to_numpy()] + questions["symbol"].to_numpy()
+    answers = pa.table([pairs, shard.probabilities(ids, nodes, left_out=1)[asked_as]], schema=_LEFT_OUT)
+    return back.pack(answers, senders, address_of(asked))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlake.llm.arrays import as_lists, offsets_of, ragged_range
+from flatlake.llm.language_model.lexicon import Lexicon
 from flatlake.llm.language_model.tree import ROOT, ContextTree, shard_of
+from flatlake.llm.language_model.waves import Wave
 from flatlake.llm.parcels import decompress
 
 # A stored shard of branches: how many contexts it retains, and those and their next-symbol counts, compressed.
-BRANCHES = "shard int, retained long, contexts binary, followers binary"
+BRANCHES = "shard int, retained long, contexts binary, followers binary, rare binary"
 
 # Asks about a symbol after a context of the trunk.
 QUESTIONS = pa.schema({"symbol": pa.uint64(), "node": pa.int32()})
@@ -26,13 +28,16 @@ _BLOCKS_PER_COPY = 2
 class SuffixTreeModel:
     """The trunk as a ``tree``, its next-symbol ``counts``, and the ``branches`` with all other retained contexts.
 
-    Both tables have a row for each of ``shards`` that holds something.
+    Both tables have a row for each of ``shards`` that holds something, the branches one from each of the ``waves``.
+    Their symbols are coded with the ``lexicon``.
     """
 
     tree: ContextTree
     counts: DataFrame
     branches: DataFrame
     shards: int
+    lexicon: Lexicon
+    waves: list[Wave]
 
     @property
     def train_tokens(self) -> int:

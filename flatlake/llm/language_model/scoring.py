@@ -4,23 +4,39 @@ A block of documents finds each token's state in the trunk, asks the shards once
 and token, and adds up the answers per document. A shard of common words is asked by every block, so it is copied
 until each copy has about as much to answer as any other shard. Where a token's context leaves the trunk, the
 shard of its branch is asked too, and tells what the longer contexts make of the trunk's probability.
+
+This is done for one wave of tokens after the other, and a document's results are the sums over the waves.
 """
 
-from functools import partial
+import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import offsets_of
-from flatlake.llm.language_model.branches import REFINEMENTS, Histories, refinements
+from flatlake.llm.arrays import begins_run, offsets_of
+from flatlake.llm.language_model.branches import REFINEMENTS, Histories, Records, refinements
+from flatlake.llm.language_model.grouping import distinct
+from flatlake.llm.language_model.lexicon import Lexicon
 from flatlake.llm.language_model.model import QUESTIONS, ShardCopies, SuffixTreeModel, stored_records
 from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, Tokens
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Blocks, Post, address_of, by_address
+from flatlake.llm.language_model.waves import Wave, blocks_for, even_waves, stored_blocks, stored_tokens
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, address_of, by_address, compress
+from flatlake.sources.scratch import materialize_and_release
 
-_RESULTS = "n_tokens long, n_known long, base_score double, score double"
+_RESULTS = ("n_tokens", "n_known", "base_score", "score")
+_SUMS = "block long, place long, n_tokens long, n_known long, base_score double, score double"
 _ANSWERS = pa.schema({"count": pa.int64(), "probability": pa.float64()})
 
+# For each token, its text and the numbers of its two questions, the second -1 if it has no history.
+_ASKERS = pa.schema({"text": pa.int32(), "pair": pa.int32(), "history": pa.int32()})
+
+# A block's askers as one value, which comes back unopened with the answers. So the block itself is never shuffled.
+_RECEIPT = pa.schema({"askers": pa.binary()})
+
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add each text's log10 probability as ``score``, every token being predicted from its longest retained context.
@@ -31,69 +47,117 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     A null or empty text is scored as its end alone, and a text of any length is scored whole. Rows with null or
     repeated ids are scored like others. An empty table gives no rows, and input columns with the names of the
     results are replaced.
+
+    The scores are worked out during the call and joined to ``docs``. It is an error if that has other ids or texts
+    when the result is read.
     """
-    blocks, tree = Blocks(docs, _RESULTS, block_bytes), model.tree
-    copies = ShardCopies.serving(blocks.count, model)
-    out = Post(int(copies.offsets[-1]), QUESTIONS, Histories.schema(tree.max_depth))
-    back = Post(blocks.count, _ANSWERS, REFINEMENTS)
-    shards = model.counts.unionByName(model.branches, allowMissingColumns=True)
-
-    questions = out.deliver(blocks.send(partial(_ask, tree, copies, out)))
-    both = questions.cogroup(by_address(copies.of(shards), out.addresses))
-    answers = both.applyInArrow(lambda asked, stored: _answer(tree, out, back, asked, stored), PARCELS)
-    return blocks.finish(back.deliver(answers), partial(_add_up, tree, back))
-
-
-def _wanted(tree: ContextTree, block: pa.Table) -> tuple[Tokens, np.ndarray, Histories]:
-    tokens = Tokens.of(block["text"].combine_chunks())
-    nodes = tree.deepest(tokens)
-    return tokens, tree.pair(tokens.ids, tree.states(nodes)), Histories.of(tree, tokens, nodes)
-
-
-def _ask(tree: ContextTree, copies: ShardCopies, out: Post, block: pa.Table) -> pa.Table:
-    (tokens, pairs, histories), own = _wanted(tree, block), address_of(block)
-    ids, nodes = np.divmod(np.unique(pairs, return_counts=True)[0], len(tree))
-    addresses = copies.addresses(tokens.symbols, own)[ids]
-    to_trunk = out.pack(pa.table([tokens.symbols[ids], nodes], schema=QUESTIONS), addresses, own)
-    return pa.concat_tables([to_trunk, out.pack(histories.records, copies.addresses(histories.branches, own), own)])
-
-
-def _answer(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
-    if not len(asked):
-        return asked
-    parcels = []
-    for kind, look_up in ((QUESTIONS, _trunk_answers), (Histories.schema(tree.max_depth), refinements)):
-        questions, senders = out.unpack(asked, kind)
-        parcels.append(back.pack(look_up(tree, stored, questions), senders, address_of(asked)))
+    docs = docs.drop(*_RESULTS).withColumn("text", F.col("text").cast("string"))
+    key = F.unhex(F.md5(F.concat_ws(" ", F.xxhash64("doc_id").cast("string"), "text")))
+    name = f"key_{uuid.uuid4().hex}"
+    scores = _scores_by_key(docs.select("text", key.alias("key")), model, block_bytes).withColumnRenamed("key", name)
+    changed = F.raise_error(F.lit("the documents changed after they were scored"))
+    scored = docs.withColumn(name, key).join(scores, name, "left").drop(name)
+    return scored.withColumns({result: F.coalesce(result, changed) for result in _RESULTS})
+
+
+def _scores_by_key(texts: DataFrame, model: SuffixTreeModel, block_bytes: int) -> DataFrame:
+    with stored_blocks(texts, block_bytes) as stored:
+        sizes = stored.groupBy("task").agg(F.count("*"), F.sum("tokens")).collect()
+        tasks, blocks, tokens = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
+        firsts, total = dict(zip(tasks.tolist(), offsets_of(blocks).tolist())), int(tokens.sum())
+        back, parts = Post(max(int(blocks.sum()), 1), _ANSWERS, REFINEMENTS, _RECEIPT), []
+        wanted = max(blocks_for(total, block_bytes), len(model.waves))
+        for wave in even_waves(model.lexicon.hashes, model.lexicon.shares, wanted):
+            copies = ShardCopies.serving(blocks_for(total * wave.share, block_bytes), model)
+            sums = _sums_in_wave(stored.drop("keys"), firsts, model, wave, copies, back)
+            parts.append(materialize_and_release(sums, "partial-scores"))
+
+        def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": _numbers(firsts, batch), "keys": batch["keys"]})
+
+        keys = stored.select("task", "nth", "keys").mapInArrow(keys_of, "block long, keys array<binary>")
+        by_text = reduce(DataFrame.unionByName, parts).groupBy("block", "place")
+        sums = by_text.agg(*(F.sum(result).alias(result) for result in _RESULTS))
+        keyed = sums.join(keys.select("block", F.posexplode("keys").alias("place", "key")), ["block", "place"])
+        return materialize_and_release(keyed.select("key", *_RESULTS).dropDuplicates(["key"]), "scores")
+
+
+def _numbers(firsts: dict[int, int], blocks: pa.RecordBatch) -> np.ndarray:
+    """The number of each stored block, given that of each task's first."""
+    return np.array([firsts[task] for task in blocks["task"].to_pylist()], np.int64) + blocks["nth"].to_numpy()
+
+
+def _sums_in_wave(
+    blocks: DataFrame, firsts: dict[int, int], model: SuffixTreeModel, wave: Wave, copies: ShardCopies, back: Post
+) -> DataFrame:
+    """What the tokens of one wave add to the results of the text at each ``place`` of each ``block``."""
+    tree, lexicon, shards = model.tree, model.lexicon, model.shards
+    out = Post(int(copies.offsets[-1]), QUESTIONS, _RECEIPT, *Histories.kinds(tree.max_depth))
+    known = model.counts.unionByName(model.branches.where(wave.overlaps), allowMissingColumns=True)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, tokens in zip(_numbers(firsts, batch), stored_tokens([batch])):
+                places = wave.places(tokens)
+                if len(places):
+                    yield from _ask(tree, lexicon, copies, out, tokens, places, own).to_batches()
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        return _answer(tree, lexicon, shards, out, back, asked, stored) if len(asked) else asked
+
+    questions = out.deliver(blocks.mapInArrow(ask, PARCELS))
+    answers = questions.cogroup(by_address(copies.of(known), out.addresses)).applyInArrow(answer, PARCELS)
+    return back.deliver(answers).applyInArrow(lambda received: _add_up(tree, back, received), _SUMS)
+
+
+def _ask(
+    tree: ContextTree, lexicon: Lexicon, copies: ShardCopies, out: Post, tokens: Tokens, places: np.ndarray, own: int
+) -> pa.Table:
+    nodes = tree.deepest(tokens, places)
+    histories = Histories.of(tree, tokens, places, nodes)
+    pairs, asked_as = distinct(tree.pair(tokens.ids[places], tree.states(nodes)))
+    ids, states = np.divmod(pairs, len(tree))
+    symbols, askers = tokens.symbols[ids], pa.table([tokens.texts_at(places), asked_as, histories.rows], schema=_ASKERS)
+    parcels = [
+        out.pack(pa.table([symbols, states], schema=QUESTIONS), copies.addresses(symbols, own), own),
+        histories.pack(out, lexicon, copies.addresses(histories.branches, own), own),
+        out.pack(pa.table([[compress(askers)]], schema=_RECEIPT), np.array([own % out.addresses]), own),
+    ]
     return pa.concat_tables(parcels)
 
 
-def _trunk_answers(tree: ContextTree, stored: pa.Table, questions: pa.Table) -> pa.Table:
-    shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
-    ids = shard.ids(questions["symbol"])
-    return pa.table([shard.counts(ids, ROOT), shard.probabilities(ids, questions["node"].to_numpy())], schema=_ANSWERS)
-
-
-def _add_up(tree: ContextTree, back: Post, block: pa.Table, received: pa.Table) -> pa.Table:
-    tokens, pairs, histories = _wanted(tree, block)
-    coded = pa.array(pairs).dictionary_encode()
-    asked_as = np.empty(len(coded.dictionary), np.int32)
-    asked_as[np.argsort(coded.dictionary.to_numpy())] = np.arange(len(asked_as))
-    answer_of_token, firsts = asked_as[coded.indices.to_numpy()], offsets_of(tokens.counts)[:-1]
+def _answer(
+    tree: ContextTree, lexicon: Lexicon, shards: int, out: Post, back: Post, asked: pa.Table, stored: pa.Table
+) -> pa.Table:
+    questions, senders = out.unpack(asked, QUESTIONS)
+    from_trunk = back.pack(_trunk_answers(tree, stored, questions), senders, address_of(asked))
+    records, senders = Records.unpack(out, lexicon, tree.max_depth, asked)
+    from_branches = back.pack(refinements(tree, lexicon, shards, stored, records), senders, address_of(asked))
+    return pa.concat_tables([from_trunk, from_branches, back.pack(*out.unpack(asked, _RECEIPT), address_of(asked))])
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values[answer_of_token], firsts)
 
-    answers, _ = back.unpack(received, _ANSWERS)
-    counts = answers["count"].to_numpy()
-    own, inherited = (column.to_numpy()[histories.rows] for column in back.unpack(received, REFINEMENTS)[0].columns)
-    probabilities = answers["probability"].to_numpy()[answer_of_token]
-    probabilities[histories.places] = own + inherited * probabilities[histories.places]
+def _trunk_answers(tree: ContextTree, stored: pa.Table, questions: pa.Table) -> pa.Table:
+    shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
+    ids, nodes, asked_as = shard.distinct_questions(questions)
+    return pa.table([shard.counts(ids, ROOT)[asked_as], shard.probabilities(ids, nodes)[asked_as]], schema=_ANSWERS)
+
+
+def _add_up(tree: ContextTree, back: Post, received: pa.Table) -> pa.Table:
+    askers = stored_records(back.unpack(received, _RECEIPT)[0]["askers"], _ASKERS)
+    texts, pairs, rows = (column.to_numpy().astype(np.int64) for column in askers.columns)
+    counts, in_trunk = (column.to_numpy() for column in back.unpack(received, _ANSWERS)[0].columns)
+    own, inherited = (column.to_numpy() for column in back.unpack(received, REFINEMENTS)[0].columns)
+    alone = (counts + 1) / (tree.totals[ROOT] + tree.vocabulary + 1)
+    probabilities = np.append(own, 0)[rows] + np.append(inherited, 1)[rows] * in_trunk[pairs]
+    firsts = np.flatnonzero(begins_run(texts))
     return pa.table(
         {
-            "n_tokens": tokens.counts,
-            "n_known": per_text(np.minimum(counts, 1)),
-            "base_score": per_text(np.log10((counts + 1) / (tree.totals[ROOT] + tree.vocabulary + 1))),
+            "block": np.full(len(firsts), address_of(received)),
+            "place": texts[firsts],
+            "n_tokens": np.diff(firsts, append=len(texts)),
+            "n_known": np.add.reduceat(np.minimum(counts, 1)[pairs], firsts),
+            "base_score": np.add.reduceat(np.log10(alone)[pairs], firsts),
             "score": np.add.reduceat(np.log10(probabilities), firsts),
         }
     )

@@ -7,13 +7,14 @@ distribution diverges enough from its parent's. How often it occurs decides only
    form the trunk of the tree, which every task knows.
 2. Every symbol is counted after every context of the trunk, in a table that is sharded by symbol. Counts are added
    up in each block and again wherever they meet on the way, so the commonest word floods no shard.
-3. All other contexts are counted, tested and stored in a table that is sharded by context (``branches``).
+3. All other contexts are counted, tested and stored in a table that is sharded by context (``branches``), one
+   wave after the other.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import offsets_of, slices_of_about
+from flatlake.llm.arrays import mix, offsets_of, slices_of_about
 from flatlake.llm.language_model.branches import fit_branches
+from flatlake.llm.language_model.grouping import distinct
+from flatlake.llm.language_model.lexicon import Lexicon
 from flatlake.llm.language_model.model import BRANCHES, SuffixTreeModel
 from flatlake.llm.language_model.tree import (
     COUNTS,
@@ -34,12 +37,11 @@ from flatlake.llm.language_model.tree import (
     CountShard,
     Tokens,
     shard_of,
-    token_blocks,
 )
+from flatlake.llm.language_model.waves import blocks_for, even_waves, stored_blocks, stored_tokens
 from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, compress, decompress
-from flatlake.sources.scratch import materialize
+from flatlake.sources.scratch import materialize, materialize_and_release
 
-_BYTES_PER_TOKEN = 6
 _PARCEL_BYTES_AT_ONCE = 2**23
 
 # A stored shard: its compressed counts, and how many training tokens its symbols make up.
@@ -67,29 +69,33 @@ def fit_suffix_tree(
     """
     if max_depth < 0 or not 0 < trunk_share <= 1 or min_divergence <= 0:
         raise ValueError("max_depth must not be negative, trunk_share must be in (0, 1] and min_divergence above 0")
-    texts = docs.select(F.col("text").cast("string"))
-    tree = _trunk(texts, max_depth, trunk_share, block_bytes)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(tree.totals[ROOT] * _BYTES_PER_TOKEN / block_bytes), cores)
-
-    post = Post(shards, COUNTS)
-    counted = texts.mapInArrow(lambda rows: _count_followers(tree, post, token_blocks(rows, block_bytes)), PARCELS)
-    delivered = post.deliver(counted, combine=partial(_add_up, post))
-    counts = materialize(delivered.applyInArrow(lambda got: _as_shard(post, got), _SHARDS), "next-symbol-counts")
-    tree = _retain(_with_totals(tree, counts), counts, min_divergence)
-    trunk = SuffixTreeModel(tree, counts, docs.sparkSession.createDataFrame([], BRANCHES), shards)
-    return replace(trunk, branches=materialize(fit_branches(texts, trunk, min_divergence, block_bytes), "branches"))
-
-
-def _trunk(texts: DataFrame, max_depth: int, trunk_share: float, block_bytes: int) -> ContextTree:
+    spark = docs.sparkSession
+    with stored_blocks(docs.select(F.col("text").cast("string")), block_bytes) as blocks:
+        tree = _trunk(blocks, max_depth, trunk_share)
+        tokens = int(tree.totals[ROOT])
+        lexicon = Lexicon.of(blocks, tokens)
+        waves = even_waves(lexicon.hashes, lexicon.shares, blocks_for(tokens, block_bytes))
+        largest = blocks_for(tokens * max(wave.share for wave in waves), block_bytes)
+        shards = max(largest, spark.sparkContext.defaultParallelism)
+
+        counts = materialize_and_release(_next_symbol_counts(blocks, tree, shards), "next-symbol-counts")
+        tree = _retain(_with_totals(tree, counts), counts, min_divergence)
+        trunk, parts = SuffixTreeModel(tree, counts, spark.createDataFrame([], BRANCHES), shards, lexicon, waves), []
+        for wave in waves:
+            branches = fit_branches(blocks, trunk, wave, min_divergence)
+            parts.append(wave.label(materialize_and_release(branches, "branches")))
+    return replace(trunk, branches=reduce(DataFrame.unionByName, parts))
+
+
+def _trunk(blocks: DataFrame, max_depth: int, trunk_share: float) -> ContextTree:
     """A tree that holds every frequent context, from one scan.
 
     A block reports the contexts with half of ``trunk_share`` there. What goes unreported is less than that half of
     the corpus, so the reports of a frequent context reach the other half. At most ``2 / trunk_share`` per depth do.
     """
     half = trunk_share / 2
-    reports = texts.mapInArrow(
-        lambda rows: _frequent_contexts(token_blocks(rows, block_bytes), max_depth, half),
+    reports = blocks.mapInArrow(
+        lambda rows: _frequent_contexts(stored_tokens(rows), max_depth, half),
         "depth long, context long, parent long, reported long",
     )
     sums = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("reported").alias("total")), "contexts")
@@ -105,23 +111,36 @@ def _frequent_contexts(blocks: Iterator[Tokens], max_depth: int, share: float) -
     names = ["depth", "context", "parent", "reported"]
     for tokens in blocks:
         yield pa.record_batch([[0], [ROOT_HASH], [ROOT_HASH], [len(tokens.ids)]], names)
-        places, hashes = tokens.empty_contexts()
+        places = np.arange(len(tokens.ids))
+        contexts, codes = mix(tokens.symbols + ROOT_HASH), np.roll(tokens.ids, 1).astype(np.int64)
+        parents = np.full(len(contexts), ROOT_HASH, np.uint64)
         for depth in range(1, max_depth + 1):
-            grows, longer = tokens.longer_contexts(places, hashes, depth)
-            codes = pa.array(longer).dictionary_encode().indices.to_numpy()
             counts = np.bincount(codes)
             frequent = counts >= share * len(tokens.ids)
-            examples = np.empty(len(counts), np.int32)
-            examples[codes] = np.arange(len(codes), dtype=np.int32)
-            contexts, parents = (column[examples[frequent]].view(np.int64) for column in (longer, hashes[grows]))
-            yield pa.record_batch([np.full(len(contexts), depth), contexts, parents, counts[frequent]], names)
-            places, hashes = places[grows][frequent[codes]], longer[frequent[codes]]
+            found = [column[frequent].view(np.int64) for column in (contexts, parents, counts)]
+            yield pa.record_batch([np.full(frequent.sum(), depth), *found], names)
+            rows = np.flatnonzero(frequent[codes])
+            places, hashes = places[rows], contexts[codes[rows]]
+            grows, longer = tokens.longer_contexts(places, hashes, depth + 1)
+            places, (contexts, codes) = places[grows], distinct(longer)
+            parents = np.empty(len(contexts), np.uint64)
+            parents[codes] = hashes[grows]
+
+
+def _next_symbol_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
+    post = Post(shards, COUNTS)
+    counted = blocks.mapInArrow(lambda rows: _count_followers(tree, post, stored_tokens(rows)), PARCELS)
+    return post.deliver(counted, combine=partial(_add_up, post)).applyInArrow(lambda got: _as_shard(post, got), _SHARDS)
 
 
 def _count_followers(tree: ContextTree, post: Post, blocks: Iterator[Tokens]) -> Iterator[pa.RecordBatch]:
     for tokens in blocks:
-        seen = np.concatenate([tree.pair(tokens.ids[places], nodes) for places, nodes in tree.walk(tokens)])
-        pairs, counts = np.unique(seen, return_counts=True)
+        ids, nodes, seen = tokens.ids, tree.deepest(tokens, np.arange(len(tokens.ids))), []
+        while len(ids):
+            seen.append(tree.pair(ids, nodes))
+            deeper = np.flatnonzero(nodes != ROOT)
+            ids, nodes = ids[deeper], tree.parents[nodes[deeper]]
+        pairs, counts = np.unique(np.concatenate(seen), return_counts=True)
         ids, nodes = np.divmod(pairs, len(tree))
         records = pa.table([tokens.symbols[ids], nodes, counts], schema=COUNTS)
         shards = shard_of(tokens.symbols, post.addresses)[ids]
@@ -129,17 +148,20 @@ def _count_followers(tree: ContextTree, post: Post, blocks: Iterator[Tokens]) ->
 
 
 def _add_up(post: Post, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """One count for each symbol and node in some parcels, which are opened a few at a time, and its shard."""
+    """One count for each symbol and node in some parcels, in that order, and its shard. A few are opened at a time."""
     sums = COUNTS.empty_table()
     for some in slices_of_about(offsets_of(pc.binary_length(parcels["payload"]).to_numpy()), _PARCEL_BYTES_AT_ONCE):
         records = pa.concat_tables([sums, post.unpack(parcels[some], COUNTS)[0]])
-        grouped = records.group_by(["symbol", "node"], use_threads=False)
-        sums = grouped.aggregate([("count", "sum")]).rename_columns(COUNTS.names)
+        (symbols, ids), nodes = distinct(records["symbol"].to_numpy()), records["node"].to_numpy()
+        width = int(nodes.max()) + 1
+        pairs, rows = distinct(ids * width + nodes)
+        counts = np.bincount(rows, records["count"].to_numpy()).astype(np.int64)
+        sums = pa.table([symbols[pairs // width], pairs % width, counts], schema=COUNTS)
     return sums, shard_of(sums["symbol"].to_numpy(), post.addresses)
 
 
 def _as_shard(post: Post, parcels: pa.Table) -> pa.Table:
-    counts = _add_up(post, parcels)[0].sort_by([("symbol", "ascending"), ("node", "ascending")])
+    counts = _add_up(post, parcels)[0]
     tokens = counts["count"].to_numpy()[counts["node"].to_numpy() == ROOT].sum()
     return pa.table({"shard": parcels["address"][:1], "tokens": [tokens], "counts": [compress(counts)]})
 

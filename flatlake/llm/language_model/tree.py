@@ -1,6 +1,5 @@
 """What a task knows of a probabilistic suffix tree: the trunk of common contexts, and a shard of their counts."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,8 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from flatlake.llm.arrays import mix
-from flatlake.llm.texts import ROW_BYTES, Words, text_slices
+from flatlake.llm.arrays import begins_run, mix, offsets_of, owners
+from flatlake.llm.language_model.grouping import distinct, places_in
+from flatlake.llm.texts import Words
 
 ROOT = 0
 ROOT_HASH = 0
@@ -38,32 +38,18 @@ class Tokens(NamedTuple):
         words = Words.of(texts)
         coded = words.values.cast(pa.binary()).dictionary_encode()
         hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-        symbols, places = np.unique(np.append(hashes, _END), return_inverse=True)
+        symbols, places = distinct(np.append(hashes, _END))
         ids = np.insert(places.astype(np.int32)[coded.indices.to_numpy()], np.cumsum(words.counts), places[-1])
         return cls(ids, symbols, words.counts + 1)
 
-    def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every place, with the hash of the context of no symbols."""
-        return np.arange(len(self.ids), dtype=np.int32), np.full(len(self.ids), ROOT_HASH, np.uint64)
+    def texts_at(self, places: np.ndarray) -> np.ndarray:
+        """The text that each of some ascending places belongs to."""
+        return owners(np.diff(np.searchsorted(places, offsets_of(self.counts))))
 
     def longer_contexts(self, places: np.ndarray, hashes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the contexts before some places can grow to ``depth`` symbols, and their hashes if they do."""
-        grows = self.symbols[self.ids[places - depth + 1]] != _END if depth > 1 else np.ones(len(places), bool)
-        return grows, mix(hashes[grows] + self.symbols[self.ids[places[grows] - depth]])
-
-
-def token_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[Tokens]:
-    """A task's texts in runs of about ``block_bytes``, however Spark has batched them."""
-    held, size = [], 0
-    for batch in batches:
-        for texts in text_slices(batch["text"]):
-            held.append(texts)
-            size += texts.nbytes + ROW_BYTES * len(texts)
-            if size >= block_bytes:
-                yield Tokens.of(pa.concat_arrays(held))
-                held, size = [], 0
-    if held:
-        yield Tokens.of(pa.concat_arrays(held))
+        """Which of the contexts before some places can grow to ``depth`` symbols, two or more, and their hashes."""
+        grows = self.ids[places - (depth - 1)] != self.ids[-1]
+        return grows, mix(hashes[grows] + self.symbols.take(self.ids[places[grows] - depth]))
 
 
 def shard_of(symbols: np.ndarray, shards: int) -> np.ndarray:
@@ -92,22 +78,18 @@ class ContextTree:
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def walk(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down, the places whose context of that depth is in the tree, and its node."""
-        places, hashes = tokens.empty_contexts()
-        yield places, np.full(len(places), ROOT, np.int32)
-        for depth in range(1, self.depths.max() + 1):
-            grows, hashes = tokens.longer_contexts(places, hashes, depth)
-            nodes = pc.index_in(hashes, pa.array(self.hashes)).fill_null(ROOT).to_numpy()
-            known = nodes != ROOT
-            places, hashes = places[grows][known], hashes[known]
-            yield places, nodes[known]
-
-    def deepest(self, tokens: Tokens) -> np.ndarray:
-        """For every token, the node of the longest context that is a suffix of the text before it."""
-        deepest = np.empty(len(tokens.ids), np.int32)
-        for places, nodes in self.walk(tokens):
-            deepest[places] = nodes
+    def deepest(self, tokens: Tokens, places: np.ndarray) -> np.ndarray:
+        """For the token at each place, the node of the longest context that is a suffix of the text before it."""
+        before = tokens.ids[places - 1]
+        first = before.min(initial=len(tokens.symbols))
+        deepest = self._nodes(mix(tokens.symbols[first : before.max(initial=0) + 1] + ROOT_HASH)).take(before - first)
+        rows = np.flatnonzero(deepest != ROOT)
+        for depth in range(2, self.depths.max() + 1):
+            grows, hashes = tokens.longer_contexts(places[rows], self.hashes[deepest[rows]], depth)
+            nodes = self._nodes(hashes)
+            known = np.flatnonzero(nodes != ROOT)
+            rows = rows[grows][known]
+            deepest[rows] = nodes[known]
         return deepest
 
     def states(self, nodes: np.ndarray) -> np.ndarray:
@@ -121,19 +103,35 @@ class ContextTree:
         """One number for a symbol's index and a node, which ``divmod`` by the tree's size takes apart again."""
         return ids.astype(np.int64) * len(self) + nodes
 
+    def _nodes(self, hashes: np.ndarray) -> np.ndarray:
+        """The node of each context, or the root if it has none. The last 16 bits rule out most of those."""
+        taken, nodes = np.zeros(2**16, bool), np.full(len(hashes), ROOT)
+        taken[self.hashes.astype(np.uint16)] = True
+        likely = np.flatnonzero(taken.take(hashes.astype(np.uint16)))
+        nodes[likely] = pc.index_in(hashes[likely], pa.array(self.hashes)).fill_null(ROOT).to_numpy()
+        return nodes
+
 
 class CountShard:
     """The counts of some symbols after every context, from a table that is sorted by symbol and node."""
 
     def __init__(self, tree: ContextTree, counts: pa.Table):
-        coded = counts["symbol"].combine_chunks().dictionary_encode()
-        self._tree, self._symbols = tree, coded.dictionary
-        self._pairs = np.append(tree.pair(coded.indices.to_numpy(), counts["node"].to_numpy()), np.iinfo(np.int64).max)
+        symbols = counts["symbol"].to_numpy()
+        firsts = begins_run(symbols)
+        self._tree, self._symbols = tree, symbols.compress(firsts)
+        self._pairs = np.append(tree.pair(np.cumsum(firsts), counts["node"].to_numpy()), np.iinfo(np.int64).max)
         self._counts = np.append(counts["count"].to_numpy(), 0)
 
     def ids(self, symbols: pa.ChunkedArray) -> np.ndarray:
-        """The shard's own numbers for symbols. All unknown ones get a number that has no counts."""
-        return pc.index_in(symbols, self._symbols).fill_null(len(self._symbols)).to_numpy()
+        """The shard's own numbers for symbols. All unknown ones get 0, which has no counts."""
+        wanted = symbols.to_numpy()
+        firsts = begins_run(wanted)
+        return (places_in(self._symbols, wanted.compress(firsts)) + 1)[np.cumsum(firsts) - 1]
+
+    def distinct_questions(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id and node of each distinct pair of ``symbol`` and ``node``, and which of them each row is."""
+        pairs, asked_as = distinct(self._tree.pair(self.ids(questions["symbol"]), questions["node"].to_numpy()))
+        return *np.divmod(pairs, len(self._tree)), asked_as
 
     def counts(self, ids: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """How often each symbol followed its node's context."""

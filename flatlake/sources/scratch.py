@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flatlake.sources import filesystem
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _own_folders: dict[str, str] = {}
@@ -60,6 +61,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but Spark frees the job's shuffle files when it ends, not at some garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows, purpose)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str, **options: str | int) -> Iterator[DataFrame]:
+    """A scratch table, written with some Parquet options, that is removed when the block ends. Others stay."""
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, _current_folder(spark)) as folder:
+        rows.write.options(**options).parquet(f"{folder}/{purpose}")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/{purpose}")
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="flatlake-")

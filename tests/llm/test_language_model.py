@@ -1,7 +1,10 @@
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 
 import numpy as np
 import pytest
@@ -12,6 +15,7 @@ from flatlake.llm.language_model import fit_suffix_tree, score_texts
 from flatlake.llm.language_model.model import ShardCopies
 from flatlake.llm.language_model.tree import SMOOTHING_WEIGHTS
 from flatlake.llm.queries import language_model_scores
+from flatlake.sources.scratch import shared_folder
 from tests.llm.support import CORPUS, ODD_TEXTS, by_id, corpus, prose
 from tests.support import assert_same_rows, run_sql
 
@@ -61,6 +65,16 @@ def chain(seed, length=40):
     return " ".join(words)
 
 
+def file_sizes(folders):
+    """The size of every file in some folders, from which Spark may be removing files meanwhile."""
+    sizes = {}
+    for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+        for name in names:
+            with suppress(FileNotFoundError):
+                sizes[parent, name] = os.path.getsize(os.path.join(parent, name))
+    return sizes
+
+
 def test_the_query_has_the_counts_of_its_sql_and_beats_them_on_held_out_texts(spark, data_dir):
     scores = language_model_scores(spark, data_dir).cache()
     assert_same_rows(scores.drop("score"), run_sql(data_dir, sql.UNIGRAM_SCORES))
@@ -79,6 +93,44 @@ def test_scores_match_a_plain_tree_however_the_work_is_split(spark, block_bytes)
     assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
 
 
+def test_contexts_beyond_a_small_trunk_need_disk_of_less_than_three_times_the_text(spark):
+    texts = [prose(seed % 1_300, 600) for seed in range(1_500)]
+    docs, block_bytes = corpus(spark, texts), 2**19
+    local = spark.sparkContext.parallelize([0], 1).map(lambda _: os.environ["SPARK_LOCAL_DIRS"]).first()
+    folders = [*local.split(","), shared_folder(spark).removeprefix("file:")]
+    earlier, peak = file_sizes(folders), 0
+
+    def scored_tokens():
+        scored = score_texts(docs, fit_suffix_tree(docs, trunk_share=0.01, block_bytes=block_bytes), block_bytes)
+        return scored.agg(F.sum("n_tokens")).first()[0]
+
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(scored_tokens)
+        while not wait([run], 0.1).done:
+            peak = max(peak, sum(size for path, size in file_sizes(folders).items() if path not in earlier))
+    assert run.result() == 1_500 * 601
+    assert 0 < peak < 3 * sum(len(text.encode()) for text in texts)
+
+
+@pytest.mark.parametrize("learning_bytes, scoring_bytes", [(10_000, 10**7), (10**7, 9_000), (15_000, 9_000)])
+def test_scores_hold_for_words_without_a_code_and_across_other_waves(spark, monkeypatch, learning_bytes, scoring_bytes):
+    monkeypatch.setattr("flatlake.llm.language_model.lexicon.CODES", 6)
+    training = [chain(seed) for seed in range(60)] + [prose(seed % 50, 30) for seed in range(70)] + ODD_TEXTS
+    texts = [chain(seed) for seed in range(50, 80)] + [prose(seed, 40) for seed in range(70)] + ODD_TEXTS
+    options = {"max_depth": 4, "trunk_share": 0.02, "min_divergence": 0.01}
+    model = fit_suffix_tree(corpus(spark, training), block_bytes=learning_bytes, **options)
+    rows, plain = by_id(score_texts(corpus(spark, texts), model, scoring_bytes)), PlainTree(training, **options)
+    assert len(model.lexicon.hashes) == 6
+    assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
+
+
+def test_a_text_may_have_more_distinct_words_than_there_are_codes(spark):
+    docs = corpus(spark, [" ".join(f"w{n}" for n in range(70_000))])
+    row = score_texts(docs, fit_suffix_tree(docs)).first()
+    assert (row.n_tokens, row.n_known) == (70_001, 70_001)
+    assert [row.base_score, row.score] == pytest.approx([70_001 * math.log10(2 / 140_003)] * 2)
+
+
 def test_a_word_that_is_half_of_all_tokens_is_answered_for_by_several_copies(spark, relayed):
     texts = [" the ".join(prose(seed, 20).split()) for seed in range(100)]
     options = {"max_depth": 1, "trunk_share": 0.01, "min_divergence": 0.02}
