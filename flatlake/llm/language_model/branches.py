@@ -11,15 +11,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from flatlake.llm.arrays import begins_run, mix, offsets_of, owners
 from flatlake.llm.language_model.grouping import HashIndex, distinct, in_order
-from flatlake.llm.language_model.lexicon import CODES, NOTHING, RARE, Lexicon
-from flatlake.llm.language_model.model import BRANCHES, QUESTIONS, ShardCopies, SuffixTreeModel, stored_records
-from flatlake.llm.language_model.tree import COUNTS, SMOOTHING_WEIGHTS, ContextTree, CountShard, Tokens, shard_of
-from flatlake.llm.language_model.waves import Wave, stored_tokens
+from flatlake.llm.language_model.lexicon import CODES, NOTHING, RARE, CodedSymbols, Lexicon
+from flatlake.llm.language_model.model import (
+    BRANCHES,
+    QUESTIONS,
+    ShardCopies,
+    SuffixTreeModel,
+    stored_records,
+    trunk_answers,
+)
+from flatlake.llm.language_model.tree import SMOOTHING_WEIGHTS, ContextTree, Tokens, shard_of
+from flatlake.llm.language_model.waves import BlockNumbers, Wave
 from flatlake.llm.parcels import PARCELS, Post, address_of, by_address, compress
 
 # A token's probability is ``own + inherited * the trunk's probability``.
@@ -107,8 +113,8 @@ class Records(NamedTuple):
     nodes: np.ndarray
     counts: np.ndarray
     codes: np.ndarray
-    symbols: np.ndarray
-    older: list[np.ndarray]
+    symbols: CodedSymbols
+    older: list[CodedSymbols]
 
     @classmethod
     def unpack(
@@ -131,18 +137,20 @@ class Records(NamedTuple):
         return ((part, rows, branches[rows]) for part, rows in enumerate(_rows_by_part(parts)) if len(rows))
 
 
-def fit_branches(blocks: DataFrame, trunk: SuffixTreeModel, wave: Wave, min_divergence: float) -> DataFrame:
+def fit_branches(
+    blocks: DataFrame, numbers: BlockNumbers, trunk: SuffixTreeModel, wave: Wave, min_divergence: float
+) -> DataFrame:
     """Test every context of a wave that is not in the trunk. Gives a row for each shard that retains some."""
     tree, lexicon, copies = trunk.tree, trunk.lexicon, ShardCopies.serving(trunk.shards, trunk)
     post = Post(trunk.shards, *Histories.kinds(tree.max_depth))
     out, back = Post(int(copies.offsets[-1]), QUESTIONS), Post(trunk.shards, _LEFT_OUT)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in stored_tokens(batches):
+        for own, tokens in numbers.with_tokens(batches):
             places = wave.places(tokens)
             found = Histories.of(tree, tokens, places, tree.deepest(tokens, places))
             shards = shard_of(found.branches, post.addresses)
-            yield from found.pack(post, lexicon, shards, TaskContext.get().partitionId()).to_batches()
+            yield from found.pack(post, lexicon, shards, own).to_batches()
 
     def ask(parcels: pa.Table) -> pa.Table:
         records, own = Records.unpack(post, lexicon, tree.max_depth, parcels, words=2)[0], address_of(parcels)
@@ -164,30 +172,35 @@ def fit_branches(blocks: DataFrame, trunk: SuffixTreeModel, wave: Wave, min_dive
     return histories.cogroup(answered).applyInArrow(learn, BRANCHES)
 
 
-def refinements(tree: ContextTree, lexicon: Lexicon, shards: int, stored: pa.Table, records: Records) -> pa.Table:
-    """What the retained contexts of a stored shard make of the trunk's probability, for each of some histories."""
-    contexts, followers = stored_records(stored["contexts"], _CONTEXTS), stored_records(stored["followers"], _FOLLOWERS)
-    parts, known, totals, choices, sizes = (column.to_numpy() for column in contexts.columns)
-    codes, counts = (column.to_numpy() for column in followers.columns)
-    symbols = lexicon.decode(codes, stored_records(stored["rare"], _RARE_FOLLOWERS)["symbol"].to_numpy())
-    contexts_in, followers_in = _rows_by_part(parts), _rows_by_part(np.repeat(parts, sizes))
-
-    results = np.empty((2, len(records.nodes)))
-    for part, rows, hashes in records.parts(tree, shards):
-        some, theirs = contexts_in[part], followers_in[part]
-        weights, owner = SMOOTHING_WEIGHTS[choices[some]], owners(sizes[some])
-        by_context, by_pair = HashIndex(known[some]), HashIndex(known[some][owner] + symbols[theirs])
-        scales, weighted = totals[some] * weights + 1, counts[theirs] * weights[owner]
-        own, inherited, wanted = np.zeros(len(rows)), np.ones(len(rows)), records.symbols[rows]
-        for step, older in enumerate(records.older):
-            hashes = mix(hashes + older[rows]) if step else hashes
-            hits, found = by_context.find(hashes)
-            followed, pairs = by_pair.find(hashes[hits] + wanted[hits])
-            own[hits[followed]] += weighted[pairs]
-            own[hits] /= scales[found]
-            inherited[hits] /= scales[found]
-        results[0][rows], results[1][rows] = own, inherited
-    return pa.table(list(results), schema=REFINEMENTS)
+class BranchShard:
+    """The retained contexts of a stored shard, indexed once for any number of histories."""
+
+    def __init__(self, tree: ContextTree, lexicon: Lexicon, shards: int, stored: pa.Table):
+        contexts = stored_records(stored["contexts"], _CONTEXTS)
+        parts, known, totals, choices, sizes = (column.to_numpy() for column in contexts.columns)
+        codes, counts = (column.to_numpy() for column in stored_records(stored["followers"], _FOLLOWERS).columns)
+        symbols = lexicon.decode(codes, stored_records(stored["rare"], _RARE_FOLLOWERS)["symbol"].to_numpy())
+        self._tree, self._shards, self._parts = tree, shards, []
+        for some, theirs in zip(_rows_by_part(parts), _rows_by_part(np.repeat(parts, sizes))):
+            weights, owner = SMOOTHING_WEIGHTS[choices[some]], owners(sizes[some])
+            by_context, by_pair = HashIndex(known[some]), HashIndex(known[some][owner] + symbols[theirs])
+            self._parts.append((by_context, by_pair, totals[some] * weights + 1, counts[theirs] * weights[owner]))
+
+    def refinements(self, records: Records) -> pa.Table:
+        """What the contexts make of the trunk's probability, for each of some histories."""
+        results = np.empty((2, len(records.nodes)))
+        for part, rows, hashes in records.parts(self._tree, self._shards):
+            by_context, by_pair, scales, weighted = self._parts[part]
+            own, inherited, wanted = np.zeros(len(rows)), np.ones(len(rows)), records.symbols[rows]
+            for step, older in enumerate(records.older):
+                hashes = mix(hashes + older[rows]) if step else hashes
+                hits, found = by_context.find(hashes)
+                followed, pairs = by_pair.find(hashes[hits] + wanted[hits])
+                own[hits[followed]] += weighted[pairs]
+                own[hits] /= scales[found]
+                inherited[hits] /= scales[found]
+            results[0][rows], results[1][rows] = own, inherited
+        return pa.table(list(results), schema=REFINEMENTS)
 
 
 def _rows_by_part(parts: np.ndarray) -> list[np.ndarray]:
@@ -313,9 +326,7 @@ def _weigh(
 def _left_out_probabilities(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
     if not len(asked):
         return asked
-    shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
     questions, senders = out.unpack(asked, QUESTIONS)
-    ids, nodes, asked_as = shard.distinct_questions(questions)
     pairs = tree.hashes[questions["node"].to_numpy()] + questions["symbol"].to_numpy()
-    answers = pa.table([pairs, shard.probabilities(ids, nodes, left_out=1)[asked_as]], schema=_LEFT_OUT)
+    answers = pa.table([pairs, trunk_answers(tree, stored["counts"], questions, left_out=1)[1]], schema=_LEFT_OUT)
     return back.pack(answers, senders, address_of(asked))

@@ -21,6 +21,16 @@ _FIRST_WORD = 2
 _SHARE = 2e-6
 
 
+class CodedSymbols:
+    """A column of symbols in half the size of their hashes, which are looked up only for the rows that are read."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray):
+        self._hashes, self._places = hashes, places
+
+    def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self._hashes.take(self._places[rows])
+
+
 class Lexicon(NamedTuple):
     """The ``hashes`` that the codes stand for, common words first, and roughly their ``shares`` of all tokens.
 
@@ -52,8 +62,8 @@ class Lexicon(NamedTuple):
         codes[places_in(symbols, ordered)] = order + _FIRST_WORD
         return codes[:-1]
 
-    def decode(self, codes: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    def decode(self, codes: np.ndarray, rare: np.ndarray) -> CodedSymbols:
         """The symbol for each code: 0 for ``NOTHING``, and the next of the ``rare`` ones for ``RARE``."""
-        symbols = self.hashes[codes]
-        symbols[np.flatnonzero(codes == RARE)] = rare
-        return symbols
+        places = codes.astype(np.uint32)
+        places[np.flatnonzero(codes == RARE)] = len(self.hashes) + np.arange(len(rare))
+        return CodedSymbols(np.append(self.hashes, rare), places)

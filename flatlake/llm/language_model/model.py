@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import as_lists, offsets_of, ragged_range
+from flatlake.llm.arrays import offsets_of
+from flatlake.llm.language_model.grouping import distinct
 from flatlake.llm.language_model.lexicon import Lexicon
-from flatlake.llm.language_model.tree import ROOT, ContextTree, shard_of
+from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, shard_of
 from flatlake.llm.language_model.waves import Wave
 from flatlake.llm.parcels import decompress
 
@@ -28,8 +29,8 @@ _BLOCKS_PER_COPY = 2
 class SuffixTreeModel:
     """The trunk as a ``tree``, its next-symbol ``counts``, and the ``branches`` with all other retained contexts.
 
-    Both tables have a row for each of ``shards`` that holds something, the branches one from each of the ``waves``.
-    Their symbols are coded with the ``lexicon``.
+    Both tables have rows for each of ``shards`` that holds something: the counts one for each range of symbols, the
+    branches one from each of the ``waves``. Their symbols are coded with the ``lexicon``.
     """
 
     tree: ContextTree
@@ -53,8 +54,8 @@ class ShardCopies(NamedTuple):
     @classmethod
     def serving(cls, blocks: int, model: SuffixTreeModel) -> "ShardCopies":
         """Go by each shard's share of the training tokens. That makes at most one more copy for every two blocks."""
-        stored, shares = model.counts.select("shard", "tokens").toArrow(), np.zeros(model.shards)
-        shares[stored["shard"].to_numpy()] = stored["tokens"].to_numpy() / max(model.train_tokens, 1)
+        shards, tokens = (column.to_numpy() for column in model.counts.select("shard", "tokens").toArrow().columns)
+        shares = np.bincount(shards, tokens, model.shards) / max(model.train_tokens, 1)
         return cls(offsets_of(np.ceil(np.maximum(shares, 1 / model.shards) * blocks / _BLOCKS_PER_COPY)))
 
     def addresses(self, symbols: np.ndarray, block: int) -> np.ndarray:
@@ -64,13 +65,38 @@ class ShardCopies(NamedTuple):
 
     def of(self, counts: DataFrame) -> DataFrame:
         """Each stored shard at every ``address`` of its own."""
+        # One literal, however many shards there are.
+        offsets = F.split(F.lit(",".join(map(str, self.offsets.tolist()))), ",").cast("array<int>")
+        first, end = offsets[F.col("shard")], offsets[F.col("shard") + 1]
+        return counts.withColumn("address", F.explode_outer(F.sequence(first, end - 1)))
 
-        @F.arrow_udf("array<int>")
-        def addresses(shards: pa.Array) -> pa.Array:
-            firsts, ends = self.offsets[shards.to_numpy()], self.offsets[shards.to_numpy() + 1]
-            return as_lists(ragged_range(firsts, ends - firsts).astype(np.int32), ends - firsts)
 
-        return counts.withColumn("address", F.explode_outer(addresses("shard")))
+def trunk_answers(
+    tree: ContextTree, stored: pa.ChunkedArray, questions: pa.Table, left_out: int = 0
+) -> list[np.ndarray]:
+    """For each of some ``QUESTIONS``, how often its symbol occurred in all, and its probability at its node.
+
+    The ``stored`` counts of the shard are opened one range of symbols at a time.
+    """
+    symbols, nodes, asked_as = _distinct_questions(tree, questions)
+    counts, probabilities = np.zeros(len(nodes), np.int64), np.empty(len(nodes))
+    for records in (pa.table(decompress(one, COUNTS)) for one in stored if one.is_valid):
+        first, last = records["symbol"].to_numpy()[[0, -1]]
+        shard, rows = CountShard(tree, records), slice(symbols.searchsorted(first), symbols.searchsorted(last, "right"))
+        ids = shard.ids(symbols[rows])
+        known, ids = rows.start + np.flatnonzero(ids), ids.compress(ids > 0)
+        counts[known], probabilities[known] = shard.counts(ids, ROOT), shard.probabilities(ids, nodes[known], left_out)
+    shard, unknown = CountShard(tree, COUNTS.empty_table()), np.flatnonzero(counts == 0)
+    probabilities[unknown] = shard.probabilities(shard.ids(symbols[unknown]), nodes[unknown], left_out)
+    return [counts[asked_as], probabilities[asked_as]]
+
+
+def _distinct_questions(tree: ContextTree, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of ``symbol`` and ``node``, in that order, and which of them each row is."""
+    symbols, ids = distinct(questions["symbol"].to_numpy())
+    pairs, asked_as = distinct(tree.pair(ids, questions["node"].to_numpy()))
+    ids, nodes = np.divmod(pairs, len(tree))
+    return symbols[ids], nodes, asked_as
 
 
 def stored_records(values: pa.ChunkedArray, schema: pa.Schema) -> pa.Table:

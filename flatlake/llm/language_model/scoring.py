@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatlake.llm.arrays import begins_run, offsets_of
-from flatlake.llm.language_model.branches import REFINEMENTS, Histories, Records, refinements
+from flatlake.llm.arrays import begins_run
+from flatlake.llm.language_model.branches import REFINEMENTS, BranchShard, Histories, Records
 from flatlake.llm.language_model.grouping import distinct
 from flatlake.llm.language_model.lexicon import Lexicon
-from flatlake.llm.language_model.model import QUESTIONS, ShardCopies, SuffixTreeModel, stored_records
-from flatlake.llm.language_model.tree import COUNTS, ROOT, ContextTree, CountShard, Tokens
-from flatlake.llm.language_model.waves import Wave, blocks_for, even_waves, stored_blocks, stored_tokens
+from flatlake.llm.language_model.model import QUESTIONS, ShardCopies, SuffixTreeModel, stored_records, trunk_answers
+from flatlake.llm.language_model.tree import ROOT, ContextTree, Tokens
+from flatlake.llm.language_model.waves import BlockNumbers, Wave, blocks_for, even_waves, stored_blocks, tasks_for
 from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, address_of, by_address, compress
 from flatlake.sources.scratch import materialize_and_release
 
@@ -37,6 +37,8 @@ _ASKERS = pa.schema({"text": pa.int32(), "pair": pa.int32(), "history": pa.int32
 # A block's askers as one value, which comes back unopened with the answers. So the block itself is never shuffled.
 _RECEIPT = pa.schema({"askers": pa.binary()})
 
+_PARCEL_BYTES_AT_ONCE = 2**23
+
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add each text's log10 probability as ``score``, every token being predicted from its longest retained context.
@@ -62,19 +64,17 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
 
 def _scores_by_key(texts: DataFrame, model: SuffixTreeModel, block_bytes: int) -> DataFrame:
     with stored_blocks(texts, block_bytes) as stored:
-        sizes = stored.groupBy("task").agg(F.count("*"), F.sum("tokens")).collect()
-        tasks, blocks, tokens = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
-        firsts, total = dict(zip(tasks.tolist(), offsets_of(blocks).tolist())), int(tokens.sum())
-        back, parts = Post(max(int(blocks.sum()), 1), _ANSWERS, REFINEMENTS, _RECEIPT), []
-        wanted = max(blocks_for(total, block_bytes), len(model.waves))
+        numbers = BlockNumbers.of(stored)
+        back, parts = Post(max(numbers.blocks, 1), _ANSWERS, REFINEMENTS, _RECEIPT), []
+        wanted = max(blocks_for(numbers.tokens, block_bytes), len(model.waves))
         for wave in even_waves(model.lexicon.hashes, model.lexicon.shares, wanted):
-            copies = ShardCopies.serving(blocks_for(total * wave.share, block_bytes), model)
-            sums = _sums_in_wave(stored.drop("keys"), firsts, model, wave, copies, back)
+            size = blocks_for(numbers.tokens * wave.share, block_bytes)
+            sums = _sums_in_wave(stored.drop("keys"), numbers, model, wave, size, back)
             parts.append(materialize_and_release(sums, "partial-scores"))
 
         def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.record_batch({"block": _numbers(firsts, batch), "keys": batch["keys"]})
+                yield pa.record_batch({"block": numbers.in_batch(batch), "keys": batch["keys"]})
 
         keys = stored.select("task", "nth", "keys").mapInArrow(keys_of, "block long, keys array<binary>")
         by_text = reduce(DataFrame.unionByName, parts).groupBy("block", "place")
@@ -83,32 +83,27 @@ def _scores_by_key(texts: DataFrame, model: SuffixTreeModel, block_bytes: int) -
         return materialize_and_release(keyed.select("key", *_RESULTS).dropDuplicates(["key"]), "scores")
 
 
-def _numbers(firsts: dict[int, int], blocks: pa.RecordBatch) -> np.ndarray:
-    """The number of each stored block, given that of each task's first."""
-    return np.array([firsts[task] for task in blocks["task"].to_pylist()], np.int64) + blocks["nth"].to_numpy()
-
-
 def _sums_in_wave(
-    blocks: DataFrame, firsts: dict[int, int], model: SuffixTreeModel, wave: Wave, copies: ShardCopies, back: Post
+    blocks: DataFrame, numbers: BlockNumbers, model: SuffixTreeModel, wave: Wave, size: int, back: Post
 ) -> DataFrame:
-    """What the tokens of one wave add to the results of the text at each ``place`` of each ``block``."""
+    """What a wave of ``size`` blocks of tokens adds to the results of the text at each ``place`` of each ``block``."""
     tree, lexicon, shards = model.tree, model.lexicon, model.shards
+    copies, tasks = ShardCopies.serving(size, model), tasks_for(blocks.sparkSession, size)
     out = Post(int(copies.offsets[-1]), QUESTIONS, _RECEIPT, *Histories.kinds(tree.max_depth))
     known = model.counts.unionByName(model.branches.where(wave.overlaps), allowMissingColumns=True)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, tokens in zip(_numbers(firsts, batch), stored_tokens([batch])):
-                places = wave.places(tokens)
-                if len(places):
-                    yield from _ask(tree, lexicon, copies, out, tokens, places, own).to_batches()
+        for own, tokens in numbers.with_tokens(batches):
+            places = wave.places(tokens)
+            if len(places):
+                yield from _ask(tree, lexicon, copies, out, tokens, places, own).to_batches()
 
     def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _answer(tree, lexicon, shards, out, back, asked, stored) if len(asked) else asked
 
-    questions = out.deliver(blocks.mapInArrow(ask, PARCELS))
+    questions = out.deliver(blocks.coalesce(tasks).mapInArrow(ask, PARCELS))
     answers = questions.cogroup(by_address(copies.of(known), out.addresses)).applyInArrow(answer, PARCELS)
-    return back.deliver(answers).applyInArrow(lambda received: _add_up(tree, back, received), _SUMS)
+    return back.deliver(answers, tasks=tasks).applyInArrow(lambda received: _add_up(tree, back, received), _SUMS)
 
 
 def _ask(
@@ -130,17 +125,19 @@ def _ask(
 def _answer(
     tree: ContextTree, lexicon: Lexicon, shards: int, out: Post, back: Post, asked: pa.Table, stored: pa.Table
 ) -> pa.Table:
-    questions, senders = out.unpack(asked, QUESTIONS)
-    from_trunk = back.pack(_trunk_answers(tree, stored, questions), senders, address_of(asked))
-    records, senders = Records.unpack(out, lexicon, tree.max_depth, asked)
-    from_branches = back.pack(refinements(tree, lexicon, shards, stored, records), senders, address_of(asked))
-    return pa.concat_tables([from_trunk, from_branches, back.pack(*out.unpack(asked, _RECEIPT), address_of(asked))])
+    """What a shard sends back. Histories are many times their parcels' size, so a few are opened at a time."""
+    own, parcels = address_of(asked), [_answer_from_trunk(tree, out, back, asked, stored)]
+    branches = BranchShard(tree, lexicon, shards, stored)
+    for some in out.batches(asked, _PARCEL_BYTES_AT_ONCE):
+        records, senders = Records.unpack(out, lexicon, tree.max_depth, some)
+        parcels += [back.pack(branches.refinements(records), senders, own), back.pack(*out.unpack(some, _RECEIPT), own)]
+    return pa.concat_tables(parcels)
 
 
-def _trunk_answers(tree: ContextTree, stored: pa.Table, questions: pa.Table) -> pa.Table:
-    shard = CountShard(tree, stored_records(stored["counts"], COUNTS))
-    ids, nodes, asked_as = shard.distinct_questions(questions)
-    return pa.table([shard.counts(ids, ROOT)[asked_as], shard.probabilities(ids, nodes)[asked_as]], schema=_ANSWERS)
+def _answer_from_trunk(tree: ContextTree, out: Post, back: Post, asked: pa.Table, stored: pa.Table) -> pa.Table:
+    questions, senders = out.unpack(asked, QUESTIONS)
+    answers = pa.table(trunk_answers(tree, stored["counts"], questions), schema=_ANSWERS)
+    return back.pack(answers, senders, address_of(asked))
 
 
 def _add_up(tree: ContextTree, back: Post, received: pa.Table) -> pa.Table:

@@ -6,7 +6,8 @@ distribution diverges enough from its parent's. How often it occurs decides only
 1. The contexts that precede a share ``trunk_share`` of all tokens are too common for one task each. They are few, and
    form the trunk of the tree, which every task knows.
 2. Every symbol is counted after every context of the trunk, in a table that is sharded by symbol. Counts are added
-   up in each block and again wherever they meet on the way, so the commonest word floods no shard.
+   up in each block and again wherever they meet on the way, so the commonest word floods no shard. A shard has the
+   counts of all waves, so it is added up and stored in ranges of symbols, each with about the tokens of one block.
 3. All other contexts are counted, tested and stored in a table that is sharded by context (``branches``), one
    wave after the other.
 """
@@ -38,13 +39,20 @@ from flatlake.llm.language_model.tree import (
     Tokens,
     shard_of,
 )
-from flatlake.llm.language_model.waves import blocks_for, even_waves, stored_blocks, stored_tokens
-from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, compress, decompress
+from flatlake.llm.language_model.waves import (
+    BlockNumbers,
+    blocks_for,
+    even_waves,
+    stored_blocks,
+    stored_tokens,
+    tasks_for,
+)
+from flatlake.llm.parcels import BLOCK_BYTES, PARCELS, Post, address_of, compress, decompress
 from flatlake.sources.scratch import materialize, materialize_and_release
 
 _PARCEL_BYTES_AT_ONCE = 2**23
 
-# A stored shard: its compressed counts, and how many training tokens its symbols make up.
+# A stored range of a shard: its compressed counts, and how many training tokens its symbols make up.
 _SHARDS = "shard int, tokens long, counts binary"
 
 
@@ -77,12 +85,14 @@ def fit_suffix_tree(
         waves = even_waves(lexicon.hashes, lexicon.shares, blocks_for(tokens, block_bytes))
         largest = blocks_for(tokens * max(wave.share for wave in waves), block_bytes)
         shards = max(largest, spark.sparkContext.defaultParallelism)
+        ranges = math.ceil(blocks_for(tokens, block_bytes) / shards)
+        numbers, blocks = BlockNumbers.of(blocks), blocks.coalesce(tasks_for(spark, largest))
 
-        counts = materialize_and_release(_next_symbol_counts(blocks, tree, shards), "next-symbol-counts")
+        counts = materialize_and_release(_next_symbol_counts(blocks, tree, shards, ranges), "next-symbol-counts")
         tree = _retain(_with_totals(tree, counts), counts, min_divergence)
         trunk, parts = SuffixTreeModel(tree, counts, spark.createDataFrame([], BRANCHES), shards, lexicon, waves), []
         for wave in waves:
-            branches = fit_branches(blocks, trunk, wave, min_divergence)
+            branches = fit_branches(blocks, numbers, trunk, wave, min_divergence)
             parts.append(wave.label(materialize_and_release(branches, "branches")))
     return replace(trunk, branches=reduce(DataFrame.unionByName, parts))
 
@@ -127,10 +137,11 @@ def _frequent_contexts(blocks: Iterator[Tokens], max_depth: int, share: float) -
             parents[codes] = hashes[grows]
 
 
-def _next_symbol_counts(blocks: DataFrame, tree: ContextTree, shards: int) -> DataFrame:
-    post = Post(shards, COUNTS)
+def _next_symbol_counts(blocks: DataFrame, tree: ContextTree, shards: int, ranges: int) -> DataFrame:
+    post = Post(shards * ranges, COUNTS)
     counted = blocks.mapInArrow(lambda rows: _count_followers(tree, post, stored_tokens(rows)), PARCELS)
-    return post.deliver(counted, combine=partial(_add_up, post)).applyInArrow(lambda got: _as_shard(post, got), _SHARDS)
+    delivered = post.deliver(counted, partial(_add_up, post), tasks_for(blocks.sparkSession, shards))
+    return delivered.applyInArrow(lambda got: _as_range(post, ranges, got), _SHARDS)
 
 
 def _count_followers(tree: ContextTree, post: Post, blocks: Iterator[Tokens]) -> Iterator[pa.RecordBatch]:
@@ -160,10 +171,11 @@ def _add_up(post: Post, parcels: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return sums, shard_of(sums["symbol"].to_numpy(), post.addresses)
 
 
-def _as_shard(post: Post, parcels: pa.Table) -> pa.Table:
+def _as_range(post: Post, ranges: int, parcels: pa.Table) -> pa.Table:
     counts = _add_up(post, parcels)[0]
     tokens = counts["count"].to_numpy()[counts["node"].to_numpy() == ROOT].sum()
-    return pa.table({"shard": parcels["address"][:1], "tokens": [tokens], "counts": [compress(counts)]})
+    shard = pa.array([address_of(parcels) // ranges], pa.int32())
+    return pa.table({"shard": shard, "tokens": [tokens], "counts": [compress(counts)]})
 
 
 def _stored_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -205,8 +217,8 @@ def _best_weights(tree: ContextTree, counts: DataFrame, tested: np.ndarray) -> D
         sums = np.zeros((len(SMOOTHING_WEIGHTS), len(tree)))
         for records in _stored_shards(batches):
             shard, own = CountShard(tree, records), records.filter(tested[records["node"].to_numpy()])
-            nodes, seen = own["node"].to_numpy(), own["count"].to_numpy()
-            surprise = (seen - 1) / shard.probabilities(shard.ids(own["symbol"]), tree.parents[nodes], left_out=1)
+            symbols, nodes, seen = (column.to_numpy() for column in own.columns)
+            surprise = (seen - 1) / shard.probabilities(shard.ids(symbols), tree.parents[nodes], left_out=1)
             occurrences, again = np.bincount(nodes, seen, len(tree)), seen > 1
             nodes, seen, surprise = nodes[again], seen[again], surprise[again]
             for row, weight in zip(sums, SMOOTHING_WEIGHTS):

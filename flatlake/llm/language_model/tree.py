@@ -122,16 +122,10 @@ class CountShard:
         self._pairs = np.append(tree.pair(np.cumsum(firsts), counts["node"].to_numpy()), np.iinfo(np.int64).max)
         self._counts = np.append(counts["count"].to_numpy(), 0)
 
-    def ids(self, symbols: pa.ChunkedArray) -> np.ndarray:
+    def ids(self, symbols: np.ndarray) -> np.ndarray:
         """The shard's own numbers for symbols. All unknown ones get 0, which has no counts."""
-        wanted = symbols.to_numpy()
-        firsts = begins_run(wanted)
-        return (places_in(self._symbols, wanted.compress(firsts)) + 1)[np.cumsum(firsts) - 1]
-
-    def distinct_questions(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id and node of each distinct pair of ``symbol`` and ``node``, and which of them each row is."""
-        pairs, asked_as = distinct(self._tree.pair(self.ids(questions["symbol"]), questions["node"].to_numpy()))
-        return *np.divmod(pairs, len(self._tree)), asked_as
+        firsts = begins_run(symbols)
+        return (places_in(self._symbols, symbols.compress(firsts)) + 1)[np.cumsum(firsts) - 1]
 
     def counts(self, ids: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
         """How often each symbol followed its node's context."""

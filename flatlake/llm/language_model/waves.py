@@ -7,16 +7,17 @@ needs anything from another, and its shuffles can go before the next one starts.
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlake.llm.arrays import offsets_of
 from flatlake.llm.language_model.tree import Tokens, shard_of
 from flatlake.llm.parcels import compress, decompress
 from flatlake.llm.texts import ROW_BYTES, text_slices
@@ -35,6 +36,9 @@ _BLOCKS = "task long, nth long, tokens long, ids binary, symbols binary, counts
 # Ids compress best with each of their bytes in a column of its own.
 _ID_BYTES = pa.schema({f"byte{place}": pa.uint8() for place in range(4)})
 
+# Spark ends a batch for Python with the row that takes it past this size.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+
 
 class Wave(NamedTuple):
     """The tokens after the words in the bins from ``low`` up to ``high``, which are about a ``share`` of all."""
@@ -58,11 +62,44 @@ class Wave(NamedTuple):
         return (F.col("low") < self.high) & (F.col("high") > self.low)
 
 
+class BlockNumbers(NamedTuple):
+    """The number of the first block that each task has stored, and how many ``blocks`` and ``tokens`` there are."""
+
+    firsts: dict[int, int]
+    blocks: int
+    tokens: int
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "BlockNumbers":
+        """Number some stored blocks from 0."""
+        sizes = stored.groupBy("task").agg(F.count("*"), F.sum("tokens")).collect()
+        tasks, blocks, tokens = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
+        return cls(dict(zip(tasks.tolist(), offsets_of(blocks).tolist())), int(blocks.sum()), int(tokens.sum()))
+
+    def in_batch(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The number of each block in a batch."""
+        return np.array([self.firsts[task] for task in batch["task"].to_pylist()], np.int64) + batch["nth"].to_numpy()
+
+    def with_tokens(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Tokens]]:
+        """The number and the tokens of each of some blocks."""
+        for batch in batches:
+            yield from zip(self.in_batch(batch).tolist(), stored_tokens([batch]))
+
+
 def blocks_for(tokens: float, block_bytes: int) -> int:
     """About how many blocks hold that many tokens, at least one."""
     return max(math.ceil(tokens * _BYTES_PER_TOKEN / block_bytes), 1)
 
 
+def tasks_for(spark: SparkSession, blocks: int) -> int:
+    """How many tasks go through a wave with the tokens of that many blocks, equally many for each core.
+
+    A wave takes too little from one block to be worth starting a task, so a task visits several in turn.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(blocks // cores, 1) * cores
+
+
 def even_waves(words: np.ndarray, shares: np.ndarray, blocks: int) -> list[Wave]:
     """Waves that together take every token of some blocks once, as even as the shares of the common words allow."""
     count, frequent = min(blocks, WAVES), np.bincount(shard_of(words, _BINS), shares, _BINS)
@@ -71,8 +108,12 @@ def even_waves(words: np.ndarray, shares: np.ndarray, blocks: int) -> list[Wave]
     return [Wave(low, high, float(before[high] - before[low])) for low, high in pairwise(bounds)]
 
 
-def stored_blocks(texts: DataFrame, block_bytes: int) -> AbstractContextManager[DataFrame]:
-    """A temporary table with the tokens of every ``text``, and its binary ``key`` if the rows have one."""
+@contextmanager
+def stored_blocks(texts: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
+    """A temporary table with the tokens of every ``text``, and its binary ``key`` if the rows have one.
+
+    While it lasts, Spark hands rows to Python in small batches, so a task never holds all its blocks at once.
+    """
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nth, rows in enumerate(_blocks_of(batches, block_bytes)):
@@ -89,8 +130,15 @@ def stored_blocks(texts: DataFrame, block_bytes: int) -> AbstractContextManager[
             }
             yield pa.record_batch(block)
 
-    # Rows are large and compressed already. With a file each, no reader holds many of them.
-    return temporary_table(texts.mapInArrow(store, _BLOCKS), "tokens", maxRecordsPerFile=1, compression="none")
+    settings, blocks = texts.sparkSession.conf, texts.mapInArrow(store, _BLOCKS)
+    before = settings.get(_BATCH_SETTING)
+    settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        # Rows are large and compressed already. With a file each, no reader holds many of them.
+        with temporary_table(blocks, "tokens", maxRecordsPerFile=1, compression="none") as stored:
+            yield stored
+    finally:
+        settings.set(_BATCH_SETTING, before)
 
 
 def stored_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:

@@ -9,17 +9,18 @@ give the operators as large a ``block_bytes`` as the executors allow.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatlake.llm.arrays import begins_run, offsets_of, ragged_range
+from flatlake.llm.arrays import begins_run, offsets_of, ragged_range, slices_of_about
 from flatlake.llm.texts import ROW_BYTES
 
 BLOCK_BYTES = 12 * 2**20
@@ -57,18 +58,31 @@ class Post:
         """The parcels that take each record to its address. Those for one address keep their order."""
         return self._parcels(records, *_labelled(addresses, sender), self._ranges[0])
 
-    def deliver(self, parcels: DataFrame, combine: Combiner | None = None) -> GroupedData:
-        """Group parcels by the address of their records. Where senders don't matter, relays can ``combine`` them."""
+    def deliver(self, parcels: DataFrame, combine: Combiner | None = None, tasks: int = _MAX_TASKS) -> GroupedData:
+        """Group parcels by the address of their records. Where senders don't matter, relays can ``combine`` them.
+
+        With more addresses than ``tasks``, a task takes several in turn.
+        """
         for width, next_width in pairwise(self._ranges):
             relays = by_address(parcels, math.ceil(self.addresses / width) * width)
             parcels = relays.applyInArrow(self._relay(next_width, combine), PARCELS)
-        return by_address(parcels, self.addresses)
+        return by_address(parcels, min(self.addresses, tasks))
 
     def unpack(self, parcels: pa.Table, kind: pa.Schema) -> tuple[pa.Table, np.ndarray]:
         """The records of one kind in some parcels, in the order of their senders, and the sender of each."""
         records, order, labels = self._opened(parcels, kind, "sender")
         return records.take(order), np.repeat(labels["sender"], labels["records"])
 
+    def batches(self, parcels: pa.Table, size: int) -> Iterator[pa.Table]:
+        """Delivered parcels in batches of about ``size`` bytes, with all records of a sender in the same one."""
+        senders = np.array([np.frombuffer(labels, _LABEL)["sender"][0] for labels in parcels["labels"].to_pylist()])
+        # A relay has put all its senders into the same parcels.
+        origins = senders % self._ranges[-2] if len(self._ranges) > 1 else senders
+        numbers = np.unique(origins, return_inverse=True)[1]
+        sizes = np.bincount(numbers, pc.binary_length(parcels["payload"]).to_numpy())
+        for some in slices_of_about(offsets_of(sizes), size):
+            yield parcels.filter((numbers >= some.start) & (numbers < some.stop))
+
     def _relay(self, width: int, combine: Combiner | None) -> Callable[[pa.Table], pa.Table]:
         def pass_on(parcels: pa.Table) -> pa.Table:
             return pa.concat_tables(self._parcels(*self._opened(parcels, one, "address"), width) for one in self._kinds)

@@ -7,13 +7,16 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from flatlake.llm import sql
 from flatlake.llm.language_model import fit_suffix_tree, score_texts
 from flatlake.llm.language_model.model import ShardCopies
 from flatlake.llm.language_model.tree import SMOOTHING_WEIGHTS
+from flatlake.llm.language_model.waves import stored_blocks
 from flatlake.llm.queries import language_model_scores
 from flatlake.sources.scratch import shared_folder
 from tests.llm.support import CORPUS, ODD_TEXTS, by_id, corpus, prose
@@ -112,6 +115,15 @@ def test_contexts_beyond_a_small_trunk_need_disk_of_less_than_three_times_the_te
     assert 0 < peak < 3 * sum(len(text.encode()) for text in texts)
 
 
+def test_a_task_opens_the_counts_of_about_one_block_however_many_waves_there_are(spark):
+    texts, block_bytes = [" ".join(f"w{text}-{n}" for n in range(199)) for text in range(320)], 6_000
+    model = fit_suffix_tree(corpus(spark, texts), max_depth=0, block_bytes=block_bytes)
+    stored = model.counts.collect()
+    assert len(model.waves) == 8
+    assert sum(row.tokens for row in stored) == model.train_tokens == 64_000
+    assert max(len(zstandard.decompress(row.counts)) for row in stored) < 5 * block_bytes
+
+
 @pytest.mark.parametrize("learning_bytes, scoring_bytes", [(10_000, 10**7), (10**7, 9_000), (15_000, 9_000)])
 def test_scores_hold_for_words_without_a_code_and_across_other_waves(spark, monkeypatch, learning_bytes, scoring_bytes):
     monkeypatch.setattr("flatlake.llm.language_model.lexicon.CODES", 6)
@@ -124,6 +136,15 @@ def test_scores_hold_for_words_without_a_code_and_across_other_waves(spark, monk
     assert [rows[n].score for n in range(len(texts))] == pytest.approx([plain.score(text) for text in texts])
 
 
+def test_a_task_gets_its_stored_blocks_one_by_one_and_the_session_keeps_its_batch_size(spark):
+    texts = [" ".join(f"w{text}-{n}" for n in range(150_000)) for text in range(3)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with stored_blocks(corpus(spark, texts).select("text"), 2**20) as blocks:
+        sizes = blocks.coalesce(1).mapInArrow(lambda got: (pa.record_batch({"n": [len(one)]}) for one in got), "n long")
+        assert [row.n for row in sizes.collect()] == [1, 1, 1]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_a_text_may_have_more_distinct_words_than_there_are_codes(spark):
     docs = corpus(spark, [" ".join(f"w{n}" for n in range(70_000))])
     row = score_texts(docs, fit_suffix_tree(docs)).first()

@@ -34,6 +34,20 @@ def test_records_arrive_in_order_however_many_relays_they_pass(spark, monkeypatc
         assert len(post.unpack(own, FLAGS)[0]) == (address == 10)
 
 
+@pytest.mark.parametrize("fan_out", [3, 4, 11])
+def test_a_batch_has_all_records_of_its_senders(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    post, flagged = Post(11, NUMBERS, FLAGS), {5, 13, 18}
+    sent = [post.pack(pa.table([[one]], schema=NUMBERS), np.array([6]), one) for one in range(20)]
+    sent += [post.pack(pa.table([[True]], schema=FLAGS), np.array([6]), one) for one in flagged]
+
+    batches = list(post.batches(received_by_address(spark, post, sent)[6], 1))
+    senders = [post.unpack(batch, NUMBERS)[1].tolist() for batch in batches]
+    assert len(batches) > 1
+    assert sorted(one for some in senders for one in some) == list(range(20))
+    assert [set(post.unpack(batch, FLAGS)[1]) for batch in batches] == [flagged & set(some) for some in senders]
+
+
 def test_combining_relays_shield_an_address_that_everyone_writes_to(spark, relayed):
     post = Post(9, NUMBERS)
 
